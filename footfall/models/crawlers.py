@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import DAY, HOUR, period
+from footfall.operators.browsing import VISIT_GAP
 from footfall.operators.events import VIEW, is_behavior, timed
 from footfall.operators.ordered import with_previous
 from footfall.storage import store
@@ -66,17 +67,22 @@ def crawler_scores(events: DataFrame) -> DataFrame:
 
 def _signals() -> dict[str, Column]:
     """Aggregates over a user's events, on logarithmic scales, that are high for machines."""
-    events = F.count("*")
-    log_gap = F.log1p(F.least(F.col("ts") - F.col("previous_ts"), F.lit(DAY)))
-    log_gap = F.when(F.col("previous_ts").isNotNull(), log_gap)
-    visits = 1 + F.count_if(F.col("ts") - F.col("previous_ts") > 2 * HOUR)
-    opens_hour = ~period(HOUR).eqNullSafe(period(HOUR, "previous_ts"))
-    clock_angle = F.when(opens_hour, F.col("ts") % DAY * (tau / DAY))
-    routine = F.hypot(F.avg(F.cos(clock_angle)), F.avg(F.sin(clock_angle)))
+    gap = F.col("ts") - F.col("previous_ts")
+    # Gaps within and between visits are measured apart, or one long visit would look mechanical.
+    clicks, pauses = F.when(gap <= VISIT_GAP, F.log1p(gap)), F.when(gap > VISIT_GAP, F.log1p(gap))
+    scatter = sum(F.count(gaps) * F.zeroifnull(F.var_pop(gaps)) for gaps in (clicks, pauses))
+
+    def opens(size: int) -> Column:
+        return ~period(size).eqNullSafe(period(size, "previous_ts"))
+
+    hours = F.count_if(opens(HOUR))
+    clock_angle = F.when(opens(HOUR), F.col("ts") % DAY * (tau / DAY))
+    daily_routine = F.hypot(F.avg(F.cos(clock_angle)), F.avg(F.sin(clock_angle)))
+    other_actions = F.count("*") - F.count_if(is_behavior(VIEW))
     return {
-        "speed": -F.avg(log_gap),
-        "even_beat": -F.log(F.stddev_pop(log_gap) + 0.1),
-        "stamina": F.log(events / visits),
-        "sleeplessness": -F.log(routine + 1 / F.sqrt(F.count_if(opens_hour))),
-        "only_views": F.log(events / (1 + events - F.count_if(is_behavior(VIEW)))),
+        "speed": -F.avg(clicks),
+        "even_beat": -F.log(F.sqrt(F.try_divide(scatter, F.count(gap))) + 0.1),
+        "stamina": F.log(hours / F.count_if(opens(DAY))),
+        "sleeplessness": -F.log(daily_routine + 1 / F.sqrt(hours)),
+        "only_views": F.log(F.count("*") / (1 + other_actions)),
     }

@@ -15,7 +15,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(
-    spark: SparkSession, path: str, log_format: str = "text", batch_limit: int | None = None
+    spark: SparkSession, path: str, log_format: str = "text", batch_limit: int = 0
 ) -> DataFrame:
     """Stream log lines with their ``file_name`` and ``line_text``.
 

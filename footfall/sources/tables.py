@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, batch_limit: int | None = None
+    spark: SparkSession, path: str, file_format: str, schema: str, batch_limit: int = 0
 ) -> DataFrame:
     """Stream a file, a folder or a glob, taking up to ``batch_limit`` files per micro-batch."""
     if Location(spark, path).is_file():

@@ -15,7 +15,7 @@ def kafka_servers(address: str) -> str | None:
 
 
 def stream_topic(
-    spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC, batch_limit: int | None = None
+    spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC, batch_limit: int = 0
 ) -> DataFrame:
     """Stream one topic's deliveries, with the columns of ``topic_messages``.
 

@@ -76,7 +76,7 @@ class StreamJob:
             processes what has arrived and leaves open windows to the next run. "stopped" keeps
             watching for input.
         delay: Seconds of event time for which a window waits for out-of-order events.
-        batch_limit: The most files, or Kafka messages, per micro-batch.
+        batch_limit: The most files, or Kafka messages, per micro-batch; 0 takes all.
         trigger_seconds: Time between micro-batches while watching for input.
         console: Also print the results, for the jobs that have a text form.
     """
@@ -87,7 +87,7 @@ class StreamJob:
     log_format: str = "text"
     until: Until = "end"
     delay: int = 0
-    batch_limit: int | None = None
+    batch_limit: int = 0
     trigger_seconds: int = 60
     console: bool = False
 
@@ -159,9 +159,9 @@ class StreamJob:
         return self._end_folder / "_ended"
 
     @property
-    def _limit(self) -> int | None:
+    def _limit(self) -> int:
         """Once the end is announced, whatever is left has to travel with the marker."""
-        return None if self.batch_limit and self._end_marker.exists() else self.batch_limit
+        return 0 if self.batch_limit and self._end_marker.exists() else self.batch_limit
 
     def _run_queries(self, flows: Sequence[Flow]) -> None:
         conf = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
