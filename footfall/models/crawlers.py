@@ -14,8 +14,9 @@ from footfall.storage import store
 # Users with fewer events say too little about their habits to define what is normal.
 MIN_EVENTS = 20
 
-# The distance from normal, in standard deviations, at which a user scores one half.
-BORDERLINE = 5.0
+# The distance from normal, in standard deviations, at which a user scores one half. The keenest
+# shoppers reach about six, as they are high on several signals at once.
+BORDERLINE = 7.0
 
 # Keeps a signal on which nearly all users agree from turning small differences into outliers.
 MIN_SPREAD = 0.2

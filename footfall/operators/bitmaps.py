@@ -64,7 +64,7 @@ def daily_visitors(bitmaps: DataFrame) -> DataFrame:
 def bit_offsets(events: DataFrame, size_log2: int = SIZE_LOG2) -> DataFrame:
     """Every viewer's bit and the number of viewers on it, which exposes collisions."""
     users = views(events, "user_id").select("user_id").distinct()
-    offsets = users.select("user_id", visitor_bit(size_log2))
+    offsets = store(users.select("user_id", visitor_bit(size_log2)))
     crowds = offsets.groupBy("bit_offset").agg(F.count("*").alias("users_on_bit"))
     return offsets.join(crowds, "bit_offset").select("user_id", "bit_offset", "users_on_bit")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
+from footfall.session import SHARE_COMPILED_CODE, settings
 from footfall.storage import broadcast_if_small, store
 
 # Iterations between two stored results, which is also the most work a lost executor can cost.
@@ -35,19 +36,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     pool = edges.sparkSession.range(1).select(F.lit(None).alias("node"))
     scores = nodes.select("node").union(pool).withColumn("score", even_share)
     from_pool = scores.select(F.lit(None).alias("source"), "node", F.col("score").alias("share"))
-    transfers = store(_transfers(edges, nodes, node_count).unionByName(from_pool))
+    transfers = _transfers(edges, nodes, node_count).unionByName(from_pool)
+    # With a receiver's transfers next to each other, they are summed up before each shuffle.
+    transfers = store(transfers.sort("node", "source"))
 
+    sent_by = F.col("source").eqNullSafe(F.col("sender"))
     received = F.sum(F.col("score") * F.col("share"))
     new_score = ((1 - damping) * even_share + damping * received).alias("score")
-    for iteration in range(1, iterations + 1):
-        senders = broadcast_if_small(scores.withColumnRenamed("node", "sender"), node_count + 1)
-        scores = (
-            transfers.join(senders, F.col("source").eqNullSafe(F.col("sender")))
-            .groupBy("node")
-            .agg(new_score)
-        )
-        if iteration % STORE_EVERY == 0:
-            scores = store(scores)
+    with settings(edges.sparkSession, SHARE_COMPILED_CODE):
+        for iteration in range(1, iterations + 1):
+            senders = broadcast_if_small(scores.toDF("sender", "score"), node_count + 1)
+            scores = transfers.join(senders, sent_by).groupBy("node").agg(new_score)
+            if iteration % STORE_EVERY == 0:
+                scores = store(scores)
     return scores.where("node IS NOT NULL")
 
 

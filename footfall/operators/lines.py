@@ -12,6 +12,9 @@ from footfall.sources.tables import EVENT_FIELDS, EVENT_TYPES
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
+# Nearly all lines look like this, and their numbers are too short to overflow.
+_PLAINLY_VALID = r"\A[0-9]{1,18}+,[0-9]{1,18}+,[0-9]{1,9}+,[^,]*+,[0-9]{1,18}+\z"
+
 
 def parse(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add the five event fields and ``reason``, which names the first fault of an invalid line."""
@@ -42,7 +45,8 @@ def valid_events(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def invalid_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """The lines that :func:`valid_events` leaves out, each with its ``reason``."""
-    return parse(lines, text).where("reason IS NOT NULL").drop(*EVENT_FIELDS)
+    suspects = lines.where(~F.col(text).rlike(_PLAINLY_VALID).eqNullSafe(True))
+    return parse(suspects, text).where("reason IS NOT NULL").drop(*EVENT_FIELDS)
 
 
 def events_or_fail(lines: DataFrame, text: str = "line_text") -> DataFrame:
@@ -54,15 +58,15 @@ def events_or_fail(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, its numbers of lines and invalid lines, and whether a strict load accepts it."""
-    is_bad = F.col("reason").isNotNull()
-    return (
-        parse(lines)
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    faults = (
+        invalid_lines(lines)
         .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line_no"),
-        )
+        .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line_no"))
+    )
+    return (
+        sizes.join(faults, "file_name", "left")
+        .fillna(0, "bad_lines")
         .withColumn("status", F.when(F.col("bad_lines") == 0, "loaded").otherwise("failed"))
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.rows import fan_out
 from footfall.functions.time import SlidingWindow
 from footfall.operators.ranking import top_n
+from footfall.session import shuffle_partitions
 
 SPAN = ("first_end", "last_end")
 
@@ -63,7 +64,7 @@ def add_up(
     in_order = Window.partitionBy(*keys).orderBy("edge")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.repartition(*keys)
+        spans.repartition(shuffle_partitions(spans.sparkSession), *keys)
         .select(*keys, fan_out(begins, ends))
         .select(
             *keys,

@@ -7,10 +7,20 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Lets equal stages share one compiled class wherever they occur in a plan.
+SHARE_COMPILED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
+# Micro-batches build the same plans over and over. These keep their compiled code, and spare
+# recording a Python call site for every column expression.
+SESSION_DEFAULTS = SHARE_COMPILED_CODE | {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The library works with any session."""
-    builder = SparkSession.builder.appName("footfall").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("footfall").config(map=SESSION_DEFAULTS | dict(conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

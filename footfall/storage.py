@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Lookup tables here are a few numbers wide, so this many rows take tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_temporary_stages: ContextVar[list["Location"]] = ContextVar("temporary_stages")
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -69,7 +73,24 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
-    return write_and_read(rows, new_shared_folder(rows.sparkSession, "stage"))
+    path = new_shared_folder(rows.sparkSession, "stage")
+    stored = write_and_read(rows, path)
+    if (stages := _temporary_stages.get(None)) is not None:
+        stages.append(Location(rows.sparkSession, path))
+    return stored
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`store` created within it."""
+    stages: list[Location] = []
+    token = _temporary_stages.set(stages)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(token)
+        for stage in stages:
+            stage._fs.delete(stage._hadoop_path, True)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

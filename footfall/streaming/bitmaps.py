@@ -29,12 +29,7 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
     counts = job.table("counts", METRIC_SCHEMA)
     latest = job.keyed_table("latest", "window_end bigint, cnt bigint", "window_end")
 
-    def publish(bits: DataFrame, batch_id: int) -> None:
-        gains = (
-            bits.groupBy(F.unix_millis("window.end").alias("window_end"))
-            .agg(F.count("bit_offset").alias("gain"))
-            .where("gain > 0")
-        )
+    def publish(gains: DataFrame, batch_id: int) -> None:
         stored = latest.read(before=batch_id, matching=gains.select("window_end"))
         steps = gains.join(stored, "window_end", "left").selectExpr(
             "window_end", "coalesce(cnt, 0) AS before", "coalesce(cnt, 0) + gain AS after"
@@ -46,8 +41,10 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
 
     events = job.watermarked(valid_events(job.log_lines()))
     bit = F.when(is_behavior(VIEW), visitor_bit(size_log2)).alias("bit_offset")
-    new_bits = first_sightings(events, time_window(size), bit)
-    job.run(Flow("bits", new_bits, publish, "update"), rejects_flow(job))
+    new_bits = first_sightings(events, time_window(size), bit).select(
+        F.unix_millis("window.end").alias("window_end"), "bit_offset"
+    )
+    job.run(Flow("bits", new_bits, publish, "update", _gains), rejects_flow(job))
     return counts.read()
 
 
@@ -63,8 +60,7 @@ def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG
         copy = job.spark.read.parquet(initial).withColumn("outcome", F.lit("kept"))
         latest.upsert(copy, SEED_BATCH)
 
-    def publish(bits: DataFrame, batch_id: int) -> None:
-        gains = bits.groupBy("window_end").agg(F.count("*").alias("gain"))
+    def publish(gains: DataFrame, batch_id: int) -> None:
         stored = latest.read(before=batch_id, matching=gains.select("window_end"))
         was = F.col("outcome")
         counted_so_far = F.when(was != "kept", F.col("cnt")).otherwise(0)
@@ -75,5 +71,9 @@ def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG
         latest.upsert(revised, batch_id)
 
     new_bits = first_sightings(views(job.events(), "user_id"), window_end(), visitor_bit(size_log2))
-    job.run(Flow("bits", new_bits, publish, "update"))
+    job.run(Flow("bits", new_bits, publish, "update", _gains))
     return latest.read()
+
+
+def _gains(new_bits: DataFrame) -> DataFrame:
+    return new_bits.groupBy("window_end").agg(F.count("bit_offset").alias("gain")).where("gain > 0")

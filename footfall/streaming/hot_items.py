@@ -11,10 +11,11 @@ from footfall.operators import sliding
 from footfall.operators.events import views
 from footfall.operators.hot_items import rank_counts, rank_totals, ranking_reports
 from footfall.operators.lines import valid_events
-from footfall.operators.ranking import TOP_N
+from footfall.operators.ranking import TOP_N, top_n
 from footfall.session import shuffle_partitions
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
 from footfall.sources.topics import DEFAULT_TOPIC
+from footfall.storage import store
 from footfall.streaming.ingest import MESSAGE_ID, dead_letters_flow, rejects_flow
 from footfall.streaming.job import Flow, StreamJob
 from footfall.streaming.state import time_window, view_counts
@@ -99,7 +100,7 @@ def counts_and_ranking(
         counts.commit(sliding.each_window(totals, window), batch_id)
         counts.read().createOrReplaceTempView(view)
         ranking = job.spark.sql(RANK_COUNTS_STATEMENT, counts=counts.read([batch_id]), n=n)
-        _revise(job, board, ranking, batch_id)
+        _revise(job, board, store(ranking), batch_id)
 
     job.run(_log_totals_flow(job, window, by_pane, publish), rejects_flow(job))
     return board.read()
@@ -122,7 +123,8 @@ def sql_ranking(
     def publish(ranking: DataFrame, batch_id: int) -> None:
         _revise(job, board, ranking, batch_id)
 
-    job.run(Flow("ranking", job.spark.sql(statement), publish, "append"), rejects_flow(job))
+    ranking = job.spark.sql(statement)
+    job.run(Flow("ranking", ranking, publish, summarize=lambda rows: rows), rejects_flow(job))
     return board.read()
 
 
@@ -135,14 +137,16 @@ def topic_ranking(
     """
     ranking = job.table("ranking", RANKING_SCHEMA)
 
-    def publish(deliveries: DataFrame, batch_id: int) -> None:
-        panes = deliveries.groupBy("window_end", "item_id").agg(F.count("msg_offset").alias("cnt"))
+    def count_once(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("window_end", "item_id").agg(F.count("msg_offset").alias("cnt"))
+
+    def publish(panes: DataFrame, batch_id: int) -> None:
         totals = _close_windows(job, panes, window, batch_id)
         ranking.commit(rank_totals(totals, window, n), batch_id)
 
     events = job.watermarked(valid_events(job.messages(topic), "msg_value"))
-    deliveries = view_counts(events, time_window(window.pane), *MESSAGE_ID, "item_id")
-    job.run(Flow("panes", deliveries, publish, "append"), dead_letters_flow(job, topic))
+    messages = view_counts(events, time_window(window.pane), *MESSAGE_ID, "item_id")
+    job.run(Flow("panes", messages, publish, summarize=count_once), dead_letters_flow(job, topic))
     return ranking.read()
 
 
@@ -156,16 +160,17 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
     row_span = WINDOWS_PER_ROW * window.step
     row_start = F.col("row") * row_span + window.size * MILLIS % window.step
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        changed = rows.select("row", "item_id", F.posexplode("counts").alias("index", "cnt"))
-        leaders = rank_counts(
-            changed.where("cnt > 0").select(
-                (row_start + F.col("index").cast("bigint") * window.step).alias("window_end"),
-                "item_id",
-                "cnt",
-            ),
-            n,
+    def find_leaders(changed: DataFrame) -> DataFrame:
+        end = (row_start + F.col("index").cast("bigint") * window.step).alias("window_end")
+        # Of the many items with the very same counts, only the first n can lead anywhere.
+        counts = (
+            top_n(changed, ["row", "counts"], ["item_id"], n)
+            .select("row", "item_id", F.posexplode("counts").alias("index", "cnt"))
+            .where("cnt > 0")
         )
+        return rank_counts(counts.select(end, "item_id", "cnt"), n)
+
+    def publish(leaders: DataFrame, batch_id: int) -> None:
         contenders = (
             leaders.unionByName(board.read(before=batch_id, windows=leaders))
             .groupBy("window_end", "item_id")
@@ -184,7 +189,7 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
         .groupBy("row", "item_id")
         .agg(F.array(*counts).alias("counts"))
     )
-    job.run(Flow("counts", rows, publish, "update"))
+    job.run(Flow("counts", rows, publish, "update", find_leaders))
     return board.read()
 
 
@@ -201,16 +206,16 @@ def _log_totals_flow(
     def publish_panes(panes: DataFrame, batch_id: int) -> None:
         handle(_close_windows(job, panes, window, batch_id), batch_id)
 
-    def publish_windows(counts: DataFrame, batch_id: int) -> None:
+    def as_spans(counts: DataFrame) -> DataFrame:
         ends = [F.col("window_end").alias(name) for name in sliding.SPAN]
-        handle(counts.where("cnt > 0").select("item_id", *ends, "cnt"), batch_id)
+        return counts.where("cnt > 0").select("item_id", *ends, "cnt")
 
     events = job.watermarked(valid_events(job.log_lines()))
     if by_pane:
         panes = view_counts(events, time_window(window.pane), "item_id")
-        return Flow("panes", panes, publish_panes, "append")
+        return Flow("panes", panes, publish_panes, summarize=lambda rows: rows)
     counts = view_counts(events, time_window(window.size, window.slide), "item_id")
-    return Flow("windows", counts, publish_windows, "append")
+    return Flow("windows", counts, handle, summarize=as_spans)
 
 
 def _close_windows(

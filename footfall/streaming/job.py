@@ -17,7 +17,7 @@ from footfall.sinks.tables import BatchTable, KeyedTable
 from footfall.sources.logs import stream_log
 from footfall.sources.tables import SCHEMAS, stream_files
 from footfall.sources.topics import stream_topic
-from footfall.storage import Location
+from footfall.storage import Location, store, temporary_stages
 
 Until = Literal["end", "caught-up", "stopped"]
 
@@ -40,28 +40,30 @@ END_OF_INPUT = (10 * MAX_TS, 20 * MAX_TS)
 class Flow:
     """One streaming query of a job.
 
-    ``publish`` receives each micro-batch with its number, and must be safe to call twice with the
-    same one. ``mode`` is the output mode of a stream that keeps state, else "stateless".
+    ``publish`` receives each micro-batch with its number. It must be safe to call twice with the
+    same one, and may then return False to say that it left the rows unread.
+
+    Reading the batch of a stateful stream is what commits the state, so that has to happen exactly
+    once. A flow that does more than a single write names a ``summarize`` step, which makes that one
+    pass. Its result is stored and, unless empty, goes to ``publish`` in place of the batch.
     """
 
     name: str
     stream: DataFrame
-    publish: Callable[[DataFrame, int], object]
-    mode: Literal["stateless", "append", "update"] = "stateless"
+    publish: Callable[[DataFrame, int], bool | None]
+    mode: Literal["append", "update"] = "append"
+    summarize: Callable[[DataFrame], DataFrame] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but publishing is batch work.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            if self.mode == "stateless":
-                self.publish(batch, batch_id)
-                return
-            # State is committed by reading the batch in full, even if a replay has nothing to write.
-            batch.persist()
-            try:
-                if batch.count():
-                    self.publish(batch, batch_id)
-            finally:
-                batch.unpersist()
+        adaptive = settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, temporary_stages():
+            if self.summarize:
+                summary = store(self.summarize(batch))
+                if not summary.isEmpty():
+                    self.publish(summary, batch_id)
+            elif self.publish(batch, batch_id) is False:
+                batch.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,6 @@ from footfall.functions.time import HOUR, MILLIS, MINUTE, period, window_end
 from footfall.operators.events import views
 from footfall.operators.lines import valid_events
 from footfall.operators.ordered import accumulate_over_time
-from footfall.operators.ranking import top_n
 from footfall.operators.traffic import METRIC_SCHEMA, as_metric
 from footfall.storage import store
 from footfall.streaming.ingest import rejects_flow
@@ -35,14 +34,16 @@ def unique_visitors(job: StreamJob, size: int = HOUR) -> DataFrame:
 def _closed_totals(job: StreamJob, size: int, metric: str, total: Column, *keys: str) -> DataFrame:
     totals = job.table("totals", METRIC_SCHEMA)
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        windows = counts.groupBy("window_end").agg(total.alias("cnt"))
-        if totals.commit(as_metric(windows, metric), batch_id):
+    def add_up(counts: DataFrame) -> DataFrame:
+        return as_metric(counts.groupBy("window_end").agg(total.alias("cnt")), metric)
+
+    def publish(windows: DataFrame, batch_id: int) -> None:
+        if totals.commit(windows, batch_id):
             job.echo(totals, batch_id, traffic_record())
 
     events = job.watermarked(valid_events(job.log_lines()))
     counts = view_counts(events, time_window(size), *keys).where("cnt > 0")
-    job.run(Flow("counts", counts, publish, "append"), rejects_flow(job))
+    job.run(Flow("counts", counts, publish, summarize=add_up), rejects_flow(job))
     return totals.read()
 
 
@@ -58,29 +59,34 @@ def running_traffic(job: StreamJob) -> DataFrame:
         "slot_end",
     )
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
+    merged = [F.max("views").alias("views"), F.sum("arrivals").alias("arrivals")]
+
+    def per_slot(changes: DataFrame) -> DataFrame:
         slot_end = F.col("window_end") + ((F.col("slot") + 1) * SLOT - HOUR) * MILLIS
-        updates = changes.select(
-            "window_end",
-            fan_out(
-                {"slot": F.col("counted_slot"), "views": F.col("cnt"), "arrivals": 0},
-                {"slot": F.col("first_slot"), "views": 0, "arrivals": 1},
-                {"slot": F.col("former_first_slot"), "views": 0, "arrivals": -1},
-            ),
+        updates = fan_out(
+            {"slot": F.col("counted_slot"), "views": F.col("cnt"), "arrivals": 0},
+            {"slot": F.col("first_slot"), "views": 0, "arrivals": 1},
+            {"slot": F.col("former_first_slot"), "views": 0, "arrivals": -1},
+        )
+        return (
+            changes.select("window_end", updates)
+            .where("slot IS NOT NULL")
+            .groupBy("window_end", slot_end.alias("slot_end"))
+            .agg(*merged)
         )
-        stored = slots.read(before=batch_id, matching=changes.select("window_end").distinct())
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        stored = slots.read(before=batch_id, matching=updates.select("window_end"))
         so_far = Window.partitionBy("window_end").orderBy("slot_end")
         revised = (
-            updates.where("slot IS NOT NULL")
-            .select("window_end", slot_end.alias("slot_end"), "views", "arrivals")
-            .unionByName(stored.drop("pv", "uv"))
+            updates.unionByName(stored.drop("pv", "uv"))
             .groupBy("window_end", "slot_end")
-            .agg(F.max("views").alias("views"), F.sum("arrivals").alias("arrivals"))
+            .agg(*merged)
             .withColumns({"pv": F.sum("views").over(so_far), "uv": F.sum("arrivals").over(so_far)})
         )
         slots.upsert(revised, batch_id)
 
-    job.run(Flow("slots", _slot_changes(job.events()), publish, "update"))
+    job.run(Flow("slots", _slot_changes(job.events()), publish, "update", per_slot))
     return slots.read().drop("views", "arrivals")
 
 
@@ -126,19 +132,21 @@ def dashboard(job: StreamJob) -> DataFrame:
         "window_end",
     )
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        kind = F.col("kind")
-        totals = counts.groupBy("window_end").agg(
-            F.max(F.when(kind == "site", F.col("cnt"))).alias("pv"),
+    def condense(counts: DataFrame) -> DataFrame:
+        """One row per hour and different item count, which spares sorting the items."""
+        kind, cnt = F.col("kind"), F.col("cnt")
+        item_views = F.when(kind == "item", cnt).alias("top_item_views")
+        return counts.groupBy("window_end", item_views).agg(
+            F.min(F.when(kind == "item", F.col("id"))).alias("top_item_id"),
+            F.max(F.when(kind == "site", cnt)).alias("pv"),
             F.count_if((kind == "user") & F.col("is_new")).alias("uv"),
         )
-        leaders = top_n(counts.where(kind == "item"), ["window_end"], [F.desc("cnt"), "id"], 1)
-        leaders = leaders.selectExpr("window_end", "id AS top_item_id", "cnt AS top_item_views")
-        stored = hours.read(before=batch_id, matching=totals.select("window_end"))
-        most_viewed = F.struct(-F.coalesce("top_item_views", F.lit(0)), "top_item_id")
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        stored = hours.read(before=batch_id, matching=updates.select("window_end"))
+        most_viewed = F.struct(-F.zeroifnull("top_item_views"), "top_item_id")
         revised = (
-            stored.unionByName(totals, allowMissingColumns=True)
-            .unionByName(leaders, allowMissingColumns=True)
+            updates.unionByName(stored.drop("views_per_visitor"))
             .groupBy("window_end")
             .agg(
                 F.max("pv").alias("pv"),
@@ -158,7 +166,7 @@ def dashboard(job: StreamJob) -> DataFrame:
         ),
     )
     counts = running_counts(subjects.where("id IS NOT NULL"), "window_end", "kind", "id")
-    job.run(Flow("counts", counts, publish, "update"))
+    job.run(Flow("counts", counts, publish, "update", condense))
     return hours.read()
 
 
@@ -198,7 +206,7 @@ def new_visitors(job: StreamJob) -> DataFrame:
         hours.upsert(changes.unionByName(stored).groupBy("window_end").agg(*sums), batch_id)
 
     visits = first_sightings(views(job.events(), "user_id"), window_end(), "user_id")
-    job.run(Flow("visits", visits, publish, "update"))
+    job.run(Flow("visits", visits, publish, "update", summarize=lambda rows: rows))
     split = hours.read().selectExpr(
         "window_end",
         "new_visitors",

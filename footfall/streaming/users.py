@@ -16,16 +16,16 @@ def burst_alerts(job: StreamJob, burst_views: int = BURST_VIEWS) -> DataFrame:
     """From typed events, alert once on each user and minute with ``burst_views`` or more views."""
     alerts = job.table("alerts", "window_end bigint, user_id bigint, cnt bigint, item_count bigint")
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        minutes = (
+    def find_bursts(counts: DataFrame) -> DataFrame:
+        return (
             counts.where("user_id IS NOT NULL")
             .groupBy("window_end", "user_id")
             .agg(F.sum("cnt").alias("cnt"), F.count("item_id").alias("item_count"))
+            .where(F.col("cnt") >= burst_views)
         )
-        alerts.commit(minutes.where(F.col("cnt") >= burst_views), batch_id)
 
     counts = view_counts(job.watermarked(job.events()), time_window(MINUTE), "user_id", "item_id")
-    job.run(Flow("counts", counts, publish, "append"))
+    job.run(Flow("counts", counts, alerts.commit, summarize=find_bursts))
     return alerts.read()
 
 
@@ -50,7 +50,7 @@ def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
         )
         .where("event_count > 0")
     )
-    job.run(Flow("sessions", finished, table.commit, "append"))
+    job.run(Flow("sessions", finished, table.commit))
     return table.read()
 
 
@@ -81,5 +81,5 @@ def abandoned_carts(
         )
         .count()
     )
-    job.run(Flow("held", held, publish, "append"))
+    job.run(Flow("held", held, publish, summarize=lambda rows: rows.drop("window", "count")))
     return table.read()

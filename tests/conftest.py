@@ -18,7 +18,6 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             # A zone with an uneven offset exposes any dependence on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
