@@ -60,6 +60,7 @@ HELP = {
     "log_format": "how raw logs are stored",
     "until": "end: close all windows for good; caught-up: leave them open; stopped: keep running",
     "delay": "seconds of event time to wait for out-of-order events",
+    "horizon": "seconds of event time that jobs without closing windows remember; 0 is forever",
     "batch_limit": "most files, or Kafka messages, per micro-batch; 0 takes all",
     "trigger_seconds": "time between micro-batches with --until stopped",
     "console": "also print the results",
@@ -123,8 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
 
     for name, job in (STREAM_JOBS | BATCH_JOBS).items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         if name in STREAM_JOBS:
             _add_parameters(command, StreamJob)
         _add_parameters(command, job)

@@ -30,10 +30,8 @@ def utc_text(epoch_millis: str) -> Column:
 
 
 def ranking_text(entries: Column) -> Column:
-    """The report of ``window_end``, from its ``(row_num, item_id, cnt)`` entries in rank order."""
-    lines = F.transform(
-        entries, lambda entry: F.format_string(REPORT_ENTRY, entry.row_num, entry.item_id, entry.cnt)
-    )
+    """The report of ``window_end``, from its ``(rank, item_id, cnt)`` entries in rank order."""
+    lines = F.transform(entries, lambda e: F.format_string(REPORT_ENTRY, e.rank, e.item_id, e.cnt))
     header = F.format_string(REPORT_HEADER, utc_text("window_end"))
     return F.concat(header, F.array_join(lines, ""), F.lit(REPORT_FOOTER))
 

@@ -47,9 +47,11 @@ def recommend_items(
     candidates = (
         explode_range(tastes, F.lit(1), F.col("items_seen") + n, "place")
         .join(broadcast_if_small(places, 2 * item_count), ["shelf", "place"])
+        .select("user_id", "item_id", (own_taste.otherwise(0.0) + common_taste).alias("score"))
+        .union(seen.select("user_id", "item_id", F.lit(None)))
         .groupBy("user_id", "item_id")
-        .agg(F.max(own_taste.otherwise(0.0) + common_taste).alias("score"))
-        .join(seen, ["user_id", "item_id"], "anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("was_seen"))
+        .where("NOT was_seen")
     )
     best = top_n(candidates, ["user_id"], [F.desc("score"), "item_id"], n)
     return best.select("user_id", "row_num", "item_id")

@@ -10,8 +10,9 @@ from footfall.storage import store
 
 COUNTS = {"view_count": VIEW, "cart_count": CART, "fav_count": FAV, "buy_count": BUY}
 
-# Fresh starts to try when k-means ends with an empty segment.
-MAX_STARTS = 5
+# A cluster with less than this share of the points calls for another start, up to a limit.
+OUTLIER_SHARE = 0.005
+MAX_STARTS = 4
 
 
 def user_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -41,8 +42,13 @@ def user_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    """Run k-means, afresh if a start wastes a cluster on outliers, and keep the tightest result."""
+    k_means = KMeans(k=k, weightCol="weight", maxIter=100, tol=1e-3)
+    attempts = []
     for start in range(MAX_STARTS):
-        model = KMeans(k=k, weightCol="weight", seed=seed + start, maxIter=100, tol=1e-3).fit(points)
-        if all(model.summary.clusterSizes):
+        model = k_means.setSeed(seed + start).fit(points)
+        sizes = model.summary.clusterSizes
+        attempts.append((sizes.count(0), model.summary.trainingCost, model))
+        if min(sizes) >= OUTLIER_SHARE * sum(sizes):
             break
-    return model
+    return min(attempts, key=lambda attempt: attempt[:2])[2]

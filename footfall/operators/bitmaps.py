@@ -91,6 +91,7 @@ def compare_sizes(
     smallest bitmap serves all sizes.
     """
     exact, counted = F.col("exact_uv"), F.col("bitmap_uv")
+    bit_at_size = F.expr("bit_offset % shiftleft(1L, size_log2)")
     return (
         views(events, "user_id")
         .select(window_end(size), "user_id")
@@ -99,7 +100,7 @@ def compare_sizes(
         .withColumn("shard", F.col("bit_offset") % 2 ** min(sizes_log2))
         .repartition("window_end", "shard")
         .withColumn("size_log2", F.explode(F.lit(list(sizes_log2))))
-        .groupBy("window_end", "shard", "size_log2", F.expr("bit_offset % shiftleft(1L, size_log2)"))
+        .groupBy("window_end", "shard", "size_log2", bit_at_size)
         .count()
         .groupBy("window_end", "size_log2")
         .agg(F.sum("count").alias("exact_uv"), F.count("*").alias("bitmap_uv"))

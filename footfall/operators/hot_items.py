@@ -44,7 +44,8 @@ def rank_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def ranking_reports(ranking: DataFrame) -> DataFrame:
     """One text ``report`` per window of a ranking."""
-    entries = F.sort_array(F.collect_list(F.struct("row_num", "item_id", "cnt")))
+    entry = F.struct(F.col("row_num").alias("rank"), "item_id", "cnt")
+    entries = F.sort_array(F.collect_list(entry))
     return ranking.groupBy("window_end").agg(ranking_text(entries).alias("report"))
 
 

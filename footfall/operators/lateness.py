@@ -58,7 +58,7 @@ def views_with_missed_deadlines(events: DataFrame, size: int, waits: Sequence[in
         .groupBy("window_end")
         .agg(F.array(*moments).alias("passed_at"))
     )
-    missed = " + ".join(f"if(passed_at[{index}] < received_at, 1L, 0L)" for index in range(len(waits)))
+    missed = " + ".join(f"if(passed_at[{i}] < received_at, 1L, 0L)" for i in range(len(waits)))
     return (
         views(events)
         .select("*", window_end(size))

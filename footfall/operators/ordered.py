@@ -76,8 +76,9 @@ def _split_hot_groups(
 
 
 def _join_slices(hot: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
-    """Attach one summary row per key and slice: at most two for every shuffle partition."""
-    return hot.join(F.broadcast(summaries), [key, "slice"])
+    """Give each slice its own task and its summary rows: at most two per partition in all."""
+    spread = hot.repartitionById(shuffle_partitions(hot.sparkSession), "slice")
+    return spread.join(F.broadcast(summaries), [key, "slice"])
 
 
 def accumulate_over_time(
@@ -95,6 +96,7 @@ def accumulate_over_time(
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
     dated = rows.withColumn("day", period(DAY * MILLIS, time))
     earlier_days = Window.orderBy(direction("day")).rowsBetween(Window.unboundedPreceding, -1)
+    day_so_far = Window.partitionBy("day").orderBy(direction(time))
     carried = (
         dated.groupBy("day")
         .agg(aggregate(value).alias(value))
@@ -102,7 +104,7 @@ def accumulate_over_time(
     )
     return (
         dated.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, aggregate(value).over(Window.partitionBy("day").orderBy(direction(time))))
+        .withColumn(value, aggregate(value).over(day_so_far))
         .where(F.col(time).isNotNull())
         .drop("day")
     )

@@ -83,11 +83,12 @@ def trending_items(events: DataFrame, size: int = HOUR, n: int = TOP_N) -> DataF
     """Per tumbling window, the items whose views grew most since the window directly before."""
     by_time = Window.partitionBy("item_id").orderBy("window_end")
     follows_directly = F.lag("window_end").over(by_time) == F.col("window_end") - size * MILLIS
+    previous = F.when(follows_directly, F.lag("cnt").over(by_time)).otherwise(0)
     gains = (
         views(events, "item_id")
         .groupBy(window_end(size), "item_id")
         .agg(F.count("*").alias("cnt"))
-        .withColumn("previous_cnt", F.when(follows_directly, F.lag("cnt").over(by_time)).otherwise(0))
+        .withColumn("previous_cnt", previous)
         .withColumn("gain", F.col("cnt") - F.col("previous_cnt"))
     )
     return top_n(gains.where("gain > 0"), ["window_end"], [F.desc("gain"), "item_id"], n)

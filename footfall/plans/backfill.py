@@ -23,7 +23,8 @@ MERGE_BACKFILL_SQL = f"""
     SELECT {sql.FIELDS}, 'log' AS origin FROM behavior_log
     UNION ALL
     SELECT *, 'backfill'
-    FROM (SELECT {sql.FIELDS} FROM behavior_backfill EXCEPT SELECT {sql.FIELDS} FROM behavior_log)"""
+    FROM (SELECT {sql.FIELDS} FROM behavior_backfill
+          EXCEPT SELECT {sql.FIELDS} FROM behavior_log)"""
 
 _MERGED_VIEWS = f"(FROM ({MERGE_BACKFILL_SQL}) WHERE {sql.IS_VIEW})"
 

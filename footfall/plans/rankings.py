@@ -29,19 +29,20 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_SQL = f"SELECT * FROM {sql.RANKING}"
 
 
+def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text report of the hot items per window, over the stored events."""
+    return batch.ranking_reports(batch.hot_items(event_log(spark, data_dir)))
+
+
+HOT_ITEMS_REPORT_SQL = f"SELECT * FROM {sql.reports(sql.VIEWS)}"
+
+
 def hot_items_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into one text report of the hot items per window."""
     return streams.report(job_over(spark, data_dir, "log_lines"), by_pane=True)
 
 
-HOT_ITEMS_REPORT_STREAM_SQL = f"""
-    SELECT window_end,
-           repeat('=', 35) || chr(10)
-           || '窗口结束时间：' || strftime(epoch_ms(window_end), '%Y-%m-%d %H:%M:%S.0') || chr(10)
-           || string_agg(printf('NO %d: 商品ID = %d 热门度 = %d', row_num, item_id, cnt) || chr(10),
-                         '' ORDER BY row_num)
-           || repeat('=', 31) || chr(10) || chr(10) AS report
-    FROM {sql.ranking(sql.LINE_VIEWS)} GROUP BY window_end"""
+HOT_ITEMS_REPORT_STREAM_SQL = f"SELECT * FROM {sql.reports(sql.LINE_VIEWS)}"
 
 
 def hot_items_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def hot_items_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FEED_VIEWS = """(
     SELECT floor(epoch(ts))::BIGINT AS ts,
-           if(json_type(member) IN ('BIGINT', 'UBIGINT'), try_cast(member AS BIGINT), NULL) AS item_id
+           if(json_type(member) IN ('BIGINT', 'UBIGINT'), try_cast(member AS BIGINT), NULL)
+               AS item_id
     FROM (SELECT ts, try_cast(props AS JSON) -> '$.k' AS member FROM events
           WHERE event_type = 'view' AND ts IS NOT NULL))"""
 
@@ -126,7 +128,8 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_ITEMS_BY_BEHAVIOR_SQL = f"""
     SELECT window_end, behavior, item_id, count(*) AS cnt,
-           row_number() OVER (PARTITION BY window_end, behavior ORDER BY cnt DESC, item_id) AS row_num
+           row_number() OVER (PARTITION BY window_end, behavior ORDER BY cnt DESC, item_id)
+               AS row_num
     FROM (SELECT *, (ts // 3600 + unnest(range(1, 25))) * 3600000 AS window_end
           FROM behavior_log WHERE {sql.USABLE_TS})
     WHERE item_id IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')

@@ -21,8 +21,8 @@ def parsed(source: str, text: str) -> str:
     """``source`` with the five fields of its column ``text``, and the ``reason`` if invalid."""
 
     def number(position: int, data_type: str) -> str:
-        field = f"parts[{position}]"
-        return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS {data_type}), NULL)"
+        is_integer = f"regexp_full_match(parts[{position}], '[+-]?[0-9]+')"
+        return f"if({is_integer}, try_cast(parts[{position}] AS {data_type}), NULL)"
 
     return f"""(
         SELECT *, {number(1, "BIGINT")} AS user_id, {number(2, "BIGINT")} AS item_id,
@@ -50,6 +50,18 @@ def ranking(views: str) -> str:
     return ranked(f"(SELECT item_id, {SLIDING_END} AS window_end FROM {views})")
 
 
+def reports(views: str) -> str:
+    """The text ``report`` of every window of the :func:`ranking` of ``views``."""
+    return f"""(
+        SELECT window_end,
+               repeat('=', 35) || chr(10)
+               || '窗口结束时间：' || strftime(epoch_ms(window_end), '%Y-%m-%d %H:%M:%S.0') || chr(10)
+               || string_agg(printf('NO %d: 商品ID = %d 热门度 = %d', row_num, item_id, cnt),
+                             chr(10) ORDER BY row_num) || chr(10)
+               || repeat('=', 31) || chr(10) || chr(10) AS report
+        FROM {ranking(views)} GROUP BY window_end)"""
+
+
 def hourly(views: str) -> str:
     """The ``pv`` and ``uv`` of ``views`` per hour."""
     return f"""(

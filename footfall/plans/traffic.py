@@ -102,7 +102,8 @@ TRAFFIC_ANOMALIES_SQL = f"""
     ), compared AS (
         SELECT window_end, coalesce(pv, 0) AS pv, baseline
         FROM baselines LEFT JOIN hours USING (window_end))
-    SELECT *, CASE WHEN pv >= 2 * baseline THEN 'spike' WHEN 2 * pv <= baseline THEN 'drop' END AS kind
+    SELECT *, CASE WHEN pv >= 2 * baseline THEN 'spike'
+                   WHEN 2 * pv <= baseline THEN 'drop' END AS kind
     FROM compared
     WHERE baseline > 0 AND kind IS NOT NULL
       AND window_end * 1000 <= (SELECT max(epoch_us(received_at)) FROM behavior_log)"""

@@ -67,7 +67,8 @@ TRENDING_ITEMS_SQL = f"""
         FROM {sql.ITEM_VIEWS} GROUP BY ALL)
     SELECT h.*, coalesce(p.cnt, 0) AS previous_cnt, h.cnt - previous_cnt AS gain,
            row_number() OVER (PARTITION BY h.window_end ORDER BY gain DESC, h.item_id) AS row_num
-    FROM hours h LEFT JOIN hours p ON p.item_id = h.item_id AND p.window_end = h.window_end - 3600000
+    FROM hours h
+    LEFT JOIN hours p ON p.item_id = h.item_id AND p.window_end = h.window_end - 3600000
     WHERE gain > 0 QUALIFY row_num <= 5"""
 
 

@@ -12,7 +12,8 @@ from footfall.streaming import bitmaps as bitmap_streams
 from footfall.streaming import traffic as traffic_streams
 
 _BITS = f"""(
-    SELECT *, {sql.HOUR_END} AS window_end, {sql.VISITOR_BIT} AS bit_offset FROM {sql.USER_VIEWS})"""
+    SELECT *, {sql.HOUR_END} AS window_end, {sql.VISITOR_BIT} AS bit_offset
+    FROM {sql.USER_VIEWS})"""
 _VISIT_DAYS = f"(SELECT DISTINCT user_id, {sql.EVENT_DATE} AS visit_date FROM {sql.USER_VIEWS})"
 
 
@@ -54,7 +55,8 @@ NEW_VISITORS_STREAM_SQL = f"""
     SELECT window_end, count(*) FILTER (is_first) AS new_visitors,
            count(*) FILTER (NOT is_first) AS returning_visitors,
            (sum(new_visitors) OVER (ORDER BY window_end))::BIGINT AS total_visitors
-    FROM (SELECT *, window_end = min(window_end) OVER (PARTITION BY user_id) AS is_first FROM visits)
+    FROM (SELECT *, window_end = min(window_end) OVER (PARTITION BY user_id) AS is_first
+          FROM visits)
     GROUP BY window_end"""
 
 
@@ -115,9 +117,9 @@ def uv_running(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UV_RUNNING_SQL = f"""
     WITH firsts AS (
-        FROM {_BITS}
-        QUALIFY row_number() OVER (PARTITION BY window_end, bit_offset ORDER BY received_at, log_id) = 1)
-    SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY received_at, log_id) AS cnt,
+        SELECT DISTINCT ON (window_end, bit_offset) * FROM {_BITS} ORDER BY received_at, log_id)
+    SELECT window_end,
+           row_number() OVER (PARTITION BY window_end ORDER BY received_at, log_id) AS cnt,
            log_id, user_id
     FROM firsts"""
 

@@ -20,7 +20,8 @@ SESSION_DEFAULTS = SHARE_COMPILED_CODE | {
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The library works with any session."""
-    builder = SparkSession.builder.appName("footfall").config(map=SESSION_DEFAULTS | dict(conf or {}))
+    options = SESSION_DEFAULTS | dict(conf or {})
+    builder = SparkSession.builder.appName("footfall").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

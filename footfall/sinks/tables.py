@@ -6,7 +6,8 @@ system with atomic renames and a single writer per table.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,18 +29,18 @@ class BatchTable:
         self.folder = Location(spark, path)
         self._stored_schema = StructType.fromDDL(f"{schema}, batch_id bigint")
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The committed batches in ascending order, optionally only those below ``before``."""
-        names = [name for name in self.folder.child_names() if name.startswith(_BATCH_PREFIX)]
-        numbers = sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
-        return [number for number in numbers if before is None or number < before]
+    def batch_ids(self, before: int | None = None) -> Iterator[int]:
+        """The committed batches, newest first, optionally only those below ``before``."""
+        names = self.folder.names_descending(f"{_BATCH_PREFIX}*")
+        numbers = (int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        return (number for number in numbers if before is None or number < before)
 
     def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=SEED_BATCH) + 1
+        return next(self.batch_ids(), SEED_BATCH) + 1
 
     def commit(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns False, without computing ``rows``, if it is there already."""
-        target = self.folder / f"{_BATCH_PREFIX}{batch_id}"
+        target = self.folder / _folder_name(batch_id)
         if target.exists():
             return False
         staging = self.folder / f"_staging/{uuid.uuid4().hex}"
@@ -47,20 +48,19 @@ class BatchTable:
         staging.rename(target)
         return True
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         return self.read_numbered(batch_ids).drop("batch_id")
 
-    def read_numbered(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    def read_numbered(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``batch_id``."""
-        if batch_ids is None:
-            batch_ids = self.batch_ids()
+        batch_ids = list(self.batch_ids() if batch_ids is None else batch_ids)
         if not batch_ids:
             no_row = F.lit(None).cast(self._stored_schema).alias("row")
             return self.spark.range(0).select(no_row).select("row.*").limit(0)
         root = self.folder.path
         reader = self.spark.read.schema(self._stored_schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{_BATCH_PREFIX}{number}" for number in batch_ids))
+        return reader.parquet(*(f"{root}/{_folder_name(number)}" for number in batch_ids))
 
 
 class KeyedTable:
@@ -96,11 +96,16 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Insert or replace ``rows``, one per key. Returns False if the batch is there already."""
         earlier = self._latest_generation(batch_id)
-        if earlier and earlier[-1] // self.GENERATION != batch_id // self.GENERATION:
+        if earlier and earlier[0] // self.GENERATION != batch_id // self.GENERATION:
             kept = self.read(before=batch_id).join(rows, self.keys, "anti")
             rows = kept.unionByName(rows.select(kept.columns))
         return self.batches.commit(rows, batch_id)
 
     def _latest_generation(self, before: int | None) -> list[int]:
-        numbers = self.batches.batch_ids(before)
-        return [n for n in numbers if n // self.GENERATION == numbers[-1] // self.GENERATION]
+        generations = groupby(self.batches.batch_ids(before), lambda n: n // self.GENERATION)
+        return next((list(numbers) for _, numbers in generations), [])
+
+
+def _folder_name(batch_id: int) -> str:
+    """Padded, so that names sort like their numbers."""
+    return f"{_BATCH_PREFIX}{batch_id:09d}"

@@ -10,8 +10,11 @@ LOG_FORMATS = ("text", "parquet")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read log text files as ``file_name, line_no, line_text``."""
-    return number_lines(_with_origin(spark.read.text(path)))
+    """Read log text files with each line's ``file_name`` and ``line_text``.
+
+    Pass the result to :func:`number_lines` to get line numbers as well.
+    """
+    return _with_origin(spark.read.text(path))
 
 
 def stream_log(

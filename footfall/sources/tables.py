@@ -1,5 +1,7 @@
 """The stored Parquet tables and their schemas."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.storage import Location
@@ -45,8 +47,9 @@ def stream_files(
     if Location(spark, path).is_file():
         # File streams take folders and globs only, so name the file by a glob with one match.
         folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema)
+        path = folder + separator + "{" + re.sub(r"[][{}*?,\\]", r"\\\g<0>", name) + "}"
+    # By default Spark would skip a new file whose modification time lags the others by a week.
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     return reader.load(path)

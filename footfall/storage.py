@@ -37,14 +37,19 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
-    def child_names(self) -> list[str]:
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path)]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the children that match a glob, last first, fetched only as needed."""
+        matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
+        return (status.getPath().getName() for status in reversed(matches))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create a small file that appears all at once; fails if it exists."""
         draft = Location(self._spark, self.path.rpartition("/")[0]) / f"_{uuid.uuid4().hex}"

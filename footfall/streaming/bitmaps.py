@@ -16,10 +16,13 @@ from footfall.operators.ordered import explode_range
 from footfall.operators.traffic import METRIC_SCHEMA, as_metric
 from footfall.sinks.tables import SEED_BATCH
 from footfall.streaming.ingest import rejects_flow
-from footfall.streaming.job import Flow, StreamJob
-from footfall.streaming.state import first_sightings, time_window
+from footfall.streaming.job import Flow, StreamJob, resumable
+from footfall.streaming.state import first_sightings, is_new, time_window, with_batch_time
 
+LATEST_SCHEMA = "window_end bigint, cnt bigint"
 
+
+@resumable
 def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG2) -> DataFrame:
     """From log files, emit a window's visitor count each time a view sets a new bit.
 
@@ -27,7 +30,7 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
     window's bits are forgotten when it closes.
     """
     counts = job.table("counts", METRIC_SCHEMA)
-    latest = job.keyed_table("latest", "window_end bigint, cnt bigint", "window_end")
+    latest = job.keyed_table("latest", LATEST_SCHEMA, "window_end")
 
     def publish(gains: DataFrame, batch_id: int) -> None:
         stored = latest.read(before=batch_id, matching=gains.select("window_end"))
@@ -41,21 +44,26 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
 
     events = job.watermarked(valid_events(job.log_lines()))
     bit = F.when(is_behavior(VIEW), visitor_bit(size_log2)).alias("bit_offset")
-    new_bits = first_sightings(events, time_window(size), bit).select(
-        F.unix_millis("window.end").alias("window_end"), "bit_offset"
+    new_bits = (
+        with_batch_time(events)
+        .groupBy(time_window(size), bit)
+        .agg(is_new())
+        .where("is_new")
+        .select(F.unix_millis("window.end").alias("window_end"), "bit_offset")
     )
     job.run(Flow("bits", new_bits, publish, "update", _gains), rejects_flow(job))
     return counts.read()
 
 
+@resumable
 def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG2) -> DataFrame:
     """From typed events, keep the table ``latest`` of hourly bitmap visitor counts current.
 
     It starts as a copy of the Parquet table of ``window_end, cnt`` at ``initial``. Counts from the
     stream replace those rows rather than add to them, and ``outcome`` says whether a row was kept,
-    replaced or inserted. No event is too late.
+    replaced or inserted. Late events still count.
     """
-    latest = job.keyed_table("latest", "window_end bigint, cnt bigint, outcome string", "window_end")
+    latest = job.keyed_table("latest", f"{LATEST_SCHEMA}, outcome string", "window_end")
     if initial:
         copy = job.spark.read.parquet(initial).withColumn("outcome", F.lit("kept"))
         latest.upsert(copy, SEED_BATCH)
@@ -70,7 +78,8 @@ def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG
         )
         latest.upsert(revised, batch_id)
 
-    new_bits = first_sightings(views(job.events(), "user_id"), window_end(), visitor_bit(size_log2))
+    viewed = views(job.events(), "user_id")
+    new_bits = first_sightings(job, viewed, window_end(), visitor_bit(size_log2))
     job.run(Flow("bits", new_bits, publish, "update", _gains))
     return latest.read()
 

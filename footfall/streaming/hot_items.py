@@ -1,6 +1,7 @@
 """Streaming rankings of the most viewed items."""
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
 from footfall.sources.topics import DEFAULT_TOPIC
 from footfall.storage import store
 from footfall.streaming.ingest import MESSAGE_ID, dead_letters_flow, rejects_flow
-from footfall.streaming.job import Flow, StreamJob
+from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
 from footfall.streaming.state import time_window, view_counts
 
 COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
@@ -61,6 +62,7 @@ FROM windows LATERAL VIEW posexplode(leaders) AS position, leader
 TotalsHandler = Callable[[DataFrame, int], None]
 
 
+@resumable
 def report(
     job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N, by_pane: bool = False
 ) -> DataFrame:
@@ -68,7 +70,8 @@ def report(
 
     By default a late view still counts in those of its windows that are open, which takes state
     for every window and item. ``by_pane`` keeps it per pane and item, a twelfth as much for the
-    usual window, and in return drops a view that misses the end of its own pane.
+    usual window. In return it drops a view that misses the end of its own pane, and holds back a
+    window that ends in total silence until the next pane with events has closed.
     """
     reports = job.table("reports", "window_end bigint, report string")
 
@@ -80,6 +83,7 @@ def report(
     return reports.read()
 
 
+@resumable
 def counts_and_ranking(
     job: StreamJob,
     window: SlidingWindow = LAST_HOUR,
@@ -89,23 +93,24 @@ def counts_and_ranking(
 ) -> DataFrame:
     """From log files, keep a table of sliding item counts and rank it with SQL into a changelog.
 
-    The counts lie in ``item_counts`` and are kept registered as ``view``. Those of a closed window
-    are final, so the changelog needs no retraction for them. ``by_pane`` is as for :func:`report`.
+    Any SQL engine can query the folder ``item_counts`` while the job runs, and afterwards it is
+    registered as ``view``. A closed window's counts are final, so its ranking is never retracted.
+    ``by_pane`` is as for :func:`report`.
     """
     counts = job.table("item_counts", COUNTS_SCHEMA)
     board = RankingBoard(job.spark, job.output)
-    counts.read().createOrReplaceTempView(view)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         counts.commit(sliding.each_window(totals, window), batch_id)
-        counts.read().createOrReplaceTempView(view)
         ranking = job.spark.sql(RANK_COUNTS_STATEMENT, counts=counts.read([batch_id]), n=n)
         _revise(job, board, store(ranking), batch_id)
 
     job.run(_log_totals_flow(job, window, by_pane, publish), rejects_flow(job))
+    counts.read().createOrReplaceTempView(view)
     return board.read()
 
 
+@resumable
 def sql_ranking(
     job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N, view: str = "item_events"
 ) -> DataFrame:
@@ -124,10 +129,11 @@ def sql_ranking(
         _revise(job, board, ranking, batch_id)
 
     ranking = job.spark.sql(statement)
-    job.run(Flow("ranking", ranking, publish, summarize=lambda rows: rows), rejects_flow(job))
+    job.run(Flow("ranking", ranking, publish, summarize=whole_batch), rejects_flow(job))
     return board.read()
 
 
+@resumable
 def topic_ranking(
     job: StreamJob, topic: str = DEFAULT_TOPIC, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
 ) -> DataFrame:
@@ -150,11 +156,12 @@ def topic_ranking(
     return ranking.read()
 
 
+@resumable
 def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N) -> DataFrame:
     """From typed events, publish provisional rankings at once and revise them as events arrive.
 
-    No event is too late. Counts only grow, so a window's new leaders are among its old leaders and
-    the items just viewed, and a micro-batch never reads any other count.
+    Late events still count. Counts only grow, so a window's new leaders are among its old leaders
+    and the items just viewed, and a micro-batch never reads any other count.
     """
     board = RankingBoard(job.spark, job.output)
     row_span = WINDOWS_PER_ROW * window.step
@@ -182,13 +189,14 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
         F.count_if((row_start + index * window.step).between(F.col("first_end"), F.col("last_end")))
         for index in range(WINDOWS_PER_ROW)
     ]
-    rows = (
+    viewed = (
         views(job.events(), "item_id")
         .select("item_id", window.first_end(), window.last_end())
         .withColumn("row", F.explode(F.sequence(*(period(row_span, end) for end in sliding.SPAN))))
-        .groupBy("row", "item_id")
-        .agg(F.array(*counts).alias("counts"))
+        .withColumn("ts", (row_start + row_span) / MILLIS)
     )
+    lead = window.size + WINDOWS_PER_ROW * window.slide
+    rows = job.remember_by(viewed, "row", "item_id", lead=lead).agg(F.array(*counts).alias("counts"))
     job.run(Flow("counts", rows, publish, "update", find_leaders))
     return board.read()
 
@@ -213,7 +221,7 @@ def _log_totals_flow(
     events = job.watermarked(valid_events(job.log_lines()))
     if by_pane:
         panes = view_counts(events, time_window(window.pane), "item_id")
-        return Flow("panes", panes, publish_panes, summarize=lambda rows: rows)
+        return Flow("panes", panes, publish_panes, summarize=whole_batch)
     counts = view_counts(events, time_window(window.size, window.slide), "item_id")
     return Flow("windows", counts, handle, summarize=as_spans)
 
@@ -231,7 +239,7 @@ def _close_windows(
     spans = (
         panes.where("cnt > 0")
         .select("item_id", window.first_end(pane_end - 1), window.last_end(pane_end - 1), "cnt")
-        .unionByName(open_spans.read(open_spans.batch_ids(before=batch_id)[-1:]))
+        .unionByName(open_spans.read(islice(open_spans.batch_ids(before=batch_id), 1)))
     )
     still_open = spans.withColumn("first_end", F.greatest("first_end", F.lit(first_open)))
     open_spans.commit(still_open.where("first_end <= last_end"), batch_id)

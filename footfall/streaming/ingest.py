@@ -16,7 +16,7 @@ from footfall.sources.logs import number_lines
 from footfall.sources.tables import EVENT_FIELDS, EVENT_SCHEMA, SCHEMAS
 from footfall.sources.topics import DEFAULT_TOPIC
 from footfall.storage import broadcast_if_small, store
-from footfall.streaming.job import Flow, StreamJob
+from footfall.streaming.job import Flow, StreamJob, resumable
 from footfall.streaming.state import first_sightings
 
 LOADED_SCHEMA = f"{EVENT_SCHEMA}, event_time timestamp_ltz"
@@ -43,12 +43,13 @@ def rejects_flow(job: StreamJob) -> Flow:
 
 def dead_letters_flow(job: StreamJob, topic: str) -> Flow:
     """Set each of the job's invalid messages aside once, in its table ``dead_letters``."""
-    invalid = invalid_lines(job.messages(topic), "msg_value")
-    letters = first_sightings(invalid, *MESSAGE_ID, "msg_value", "reason")
+    invalid = _timed_by_broker(invalid_lines(job.messages(topic), "msg_value"))
+    letters = first_sightings(job, invalid, *MESSAGE_ID, "msg_value", "reason")
     table = job.table("dead_letters", DEAD_LETTER_SCHEMA)
     return Flow("dead_letters", letters, table.commit, "update")
 
 
+@resumable
 def load_log(job: StreamJob) -> DataFrame:
     """Parse log files into the table ``events``, setting invalid lines aside."""
     events = job.table("events", LOADED_SCHEMA)
@@ -62,14 +63,19 @@ def load_log(job: StreamJob) -> DataFrame:
     return events.read()
 
 
+@resumable
 def quarantine(job: StreamJob) -> DataFrame:
     """Collect only the invalid lines of log files, in the table ``rejects``."""
     job.run(rejects_flow(job))
     return job.table("rejects", REJECT_SCHEMA).read()
 
 
+@resumable
 def load_clean_files(job: StreamJob) -> DataFrame:
-    """Load only the log files that have no invalid line, and report on every file."""
+    """Load only the log files that have no invalid line, and report on every file.
+
+    In a table of lines a log file may be spread over several parts, so set no batch limit there.
+    """
     events = job.table("events", f"file_name string, {LOADED_SCHEMA}")
     files = job.table("files", VERDICT_SCHEMA)
 
@@ -86,6 +92,7 @@ def load_clean_files(job: StreamJob) -> DataFrame:
     return files.read()
 
 
+@resumable
 def publish_log(job: StreamJob, topic: str = DEFAULT_TOPIC, servers: str = "") -> DataFrame | None:
     """Send every log line to a topic, unchanged and without a key.
 
@@ -101,25 +108,33 @@ def publish_log(job: StreamJob, topic: str = DEFAULT_TOPIC, servers: str = "") -
     return table.read()
 
 
+@resumable
 def consume_topic(job: StreamJob, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Parse a topic into the table ``events``, taking each message once despite redelivery."""
     events = job.table("events", CONSUMED_SCHEMA)
-    parsed = valid_events(job.messages(topic), "msg_value")
-    unseen = first_sightings(parsed, *MESSAGE_ID, *EVENT_FIELDS)
-    job.run(Flow("events", unseen, events.commit, "update"), dead_letters_flow(job, topic))
+    unseen = first_sightings(job, _timed_by_broker(job.messages(topic)), *MESSAGE_ID, "msg_value")
+    parsed = valid_events(unseen, "msg_value")
+    job.run(Flow("events", parsed, events.commit, "update"), dead_letters_flow(job, topic))
     return events.read()
 
 
+@resumable
 def dedupe_events(job: StreamJob) -> DataFrame:
     """Append each distinct event to the table ``events`` once, removing client retries.
 
-    A retry is recognised however late it comes, so the state keeps one entry per distinct event.
-    Rows without a usable time go to the table ``untimed``.
+    The state keeps one entry per distinct event within the job's horizon. Rows without a usable
+    time go to the table ``untimed``.
     """
     events = job.table("events", EVENT_SCHEMA)
     untimed = job.table("untimed", SCHEMAS["behavior_log"])
+    unseen = first_sightings(job, timed(job.events()), *EVENT_FIELDS)
     job.run(
-        Flow("events", first_sightings(timed(job.events()), *EVENT_FIELDS), events.commit, "update"),
+        Flow("events", unseen, events.commit, "update"),
         Flow("untimed", job.events().where(event_time().isNull()), untimed.commit),
     )
     return events.read()
+
+
+def _timed_by_broker(messages: DataFrame) -> DataFrame:
+    """Let the horizon run on the broker's clock, which every message has and redelivery keeps."""
+    return messages.withColumn("ts", F.unix_seconds("appended_at"))

@@ -1,15 +1,18 @@
 """What all streaming jobs share: their input, their output folder and how long they run."""
 
+import inspect
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import wraps
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.time import MAX_TS
+from footfall.functions.time import HOUR, MAX_TS, window_end
 from footfall.operators.events import timed
 from footfall.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from footfall.sinks.console import print_records
@@ -19,6 +22,8 @@ from footfall.sources.tables import SCHEMAS, stream_files
 from footfall.sources.topics import stream_topic
 from footfall.storage import Location, store, temporary_stages
 
+logger = logging.getLogger(__name__)
+
 Until = Literal["end", "caught-up", "stopped"]
 
 # Used where the session says nothing else. State lives on disk and is checkpointed as a
@@ -66,6 +71,11 @@ class Flow:
                 batch.write.format("noop").mode("append").save()
 
 
+def whole_batch(batch: DataFrame) -> DataFrame:
+    """The ``summarize`` step of a flow that needs all of its rows."""
+    return batch
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job reads and writes. Run it again with the same output to resume it.
@@ -78,6 +88,8 @@ class StreamJob:
             processes what has arrived and leaves open windows to the next run. "stopped" keeps
             watching for input.
         delay: Seconds of event time for which a window waits for out-of-order events.
+        horizon: Seconds of event time after which a job that never closes windows forgets an
+            hour and drops its stragglers. With 0 nothing is late, and the state keeps growing.
         batch_limit: The most files, or Kafka messages, per micro-batch; 0 takes all.
         trigger_seconds: Time between micro-batches while watching for input.
         console: Also print the results, for the jobs that have a text form.
@@ -89,6 +101,7 @@ class StreamJob:
     log_format: str = "text"
     until: Until = "end"
     delay: int = 0
+    horizon: int = 0
     batch_limit: int = 0
     trigger_seconds: int = 60
     console: bool = False
@@ -125,6 +138,20 @@ class StreamJob:
             .withWatermark("event_time", f"{self.delay} seconds")
         )
 
+    def remember_by(self, stream: DataFrame, *keys: Column | str, lead: int = 0) -> GroupedData:
+        """Group a stream for update mode, keeping each key's state for at least the horizon.
+
+        The ``ts`` of a key's rows must share an hour. It may run ``lead`` seconds ahead of the
+        events' own time.
+        """
+        if not self.horizon:
+            return stream.groupBy(*keys)
+        return (
+            stream.withColumn("hour_end", F.timestamp_millis(window_end(HOUR)))
+            .withWatermark("hour_end", f"{self.horizon + HOUR + lead} seconds")
+            .groupBy(*keys, "hour_end")
+        )
+
     def table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema)
 
@@ -136,6 +163,17 @@ class StreamJob:
         if self.console:
             print_records(table.read([batch_id]), text, "window_end", *order)
 
+    def claim_output(self, identity: str) -> None:
+        """Check that the output folder is new, or was begun by a job of this very identity."""
+        record = Location(self.spark, f"{self.output}/_checkpoints/job.txt")
+        if record.exists():
+            if (owner := record.read_text()) != identity:
+                raise ValueError(f"{self.output} was begun by {owner}; cannot resume as {identity}")
+        elif any(Location(self.spark, self.output).names_descending("*/batch_id=*")):
+            raise ValueError(f"{self.output} holds tables, but no checkpoint to resume them from")
+        else:
+            record.write_text(identity)
+
     def run(self, *flows: Flow) -> None:
         """Run the flows side by side for as long as ``until`` says."""
         closes_windows = self.until == "end" and self._end_folder.exists()
@@ -169,13 +207,18 @@ class StreamJob:
         conf = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
         conf[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
         with ExitStack() as cleanup:
-            running = []
+            queries = []
             with settings(self.spark, conf):
                 for flow in flows:
-                    running.append(self._start(flow))
-                    cleanup.callback(running[-1].stop)
+                    queries.append(self._start(flow))
+                    cleanup.callback(queries[-1].stop)
+            running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+        for query in queries:
+            states = [state for batch in query.recentProgress for state in batch.stateOperators]
+            if any(state.numRowsDroppedByWatermark for state in states):
+                logger.warning("the job in %s dropped late events", self.output)
 
     def _start(self, flow: Flow) -> StreamingQuery:
         writer = (
@@ -192,3 +235,17 @@ class StreamJob:
             f"the job in {self.output} has closed all its windows and would drop the new input;"
             " use until='caught-up' for input that still grows"
         )
+
+
+def resumable(run: Callable) -> Callable:
+    """Make a job function refuse an output folder that another job or other parameters began."""
+
+    @wraps(run)
+    def guarded(job: StreamJob, *args, **kwargs):
+        call = inspect.signature(run).bind(job, *args, **kwargs)
+        call.apply_defaults()
+        parameters = (f"{key}={value!r}" for key, value in call.arguments.items() if key != "job")
+        job.claim_output(f"{run.__name__}({', '.join(parameters)})")
+        return run(job, *args, **kwargs)
+
+    return guarded

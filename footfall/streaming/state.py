@@ -1,6 +1,6 @@
 """The stateful steps that the streaming jobs are made of.
 
-Both are aggregations, so every task combines its rows before the shuffle and a hot key reaches the
+All are aggregations, so every task combines its rows before the shuffle and a hot key reaches the
 state store as one row per task. Spark's ``dropDuplicates`` would send all copies to one task.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.events import VIEW, is_behavior
+from footfall.streaming.job import StreamJob
 
 
 def time_window(size: int, slide: int | None = None) -> Column:
@@ -28,18 +29,22 @@ def view_counts(watermarked: DataFrame, window: Column, *keys: str) -> DataFrame
     )
 
 
-def running_counts(stream: DataFrame, *keys: Column | str) -> DataFrame:
-    """For update mode: each key's rows so far (``cnt``), and whether this batch brought its first.
-
-    A key ``is_new`` as long as all of its rows carry the start time of a single micro-batch.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("cnt"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+def running_counts(job: StreamJob, stream: DataFrame, *keys: Column | str) -> DataFrame:
+    """For update mode: each key's rows so far (``cnt``), and whether it ``is_new``."""
+    groups = job.remember_by(with_batch_time(stream), *keys)
+    return groups.agg(F.count("*").alias("cnt"), is_new())
 
 
-def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
+def first_sightings(job: StreamJob, stream: DataFrame, *keys: Column | str) -> DataFrame:
     """For update mode: each distinct key once, in the micro-batch that first brings it."""
-    return running_counts(stream, *keys).where("is_new").drop("cnt", "is_new")
+    return job.remember_by(with_batch_time(stream), *keys).agg(is_new()).where("is_new")
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Stamp rows with the start of their micro-batch, which a replay reproduces."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new() -> Column:
+    """Aggregate: whether all of a key's rows so far came with the present micro-batch."""
+    return (F.min("batch_time") == F.max("batch_time")).alias("is_new")

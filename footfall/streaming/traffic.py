@@ -12,17 +12,25 @@ from footfall.operators.ordered import accumulate_over_time
 from footfall.operators.traffic import METRIC_SCHEMA, as_metric
 from footfall.storage import store
 from footfall.streaming.ingest import rejects_flow
-from footfall.streaming.job import Flow, StreamJob
-from footfall.streaming.state import first_sightings, running_counts, time_window, view_counts
+from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
+from footfall.streaming.state import (
+    first_sightings,
+    running_counts,
+    time_window,
+    view_counts,
+    with_batch_time,
+)
 
 SLOT = 5 * MINUTE
 
 
+@resumable
 def page_views(job: StreamJob, size: int = HOUR) -> DataFrame:
     """From log files, write each window's number of views once, when it closes."""
     return _closed_totals(job, size, "pv", F.sum("cnt"))
 
 
+@resumable
 def unique_visitors(job: StreamJob, size: int = HOUR) -> DataFrame:
     """From log files, write each window's exact number of distinct viewers once, when it closes.
 
@@ -47,10 +55,11 @@ def _closed_totals(job: StreamJob, size: int, metric: str, total: Column, *keys:
     return totals.read()
 
 
+@resumable
 def running_traffic(job: StreamJob) -> DataFrame:
     """From typed events, keep each hour's views and visitors so far, per five-minute slot.
 
-    No event is too late. A visitor counts from their first slot of the hour; when a late view
+    Late events still count. A visitor counts from their first slot of the hour; when a late view
     moves that slot forward, they leave the ``arrivals`` of one slot and join those of another.
     """
     slots = job.keyed_table(
@@ -86,43 +95,40 @@ def running_traffic(job: StreamJob) -> DataFrame:
         )
         slots.upsert(revised, batch_id)
 
-    job.run(Flow("slots", _slot_changes(job.events()), publish, "update", per_slot))
+    job.run(Flow("slots", _slot_changes(job), publish, "update", per_slot))
     return slots.read().drop("views", "arrivals")
 
 
-def _slot_changes(events: DataFrame) -> DataFrame:
+def _slot_changes(job: StreamJob) -> DataFrame:
     """Per hour, the views of each slot, and each user's first slot before and after this batch."""
-    slot, user = F.col("slot"), F.col("user")
-    this_batch = F.max("batch_time")
-    slots_seen_before = [
-        F.when(F.min(F.when(slot == number, F.col("batch_time"))) < this_batch, number)
-        for number in range(HOUR // SLOT)
-    ]
-    return (
-        views(events)
-        .select(window_end(), "user_id", (period(SLOT) % (HOUR // SLOT)).alias("slot"))
+    slot, is_user = F.col("slot"), F.col("user").isNotNull()
+    subjects = (
+        with_batch_time(views(job.events()))
+        .withColumn("slot", period(SLOT) % (HOUR // SLOT))
         .select(
-            "window_end",
-            "slot",
-            F.current_timestamp().alias("batch_time"),
+            "*",
             fan_out(
                 {"counted_slot": slot, "user": None},
                 {"counted_slot": None, "user": F.col("user_id")},
             ),
         )
-        .groupBy("window_end", "counted_slot", "user")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.when(user.isNotNull(), F.min(slot)).alias("first_slot"),
-            F.when(user.isNotNull(), F.least(*slots_seen_before)).alias("former_first_slot"),
-        )
+    )
+    slots_seen_before = [
+        F.when(F.min(F.when(slot == number, F.col("batch_time"))) < F.max("batch_time"), number)
+        for number in range(HOUR // SLOT)
+    ]
+    return job.remember_by(subjects, window_end(), "counted_slot", "user").agg(
+        F.count("*").alias("cnt"),
+        F.when(is_user, F.min(slot)).alias("first_slot"),
+        F.when(is_user, F.least(*slots_seen_before)).alias("former_first_slot"),
     )
 
 
+@resumable
 def dashboard(job: StreamJob) -> DataFrame:
     """From typed events, keep one row per hour with its views, visitors and hottest item.
 
-    No event is too late. Counts only grow, so each micro-batch updates the stored row from the
+    Late events still count. Counts only grow, so each micro-batch updates the stored row from the
     users and items that it touched, without reading any others.
     """
     hours = job.keyed_table(
@@ -158,22 +164,23 @@ def dashboard(job: StreamJob) -> DataFrame:
         hours.upsert(revised.withColumn("views_per_visitor", F.try_divide("pv", "uv")), batch_id)
 
     subjects = views(job.events()).select(
-        window_end(),
+        "ts",
         fan_out(
             {"kind": "site", "id": 0},
             {"kind": "user", "id": F.col("user_id")},
             {"kind": "item", "id": F.col("item_id")},
         ),
     )
-    counts = running_counts(subjects.where("id IS NOT NULL"), "window_end", "kind", "id")
+    counts = running_counts(job, subjects.where("id IS NOT NULL"), window_end(), "kind", "id")
     job.run(Flow("counts", counts, publish, "update", condense))
     return hours.read()
 
 
+@resumable
 def new_visitors(job: StreamJob) -> DataFrame:
     """From typed events, split each hour's viewers into new and returning ones.
 
-    No event is too late: a view from before a user's known first hour makes them new in that
+    Late events still count: a view from before a user's known first hour makes them new in that
     earlier hour, and returning in the other. ``total_visitors`` is summed up on reading, so such a
     move rewrites two hours instead of all between them.
     """
@@ -205,8 +212,8 @@ def new_visitors(job: StreamJob) -> DataFrame:
         stored = hours.read(before=batch_id, matching=changes.select("window_end").distinct())
         hours.upsert(changes.unionByName(stored).groupBy("window_end").agg(*sums), batch_id)
 
-    visits = first_sightings(views(job.events(), "user_id"), window_end(), "user_id")
-    job.run(Flow("visits", visits, publish, "update", summarize=lambda rows: rows))
+    visits = first_sightings(job, views(job.events(), "user_id"), window_end(), "user_id")
+    job.run(Flow("visits", visits, publish, "update", whole_batch))
     split = hours.read().selectExpr(
         "window_end",
         "new_visitors",

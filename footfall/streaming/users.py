@@ -8,10 +8,11 @@ from footfall.operators import shopping
 from footfall.operators.browsing import VISIT_GAP
 from footfall.operators.bursts import BURST_VIEWS
 from footfall.operators.events import BUY, CART, VIEW, is_behavior
-from footfall.streaming.job import Flow, StreamJob
+from footfall.streaming.job import Flow, StreamJob, resumable
 from footfall.streaming.state import time_window, view_counts
 
 
+@resumable
 def burst_alerts(job: StreamJob, burst_views: int = BURST_VIEWS) -> DataFrame:
     """From typed events, alert once on each user and minute with ``burst_views`` or more views."""
     alerts = job.table("alerts", "window_end bigint, user_id bigint, cnt bigint, item_count bigint")
@@ -29,6 +30,7 @@ def burst_alerts(job: StreamJob, burst_views: int = BURST_VIEWS) -> DataFrame:
     return alerts.read()
 
 
+@resumable
 def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
     """From typed events, write each visit once it is followed by over ``gap`` seconds' silence."""
     table = job.table(
@@ -54,6 +56,7 @@ def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
     return table.read()
 
 
+@resumable
 def abandoned_carts(
     job: StreamJob, patience: int = shopping.CART_PATIENCE, check_every: int = 15 * MINUTE
 ) -> DataFrame:

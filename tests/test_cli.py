@@ -5,7 +5,7 @@ import pytest
 from footfall.cli import BATCH_JOBS, STREAM_JOBS, main
 from footfall.plans.catalog import QUERIES
 from tests import golden
-from tests.support import Inbox, millis
+from tests.support import Inbox
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_hot_items_prints_each_report_once(run_on_golden_log):
 
 def test_window_and_ranking_options(run_on_golden_log):
     printed = run_on_golden_log("hot-items-sql", "--size", "3600", "--slide", "3600", "--n", "1")
-    assert printed.splitlines() == [f"(true,20,{millis(3600)},3,1)", f"(true,10,{millis(7200)},2,1)"]
+    assert printed.splitlines() == ["(true,20,1704070800000,3,1)", "(true,10,1704074400000,2,1)"]
 
 
 def test_page_views_print_as_records(run_on_golden_log):

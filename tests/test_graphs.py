@@ -51,9 +51,8 @@ def test_item_importance_equals_plain_page_rank(spark, request, tables):
 def test_dead_ends_share_out_their_scores(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     weights = {(1, 2): 3, (1, 0): 1, (2, 3): 1, (3, 2): 5, (3, 4): 2, (5, 4): 1}
-    edges = spark.createDataFrame(
-        [(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long"
-    )
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = spark.createDataFrame(rows, "source long, target long, weight long")
     scores = dict(graphs.page_rank(edges, 7, 0.85).collect())
     assert scores == pytest.approx(plain_page_rank(weights, 7), rel=1e-10)
     assert sum(scores.values()) == pytest.approx(1)
@@ -61,9 +60,9 @@ def test_dead_ends_share_out_their_scores(spark, monkeypatch, max_broadcast_rows
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
-    edges = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1020)), (-1, -(2**63))]
-    components = graphs.connected_components(spark.createDataFrame(edges, "source long, target long"))
-    assert bag(components) == bag(
+    rows = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1020)), (-1, -(2**63))]
+    edges = spark.createDataFrame(rows, "source long, target long")
+    assert bag(graphs.connected_components(edges)) == bag(
         [
             (node, min(members), len(members))
             for members in (chain, range(1000, 1020), (-1, -(2**63)))

@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from footfall.jobs.exports import export_lines
 from footfall.operators import lines
 from footfall.session import settings
-from footfall.sources.logs import read_log
+from footfall.sources.logs import number_lines, read_log
 from footfall.sources.tables import EVENT_FIELDS, read_table
 from tests.support import Inbox, bag, frame
 
@@ -25,7 +25,7 @@ INVALID = {
     "user_id,item_id,category_id,behavior,ts": "bad_user_id",
     ",2,3,pv,4": "bad_user_id",
     "1.0,2,3,pv,4": "bad_user_id",
-    "﻿1,2,3,pv,4": "bad_user_id",
+    "\ufeff1,2,3,pv,4": "bad_user_id",
     "1, 2,x,pv,4": "bad_item_id",
     "1,２,3,pv,4": "bad_item_id",
     "1,2,2147483648,pv,4": "bad_category_id",
@@ -60,7 +60,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     inbox = Inbox(tmp_path / "logs")
     sizes = {inbox.add_lines(range(1, size + 1)).name: size for size in (3000, 5, 700)}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_log(spark, inbox.path).collect()
+        rows = number_lines(read_log(spark, inbox.path)).collect()
     assert bag([(r.file_name.rpartition("/")[2], r.line_no, r.line_text) for r in rows]) == bag(
         [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
     )

@@ -90,7 +90,8 @@ def test_recommendations_are_full_lists_of_unseen_items(odd_events):
 
 
 def test_forecast_beats_zero_and_yesterday(events):
-    hourly = Counter((r.category_id, (r.ts // 3600 + 1) * 3_600_000) for r in views(events).collect())
+    viewed = views(events).collect()
+    hourly = Counter((row.category_id, (row.ts // 3600 + 1) * 3_600_000) for row in viewed)
     rows = category_forecast(events, CUTOFF).collect()
     assert all(row.actual == hourly[row[:2]] for row in rows)
 

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from footfall.session import settings
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
@@ -34,7 +33,7 @@ def test_a_failed_batch_stays_invisible_to_any_reader(spark, tmp_path):
     table.commit(spark.range(2), 0)
     with pytest.raises(Exception, match="lost task"):
         table.commit(spark.range(8).where("assert_true(id < 7, 'lost task') IS NULL"), 1)
-    assert table.batch_ids() == [0]
+    assert list(table.batch_ids()) == [0]
     assert bag(spark.read.parquet(str(tmp_path))) == bag([(0, 0), (1, 0)])
 
 
@@ -48,7 +47,7 @@ def test_a_keyed_table_keeps_the_latest_row_across_generations(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 10), (2, 21), (3, 31), (4, 40)])
     assert bag(table.read(before=5)) == bag([(1, 10), (2, 20)])
     assert bag(table.read(matching=pairs(spark, (2, 0)).select("key"))) == bag([(2, 21)])
-    assert not any("batch_id=0/" in path for path in table.read().inputFiles())
+    assert set(table.read().inputFiles()).isdisjoint(table.batches.read([0, 5]).inputFiles())
 
 
 def test_a_board_logs_only_what_changes(spark, tmp_path):

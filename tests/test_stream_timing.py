@@ -1,13 +1,16 @@
 """When streaming jobs over text files publish, what they drop, and how they end."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall import storage
 from footfall.operators.hot_items import item_counts
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
 from footfall.streaming.job import StreamJob
@@ -52,6 +55,64 @@ def test_an_ended_job_refuses_new_input(inbox, job):
         traffic.page_views(job)
 
 
+def test_a_job_resumes_only_with_its_own_parameters(job):
+    traffic.page_views(job)
+    traffic.page_views(job, size=3600)
+    with pytest.raises(ValueError, match=r"begun by page_views\(size=3600\)"):
+        traffic.page_views(job, size=60)
+    with pytest.raises(ValueError, match="cannot resume as unique_visitors"):
+        traffic.unique_visitors(job)
+
+
+def test_a_job_does_not_adopt_tables_without_their_checkpoint(spark, job):
+    job.table("totals", "id bigint").commit(spark.range(1), 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        traffic.page_views(job)
+
+
+def test_a_file_that_turns_up_with_an_old_date_is_still_loaded(inbox, job):
+    inbox.add_log([event(1, 10, 0)])
+    ingest.load_log(job)
+    os.utime(inbox.add_log([event(2, 10, 0)]), (0, T0 - 400 * 86_400))
+    assert ingest.load_log(job).count() == 2
+
+
+def test_a_single_file_is_read_without_its_neighbours(inbox, job):
+    inbox.add_lines(["other"]).rename(f"{inbox.path}/b.csv")
+    chosen = inbox.add_lines(["chosen"]).rename(f"{inbox.path}/a 1,b.csv")
+    assert [row.value for row in ingest.publish_log(replace(job, input=str(chosen))).collect()] == [
+        "chosen"
+    ]
+
+
+@pytest.mark.parametrize(
+    "run, rows_per_view",
+    [
+        (ingest.dedupe_events, 1),
+        (traffic.running_traffic, 1),
+        (traffic.dashboard, 1),
+        (traffic.new_visitors, 1),
+        (bitmaps.latest_visitors, 1),
+        (hot_items.live_board, 12),
+    ],
+)
+def test_a_horizon_drops_only_what_lies_beyond_it(inbox, job, caplog, run, rows_per_view):
+    forgetful = replace(job, horizon=86_400)
+    inbox.add_events([event(1, 10, 0)])
+    run(forgetful)
+    inbox.add_events([event(2, 10, -86_400), event(3, 10, -2 * 86_400)])
+    assert run(forgetful).count() == 2 * rows_per_view
+    assert "dropped late events" in caplog.text
+
+
+def test_a_job_leaves_no_stages_in_the_shared_folder(spark, inbox, job, tmp_path, monkeypatch):
+    names = count()
+    monkeypatch.setattr(storage, "new_shared_folder", lambda *_: f"{tmp_path}/shared/{next(names)}")
+    inbox.add_log(golden.EVENTS)
+    assert bag(traffic.unique_visitors(to_the_end(job))) == bag(golden.VISITORS)
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_the_delay_keeps_an_hour_open(inbox, job):
     patient = replace(job, delay=600)
     inbox.add_log([event(1, 10, 5), event(2, 10, 4199)])
@@ -127,6 +188,24 @@ def test_a_rerun_loads_only_new_files_and_sets_bad_lines_aside(inbox, job):
     ]
 
 
+def test_dead_letters_are_kept_once(inbox, job):
+    # The malformed messages are made up for the test.
+    values = [line(event(1, 10, 0)), "1,2,3,pv,4\n", None]
+    messages = [("hotitems", 0, n, None, value, 0) for n, value in enumerate(values)]
+    for _ in range(2):
+        inbox.add_rows("topic_messages", messages)
+        consumed = ingest.consume_topic(replace(job, horizon=60))
+        assert bag(consumed) == bag([(0, 0, *event(1, 10, 0))])
+    letters = table(job, "dead_letters").select("msg_offset", "reason")
+    assert bag(letters) == bag([(1, "bad_ts"), (2, "no_text")])
+
+
+def test_events_without_a_usable_time_are_set_aside(inbox, job):
+    inbox.add_events([(1, 10, 1, "pv", ts) for ts in (None, -1, 0, 0, 10**10)])
+    assert bag(ingest.dedupe_events(job).select("ts")) == bag([(0,)])
+    assert bag(table(job, "untimed").select("log_id")) == bag([(1,), (2,), (5,)])
+
+
 def test_a_strict_load_takes_nothing_from_a_flawed_file(inbox, job):
     # The malformed line is made up for the test.
     inbox.add_lines([line(event(1, 10, 0)), "1,2,x,pv,4"])
@@ -145,7 +224,7 @@ def test_a_watching_job_takes_new_files_until_it_is_stopped(spark, inbox, job, t
         try:
             draft.rename(f"{inbox.path}/{draft.name}")
             deadline = time.monotonic() + 120
-            while not (totals.batch_ids() or watching.done()) and time.monotonic() < deadline:
+            while not (totals.next_batch_id() or watching.done()) and time.monotonic() < deadline:
                 time.sleep(0.2)
         finally:
             for query in spark.streams.active:

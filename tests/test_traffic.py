@@ -43,7 +43,7 @@ def test_known_bits(spark):
 @pytest.mark.parametrize("size_log2", [1, 29, 32])
 def test_bits_of_ids_of_every_length(spark, size_log2):
     rng = random.Random(0)
-    sizes = [10**digits + step for digits in range(19) for step in (-1, 0, rng.randrange(10**digits))]
+    sizes = [10**n + step for n in range(19) for step in (-1, 0, rng.randrange(10**n))]
     users = [*sizes, *(-size for size in sizes), -(2**63)]
     assert bits_of(spark, users, size_log2=size_log2) == {
         user: sum(ord(c) * 61**power for power, c in enumerate(reversed(str(user)))) % 2**size_log2
