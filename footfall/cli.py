@@ -69,6 +69,7 @@ HELP = {
     "n": "places in each ranking",
     "by_pane": "keep far less state, but drop views that miss the end of their own pane",
     "view": "name of the SQL view",
+    "shards": "parts in which a window's items are ranked; 0 is one per shuffle partition",
     "size_log2": "the bitmap has 2^SIZE_LOG2 bits",
     "initial": "Parquet table of window_end and cnt to start from",
     "topic": "name of the topic",

@@ -22,7 +22,7 @@ from footfall.storage import broadcast_if_small, store
 
 def missing_events(events: DataFrame, uploads: DataFrame) -> DataFrame:
     """The distinct uploaded events that ``events`` lacks. Nulls compare as equal."""
-    known = _around(events, uploads, HOUR).select(*EVENT_FIELDS, F.lit(True).alias("known"))
+    known = events.select(*EVENT_FIELDS, F.lit(True).alias("known"))
     return (
         uploads.select(*EVENT_FIELDS, F.lit(False).alias("known"))
         .union(known)
@@ -37,7 +37,7 @@ def merge_uploads(events: DataFrame, uploads: DataFrame, output: str) -> DataFra
     """Insert the uploaded events that the event table lacks, and return the whole table."""
     table = BatchTable(events.sparkSession, f"{output}/events", f"{EVENT_SCHEMA}, origin string")
     table.commit(events.withColumn("origin", F.lit("log")), SEED_BATCH)
-    added = missing_events(table.read(), uploads)
+    added = missing_events(_around(table.read(), uploads, HOUR), uploads)
     table.commit(added.withColumn("origin", F.lit("backfill")), table.next_batch_id())
     return table.read()
 
@@ -56,8 +56,9 @@ def restate_traffic(events: DataFrame, uploads: DataFrame, output: str) -> DataF
     ``uploads`` must hold all uploads so far that have not been merged into ``events``.
     """
     table = traffic_table(events, output)
-    added = store(missing_events(views(events), views(uploads)))
-    after = traffic(_around(events, added, HOUR).select(*EVENT_FIELDS).union(added))
+    uploaded = views(uploads)
+    nearby = store(_around(views(events), uploaded, HOUR))
+    after = traffic(nearby.union(missing_events(nearby, uploaded)))
     changes = store(
         table.read()
         .toDF("window_end", "pv_before", "uv_before")
@@ -90,17 +91,20 @@ def revise_ranking(
         # The previous run may have stopped between logging its changes and applying them.
         board.apply(batch_id - 1)
 
-    added = store(missing_events(views(events, "item_id"), views(uploads, "item_id")))
-    nearby = _around(events, added, window.size, margin=1).select(*EVENT_FIELDS).union(added)
-    touched = sliding.window_totals(sliding.count_spans(added, window, []), window, ["cnt"])
-    board.revise(hot_items(nearby, window, n).join(touched, "window_end", "semi"), batch_id)
+    uploaded = views(uploads, "item_id")
+    nearby = store(_around(views(events, "item_id"), uploaded, window.size, margin=1))
+    ranking = hot_items(nearby.union(missing_events(nearby, uploaded)), window, n)
+    # Only the windows with an upload are sure to lie wholly within the nearby events.
+    touched = sliding.each_window(sliding.count_spans(uploaded, window, []), window)
+    board.revise(store(ranking.join(touched, "window_end", "semi")), batch_id)
     return board.changelog.read([batch_id])
 
 
 def _around(events: DataFrame, others: DataFrame, size: int, margin: int = 0) -> DataFrame:
-    """The events within ``margin`` periods of one of ``others``; a missing time counts as 0."""
+    """The fields of the events within ``margin`` periods of ``others``; no time counts as 0."""
     own_period = period(size, F.coalesce("ts", F.lit(0)))
     periods = others.select(
         F.explode(F.sequence(own_period - margin, own_period + margin)).alias("period")
     ).distinct()
-    return events.join(broadcast_if_small(periods), own_period == F.col("period"), "semi")
+    fields = events.select(*EVENT_FIELDS)
+    return fields.join(broadcast_if_small(periods), own_period == F.col("period"), "semi")

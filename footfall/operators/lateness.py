@@ -28,7 +28,7 @@ from footfall.operators.hot_items import rank_totals
 from footfall.operators.ordered import accumulate_over_time
 from footfall.operators.ranking import TOP_N
 from footfall.operators.sliding import add_up
-from footfall.storage import broadcast_if_small
+from footfall.storage import broadcast_if_small, store
 
 ALLOWANCES = (0, 10, MINUTE, 10 * MINUTE, HOUR, DAY)
 
@@ -39,7 +39,7 @@ def views_with_missed_deadlines(events: DataFrame, size: int, waits: Sequence[in
     A view has one deadline per entry of ``waits``: that many seconds after its window's end.
     """
     grain = gcd(size, *waits)
-    first_arrivals = (
+    first_arrivals = store(
         timed(events)
         .groupBy((period(grain) * (grain * MILLIS)).alias("time"))
         .agg(F.min("received_at").alias("passed_at"))

@@ -32,22 +32,23 @@ def visitor_spans(events: DataFrame, window: SlidingWindow, keys: Sequence[str])
     A user's pane counts as a visit only in the windows that their previous pane did not reach,
     which makes the distinct count a plain sum.
     """
-    first_end, last_end = F.col("first_end"), F.col("last_end")
+    first_end, first_new, users = F.col("first_end"), F.col("first_new"), F.col("users")
     reached = F.lag("last_end").over(Window.partitionBy(*keys, "user_id").orderBy(*SPAN))
+    new_throughout = F.when(first_new.isNull(), users).otherwise(0)
     return (
         count_spans(events, window, [*keys, "user_id"])
-        .withColumn("first_new", F.greatest(first_end, reached + window.step))
+        .withColumn("first_new", F.when(reached >= first_end, reached + window.step))
         .groupBy(*keys, *SPAN, "first_new")
         .agg(F.sum("cnt").alias("views"), F.count("user_id").alias("users"))
         .select(
             *keys,
             "last_end",
             fan_out(
-                {"first_end": first_end, "pv": F.col("views"), "uv": 0},
-                {"first_end": F.col("first_new"), "pv": 0, "uv": F.col("users")},
+                {"first_end": first_end, "pv": F.col("views"), "uv": new_throughout},
+                {"first_end": first_new, "pv": 0, "uv": users},
             ),
         )
-        .where(first_end <= last_end)
+        .where("first_end <= last_end")
     )
 
 

@@ -11,7 +11,7 @@ from footfall.functions.rows import fan_out
 from footfall.functions.text import traffic_record
 from footfall.functions.time import DAY, HOUR, LAST_HOUR, MILLIS, SlidingWindow, period, window_end
 from footfall.operators import sliding
-from footfall.operators.events import views
+from footfall.operators.events import VIEW, views
 from footfall.sources.tables import EVENT_FIELDS
 
 METRIC_SCHEMA = "metric string, window_end bigint, cnt bigint"
@@ -77,7 +77,8 @@ def traffic_records(events: DataFrame, size: int = HOUR) -> DataFrame:
 def combined_traffic(feeds: Sequence[DataFrame], size: int = HOUR) -> DataFrame:
     """The :func:`traffic` of overlapping feeds, taking equal events once."""
     together = reduce(DataFrame.union, (views(feed).select(*EVENT_FIELDS) for feed in feeds))
-    return traffic(together.distinct(), size)
+    # The behavior is the same in every row, so it need not go through the shuffle.
+    return traffic(together.drop("behavior").distinct().withColumn("behavior", F.lit(VIEW)), size)
 
 
 def sliding_traffic(events: DataFrame, window: SlidingWindow = LAST_HOUR) -> DataFrame:

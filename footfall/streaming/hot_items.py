@@ -112,16 +112,22 @@ def counts_and_ranking(
 
 @resumable
 def sql_ranking(
-    job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N, view: str = "item_events"
+    job: StreamJob,
+    window: SlidingWindow = LAST_HOUR,
+    n: int = TOP_N,
+    view: str = "item_events",
+    shards: int = 0,
 ) -> DataFrame:
     """Expose log files as a streaming view, and rank it with one SQL statement into a changelog.
 
-    ``view`` has ``item_id, behavior, event_time`` and stays available for other statements.
+    ``view`` has ``item_id, behavior, event_time`` and stays available for other statements. A
+    window's items are ranked in ``shards`` parts, by default one per shuffle partition.
     """
     events = job.watermarked(valid_events(job.log_lines()))
     events.select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
+    shards = shards or shuffle_partitions(job.spark)
     statement = RANK_STREAM_STATEMENT.format(
-        view=view, size=window.size, slide=window.slide, n=n, shards=shuffle_partitions(job.spark)
+        view=view, size=window.size, slide=window.slide, n=n, shards=shards
     )
     board = RankingBoard(job.spark, job.output)
 

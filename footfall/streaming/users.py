@@ -71,17 +71,14 @@ def abandoned_carts(
     def publish(released: DataFrame, batch_id: int) -> None:
         table.commit(shopping.abandoned_carts(released, patience), batch_id)
 
+    is_cart = is_behavior(CART).eqNullSafe(True)
     opens_window = F.col("ts") < F.unix_seconds("window.start") + check_every
-    is_due_cart = is_behavior(CART) & opens_window
-    is_held = is_due_cart | is_behavior(BUY)
+    cart_id = F.when(is_cart, F.col("log_id")).alias("log_id")
     held = (
-        job.watermarked(job.events())
+        job.watermarked(job.events().where(F.col("behavior").isin(CART, BUY)))
         .withColumn("window", time_window(check_every + patience, check_every))
-        .groupBy(
-            "window",
-            F.when(is_due_cart, F.col("log_id")).alias("log_id"),
-            *(F.when(is_held, F.col(c)).alias(c) for c in ("user_id", "item_id", "behavior", "ts")),
-        )
+        .where(~is_cart | opens_window)
+        .groupBy("window", cart_id, "user_id", "item_id", "behavior", "ts")
         .count()
     )
     job.run(Flow("held", held, publish, summarize=lambda rows: rows.drop("window", "count")))

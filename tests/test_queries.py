@@ -1,5 +1,7 @@
 """Every named query against the DuckDB statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans.catalog import QUERIES
@@ -8,21 +10,39 @@ from tests.support import assert_same_table, duck
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Future results of all selected cases. Small queries mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name].run(spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def expected_table(request, name, tables):
+    return duck(request.getfixturevalue(tables)).sql(QUERIES[name].sql).to_arrow_table()
+
+
 @pytest.mark.parametrize("tables", ["tiny_tables", "odd_tables"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    query = QUERIES[name]
-    expected = duck(data_dir).sql(query.sql).to_arrow_table()
+def test_query_equals_its_sql(results, request, name, tables):
+    expected = expected_table(request, name, tables)
     assert expected.num_rows > 0
-    assert_same_table(query.run(spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
-    query = QUERIES[name]
-    actual = query.run(spark, empty_tables).toArrow()
-    if query.sql:
-        assert_same_table(actual, duck(empty_tables).sql(query.sql).to_arrow_table())
+def test_query_copes_with_empty_tables(results, request, name, tables):
+    actual = results[name, tables].result()
+    if QUERIES[name].sql:
+        assert_same_table(actual, expected_table(request, name, tables))
     else:
         assert actual.num_rows == 0

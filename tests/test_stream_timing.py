@@ -167,7 +167,8 @@ def test_a_visit_survives_a_silence_of_exactly_the_gap(inbox, job):
 
 
 def test_a_cart_waits_its_full_hour(inbox, job):
-    inbox.add_events([event(1, 10, 899, "cart"), event(2, 10, 899, "cart"), event(3, 10, 4499)])
+    carts = [event(1, 10, 899, "cart"), event(2, 10, 899, "cart")]
+    inbox.add_events([*carts, event(3, 10, 4499, "buy")])
     assert users.abandoned_carts(job).collect() == []
     inbox.add_events([event(1, 10, 4499, "buy"), event(2, 10, 4500, "buy")])
     assert bag(users.abandoned_carts(job)) == bag([(2, 2, 10, T0 + 899)])
