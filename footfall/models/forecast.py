@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import HOUR, MILLIS, period
 from footfall.operators.events import views
-from footfall.storage import store
+from footfall.storage import broadcast_if_small, store
 
 HOURS_PER_DAY = 24
 HISTORY_DAYS = 28
@@ -31,30 +31,31 @@ def category_forecast(events: DataFrame, cutoff: int) -> DataFrame:
 
     # One number for each hour of the history, so at most 672.
     history = counts.where(hour.between(start - HISTORY_DAYS * HOURS_PER_DAY, start - 1))
-    site = dict(history.groupBy("hour").sum("count").collect())
+    site_hours = history.groupBy("hour").agg(F.sum(cnt).alias("site_views"))
+    site = dict(site_hours.collect())
     usual = _usual_day(site)
     weekday = _weekday_factor(site, usual, start)
 
     # An hour weighs at most as much as a usual one, so a sale cannot take over the shares.
-    weights = {h: min(1.0, usual[h % HOURS_PER_DAY] / total) for h, total in sorted(site.items())}
-    weighted_total = sum(weight * site[h] for h, weight in weights.items()) or 1.0
-    weight = F.expr(f"map({', '.join(f'{h}L, {w}D' for h, w in weights.items())})")
-    weight = F.coalesce(F.try_element_at(weight.cast("map<bigint, double>"), hour), F.lit(0.0))
+    total = F.col("site_views")
+    weight = F.zeroifnull(F.least(total, F.lit(usual)[hour % HOURS_PER_DAY]) / total)
+    weighted_total = sum(min(n, usual[h % HOURS_PER_DAY]) for h, n in site.items()) or 1
     shares = (
         counts.where(hour < start)
+        .join(broadcast_if_small(site_hours, len(site)), "hour", "left")
         .groupBy("category_id")
         .agg((F.sum(weight * cnt) / weighted_total).alias("share"))
     )
 
     expected = [weekday * usual[(start + ahead) % HOURS_PER_DAY] for ahead in range(HOURS_PER_DAY)]
     return (
-        shares.select("*", F.posexplode(F.lit(expected)).alias("ahead", "site_views"))
+        shares.select("*", F.posexplode(F.lit(expected)).alias("ahead", "expected"))
         .withColumn("hour", F.col("ahead").cast("bigint") + start)
         .join(counts.where(hour >= start), ["category_id", "hour"], "left")
         .select(
             "category_id",
             ((hour + 1) * (HOUR * MILLIS)).alias("window_end"),
-            F.round(F.col("share") * F.col("site_views"), 8).alias("forecast"),
+            F.round(F.col("share") * F.col("expected"), 8).alias("forecast"),
             F.coalesce(cnt, F.lit(0)).alias("actual"),
         )
     )

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.bitmap import word_number, word_of
-from footfall.functions.time import DAY, date_of_day, has_usable_ts, period
-from footfall.operators.events import BEHAVIORS
+from footfall.functions.rows import fan_out
+from footfall.functions.time import DAY, MILLIS, MINUTE, date_of_day, has_usable_ts, period
+from footfall.operators.events import BEHAVIORS, timed
+from footfall.operators.ordered import accumulate_over_time, with_previous
 from footfall.sources.tables import EVENT_FIELDS
 from footfall.sources.topics import DEFAULT_TOPIC
+from footfall.storage import store
 
 _PARTITION = ("topic", "partition_no")
 
@@ -43,6 +46,41 @@ def quality_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def silences(events: DataFrame, min_seconds: int = 10 * MINUTE) -> DataFrame:
+    """Every stretch of at least ``min_seconds`` between two consecutive arrivals.
+
+    Such a silence cannot fit inside a period of that length, so it is enough to compare each
+    period's first arrival with the last one before it.
+    """
+    start, length = F.col("period") * (min_seconds * MILLIS), min_seconds * MILLIS
+    edges = (
+        events.groupBy(period(min_seconds, F.unix_seconds("received_at")).alias("period"))
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .select(
+            fan_out(
+                {"time": start, "silent_from": None, "silent_until": F.col("first")},
+                {"time": start + length, "silent_from": F.col("last"), "silent_until": None},
+            )
+        )
+    )
+    seconds = F.expr("(unix_micros(silent_until) - unix_micros(silent_from)) div 1000000")
+    return (
+        accumulate_over_time(store(edges), "time", "silent_from", F.max)
+        .select("silent_from", "silent_until", seconds.alias("seconds"))
+        .where(F.col("seconds") >= min_seconds)
+    )
+
+
+def category_changes(events: DataFrame) -> DataFrame:
+    """Every event whose item is in another category than at the item's previous event."""
+    trail = timed(events, "item_id", "category_id").select("item_id", "ts", "log_id", "category_id")
+    return (
+        with_previous(trail, "item_id", ["ts", "log_id"], ["category_id"])
+        .where("category_id != previous_category_id")
+        .select("log_id", "item_id", "ts", "previous_category_id", "category_id")
+    )
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition, the range of offsets fetched and the gaps and redeliveries within it.
 

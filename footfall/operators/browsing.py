@@ -1,11 +1,11 @@
-"""Paths that visitors take from item to item."""
+"""Visits, and the paths that visitors take from item to item."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE
+from footfall.functions.time import DAY, MINUTE, date_of_day, period
 from footfall.operators import graphs
-from footfall.operators.events import views
+from footfall.operators.events import BUY, VIEW, is_behavior, timed, views
 from footfall.operators.ordered import with_previous
 from footfall.operators.ranking import TOP_N, top_n
 from footfall.storage import broadcast_if_small, store
@@ -14,6 +14,58 @@ from footfall.storage import broadcast_if_small, store
 VISIT_GAP = 30 * MINUTE
 
 
+def visits(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Each user's events grouped into visits, which a silence of more than ``gap`` separates.
+
+    A visit cannot end inside a period of that length. A user's events therefore collapse into one
+    piece per period before the shuffle, and only the pieces are put in order.
+    """
+    counts = ("event_count", "view_count", "buy_count")
+    in_order = Window.partitionBy("user_id").orderBy("first_ts")
+    follows_silence = F.col("first_ts") - F.lag("last_ts").over(in_order) > gap
+    return (
+        timed(events, "user_id")
+        .groupBy("user_id", period(gap))
+        .agg(*visit_totals())
+        .withColumn("follows_silence", follows_silence)
+        .withColumn("visit", F.count_if("follows_silence").over(in_order))
+        .groupBy("user_id", "visit")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+        .drop("visit")
+    )
+
+
+def visit_totals() -> list[Column]:
+    """The aggregates that describe a visit. Events without a user do not count."""
+    return [
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("user_id").alias("event_count"),
+        F.count_if(is_behavior(VIEW)).alias("view_count"),
+        F.count_if(is_behavior(BUY)).alias("buy_count"),
+    ]
+
+
+def visit_quality(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Per day on which visits began: how many, how deep, how long, and how many bounce or buy."""
+    all_visits = F.count("*")
+    return (
+        visits(events, gap)
+        .groupBy(date_of_day(period(DAY, "first_ts")).alias("event_date"))
+        .agg(
+            all_visits.alias("visits"),
+            F.avg("view_count").alias("views_per_visit"),
+            F.avg(F.col("last_ts") - F.col("first_ts")).alias("seconds_per_visit"),
+            (F.count_if(F.col("event_count") == 1) / all_visits).alias("bounce_share"),
+            (F.count_if(F.col("buy_count") > 0) / all_visits).alias("buying_share"),
+        )
+    )
+
+
 def step_counts(events: DataFrame, max_gap: int = VISIT_GAP) -> DataFrame:
     """How often a user's next view led to another item: ``item_id, next_item_id, cnt``."""
     trail = views(events, "user_id", "item_id").select("user_id", "ts", "log_id", "item_id")

@@ -15,7 +15,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score`` after a fixed number of iterations over edges with a ``weight``.
 
     A dead end hands its score to all nodes alike. The sum of those scores travels along as one
-    more row, the pool, whose node is null. That keeps an iteration to one join and one sum.
+    more row, the pool, whose node is null: it receives whatever the dead ends receive, and hands
+    it on in their place. That keeps an iteration to one join and one sum.
     """
     edges = store(edges)
     nodes = store(

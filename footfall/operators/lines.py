@@ -4,10 +4,11 @@ A line is ``user_id,item_id,category_id,behavior,ts``. It is not CSV: quotes and
 ordinary characters, and fields after the fifth are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
+from footfall.sources.logs import number_lines
 from footfall.sources.tables import EVENT_FIELDS, EVENT_TYPES
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -45,10 +46,19 @@ def valid_events(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def invalid_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """The lines that :func:`valid_events` leaves out, each with its ``reason``."""
-    suspects = lines.where(~F.col(text).rlike(_PLAINLY_VALID).eqNullSafe(True))
+    suspects = lines.where(_may_be_invalid(text))
     return parse(suspects, text).where("reason IS NOT NULL").drop(*EVENT_FIELDS)
 
 
+def rejects(lines: DataFrame) -> DataFrame:
+    """The invalid lines of freshly read log files: ``file_name, line_no, line_text, reason``."""
+    return invalid_lines(number_lines(lines, _may_be_invalid("line_text")))
+
+
+def _may_be_invalid(text: str) -> Column:
+    return ~F.col(text).rlike(_PLAINLY_VALID).eqNullSafe(True)
+
+
 def events_or_fail(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Like :func:`valid_events`, but an invalid line fails the query that reads it."""
     failure = F.raise_error(F.format_string("invalid log line (%s): %s", "reason", text))
@@ -60,7 +70,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file, its numbers of lines and invalid lines, and whether a strict load accepts it."""
     sizes = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
     faults = (
-        invalid_lines(lines)
+        rejects(lines)
         .groupBy("file_name")
         .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line_no"))
     )

@@ -94,6 +94,27 @@ def trending_items(events: DataFrame, size: int = HOUR, n: int = TOP_N) -> DataF
     return top_n(gains.where("gain > 0"), ["window_end"], [F.desc("gain"), "item_id"], n)
 
 
+def surges(
+    events: DataFrame, window: SlidingWindow = LAST_HOUR, min_viewers: int = 5, factor: int = 6
+) -> DataFrame:
+    """The panes in which an item's viewers jump to ``factor`` times their recent level.
+
+    The level is the mean number of distinct viewers per pane over the window before, empty panes
+    included. Counting viewers keeps one user's reloads from looking like a rush.
+    """
+    panes, pane_millis = window.size // window.pane, window.pane * MILLIS
+    by_time = Window.partitionBy("item_id").orderBy("window_end")
+    recent = F.sum("uv").over(by_time.rangeBetween(-panes * pane_millis, -pane_millis))
+    return (
+        views(events, "user_id", "item_id")
+        .groupBy(window_end(window.pane), "item_id")
+        .agg(F.count_distinct("user_id").alias("uv"))
+        .withColumn("recent", F.zeroifnull(recent))
+        .where((F.col("uv") >= min_viewers) & (F.col("uv") * panes >= F.col("recent") * factor))
+        .select("window_end", "item_id", "uv", (F.col("recent") / panes).alias("usual_uv"))
+    )
+
+
 def decayed_popularity(events: DataFrame, half_life: int = DAY) -> DataFrame:
     """Each item's views, weighted by half for every ``half_life`` before the latest view."""
     viewed = views(events, "item_id")

@@ -143,3 +143,29 @@ LOG_QUALITY_PROFILE_SQL = f"""
                       AS copy_no
         FROM behavior_log)
     GROUP BY ALL"""
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of ten minutes or more in which no event arrived, to tell what to backfill."""
+    return audits.silences(event_log(spark, data_dir))
+
+
+FEED_SILENCES_SQL = """
+    SELECT make_timestamp(previous) AS silent_from, make_timestamp(arrival) AS silent_until,
+           (arrival - previous) // 1000000 AS seconds
+    FROM (SELECT epoch_us(received_at) AS arrival, lag(arrival) OVER (ORDER BY arrival) AS previous
+          FROM behavior_log)
+    WHERE seconds >= 600"""
+
+
+def item_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each item moved to another category, which explains jumps in category figures."""
+    return audits.category_changes(event_log(spark, data_dir))
+
+
+ITEM_CATEGORY_CHANGES_SQL = f"""
+    SELECT log_id, item_id, ts,
+           lag(category_id) OVER (PARTITION BY item_id ORDER BY ts, log_id) AS previous_category_id,
+           category_id
+    FROM behavior_log WHERE item_id IS NOT NULL AND category_id IS NOT NULL AND {sql.USABLE_TS}
+    QUALIFY category_id != previous_category_id"""

@@ -35,6 +35,19 @@ USER_SESSIONS_STREAM_SQL = f"""
     GROUP BY user_id, visit"""
 
 
+def visit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the number of visits, their depth and length, and the shares that bounce or buy."""
+    return browsing.visit_quality(event_log(spark, data_dir))
+
+
+VISIT_QUALITY_SQL = f"""
+    SELECT DATE '1970-01-01' + (first_ts // 86400)::INTEGER AS event_date, count(*) AS visits,
+           avg(view_count) AS views_per_visit, avg(last_ts - first_ts) AS seconds_per_visit,
+           avg((event_count = 1)::INTEGER) AS bounce_share,
+           avg((buy_count > 0)::INTEGER) AS buying_share
+    FROM ({USER_SESSIONS_STREAM_SQL}) GROUP BY ALL"""
+
+
 def view_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into alerts on users with 20 or more views in one minute."""
     return users.burst_alerts(job_over(spark, data_dir, "behavior_log"))

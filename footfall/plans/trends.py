@@ -72,6 +72,22 @@ TRENDING_ITEMS_SQL = f"""
     WHERE gain > 0 QUALIFY row_num <= 5"""
 
 
+def item_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute periods in which an item's viewers jump sixfold, as in a flash sale."""
+    return trends.surges(event_log(spark, data_dir))
+
+
+ITEM_SURGES_SQL = f"""
+    WITH panes AS (
+        SELECT (ts // 300 + 1) * 300000 AS window_end, item_id, count(DISTINCT user_id) AS uv
+        FROM {sql.ITEM_VIEWS} GROUP BY ALL)
+    SELECT pane.*, coalesce(sum(earlier.uv), 0) / 12 AS usual_uv
+    FROM panes pane LEFT JOIN panes earlier
+        ON earlier.item_id = pane.item_id
+       AND pane.window_end - earlier.window_end BETWEEN 300000 AND 3600000
+    WHERE pane.uv >= 5 GROUP BY ALL HAVING 2 * pane.uv >= coalesce(sum(earlier.uv), 0)"""
+
+
 def item_popularity_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's present popularity, with each view fading by half per day."""
     return trends.decayed_popularity(event_log(spark, data_dir))

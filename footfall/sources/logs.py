@@ -1,10 +1,14 @@
-"""Raw click logs, as text files or archived in a Parquet table with one row per line."""
+"""Raw click logs, as text files or archived in a Parquet table with one row per line.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+In a text file any of CR, LF and CRLF ends a line, and a byte order mark at the very start of the
+file is not part of the first line.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.sources.tables import SCHEMAS, stream_files
-from footfall.storage import broadcast_if_small
+from footfall.storage import store
 
 LOG_FORMATS = ("text", "parquet")
 
@@ -31,24 +35,31 @@ def stream_log(
     raise ValueError(f"log_format must be one of {LOG_FORMATS}, not {log_format!r}")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines their position in the file; archived lines have it already.
+def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` ones of freshly read lines, as ``file_name, line_no, line_text``.
 
-    A task reads each block of a file in order, so a line's number is its position in the block
-    plus the size of the earlier blocks. The lines themselves are neither shuffled nor sorted.
+    Archived lines have their number already. In a text file, a task reads each block in order, so
+    a line's number is its position in the block plus the size of the earlier blocks. One pass
+    finds both, and all other lines leave it as a single count per block.
     """
     if "line_no" in lines.columns:
-        return lines
+        return lines.where(wanted)
     block = ["file_name", "block_start"]
-    lines = lines.withColumn("read_order", F.monotonically_increasing_id())
+    tallies = store(
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .groupBy(*block, F.when(wanted, F.struct("read_order", "line_text")).alias("line"))
+        .agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+    )
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+        tallies.groupBy(*block)
+        .agg(F.sum("size").alias("size"), F.max("last_read").alias("last_read"))
         .select(*block, (lines_so_far - F.col("last_read")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts), block).select(
-        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        tallies.where("line IS NOT NULL")
+        .join(shifts, block)
+        .selectExpr("file_name", "line.read_order + shift AS line_no", "line.line_text")
     )
 
 

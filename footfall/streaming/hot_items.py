@@ -1,9 +1,8 @@
 """Streaming rankings of the most viewed items."""
 
 from collections.abc import Callable
-from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import change_record
@@ -19,13 +18,13 @@ from footfall.sources.topics import DEFAULT_TOPIC
 from footfall.storage import store
 from footfall.streaming.ingest import MESSAGE_ID, dead_letters_flow, rejects_flow
 from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
+from footfall.streaming.panes import completed_windows
 from footfall.streaming.state import time_window, view_counts
 
 COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
-SPAN_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
 
-# Consecutive windows whose counts for an item share one state row of the live board.
-WINDOWS_PER_ROW = 12
+# The live board keeps an item's counts for this many consecutive windows in one state row.
+BLOCK_WINDOWS = 12
 
 RANK_COUNTS_STATEMENT = """
 SELECT * FROM (
@@ -153,7 +152,7 @@ def topic_ranking(
         return messages.groupBy("window_end", "item_id").agg(F.count("msg_offset").alias("cnt"))
 
     def publish(panes: DataFrame, batch_id: int) -> None:
-        totals = _close_windows(job, panes, window, batch_id)
+        totals = completed_windows(job, panes, window, batch_id)
         ranking.commit(rank_totals(totals, window, n), batch_id)
 
     events = job.watermarked(valid_events(job.messages(topic), "msg_value"))
@@ -170,18 +169,15 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
     and the items just viewed, and a micro-batch never reads any other count.
     """
     board = RankingBoard(job.spark, job.output)
-    row_span = WINDOWS_PER_ROW * window.step
-    row_start = F.col("row") * row_span + window.size * MILLIS % window.step
 
-    def find_leaders(changed: DataFrame) -> DataFrame:
-        end = (row_start + F.col("index").cast("bigint") * window.step).alias("window_end")
+    def find_leaders(blocks: DataFrame) -> DataFrame:
         # Of the many items with the very same counts, only the first n can lead anywhere.
         counts = (
-            top_n(changed, ["row", "counts"], ["item_id"], n)
-            .select("row", "item_id", F.posexplode("counts").alias("index", "cnt"))
-            .where("cnt > 0")
+            top_n(blocks, ["block", "counts"], ["item_id"], n)
+            .select("block", "item_id", F.posexplode("counts").alias("index", "cnt"))
+            .select(_end_in_block(window, F.col("index")).alias("window_end"), "item_id", "cnt")
         )
-        return rank_counts(counts.select(end, "item_id", "cnt"), n)
+        return rank_counts(counts.where("cnt > 0"), n)
 
     def publish(leaders: DataFrame, batch_id: int) -> None:
         contenders = (
@@ -191,20 +187,32 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
         )
         _revise(job, board, rank_counts(contenders, n), batch_id)
 
-    counts = [
-        F.count_if((row_start + index * window.step).between(F.col("first_end"), F.col("last_end")))
-        for index in range(WINDOWS_PER_ROW)
-    ]
+    job.run(Flow("counts", _block_counts(job, window), publish, "update", find_leaders))
+    return board.read()
+
+
+def _block_counts(job: StreamJob, window: SlidingWindow) -> DataFrame:
+    """For update mode: an item's ``counts`` so far in each window of a ``block``."""
+    block_seconds = BLOCK_WINDOWS * window.slide
+    first_block, last_block = (period(block_seconds * MILLIS, end) for end in sliding.SPAN)
     viewed = (
         views(job.events(), "item_id")
         .select("item_id", window.first_end(), window.last_end())
-        .withColumn("row", F.explode(F.sequence(*(period(row_span, end) for end in sliding.SPAN))))
-        .withColumn("ts", (row_start + row_span) / MILLIS)
+        .withColumn("block", F.explode(F.sequence(first_block, last_block)))
+        .withColumn("ts", _end_in_block(window, BLOCK_WINDOWS) / MILLIS)
     )
-    lead = window.size + WINDOWS_PER_ROW * window.slide
-    rows = job.remember_by(viewed, "row", "item_id", lead=lead).agg(F.array(*counts).alias("counts"))
-    job.run(Flow("counts", rows, publish, "update", find_leaders))
-    return board.read()
+    counts = [
+        F.count_if(_end_in_block(window, index).between(F.col("first_end"), F.col("last_end")))
+        for index in range(BLOCK_WINDOWS)
+    ]
+    lead = window.size + window.slide + block_seconds
+    blocks = job.remember_by(viewed, "block", "item_id", lead=lead)
+    return blocks.agg(F.array(*counts).alias("counts"))
+
+
+def _end_in_block(window: SlidingWindow, index: Column | int) -> Column:
+    first_end = window.size % window.slide * MILLIS
+    return (F.col("block") * BLOCK_WINDOWS + index) * window.step + first_end
 
 
 def _revise(job: StreamJob, board: RankingBoard, ranking: DataFrame, batch_id: int) -> None:
@@ -218,7 +226,7 @@ def _log_totals_flow(
     """The flow that counts the views in the job's log files and hands on closed windows."""
 
     def publish_panes(panes: DataFrame, batch_id: int) -> None:
-        handle(_close_windows(job, panes, window, batch_id), batch_id)
+        handle(completed_windows(job, panes, window, batch_id), batch_id)
 
     def as_spans(counts: DataFrame) -> DataFrame:
         ends = [F.col("window_end").alias(name) for name in sliding.SPAN]
@@ -230,24 +238,3 @@ def _log_totals_flow(
         return Flow("panes", panes, publish_panes, summarize=whole_batch)
     counts = view_counts(events, time_window(window.size, window.slide), "item_id")
     return Flow("windows", counts, handle, summarize=as_spans)
-
-
-def _close_windows(
-    job: StreamJob, panes: DataFrame, window: SlidingWindow, batch_id: int
-) -> DataFrame:
-    """The item totals of the windows that newly closed panes complete.
-
-    What the panes contribute to later windows is carried over in the table ``open_spans``.
-    """
-    open_spans = job.table("open_spans", SPAN_SCHEMA)
-    pane_end = period(MILLIS, "window_end")
-    first_open = panes.select(F.max(window.first_end(pane_end))).first()[0]
-    spans = (
-        panes.where("cnt > 0")
-        .select("item_id", window.first_end(pane_end - 1), window.last_end(pane_end - 1), "cnt")
-        .unionByName(open_spans.read(islice(open_spans.batch_ids(before=batch_id), 1)))
-    )
-    still_open = spans.withColumn("first_end", F.greatest("first_end", F.lit(first_open)))
-    open_spans.commit(still_open.where("first_end <= last_end"), batch_id)
-    closed = spans.withColumn("last_end", F.least("last_end", F.lit(first_open - window.step)))
-    return sliding.add_up(closed.where("first_end <= last_end"), window, ["item_id"])

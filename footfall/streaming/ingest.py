@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from footfall.functions.text import event_record
 from footfall.functions.time import event_time
 from footfall.operators.events import timed
-from footfall.operators.lines import file_verdicts, invalid_lines, valid_events
+from footfall.operators.lines import file_verdicts, invalid_lines, rejects, valid_events
 from footfall.sinks.console import print_records
 from footfall.sinks.topics import MESSAGE_SCHEMA, as_messages, send_to_kafka
-from footfall.sources.logs import number_lines
 from footfall.sources.tables import EVENT_FIELDS, EVENT_SCHEMA, SCHEMAS
 from footfall.sources.topics import DEFAULT_TOPIC
 from footfall.storage import broadcast_if_small, store
@@ -33,10 +32,10 @@ MESSAGE_ID = ("partition_no", "msg_offset")
 
 def rejects_flow(job: StreamJob) -> Flow:
     """Set the job's invalid log lines aside in its table ``rejects``, with place and reason."""
-    rejects = job.table("rejects", REJECT_SCHEMA)
+    table = job.table("rejects", REJECT_SCHEMA)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        rejects.commit(invalid_lines(number_lines(lines)), batch_id)
+        table.commit(rejects(lines), batch_id)
 
     return Flow("rejects", job.log_lines(), publish)
 
@@ -80,7 +79,7 @@ def load_clean_files(job: StreamJob) -> DataFrame:
     files = job.table("files", VERDICT_SCHEMA)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        verdicts = store(file_verdicts(number_lines(lines)))
+        verdicts = store(file_verdicts(lines))
         clean = verdicts.where("bad_lines = 0").select("file_name")
         accepted = lines.join(broadcast_if_small(clean, clean.count()), "file_name", "semi")
         events.commit(valid_events(accepted).withColumn("event_time", event_time()), batch_id)

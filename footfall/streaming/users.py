@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import MINUTE
 from footfall.operators import shopping
-from footfall.operators.browsing import VISIT_GAP
+from footfall.operators.browsing import VISIT_GAP, visit_totals
 from footfall.operators.bursts import BURST_VIEWS
-from footfall.operators.events import BUY, CART, VIEW, is_behavior
+from footfall.operators.events import BUY, CART, is_behavior
 from footfall.streaming.job import Flow, StreamJob, resumable
 from footfall.streaming.state import time_window, view_counts
 
@@ -43,13 +43,7 @@ def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
     finished = (
         job.watermarked(job.events())
         .groupBy(visit, "user_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("user_id").alias("event_count"),
-            F.count_if(is_behavior(VIEW)).alias("view_count"),
-            F.count_if(is_behavior(BUY)).alias("buy_count"),
-        )
+        .agg(*visit_totals())
         .where("event_count > 0")
     )
     job.run(Flow("sessions", finished, table.commit))

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.functions.time import SlidingWindow
+from footfall.functions.time import SlidingWindow, event_time
 from footfall.jobs.exports import export_item_counts
 from footfall.operators import hot_items, traffic
+from footfall.streaming.hot_items import RANK_COUNTS_STATEMENT, RANK_STREAM_STATEMENT
 from tests import golden
 from tests.support import bag, event_frame, millis
 
@@ -52,6 +53,15 @@ def test_golden_report(spark):
     assert reports[millis(300)] == golden.FIRST_REPORT
 
 
+def test_both_sql_statements_rank_stored_events_alike(spark):
+    events = event_frame(spark, golden.EVENTS).withColumn("event_time", event_time())
+    expected = hot_items.hot_items(events)
+    from_counts = spark.sql(RANK_COUNTS_STATEMENT, counts=hot_items.item_counts(events), n=5)
+    from_events = spark.sql(RANK_STREAM_STATEMENT, view=events, size=3600, slide=300, n=5, shards=3)
+    for ranking in (from_counts, from_events):
+        assert bag(ranking.select(expected.columns)) == bag(expected)
+
+
 def test_item_counts_as_text(spark, tmp_path):
     export_item_counts(event_frame(spark, golden.EVENTS), str(tmp_path / "counts"))
     records = [row.value for row in spark.read.text(str(tmp_path / "counts")).collect()]

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from footfall.jobs.exports import export_lines
 from footfall.operators import lines
@@ -56,16 +57,23 @@ def test_strict_parsing_fails_even_if_no_field_is_read(spark):
         lines.events_or_fail(lines_of(spark, [*VALID, "1,x,3,pv,4"])).count()
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("every", [1, 499])
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, every):
     inbox = Inbox(tmp_path / "logs")
     sizes = {inbox.add_lines(range(1, size + 1)).name: size for size in (3000, 5, 700)}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = number_lines(read_log(spark, inbox.path)).collect()
+        rows = number_lines(read_log(spark, inbox.path), F.col("line_text") % every == 0).collect()
     assert bag([(r.file_name.rpartition("/")[2], r.line_no, r.line_text) for r in rows]) == bag(
-        [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
+        [(name, n, str(n)) for name, size in sizes.items() for n in range(every, size + 1, every)]
     )
 
 
+def test_line_ends_and_a_leading_byte_order_mark_are_not_text(spark, tmp_path):
+    (tmp_path / "log.csv").write_bytes("\ufeffa\r\n\ufeffb\n\nc".encode())
+    texts = [row.line_text for row in read_log(spark, str(tmp_path)).collect()]
+    assert texts == ["a", "\ufeffb", "", "c"]
+
+
 def test_exported_files_parse_back_and_nothing_is_lost(spark, odd_tables, tmp_path):
     events = read_table(spark, odd_tables, "behavior_log")
     exported = export_lines(events, str(tmp_path))

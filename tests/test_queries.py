@@ -7,7 +7,15 @@ import pytest
 from footfall.plans.catalog import QUERIES
 from tests.support import assert_same_table, duck
 
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+# The tiny shop has too few users for any item to surge, and empty results would prove nothing.
+SHOP_TABLES = {"item_surges": "small_tables"}
+
+CASES = [
+    (name, tables)
+    for name, query in QUERIES.items()
+    if query.sql
+    for tables in (SHOP_TABLES.get(name, "tiny_tables"), "odd_tables")
+]
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +38,7 @@ def expected_table(request, name, tables):
     return duck(request.getfixturevalue(tables)).sql(QUERIES[name].sql).to_arrow_table()
 
 
-@pytest.mark.parametrize("tables", ["tiny_tables", "odd_tables"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name, tables", CASES)
 def test_query_equals_its_sql(results, request, name, tables):
     expected = expected_table(request, name, tables)
     assert expected.num_rows > 0

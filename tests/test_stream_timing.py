@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import storage
+from footfall.functions.time import SlidingWindow
+from footfall.operators.hot_items import hot_items as batch_hot_items
 from footfall.operators.hot_items import item_counts
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
 from footfall.streaming.job import StreamJob
@@ -137,6 +139,18 @@ def test_item_counts_are_open_to_sql_users(spark, inbox, job):
     assert bag(spark.sql("FROM my_counts")) == bag(item_counts(event_frame(spark, golden.EVENTS)))
 
 
+@pytest.mark.parametrize("window", [SlidingWindow(1000, 300), SlidingWindow(7200, 240)], ids=str)
+def test_streams_agree_with_batch_on_unusual_windows(spark, inbox, job, tmp_path, window):
+    expected = bag(batch_hot_items(event_frame(spark, golden.EVENTS), window, 2))
+    inbox.add_log(golden.EVENTS)
+    assert bag(hot_items.counts_and_ranking(to_the_end(job), window, 2, by_pane=True)) == expected
+
+    # The live board reads the table that the ingest job writes.
+    ingest.load_log(replace(job, output=f"{tmp_path}/loaded"))
+    live = StreamJob(spark, f"{tmp_path}/loaded/events", f"{tmp_path}/live")
+    assert bag(hot_items.live_board(live, window, 2)) == expected
+
+
 def test_bitmap_counts_appear_before_the_hour_closes(inbox, job):
     inbox.add_log([event(1386072, 10, 1), event(5, 10, 2)])
     assert bag(bitmaps.running_visitors(job).select("cnt")) == bag([(1,), (2,)])
