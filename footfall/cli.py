@@ -60,10 +60,11 @@ HELP = {
     "log_format": "how raw logs are stored",
     "until": "end: close all windows for good; caught-up: leave them open; stopped: keep running",
     "delay": "seconds of event time to wait for out-of-order events",
+    "max_lead": "ignore events dated over this many seconds in the future; 0 trusts all clocks",
     "horizon": "seconds of event time that jobs without closing windows remember; 0 is forever",
     "batch_limit": "most files, or Kafka messages, per micro-batch; 0 takes all",
     "trigger_seconds": "time between micro-batches with --until stopped",
-    "console": "also print the results",
+    "console": "also print the results, if the job has a text form for them",
     "size": "window length in seconds",
     "slide": "seconds from one window to the next",
     "n": "places in each ranking",

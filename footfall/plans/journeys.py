@@ -30,7 +30,7 @@ USER_SESSIONS_STREAM_SQL = f"""
     SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS event_count,
            count(*) FILTER (behavior = 'pv') AS view_count,
            count(*) FILTER (behavior = 'buy') AS buy_count
-    FROM (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY ts) AS visit
+    FROM (SELECT *, sum(if(gap > 1800, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts) AS visit
           FROM gaps)
     GROUP BY user_id, visit"""
 

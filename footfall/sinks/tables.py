@@ -67,8 +67,8 @@ class KeyedTable:
     """A table with one current row per key: the one from the latest batch.
 
     An upsert writes just the changed rows. To keep reads short, batches form generations of
-    ``GENERATION`` numbers, and the first commit of a generation holds the whole table. Earlier
-    generations are then history, which a retention policy may expire.
+    ``GENERATION`` numbers, and the first commit of a generation holds the whole table. A replay
+    needs no more than the last two generations, so a retention policy may expire the others.
     """
 
     GENERATION = 32

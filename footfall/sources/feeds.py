@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType, TimestampNTZType
 
+from footfall.functions.rows import fan_out
 from footfall.functions.time import DAY, HOUR, MINUTE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,9 +21,9 @@ def feed_views(feed: DataFrame, view_type: str = "view", item_key: str = "k") ->
         seconds = midnight + F.hour("ts") * HOUR + F.minute("ts") * MINUTE + F.second("ts")
     else:
         seconds = F.unix_seconds("ts")
+    # Filters do not move below a generator, so the JSON is parsed once.
     return feed.where((F.col("event_type") == view_type) & F.col("ts").isNotNull()).select(
-        F.explode(F.array(_integer_member("props", item_key))).alias("item_id"),
-        seconds.alias("ts"),
+        fan_out({"item_id": _integer_member("props", item_key)}), seconds.alias("ts")
     )
 
 

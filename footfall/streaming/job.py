@@ -88,6 +88,8 @@ class StreamJob:
             processes what has arrived and leaves open windows to the next run. "stopped" keeps
             watching for input.
         delay: Seconds of event time for which a window waits for out-of-order events.
+        max_lead: Jobs that close windows ignore events dated more than this many seconds from
+            now into the future, as one of them would close all earlier windows. 0 trusts them.
         horizon: Seconds of event time after which a job that never closes windows forgets an
             hour and drops its stragglers. With 0 nothing is late, and the state keeps growing.
         batch_limit: The most files, or Kafka messages, per micro-batch; 0 takes all.
@@ -101,6 +103,7 @@ class StreamJob:
     log_format: str = "text"
     until: Until = "end"
     delay: int = 0
+    max_lead: int = 0
     horizon: int = 0
     batch_limit: int = 0
     trigger_seconds: int = 60
@@ -129,6 +132,9 @@ class StreamJob:
         which close every window. Spark would move a filter below the watermark, where it stops
         such rows and non-views from advancing time. So aggregate on a condition instead.
         """
+        if self.max_lead:
+            now = F.unix_seconds(F.current_timestamp())
+            events = events.where(F.col("ts") <= now + self.max_lead)
         self._end_folder.make_folder()
         end = self.spark.readStream.schema("ts bigint").csv(self._end_folder.path)
         return (

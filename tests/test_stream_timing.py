@@ -115,6 +115,14 @@ def test_a_job_leaves_no_stages_in_the_shared_folder(spark, inbox, job, tmp_path
     assert list((tmp_path / "shared").iterdir()) == []
 
 
+def test_a_clock_far_in_the_future_can_be_kept_from_closing_windows(inbox, job):
+    wary = replace(job, max_lead=3600)
+    inbox.add_log([event(1, 10, 5), (2, 10, 1, "pv", 9_999_999_999)])
+    assert traffic.page_views(wary).collect() == []
+    inbox.add_log([event(3, 10, 6)])
+    assert bag(traffic.page_views(to_the_end(wary))) == bag([("pv", millis(3600), 2)])
+
+
 def test_the_delay_keeps_an_hour_open(inbox, job):
     patient = replace(job, delay=600)
     inbox.add_log([event(1, 10, 5), event(2, 10, 4199)])
