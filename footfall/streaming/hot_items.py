@@ -68,7 +68,7 @@ def report(
     """From log files, write a text report of the hot items as each window closes.
 
     By default a late view still counts in those of its windows that are open, which takes state
-    for every window and item. ``by_pane`` keeps it per pane and item, a twelfth as much for the
+    for every window and item. ``by_pane`` keeps it per pane and item, about a tenth as much for the
     usual window. In return it drops a view that misses the end of its own pane, and holds back a
     window that ends in total silence until the next pane with events has closed.
     """

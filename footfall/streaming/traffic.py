@@ -67,7 +67,6 @@ def running_traffic(job: StreamJob) -> DataFrame:
         "window_end bigint, slot_end bigint, views bigint, arrivals bigint, pv bigint, uv bigint",
         "slot_end",
     )
-
     merged = [F.max("views").alias("views"), F.sum("arrivals").alias("arrivals")]
 
     def per_slot(changes: DataFrame) -> DataFrame:
@@ -100,7 +99,11 @@ def running_traffic(job: StreamJob) -> DataFrame:
 
 
 def _slot_changes(job: StreamJob) -> DataFrame:
-    """Per hour, the views of each slot, and each user's first slot before and after this batch."""
+    """For update mode, two kinds of rows per hour from one aggregation.
+
+    A row with a ``counted_slot`` has that slot's views so far. A row with a ``user`` has their
+    first slot as it was before this micro-batch, if any, and as it is now.
+    """
     slot, is_user = F.col("slot"), F.col("user").isNotNull()
     subjects = (
         with_batch_time(views(job.events()))
@@ -192,11 +195,8 @@ def new_visitors(job: StreamJob) -> DataFrame:
     def publish(visits: DataFrame, batch_id: int) -> None:
         earliest = visits.groupBy("user_id").agg(F.min("window_end").alias("window_end"))
         known = first_visits.read(before=batch_id, matching=earliest.select("user_id"))
-        moves = store(
-            earliest.join(known.withColumnRenamed("window_end", "former"), "user_id", "left").where(
-                "former IS NULL OR window_end < former"
-            )
-        )
+        compared = earliest.join(known.withColumnRenamed("window_end", "former"), "user_id", "left")
+        moves = store(compared.where("former IS NULL OR window_end < former"))
         first_visits.upsert(moves, batch_id)
 
         shifts = moves.select(

@@ -41,12 +41,12 @@ def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
     # Times are whole seconds. The extra half keeps a visit open for an event exactly a gap later.
     visit = F.session_window("event_time", f"{gap} seconds 500 milliseconds")
     finished = (
-        job.watermarked(job.events())
+        job.watermarked(job.events().where("user_id IS NOT NULL"))
         .groupBy(visit, "user_id")
         .agg(*visit_totals())
-        .where("event_count > 0")
     )
-    job.run(Flow("sessions", finished, table.commit))
+    # The rows that announce the end of the input have no user, and so make a visit of no events.
+    job.run(Flow("sessions", finished.where("event_count > 0"), table.commit))
     return table.read()
 
 

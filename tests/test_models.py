@@ -12,6 +12,7 @@ from footfall.models.forecast import category_forecast
 from footfall.models.propensity import purchase_propensity
 from footfall.models.recommendations import recommend_items
 from footfall.models.segments import user_segments
+from footfall.operators import ordered
 from footfall.operators.events import timed, views
 from footfall.plans.predictions import CUTOFF
 from footfall.sources.tables import read_table
@@ -89,6 +90,25 @@ def test_recommendations_are_full_lists_of_unseen_items(odd_events):
         assert len(lists[user]) == len(set(lists[user])) == min(10, len(catalogue - items))
 
 
+@pytest.mark.parametrize("hot_group_rows", [3, 1000])
+def test_recommendations_equal_scoring_all_pairs(spark, monkeypatch, hot_group_rows):
+    monkeypatch.setattr(ordered, "HOT_GROUP_ROWS", hot_group_rows)
+    rng = random.Random(5)
+    seen = {user: {int(rng.expovariate(0.05)) for _ in range(user)} for user in range(1, 40)}
+    log = [event(user, item, -1, category=item % 7) for user in seen for item in seen[user]]
+    viewers = Counter(item for items in seen.values() for item in items)
+    category_viewers = Counter(item % 7 for item in viewers.elements())
+
+    def score(user, item):
+        known = sum(other % 7 == item % 7 for other in seen[user])
+        return viewers[item] * (known / category_viewers[item % 7] + 5 / len(log))
+
+    lists = lists_by_user(recommend_items(event_frame(spark, log), T0, n=4))
+    for user, items in seen.items():
+        best = sorted((score(user, item) for item in viewers.keys() - items), reverse=True)
+        assert [score(user, item) for item in lists[user]] == pytest.approx(best[:4])
+
+
 def test_forecast_beats_zero_and_yesterday(events):
     viewed = views(events).collect()
     hourly = Counter((row.category_id, (row.ts // 3600 + 1) * 3_600_000) for row in viewed)

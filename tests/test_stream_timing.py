@@ -155,7 +155,7 @@ def test_streams_agree_with_batch_on_unusual_windows(spark, inbox, job, tmp_path
 
     # The live board reads the table that the ingest job writes.
     ingest.load_log(replace(job, output=f"{tmp_path}/loaded"))
-    live = StreamJob(spark, f"{tmp_path}/loaded/events", f"{tmp_path}/live")
+    live = StreamJob(spark, f"{tmp_path}/loaded/events/batch_id=*", f"{tmp_path}/live")
     assert bag(hot_items.live_board(live, window, 2)) == expected
 
 
