@@ -2,9 +2,10 @@
 
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import wraps
 from typing import Literal, get_args
 
@@ -35,10 +36,14 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A stop during the very first checkpoint write leaves a draft that Spark would take for another
+    # query's data. A job establishes that its folder is its own before it starts.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
 # Event times that announce the end of the input. The second closes the windows of the first.
 END_OF_INPUT = (10 * MAX_TS, 20 * MAX_TS)
+_MARKER = "marker.csv"
 
 
 @dataclass(frozen=True)
@@ -115,15 +120,16 @@ class StreamJob:
 
     def log_lines(self) -> DataFrame:
         """The input as a stream of raw log lines."""
-        return stream_log(self.spark, self.input, self.log_format, self._limit)
+        return stream_log(self.spark, self.input, self.log_format, self.batch_limit)
 
     def events(self) -> DataFrame:
         """The input as a stream of typed events with the columns of ``behavior_log``."""
-        return stream_files(self.spark, self.input, "parquet", SCHEMAS["behavior_log"], self._limit)
+        schema = SCHEMAS["behavior_log"]
+        return stream_files(self.spark, self.input, "parquet", schema, self.batch_limit)
 
     def messages(self, topic: str) -> DataFrame:
         """The input as a stream of one topic's deliveries."""
-        return stream_topic(self.spark, self.input, topic, self._limit)
+        return stream_topic(self.spark, self.input, topic, self.batch_limit)
 
     def watermarked(self, events: DataFrame) -> DataFrame:
         """The events with a usable time, under a watermark on ``event_time``.
@@ -182,38 +188,12 @@ class StreamJob:
 
     def run(self, *flows: Flow) -> None:
         """Run the flows side by side for as long as ``until`` says."""
-        closes_windows = self.until == "end" and self._end_folder.exists()
-        if closes_windows and not self._end_marker.exists():
-            if self.batch_limit:
-                # The marker must not overtake input that is still waiting for its micro-batch.
-                self._run_queries(flows)
-            self._end_marker.write_text("".join(f"{ts}\n" for ts in END_OF_INPUT))
-        self._run_queries(flows)
-        if closes_windows:
-            self._ended_flag.make_folder()
-
-    @property
-    def _end_folder(self) -> Location:
-        return Location(self.spark, f"{self.output}/_checkpoints/end_of_input")
-
-    @property
-    def _end_marker(self) -> Location:
-        return self._end_folder / "marker.csv"
-
-    @property
-    def _ended_flag(self) -> Location:
-        return self._end_folder / "_ended"
-
-    @property
-    def _limit(self) -> int:
-        """Once the end is announced, whatever is left has to travel with the marker."""
-        return 0 if self.batch_limit and self._end_marker.exists() else self.batch_limit
-
-    def _run_queries(self, flows: Sequence[Flow]) -> None:
+        if self.until == "end" and self._end_folder.exists() and not self.end_is_announced:
+            (self._end_folder / _MARKER).write_text("".join(f"{ts}\n" for ts in END_OF_INPUT))
         conf = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
         conf[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
+        queries = []
         with ExitStack() as cleanup:
-            queries = []
             with settings(self.spark, conf):
                 for flow in flows:
                     queries.append(self._start(flow))
@@ -221,21 +201,39 @@ class StreamJob:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-        for query in queries:
-            states = [state for batch in query.recentProgress for state in batch.stateOperators]
-            if any(state.numRowsDroppedByWatermark for state in states):
-                logger.warning("the job in %s dropped late events", self.output)
+        for flow, query in zip(flows, queries):
+            self._take_stock(flow, query)
+
+    @property
+    def end_is_announced(self) -> bool:
+        return (self._end_folder / _MARKER).exists()
+
+    @property
+    def _end_folder(self) -> Location:
+        return Location(self.spark, f"{self.output}/_checkpoints/end_of_input")
+
+    def _ended_flag(self, flow: Flow) -> Location:
+        return self._end_folder / f"_reached_by_{flow.name}"
 
     def _start(self, flow: Flow) -> StreamingQuery:
         writer = (
             flow.stream.writeStream.outputMode("update" if flow.mode == "update" else "append")
             .option("checkpointLocation", f"{self.output}/_checkpoints/{flow.name}")
-            .foreachBatch(self._refuse if self._ended_flag.exists() else flow.process)
+            .foreachBatch(self._refuse if self._ended_flag(flow).exists() else flow.process)
         )
         if self.until == "stopped":
             return writer.trigger(processingTime=f"{self.trigger_seconds} seconds").start()
         return writer.trigger(availableNow=True).start()
 
+    def _take_stock(self, flow: Flow, query: StreamingQuery) -> None:
+        """Warn of dropped events, and note if the flow has closed its last windows."""
+        batches = query.recentProgress
+        if any(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
+            logger.warning("the job in %s dropped late events", self.output)
+        watermark = batches[-1].eventTime.get("watermark") if batches else None
+        if watermark and datetime.fromisoformat(watermark).timestamp() > END_OF_INPUT[0]:
+            self._ended_flag(flow).make_folder()
+
     def _refuse(self, batch: DataFrame, batch_id: int) -> None:
         raise RuntimeError(
             f"the job in {self.output} has closed all its windows and would drop the new input;"
@@ -244,7 +242,11 @@ class StreamJob:
 
 
 def resumable(run: Callable) -> Callable:
-    """Make a job function refuse an output folder that another job or other parameters began."""
+    """Decorate every job function with this, to make it safe to stop and run again.
+
+    The job then refuses an output folder that another job or other parameters began. And a limited
+    run to the end catches up first, so that the end of the input cannot overtake waiting files.
+    """
 
     @wraps(run)
     def guarded(job: StreamJob, *args, **kwargs):
@@ -252,6 +254,10 @@ def resumable(run: Callable) -> Callable:
         call.apply_defaults()
         parameters = (f"{key}={value!r}" for key, value in call.arguments.items() if key != "job")
         job.claim_output(f"{run.__name__}({', '.join(parameters)})")
+        if job.until == "end" and job.batch_limit:
+            if not job.end_is_announced:
+                run(replace(job, until="caught-up"), *args, **kwargs)
+            job = replace(job, batch_limit=0)
         return run(job, *args, **kwargs)
 
     return guarded

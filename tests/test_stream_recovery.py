@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.plans.catalog import QUERIES
-from footfall.sinks.tables import BatchTable
+from footfall.sinks.tables import BatchTable, KeyedTable
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
 from footfall.streaming.job import StreamJob
 from tests import odd_data
@@ -53,6 +53,7 @@ def time_of(table, row):
 @pytest.fixture
 def check_recovery(spark, odd_tables, tmp_path, monkeypatch):
     """Feed a job in three files. It crashes just after a commit, and is then run to the end."""
+    monkeypatch.setattr(KeyedTable, "GENERATION", 2)
     commit = BatchTable.commit
 
     def commit_and_crash(table, rows, batch_id):

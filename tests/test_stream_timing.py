@@ -57,6 +57,20 @@ def test_an_ended_job_refuses_new_input(inbox, job):
         traffic.page_views(job)
 
 
+@pytest.mark.parametrize("batch_limit", [0, 1])
+def test_a_run_that_is_stopped_short_of_the_end_loses_nothing(spark, inbox, job, batch_limit):
+    for hour in range(4):
+        inbox.add_log([event(1, 10, hour * 3600)])
+    finite = replace(job, until="end", batch_limit=batch_limit)
+    with ThreadPoolExecutor() as pool:
+        first_run = pool.submit(traffic.page_views, finite)
+        while len(queries := spark.streams.active) < 2 and not first_run.done():
+            time.sleep(0.02)
+        for query in queries:
+            query.stop()
+    assert traffic.page_views(finite).count() == 4
+
+
 def test_a_job_resumes_only_with_its_own_parameters(job):
     traffic.page_views(job)
     traffic.page_views(job, size=3600)
