@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -41,9 +42,11 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
+# Windows are published by the batch after the one that closes them, which may have no input.
+STREAM_REQUIREMENTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 # Event times that announce the end of the input. The second closes the windows of the first.
 END_OF_INPUT = (10 * MAX_TS, 20 * MAX_TS)
-_MARKER = "marker.csv"
 
 
 @dataclass(frozen=True)
@@ -188,13 +191,13 @@ class StreamJob:
 
     def run(self, *flows: Flow) -> None:
         """Run the flows side by side for as long as ``until`` says."""
-        if self.until == "end" and self._end_folder.exists() and not self.end_is_announced:
-            (self._end_folder / _MARKER).write_text("".join(f"{ts}\n" for ts in END_OF_INPUT))
+        if self.until == "end" and self._end_folder.exists():
+            self._announce_end()
         conf = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
         conf[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
         queries = []
         with ExitStack() as cleanup:
-            with settings(self.spark, conf):
+            with settings(self.spark, conf | STREAM_REQUIREMENTS):
                 for flow in flows:
                     queries.append(self._start(flow))
                     cleanup.callback(queries[-1].stop)
@@ -206,7 +209,13 @@ class StreamJob:
 
     @property
     def end_is_announced(self) -> bool:
-        return (self._end_folder / _MARKER).exists()
+        return any(self._end_folder.names_descending("marker-*"))
+
+    def _announce_end(self) -> None:
+        """Add a marker in every run until one gets there: a restart needs input to do anything."""
+        if not any(self._end_folder.names_descending("_reached_by_*")):
+            marker = self._end_folder / f"marker-{uuid.uuid4().hex}.csv"
+            marker.write_text("".join(f"{ts}\n" for ts in END_OF_INPUT))
 
     @property
     def _end_folder(self) -> Location:

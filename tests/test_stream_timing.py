@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from itertools import count
 
 import pytest
@@ -15,7 +16,7 @@ from footfall.functions.time import SlidingWindow
 from footfall.operators.hot_items import hot_items as batch_hot_items
 from footfall.operators.hot_items import item_counts
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import STREAM_REQUIREMENTS, StreamJob
 from tests import golden
 from tests.support import T0, Inbox, bag, event, event_frame, line, millis
 
@@ -71,6 +72,23 @@ def test_a_run_that_is_stopped_short_of_the_end_loses_nothing(spark, inbox, job,
     assert traffic.page_views(finite).count() == 4
 
 
+@pytest.mark.parametrize(
+    "run, row_count",
+    [
+        (traffic.page_views, 2),
+        (hot_items.sql_ranking, 95),
+        (partial(hot_items.report, by_pane=True), 24),
+    ],
+)
+def test_a_stop_just_before_the_last_windows_are_published(inbox, job, monkeypatch, run, row_count):
+    inbox.add_log(golden.EVENTS)
+    with monkeypatch.context() as patch:
+        patch.setitem(STREAM_REQUIREMENTS, "spark.sql.streaming.noDataMicroBatches.enabled", False)
+        assert run(to_the_end(job)).count() == 0
+    for _ in range(2):
+        assert run(to_the_end(job)).count() == row_count
+
+
 def test_a_job_resumes_only_with_its_own_parameters(job):
     traffic.page_views(job)
     traffic.page_views(job, size=3600)
