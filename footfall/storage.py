@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as libraries other than Spark need it."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -51,10 +57,13 @@ class Location:
             return stream.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears all at once; fails if it exists."""
         draft = Location(self._spark, self.path.rpartition("/")[0]) / f"_{uuid.uuid4().hex}"
         with closing(self._fs.create(draft._hadoop_path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.rename(self)
 
     def rename(self, target: "Location") -> None:
@@ -65,17 +74,21 @@ class Location:
 def new_shared_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets one that ends with the process.
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = f"file:{_local_scratch().name}"
     return f"{root.rstrip('/')}/footfall/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     path = new_shared_folder(rows.sparkSession, "stage")
