@@ -11,8 +11,8 @@ from footfall.operators.events import VIEW, is_behavior, timed
 from footfall.operators.ordered import with_previous
 from footfall.storage import store
 
-# Users with fewer events say too little about their habits to define what is normal.
-MIN_EVENTS = 20
+# A user's habits count in proportion to their events, and in full from this many on.
+FULL_EVIDENCE = 40
 
 # The distance from normal, in standard deviations, at which a user scores one half. The keenest
 # shoppers reach about six, as they are high on several signals at once.
@@ -28,10 +28,10 @@ _NORMAL_IQR = 1.349
 def crawler_scores(events: DataFrame) -> DataFrame:
     """Score every user from 0 (ordinary) to 1 (machine), and name their most telling ``signal``.
 
-    What is normal is learned from the median and spread of each signal over the active users, in
-    which a crawler counts once however much it views. The score grows with a user's distance from
-    normal in the direction of a machine. Only one of the signals is speed, so a slow crawler is
-    given away by its even beat, its stamina or its working through the night.
+    What is normal is learned from the median and spread of each signal over all users, weighted by
+    the evidence on each, so a crawler counts as one user at most however much it views. The score
+    grows with a user's distance from normal in the direction of a machine. Only one of the signals
+    is speed, so a slow crawler is given away by its even beat, its stamina or its sleeplessness.
     """
     signals = _signals()
     trail = timed(events, "user_id").select("user_id", "ts", "log_id", "behavior")
@@ -40,8 +40,12 @@ def crawler_scores(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("event_count"), *(c.alias(name) for name, c in signals.items()))
     )
-    active = users.where(F.col("event_count") >= MIN_EVENTS)
-    quartiles = active.approxQuantile(list(signals), [0.25, 0.5, 0.75], 0.001)
+    evidence = F.least(F.col("event_count") / FULL_EVIDENCE, F.lit(1.0))
+    weight = F.round((evidence * FULL_EVIDENCE) ** 2).cast("bigint")
+    # Two decimals leave a few thousand different values for the quartiles to be found among.
+    quartiles = users.agg(
+        *(F.percentile(F.round(name, 2), [0.25, 0.5, 0.75], weight) for name in signals)
+    ).first()
 
     excesses = {}
     for name, learned in zip(signals, quartiles):
@@ -52,7 +56,6 @@ def crawler_scores(events: DataFrame) -> DataFrame:
         else:
             excesses[name] = F.lit(0.0)
 
-    evidence = F.least(F.col("event_count") / (2 * MIN_EVENTS), F.lit(1.0))
     distance = evidence * F.sqrt(sum(excess**2 for excess in excesses.values()))
     strongest = F.greatest(
         *(F.struct(e.alias("excess"), F.lit(name).alias("name")) for name, e in excesses.items())

@@ -1,10 +1,6 @@
 """Tomorrow's hourly page views per category."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-from statistics import median
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import HOUR, MILLIS, period
@@ -12,69 +8,93 @@ from footfall.operators.events import views
 from footfall.storage import broadcast_if_small, store
 
 HOURS_PER_DAY = 24
-HISTORY_DAYS = 28
+HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+
+# Views of this age weigh a quarter. Older ones fade further, but never to nothing.
+FADING_HOURS = 4 * HOURS_PER_WEEK
 
 
 def category_forecast(events: DataFrame, cutoff: int) -> DataFrame:
     """For the 24 hours from ``cutoff``: ``category_id, window_end, forecast, actual``.
 
-    The forecast is the site's expected views in that hour times the category's usual share. Both
-    are learned from the four weeks before the cut-off; ``actual`` is for evaluation only.
+    The forecast is the site's usual views in that hour of the day, times a factor for the weekday,
+    times the category's usual share. All three are learned from every view before the cut-off, the
+    recent ones weighing most; ``actual`` is for evaluation only.
     """
     if cutoff % HOUR:
         raise ValueError("the cut-off must lie on a full hour")
-    start = cutoff // HOUR
+    # Hours count from the cut-off, so those of the history are negative.
     hour, cnt = F.col("hour"), F.col("count")
     counts = store(
-        views(events, "category_id").groupBy("category_id", period(HOUR).alias("hour")).count()
+        views(events, "category_id")
+        .groupBy("category_id", (period(HOUR) - cutoff // HOUR).alias("hour"))
+        .count()
     )
+    history = counts.where(hour < 0)
+    site = store(history.groupBy("hour").agg(F.sum(cnt).alias("site_views")))
+    usual_day = _usual_day(site)
+    site = site.withColumn("usual", F.lit(usual_day)[F.pmod(hour, HOURS_PER_DAY)])
+    weekday = _weekday_factor(site, sum(usual_day))
 
-    # One number for each hour of the history, so at most 672.
-    history = counts.where(hour.between(start - HISTORY_DAYS * HOURS_PER_DAY, start - 1))
-    site_hours = history.groupBy("hour").agg(F.sum(cnt).alias("site_views"))
-    site = dict(site_hours.collect())
-    usual = _usual_day(site)
-    weekday = _weekday_factor(site, usual, start)
-
-    # An hour weighs at most as much as a usual one, so a sale cannot take over the shares.
+    # An hour weighs little more than a usual one, so a sale cannot take over the shares.
     total = F.col("site_views")
-    weight = F.zeroifnull(F.least(total, F.lit(usual)[hour % HOURS_PER_DAY]) / total)
-    weighted_total = sum(min(n, usual[h % HOURS_PER_DAY]) for h, n in site.items()) or 1
+    weights = site.withColumn("weight", _fading(hour) * F.least(total, F.col("usual") + 1) / total)
+    weighted_total = weights.select(F.sum(F.col("weight") * total)).scalar()
     shares = (
-        counts.where(hour < start)
-        .join(broadcast_if_small(site_hours, len(site)), "hour", "left")
+        history.join(broadcast_if_small(weights.select("hour", "weight")), "hour")
         .groupBy("category_id")
-        .agg((F.sum(weight * cnt) / weighted_total).alias("share"))
+        .agg(F.sum(F.col("weight") * cnt).alias("weighted"))
+        .select("category_id", (F.col("weighted") / weighted_total).alias("share"))
     )
-
-    expected = [weekday * usual[(start + ahead) % HOURS_PER_DAY] for ahead in range(HOURS_PER_DAY)]
     return (
-        shares.select("*", F.posexplode(F.lit(expected)).alias("ahead", "expected"))
-        .withColumn("hour", F.col("ahead").cast("bigint") + start)
-        .join(counts.where(hour >= start), ["category_id", "hour"], "left")
+        shares.select("*", F.posexplode(F.lit(usual_day)).alias("hour", "usual"))
+        .join(counts.where(hour >= 0), ["category_id", "hour"], "left")
         .select(
             "category_id",
-            ((hour + 1) * (HOUR * MILLIS)).alias("window_end"),
-            F.round(F.col("share") * F.col("expected"), 8).alias("forecast"),
+            ((hour + 1).cast("bigint") * (HOUR * MILLIS) + cutoff * MILLIS).alias("window_end"),
+            F.round(F.col("share") * F.col("usual") * weekday, 8).alias("forecast"),
             F.coalesce(cnt, F.lit(0)).alias("actual"),
         )
     )
 
 
-def _usual_day(site: Mapping[int, int]) -> list[float]:
-    """The median views in each hour of the day, over the days that had any traffic."""
-    days = {hour // HOURS_PER_DAY for hour in site}
-    return [
-        float(median([site.get(day * HOURS_PER_DAY + hour, 0) for day in days] or [0]))
-        for hour in range(HOURS_PER_DAY)
-    ]
+def _fading(hour: Column) -> Column:
+    return (1 - hour / FADING_HOURS) ** -2
+
+
+def _usual_day(site: DataFrame) -> list[float]:
+    """The median views in each of the 24 hours, over the days that had traffic.
 
+    A day weighs by its views up to those of a typical day, so that the stray views of wrong clocks
+    do not pass for quiet days, nor one enormous day for many.
+    """
+    hours = [F.pmod("hour", HOURS_PER_DAY) == number for number in range(HOURS_PER_DAY)]
+    viewed, total = F.col("site_views"), F.col("total")
+    days = site.groupBy(period(HOURS_PER_DAY, "hour").alias("day")).agg(
+        F.array(*(F.sum(F.when(hour, viewed).otherwise(0)) for hour in hours)).alias("hours"),
+        F.sum(viewed).alias("total"),
+    )
+    typical = days.select(F.percentile(total, 0.5, F.ceil(F.sqrt(total)))).scalar()
+    weight = F.least(total / typical, F.lit(1.0)) * _fading(F.col("day") * HOURS_PER_DAY)
+    medians = dict(
+        days.withColumn("weight", F.ceil(weight * 1e12))
+        .select("weight", F.posexplode("hours"))
+        .groupBy("pos")
+        .agg(F.percentile("col", 0.5, F.col("weight")))
+        .collect()
+    )
+    return [medians.get(number, 0.0) for number in range(HOURS_PER_DAY)]
 
-def _weekday_factor(site: Mapping[int, int], usual: list[float], start: int) -> float:
+
+def _weekday_factor(site: DataFrame, usual_views: float) -> Column:
     """How busy the same 24 hours of earlier weeks were, with one usual day added as a prior."""
-    ratios = defaultdict(list)
-    for hour, total in sorted(site.items()):
-        week, offset = divmod(hour - start, 7 * HOURS_PER_DAY)
-        if offset < HOURS_PER_DAY and usual[hour % HOURS_PER_DAY]:
-            ratios[week].append(total / usual[hour % HOURS_PER_DAY])
-    return (1 + sum(map(median, ratios.values()))) / (1 + len(ratios))
+    weeks = (
+        site.where((F.pmod("hour", HOURS_PER_WEEK) < HOURS_PER_DAY) & (F.col("usual") > 0))
+        .groupBy(period(HOURS_PER_WEEK, "hour"))
+        .agg(
+            F.median(F.col("site_views") / F.col("usual")).alias("ratio"),
+            F.sum(_fading(F.col("hour")) * F.col("usual") / (usual_views or 1)).alias("weight"),
+        )
+    )
+    factor = "(1 + coalesce(sum(weight * ratio), 0)) / (1 + coalesce(sum(weight), 0))"
+    return weeks.selectExpr(factor).scalar()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -122,6 +123,16 @@ def test_forecast_beats_zero_and_yesterday(events):
     assert error(lambda row: row.forecast) < min(error(lambda row: 0), yesterday)
 
 
+@pytest.mark.parametrize("days_ago", [28, 1400])
+def test_forecast_learns_from_old_history(events, days_ago):
+    ts = F.col("ts")
+    aged = events.withColumn("ts", F.when(ts < CUTOFF, ts - days_ago * DAY).otherwise(ts))
+    errors = "sum(pow(forecast - actual, 2))", "sum(pow(actual, 2))"
+    error, error_of_zero = category_forecast(aged, CUTOFF).selectExpr(*errors).first()
+    error_when_fresh, _ = category_forecast(events, CUTOFF).selectExpr(*errors).first()
+    assert error < min(error_of_zero, 1.05 * error_when_fresh)
+
+
 def test_forecast_covers_every_known_category(spark):
     history = [(1, 1, 7, "pv", 0), event(1, 1, -10, category=8), event(1, 1, -5, category=None)]
     future = [event(1, 1, 0, category=8), event(1, 1, 0, category=9)]
@@ -178,6 +189,17 @@ def test_fast_and_slow_crawlers_stand_out(spark, events):
     assert all(0 <= row.score <= 1 and row.is_crawler == (row.score >= 0.5) for row in rows)
 
 
+def test_a_small_crawler_stands_out_among_small_users(spark):
+    # Made-up users with 12 events each. User 0 views on a timer.
+    rng = random.Random(2)
+    log = [event(0, 1, 7200 * n) for n in range(12)]
+    for user in range(1, 60):
+        times = accumulate(int(rng.lognormvariate(4, 1.5)) for _ in range(12))
+        log += [event(user, 1, ts, rng.choice(["pv"] * 8 + ["cart"])) for ts in times]
+    scores = dict(crawler_scores(event_frame(spark, log)).select("user_id", "score").collect())
+    assert scores.pop(0) > 2 * max(scores.values())
+
+
 def test_every_timed_user_gets_a_crawler_score(odd_events):
     counts = Counter(row.user_id for row in timed(odd_events, "user_id").collect())
     rows = crawler_scores(odd_events).collect()
