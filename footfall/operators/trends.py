@@ -16,7 +16,7 @@ from footfall.functions.time import (
 )
 from footfall.operators.events import BUY, is_behavior, timed, views
 from footfall.operators.ranking import TOP_N, top_n
-from footfall.storage import broadcast_if_small
+from footfall.storage import broadcast_if_small, store
 
 # Scores that have faded below this are reported as zero.
 NEGLIGIBLE_SCORE = 1e-100
@@ -97,21 +97,41 @@ def trending_items(events: DataFrame, size: int = HOUR, n: int = TOP_N) -> DataF
 def surges(
     events: DataFrame, window: SlidingWindow = LAST_HOUR, min_viewers: int = 5, factor: int = 6
 ) -> DataFrame:
-    """The panes in which an item's viewers jump to ``factor`` times their recent level.
+    """The panes in which an item's viewers jump to ``factor`` times the ``expected_uv``.
 
-    The level is the mean number of distinct viewers per pane over the window before, empty panes
-    included. Counting viewers keeps one user's reloads from looking like a rush.
+    That is the item's mean per pane over the window before, with one viewer added so that it is
+    never zero, and raised in step with the other items if they are busier than they were. So the
+    end of an outage or a site-wide sale is no surge, and nothing is judged after a silent window.
+    Counting viewers keeps one user's reloads from looking like a rush.
     """
     panes, pane_millis = window.size // window.pane, window.pane * MILLIS
-    by_time = Window.partitionBy("item_id").orderBy("window_end")
-    recent = F.sum("uv").over(by_time.rangeBetween(-panes * pane_millis, -pane_millis))
-    return (
+    uv, recent, ahead = F.col("uv"), F.col("recent"), F.col("ahead")
+    counts = store(
         views(events, "user_id", "item_id")
         .groupBy(window_end(window.pane), "item_id")
         .agg(F.count_distinct("user_id").alias("uv"))
-        .withColumn("recent", F.zeroifnull(recent))
-        .where((F.col("uv") >= min_viewers) & (F.col("uv") * panes >= F.col("recent") * factor))
-        .select("window_end", "item_id", "uv", (F.col("recent") / panes).alias("usual_uv"))
+    )
+    site = (
+        counts.groupBy("window_end")
+        .agg(F.sum(uv).alias("uv"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(panes))))
+        .groupBy((F.col("window_end") + ahead.cast("bigint") * pane_millis).alias("window_end"))
+        .agg(
+            F.sum(F.when(ahead == 0, uv)).alias("site_uv"),
+            F.sum(F.when(ahead > 0, uv)).alias("site_recent"),
+        )
+        .dropna()
+    )
+    by_time = Window.partitionBy("item_id").orderBy("window_end")
+    window_before = by_time.rangeBetween(-panes * pane_millis, -pane_millis)
+    pace_of_others = (F.col("site_uv") - uv) / (F.col("site_recent") - recent + 1)
+    expected = F.greatest((recent + 1) / panes, (recent + 1) * pace_of_others)
+    return (
+        counts.withColumn("recent", F.zeroifnull(F.sum(uv).over(window_before)))
+        .where(uv >= min_viewers)
+        .join(broadcast_if_small(site), "window_end")
+        .where(uv >= factor * expected)
+        .select("window_end", "item_id", "uv", expected.alias("expected_uv"))
     )
 
 

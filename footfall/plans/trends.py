@@ -80,12 +80,20 @@ def item_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_SURGES_SQL = f"""
     WITH panes AS (
         SELECT (ts // 300 + 1) * 300000 AS window_end, item_id, count(DISTINCT user_id) AS uv
-        FROM {sql.ITEM_VIEWS} GROUP BY ALL)
-    SELECT pane.*, coalesce(sum(earlier.uv), 0) / 12 AS usual_uv
-    FROM panes pane LEFT JOIN panes earlier
-        ON earlier.item_id = pane.item_id
-       AND pane.window_end - earlier.window_end BETWEEN 300000 AND 3600000
-    WHERE pane.uv >= 5 GROUP BY ALL HAVING 2 * pane.uv >= coalesce(sum(earlier.uv), 0)"""
+        FROM {sql.ITEM_VIEWS} GROUP BY ALL
+    ), context AS (
+        SELECT pane.*,
+               coalesce(sum(o.uv) FILTER (same_item AND NOT same_time), 0) AS recent,
+               coalesce(sum(o.uv) FILTER (NOT same_item AND same_time), 0) AS others_now,
+               coalesce(sum(o.uv) FILTER (NOT same_item AND NOT same_time), 0) AS others_before
+        FROM panes pane JOIN panes o ON pane.window_end - o.window_end BETWEEN 0 AND 3600000,
+             (SELECT o.item_id = pane.item_id, o.window_end = pane.window_end)
+                 AS compared(same_item, same_time)
+        WHERE pane.uv >= 5 GROUP BY ALL)
+    SELECT window_end, item_id, uv,
+           greatest((recent + 1) / 12, (recent + 1) * (others_now / (others_before + 1)))
+               AS expected_uv
+    FROM context WHERE recent + others_before > 0 AND uv >= 6 * expected_uv"""
 
 
 def item_popularity_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
