@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.rows import fan_out
 from footfall.functions.time import HOUR, period
 from footfall.operators.events import BUY, CART, VIEW, is_behavior, timed
+from footfall.storage import store
 
 # How long after a cart addition a purchase still settles it.
 CART_PATIENCE = HOUR
@@ -24,24 +25,29 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         return F.when(is_behavior(behavior), F.col("ts"))
 
     actions = timed(events, *_SHOPPER).where(F.col("behavior").isin(VIEW, CART, BUY))
-    viewers = (
+    viewers = store(
         actions.groupBy(*_SHOPPER)
         .agg(F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(BUY)).alias("last_buy"))
         .where("first_view IS NOT NULL")
     )
-    carts = actions.where(is_behavior(CART)).select(*_SHOPPER, "ts").distinct()
-    carted = F.col("ts") >= F.col("first_view")
-    bought = F.col("ts").between(F.col("first_view"), F.col("last_buy"))
-    return (
-        viewers.join(carts, _SHOPPER, "left")
-        .groupBy(*_SHOPPER)
-        .agg(F.bool_or(carted).alias("carted"), F.bool_or(bought).alias("bought"))
+    carts = actions.where(is_behavior(CART)).select(*_SHOPPER, "ts")
+    # Summing by user right after the join would tie it to its partitions, hot ones included.
+    outcomes = store(
+        carts.join(viewers, _SHOPPER)
+        .where("ts >= first_view")
+        .selectExpr(*_SHOPPER, "ts <= last_buy AS bought")
+    )
+    carters = (
+        outcomes.groupBy(*_SHOPPER)
+        .agg(F.bool_or("bought").alias("bought"))
         .groupBy("item_id")
-        .agg(
-            F.count("*").alias("viewers"),
-            F.count_if("carted").alias("carters"),
-            F.count_if("bought").alias("buyers"),
-        )
+        .agg(F.count("*").alias("carters"), F.count_if("bought").alias("buyers"))
+    )
+    return (
+        viewers.groupBy("item_id")
+        .agg(F.count("*").alias("viewers"))
+        .join(carters, "item_id", "left")
+        .fillna(0)
         .withColumn("conversion", F.col("buyers") / F.col("viewers"))
     )
 
@@ -50,11 +56,12 @@ def abandoned_carts(events: DataFrame, patience: int = CART_PATIENCE) -> DataFra
     """The cart additions that no purchase by that user of that item follows within ``patience``.
 
     With time cut into periods of that length, only two purchases can decide a cart's fate: the
-    last of its own period and the first of the next. Each cart thus meets a single row.
+    last of its own period and the first of the next. Each cart thus meets a single row. Those
+    rows are stored first, which lets adaptive execution split the carts of a hot user and item.
     """
     ts, own_period = F.col("ts"), F.col("period")
     actions = timed(events, *_SHOPPER).withColumn("period", period(patience))
-    purchases = (
+    purchases = store(
         actions.where(is_behavior(BUY))
         .select(
             *_SHOPPER,

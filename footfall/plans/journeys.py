@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import browsing, shopping
+from footfall.operators import baskets, browsing, shopping
 from footfall.plans import sql
 from footfall.plans.inputs import event_log, job_over
 from footfall.streaming import users
@@ -89,6 +89,23 @@ CONVERSION_FUNNEL_SQL = f"""
     GROUP BY v.item_id"""
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that share several baskets, and how far beyond chance they do."""
+    return baskets.bought_together(event_log(spark, data_dir))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+    WITH contents AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS popularity
+        FROM (SELECT DISTINCT [user_id, ts // 86400] AS basket, item_id
+              FROM {_ACTIONS} WHERE behavior = 'buy'))
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS baskets,
+           baskets / a.popularity AS confidence,
+           confidence / b.popularity * (SELECT count(DISTINCT basket) FROM contents) AS lift
+    FROM contents a JOIN contents b ON a.basket = b.basket AND a.item_id != b.item_id
+    GROUP BY a.item_id, b.item_id, a.popularity, b.popularity HAVING baskets >= 2"""
+
+
 def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the five items that visitors most often view next."""
     return browsing.next_viewed_items(event_log(spark, data_dir))

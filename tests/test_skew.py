@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.operators import ordered
+from footfall.operators import baskets, ordered, shopping
 from footfall.plans.catalog import QUERIES
 from footfall.session import settings
 from tests.support import assert_same_table, bag, duck, event, event_frame
@@ -16,6 +16,7 @@ from tests.support import assert_same_table, bag, duck, event, event_frame
 def everything_is_large(spark, monkeypatch):
     monkeypatch.setattr(ordered, "HOT_GROUP_ROWS", 3)
     monkeypatch.setattr(ordered, "RANGE_BLOCK", 4)
+    monkeypatch.setattr(baskets, "MAX_PAIRED_ITEMS", 2)
     monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
@@ -65,6 +66,7 @@ class TestLargeInputs:
         [
             "uv_running",
             "next_viewed_items",
+            "items_bought_together",
             "item_browse_groups",
             "hot_items_late_dropped",
             "hot_items_without_crawlers",
@@ -83,3 +85,22 @@ def test_only_small_lookups_are_broadcast(spark, monkeypatch, capsys):
         for size, is_broadcast in ((10, True), (11, False)):
             spark.range(100).join(storage.broadcast_if_small(spark.range(size)), "id").explain()
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+def test_the_carts_of_a_hot_shopper_are_split(spark):
+    events = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id AS log_id",
+        "if(id % 10 = 0, id, 7) AS user_id",
+        "1L AS item_id",
+        "if(id % 100 = 0, 'buy', 'cart') AS behavior",
+        "5L AS ts",
+    )
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, tiny_partitions):
+        abandoned = shopping.abandoned_carts(events)
+        assert len(abandoned.collect()) == 29_700
+    assert "skew=true" in abandoned._jdf.queryExecution().executedPlan().toString()
