@@ -21,6 +21,7 @@ STREAM_JOBS = {
     "hot-items-table": hot_items.counts_and_ranking,
     "hot-items-sql": hot_items.sql_ranking,
     "hot-items-topic": hot_items.topic_ranking,
+    "hot-items-arrivals": hot_items.arrival_ranking,
     "hot-items-live": hot_items.live_board,
     "page-views": traffic.page_views,
     "unique-visitors": traffic.unique_visitors,
@@ -34,6 +35,7 @@ STREAM_JOBS = {
     "abandoned-carts": users.abandoned_carts,
     "ingest": ingest.load_log,
     "ingest-strict": ingest.load_clean_files,
+    "ingest-fail-fast": ingest.load_or_fail,
     "quarantine": ingest.quarantine,
     "publish": ingest.publish_log,
     "consume": ingest.consume_topic,
@@ -47,6 +49,7 @@ BATCH_JOBS = {
     "export-lines": exports.export_lines,
     "export-traffic": exports.export_traffic,
     "export-item-counts": exports.export_item_counts,
+    "export-rankings": exports.export_rankings,
     "roll-up-bitmaps": summaries.roll_up_bitmaps,
     "roll-up-sketches": summaries.roll_up_sketches,
 }
@@ -60,17 +63,18 @@ HELP = {
     "log_format": "how raw logs are stored",
     "until": "end: close all windows for good; caught-up: leave them open; stopped: keep running",
     "delay": "seconds of event time to wait for out-of-order events",
-    "max_lead": "ignore events dated over this many seconds in the future; 0 trusts all clocks",
     "horizon": "seconds of event time that jobs without closing windows remember; 0 is forever",
-    "batch_limit": "most files, or Kafka messages, per micro-batch; 0 takes all",
+    "batch_limit": "most files, or Kafka messages, to read at a time; 0 takes all",
+    "slice_bytes": "about how much of a backlog, in whole days, reaches the windows at a time",
+    "strict": "fail at a malformed line or message instead of setting it aside",
     "trigger_seconds": "time between micro-batches with --until stopped",
     "console": "also print the results, if the job has a text form for them",
     "size": "window length in seconds",
     "slide": "seconds from one window to the next",
     "n": "places in each ranking",
-    "by_pane": "keep far less state, but drop views that miss the end of their own pane",
     "view": "name of the SQL view",
-    "shards": "parts in which a window's items are ranked; 0 is one per shuffle partition",
+    "shards": "parts in which a window's items are ranked; 0 chooses by the input",
+    "buckets": "parts in which the users' first visits are stored",
     "size_log2": "the bitmap has 2^SIZE_LOG2 bits",
     "initial": "Parquet table of window_end and cnt to start from",
     "topic": "name of the topic",
@@ -108,8 +112,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_query(spark, **options)
 
 
-def _run_query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
-    result = QUERIES[name].run(spark, tables)
+def _run_query(
+    spark: SparkSession, name: str, tables: str, output: str | None, cutoff: int | None
+) -> None:
+    run = QUERIES[name].run
+    if cutoff is None:
+        result = run(spark, tables)
+    elif "cutoff" in inspect.signature(run).parameters:
+        result = run(spark, tables, cutoff=cutoff)
+    else:
+        raise SystemExit(f"{name} has no cut-off")
     if output:
         result.write.parquet(output)
     else:
@@ -124,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+    query.add_argument("--cutoff", type=int, help="epoch second before which a model learns")
 
     for name, job in (STREAM_JOBS | BATCH_JOBS).items():
         text = inspect.getdoc(job).replace("``", "")

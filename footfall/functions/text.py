@@ -16,6 +16,13 @@ ITEM_COUNT_RECORD = "ItemViewCount{itemId=%s, windowEnd=%s, count=%s}"
 EVENT_RECORD = "UserBehavior{userId=%s, itemId=%s, categoryId=%s, behavior='%s', timestamp=%s}"
 CHANGE_RECORD = "(%s,%s,%s,%s,%s)"
 
+# The fields of a change record after its flag: in the job with a counts table, and in the one
+# with a single statement.
+CHANGE_FIELDS = {
+    "table_sql": ("item_id", "window_end", "cnt", "row_num"),
+    "sql": ("item_id", "cnt", "window_end", "row_num"),
+}
+
 
 def utc_text(epoch_millis: str) -> Column:
     """A whole second as UTC text, like ``2024-01-01 00:05:00.0``."""
@@ -51,6 +58,7 @@ def event_record() -> Column:
     return F.format_string(EVENT_RECORD, "user_id", "item_id", "category_id", "behavior", "ts")
 
 
-def change_record() -> Column:
-    """One line for an addition to a ranking or a retraction from it."""
-    return F.format_string(CHANGE_RECORD, "is_add", "item_id", "window_end", "cnt", "row_num")
+def change_record(job: str) -> Column:
+    """One line for an addition to a ranking or a retraction, as one of the SQL jobs prints it."""
+    fields = (utc_text(name) if name == "window_end" else name for name in CHANGE_FIELDS[job])
+    return F.format_string(CHANGE_RECORD, "is_add", *fields)

@@ -1,11 +1,14 @@
 """Writing events and results as text files. The output folder must be new."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.functions.text import item_count_record
+from footfall.functions.rows import fan_out
+from footfall.functions.text import CHANGE_FIELDS, change_record, item_count_record
 from footfall.functions.time import HOUR, LAST_HOUR, SlidingWindow
-from footfall.operators.hot_items import item_counts
+from footfall.operators.hot_items import hot_items, item_counts
 from footfall.operators.lines import render
+from footfall.operators.ranking import TOP_N
 from footfall.operators.traffic import traffic_records
 from footfall.storage import store
 
@@ -32,3 +35,19 @@ def export_traffic(events: DataFrame, output: str, size: int = HOUR) -> DataFram
 def export_item_counts(events: DataFrame, output: str, window: SlidingWindow = LAST_HOUR) -> None:
     """Write every item's views per sliding window as text records, one per line."""
     item_counts(events, window).select(item_count_record()).write.text(output)
+
+
+def export_rankings(
+    events: DataFrame, output: str, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
+) -> DataFrame:
+    """Write the final rankings as the records of both SQL jobs, a folder each, and return them."""
+    layouts = ({"job": job, "record": change_record(job)} for job in CHANGE_FIELDS)
+    records = (
+        store(hot_items(events, window, n))
+        .withColumn("is_add", F.lit(True))
+        .select("window_end", "row_num", fan_out(*layouts))
+        .select("job", "window_end", "row_num", "record")
+    )
+    in_order = records.sortWithinPartitions("job", "window_end", "row_num")
+    in_order.select("job", "record").write.partitionBy("job").text(output)
+    return records

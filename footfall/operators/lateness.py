@@ -86,17 +86,22 @@ def live_hot_items(
     events: DataFrame, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
 ) -> DataFrame:
     """The ranking of a job in which a late view counts only in its windows that are still open."""
+    return rank_totals(add_up(open_spans(events, window), window, ["item_id"]), window, n)
+
+
+def open_spans(events: DataFrame, window: SlidingWindow, allowance: int = 0) -> DataFrame:
+    """Each item's views as spans of the windows that were open when they arrived."""
     if window.size % window.slide:
         raise ValueError("the window size must be a multiple of the slide")
-    judged = views_with_missed_deadlines(events, window.slide, range(0, window.size, window.slide))
+    waits = range(allowance, allowance + window.size, window.slide)
+    judged = views_with_missed_deadlines(events, window.slide, waits)
     first_open = (F.col("window_end") + F.col("missed") * window.step).alias("first_end")
-    spans = (
+    return (
         judged.where("item_id IS NOT NULL")
         .groupBy("item_id", first_open, window.last_end())
         .agg(F.count("*").alias("cnt"))
         .where("first_end <= last_end")
     )
-    return rank_totals(add_up(spans, window, ["item_id"]), window, n)
 
 
 def allowance_tradeoff(

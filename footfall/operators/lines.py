@@ -39,6 +39,11 @@ def parse(lines: DataFrame, text: str = "line_text") -> DataFrame:
     )
 
 
+def parse_compactly(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    """Like :func:`parse`, but only the invalid lines keep their text."""
+    return parse(lines, text).withColumn(text, F.when(F.isnotnull("reason"), F.col(text)))
+
+
 def valid_events(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """The valid lines, with the five event fields in place of their text."""
     return parse(lines, text).where("reason IS NULL").drop(text, "reason")

@@ -44,6 +44,21 @@ INGEST_STRICT_FILES_SQL = f"""
     FROM {sql.LINES} GROUP BY file_name"""
 
 
+def ingest_fail_fast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each log file up to its first malformed line, and name that line's fault."""
+    return ingest.load_until_invalid(job_over(spark, data_dir, "log_lines"))
+
+
+INGEST_FAIL_FAST_STREAM_SQL = f"""
+    WITH reached AS (
+        FROM {sql.LINES}
+        QUALIFY count(reason) OVER (PARTITION BY file_name ORDER BY line_no
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0)
+    SELECT file_name, line_no, {sql.FIELDS}, reason FROM reached WHERE reason IS NULL
+    UNION ALL BY NAME
+    SELECT file_name, line_no, reason FROM reached WHERE reason IS NOT NULL"""
+
+
 def filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views as a slim table with their event time."""
     return events.slim_views(event_log(spark, data_dir))

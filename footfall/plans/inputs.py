@@ -13,9 +13,6 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_over(spark: SparkSession, data_dir: str, table: str) -> StreamJob:
-    """A new job that streams a table to its end.
-
-    Stored tables are in no particular order. They go into one micro-batch, so nothing is late.
-    """
+    """A new job that streams a table to its end."""
     output = new_shared_folder(spark, "job")
     return StreamJob(spark, table_path(data_dir, table), output, log_format="parquet")

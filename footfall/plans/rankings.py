@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs import exports
 from footfall.operators import bursts
 from footfall.operators import hot_items as batch
 from footfall.plans import sql
 from footfall.plans.inputs import event_log, job_over
 from footfall.sources.feeds import feed_views
 from footfall.sources.tables import read_table
+from footfall.storage import new_shared_folder
 from footfall.streaming import hot_items as streams
 
 
@@ -39,7 +41,7 @@ HOT_ITEMS_REPORT_SQL = f"SELECT * FROM {sql.reports(sql.VIEWS)}"
 
 def hot_items_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into one text report of the hot items per window."""
-    return streams.report(job_over(spark, data_dir, "log_lines"), by_pane=True)
+    return streams.report(job_over(spark, data_dir, "log_lines"))
 
 
 HOT_ITEMS_REPORT_STREAM_SQL = f"SELECT * FROM {sql.reports(sql.LINE_VIEWS)}"
@@ -47,7 +49,7 @@ HOT_ITEMS_REPORT_STREAM_SQL = f"SELECT * FROM {sql.reports(sql.LINE_VIEWS)}"
 
 def hot_items_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a table of item counts, ranked with SQL into a changelog."""
-    ranking = streams.counts_and_ranking(job_over(spark, data_dir, "log_lines"), by_pane=True)
+    ranking = streams.counts_and_ranking(job_over(spark, data_dir, "log_lines"))
     return ranking.select("item_id", "window_end", "cnt", "row_num")
 
 
@@ -64,6 +66,20 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_SQL_SQL = f"SELECT item_id, cnt, window_end, row_num FROM {sql.ranking(sql.LINE_VIEWS)}"
 
 
+def sql_ranking_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the final rankings as the text records of both SQL jobs, each in its field order."""
+    return exports.export_rankings(event_log(spark, data_dir), new_shared_folder(spark, "records"))
+
+
+SQL_RANKING_RECORDS_SQL = f"""
+    SELECT job, window_end, row_num,
+           printf('(true,%d,%s,%d)', item_id,
+                  if(job = 'sql', cnt || ',' || ends, ends || ',' || cnt), row_num) AS record
+    FROM (SELECT *, unnest(['table_sql', 'sql']) AS job,
+                 strftime(epoch_ms(window_end), '%Y-%m-%d %H:%M:%S.0') AS ends
+          FROM {sql.RANKING})"""
+
+
 def hot_items_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hot items straight from the topic, counting redelivered messages once."""
     return streams.topic_ranking(job_over(spark, data_dir, "topic_messages"))
@@ -72,6 +88,22 @@ def hot_items_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_TOPIC_STREAM_SQL = f"SELECT * FROM {sql.ranking(sql.MESSAGE_VIEWS)}"
 
 
+def hot_items_topic_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the topic in order of arrival, with each late view in its open windows only."""
+    return streams.arrival_ranking(job_over(spark, data_dir, "topic_messages"))
+
+
+HOT_ITEMS_TOPIC_LATE_STREAM_SQL = f"""
+    WITH clocked AS (
+        SELECT *, max(ts) OVER (ORDER BY epoch_us(appended_at)
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+        FROM {sql.MESSAGES} WHERE reason IS NULL AND {sql.USABLE_TS}
+    ), counted AS (
+        FROM (SELECT *, {sql.SLIDING_END} AS window_end FROM clocked WHERE behavior = 'pv')
+        WHERE coalesce(clock, -1) * 1000 < window_end)
+    SELECT * FROM {sql.ranked("counted")}"""
+
+
 def hot_items_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into a live board of hot items that late events still revise."""
     return streams.live_board(job_over(spark, data_dir, "behavior_log"))

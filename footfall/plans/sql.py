@@ -75,7 +75,7 @@ LINES = parsed("log_lines", "line_text")
 LINE_VIEWS = f"(FROM {LINES} WHERE reason IS NULL AND {IS_VIEW})"
 
 DELIVERED = """(
-    SELECT DISTINCT partition_no, msg_offset, msg_value FROM topic_messages
+    SELECT DISTINCT partition_no, msg_offset, msg_value, appended_at FROM topic_messages
     WHERE topic = 'hotitems')"""
 MESSAGES = parsed(DELIVERED, "msg_value")
 MESSAGE_VIEWS = f"(FROM {MESSAGES} WHERE reason IS NULL AND {IS_VIEW})"

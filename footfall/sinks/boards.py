@@ -31,6 +31,11 @@ class RankingBoard:
         """Start from a ranking that consumers have already, unless the board has been seeded."""
         self._places.upsert(ranking.withColumn("is_add", F.lit(True)), SEED_BATCH)
 
+    def add(self, ranking: DataFrame, batch_id: int) -> bool:
+        """Publish new windows, without reading any. Returns False for a replayed batch."""
+        self.changelog.commit(ranking.withColumn("is_add", F.lit(True)), batch_id)
+        return self._places.upsert(self.changelog.read([batch_id]), batch_id)
+
     def revise(self, ranking: DataFrame, batch_id: int) -> bool:
         """Replace the windows that occur in ``ranking``. Returns False for a replayed batch."""
         published = self.read(before=batch_id, windows=ranking)

@@ -1,9 +1,17 @@
 """Printing results for a person who watches a job."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 
+# More records of one batch than anyone would read. The job's table has them all.
+MAX_RECORDS = 100_000
+
 
 def print_records(rows: DataFrame, text: Column, *order: Column | str) -> None:
-    """Print ``text`` for every row in the given order, fetching one partition at a time."""
-    for (record,) in rows.orderBy(*order).select(text).toLocalIterator():
+    """Print ``text`` for the first rows in the given order, and say how many more there are."""
+    records = rows.orderBy(*order).limit(MAX_RECORDS).select(text).collect()
+    for (record,) in records:
         print(record)
+    if len(records) == MAX_RECORDS and (others := rows.count() - MAX_RECORDS):
+        print(f"{others} more records of this batch are in the job's table", file=sys.stderr)

@@ -5,29 +5,38 @@ and no committed file is ever rewritten or removed. Like a streaming checkpoint,
 system with atomic renames and a single writer per table.
 """
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.time import DAY, MILLIS, period
 from footfall.storage import Location
 
 # The batch that holds a table's initial content; micro-batches count from 0.
 SEED_BATCH = -1
 
 _BATCH_PREFIX = "batch_id="
+_PART_PREFIX = "part="
+_NOTE = "_note.json"
 
 
 class BatchTable:
-    """An append-only table. Any Parquet reader can query its folder."""
+    """An append-only table. Any Parquet reader can query its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With a ``part``, an integer expression over the rows, a batch has a subfolder for each value.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
         self.spark = spark
         self.folder = Location(spark, path)
+        self.part = part
         self._stored_schema = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self.schema = self._stored_schema[:-1]
 
     def batch_ids(self, before: int | None = None) -> Iterator[int]:
         """The committed batches, newest first, optionally only those below ``before``."""
@@ -38,74 +47,118 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return next(self.batch_ids(), SEED_BATCH) + 1
 
-    def commit(self, rows: DataFrame, batch_id: int) -> bool:
-        """Add a batch. Returns False, without computing ``rows``, if it is there already."""
-        target = self.folder / _folder_name(batch_id)
+    def parts(self, batch_id: int) -> list[int]:
+        names = self.location(batch_id).names_descending(f"{_PART_PREFIX}*")
+        return [int(name.removeprefix(_PART_PREFIX)) for name in names]
+
+    def location(self, batch_id: int, part: int | None = None) -> Location:
+        """The folder of a batch or of a part of it. Padding makes names sort like their numbers."""
+        name = f"{_BATCH_PREFIX}{batch_id:09d}"
+        return self.folder / (name if part is None else f"{name}/{_PART_PREFIX}{part}")
+
+    def commit(self, rows: DataFrame, batch_id: int, note: Any = None) -> bool:
+        """Add a batch, with a small JSON ``note``. Returns False at once if it is there already."""
+        target = self.location(batch_id)
         if target.exists():
             return False
         staging = self.folder / f"_staging/{uuid.uuid4().hex}"
-        rows.to(self._stored_schema[:-1]).write.parquet(staging.path)
+        rows = rows.to(self.schema)
+        if self.part is None:
+            rows.write.parquet(staging.path)
+        else:
+            rows.withColumn("part", self.part).write.partitionBy("part").parquet(staging.path)
+        if note is not None:
+            (staging / _NOTE).write_text(json.dumps(note))
         staging.rename(target)
         return True
 
+    def note(self, batch_id: int) -> Any:
+        return json.loads((self.location(batch_id) / _NOTE).read_text())
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self.read_numbered(batch_ids).drop("batch_id")
+        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        return self.read_numbered(map(self.location, batch_ids)).drop("batch_id")
 
-    def read_numbered(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """Like :meth:`read`, with each row's ``batch_id``."""
-        batch_ids = list(self.batch_ids() if batch_ids is None else batch_ids)
-        if not batch_ids:
+    def read_numbered(self, locations: Iterable[Location]) -> DataFrame:
+        """The rows in some of the table's folders, each with its ``batch_id``."""
+        paths = [location.path for location in locations]
+        if not paths:
             no_row = F.lit(None).cast(self._stored_schema).alias("row")
             return self.spark.range(0).select(no_row).select("row.*").limit(0)
-        root = self.folder.path
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{_folder_name(number)}" for number in batch_ids))
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).drop("part")
 
 
 class KeyedTable:
     """A table with one current row per key: the one from the latest batch.
 
-    An upsert writes just the changed rows. To keep reads short, batches form generations of
-    ``GENERATION`` numbers, and the first commit of a generation holds the whole table. A replay
-    needs no more than the last two generations, so a retention policy may expire the others.
+    The keys are divided into parts, by default the days of ``window_end``. An upsert writes just
+    the changed rows, until a part is spread over ``GENERATION`` batches; then its next upsert
+    writes that part whole. Each batch notes which earlier ones still hold rows of which part, so
+    reading or changing some keys never opens the other parts.
     """
 
     GENERATION = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.batches = BatchTable(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part: Column | None = None,
+    ):
+        part = period(DAY * MILLIS, "window_end") if part is None else part
+        self.batches = BatchTable(spark, path, schema, part)
         self.keys = list(keys)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch.
 
         A batch that builds on the rows before it gives the same result when it is replayed.
-        ``matching`` holds some of the key columns and narrows the result to their values.
+        ``matching`` narrows the result to its values. Its columns must determine the part.
         """
-        batch_ids = self._latest_generation(before)
-        versions = self.batches.read_numbered(batch_ids)
+        holders = self._holders(before)
+        if matching is not None:
+            holders = self._touched(holders, matching)
+        return self._current(holders, matching)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
+        """Insert or replace ``rows``, one per key. Returns False if the batch is there already."""
+        holders = self._holders(batch_id)
+        scattered = {part: ids for part, ids in holders.items() if len(ids) >= self.GENERATION}
+        if rewritten := self._touched(scattered, rows):
+            kept = self._current(rewritten).join(rows, self.keys, "anti")
+            rows = kept.unionByName(rows.select(kept.columns))
+        together = rows.withColumn("part", self.batches.part).hint("rebalance", "part")
+        still_needed = [(part, ids) for part, ids in holders.items() if part not in rewritten]
+        return self.batches.commit(together, batch_id, still_needed)
+
+    def _holders(self, before: int | None) -> dict[int, list[int]]:
+        """For each part, the batches that have its current rows."""
+        latest = next(self.batches.batch_ids(before), None)
+        if latest is None:
+            return {}
+        holders = dict(self.batches.note(latest))
+        for part in self.batches.parts(latest):
+            holders.setdefault(part, []).append(latest)
+        return holders
+
+    def _touched(self, holders: dict[int, list[int]], rows: DataFrame) -> dict[int, list[int]]:
+        parts = rows.select(self.batches.part).distinct().collect() if holders else []
+        return {part: holders[part] for (part,) in parts if part in holders}
+
+    def _current(
+        self, holders: dict[int, list[int]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        versions = self.batches.read_numbered(
+            self.batches.location(number, part) for part, ids in holders.items() for number in ids
+        )
         if matching is not None:
             versions = versions.join(matching, matching.columns, "semi").select(versions.columns)
-        if len(batch_ids) > 1:
+        if any(len(ids) > 1 for ids in holders.values()):
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
             versions = versions.withColumn("age", F.row_number().over(newest_first))
             versions = versions.where("age = 1").drop("age")
         return versions.drop("batch_id")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
-        """Insert or replace ``rows``, one per key. Returns False if the batch is there already."""
-        earlier = self._latest_generation(batch_id)
-        if earlier and earlier[0] // self.GENERATION != batch_id // self.GENERATION:
-            kept = self.read(before=batch_id).join(rows, self.keys, "anti")
-            rows = kept.unionByName(rows.select(kept.columns))
-        return self.batches.commit(rows, batch_id)
-
-    def _latest_generation(self, before: int | None) -> list[int]:
-        generations = groupby(self.batches.batch_ids(before), lambda n: n // self.GENERATION)
-        return next((list(numbers) for _, numbers in generations), [])
-
-
-def _folder_name(batch_id: int) -> str:
-    """Padded, so that names sort like their numbers."""
-    return f"{_BATCH_PREFIX}{batch_id:09d}"

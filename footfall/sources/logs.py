@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.sources.tables import SCHEMAS, stream_files
-from footfall.storage import store
+from footfall.storage import broadcast_if_small, store
 
 LOG_FORMATS = ("text", "parquet")
 
+_BLOCK = ["file_name", "block_start"]
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read log text files with each line's ``file_name`` and ``line_text``.
@@ -44,25 +46,43 @@ def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
     """
     if "line_no" in lines.columns:
         return lines.where(wanted)
-    block = ["file_name", "block_start"]
     tallies = store(
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy(*block, F.when(wanted, F.struct("read_order", "line_text")).alias("line"))
-        .agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
-    )
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = (
-        tallies.groupBy(*block)
-        .agg(F.sum("size").alias("size"), F.max("last_read").alias("last_read"))
-        .select(*block, (lines_so_far - F.col("last_read")).alias("shift"))
+        with_read_order(lines)
+        .groupBy(*_BLOCK, F.when(wanted, F.struct("read_order", "line_text")).alias("line"))
+        .agg(F.count("*").alias("size"), F.max("read_order").alias("read_order"))
     )
     return (
         tallies.where("line IS NOT NULL")
-        .join(shifts, block)
+        .join(_shifts(tallies, F.sum("size")), _BLOCK)
         .selectExpr("file_name", "line.read_order + shift AS line_no", "line.line_text")
     )
 
 
+def with_read_order(lines: DataFrame) -> DataFrame:
+    """Mark freshly read lines so that :func:`with_line_numbers` works once they are stored."""
+    if "line_no" in lines.columns:
+        return lines
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Add ``line_no`` to a stored table with a row for each line of :func:`with_read_order`."""
+    if "line_no" in stored.columns:
+        return stored
+    shifts = broadcast_if_small(_shifts(stored, F.count("*")))
+    return stored.join(shifts, _BLOCK).withColumn("line_no", F.expr("read_order + shift"))
+
+
+def _shifts(lines: DataFrame, size: Column) -> DataFrame:
+    """For each block of a text file, the ``shift`` from ``read_order`` to line numbers."""
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(size.alias("size"), F.max("read_order").alias("last_read"))
+        .select(*_BLOCK, (lines_so_far - F.col("last_read")).alias("shift"))
+    )
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -26,7 +26,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -43,6 +43,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The names of the children that match a glob, last first, fetched only as needed."""
         matches = self._fs.globStatus((self / pattern)._hadoop_path) or []

@@ -1,23 +1,24 @@
 """Streaming visitor counts from the visitor bitmap.
 
-The state holds the set bits, so a window never takes more entries than the bitmap has bits, and
-they are spread over all tasks.
+The state holds the bitmap as 64-bit words, spread over all tasks, and only those that are not
+zero. So a window never takes more entries than a sixty-fourth of the bitmap's bits.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.bitmap import SIZE_LOG2, visitor_bit
+from footfall.functions.bitmap import SIZE_LOG2, visitor_bit, word_number, word_of
 from footfall.functions.text import traffic_record
 from footfall.functions.time import HOUR, window_end
 from footfall.operators.events import VIEW, is_behavior, views
-from footfall.operators.lines import valid_events
 from footfall.operators.ordered import explode_range
 from footfall.operators.traffic import METRIC_SCHEMA, as_metric
 from footfall.sinks.tables import SEED_BATCH
-from footfall.streaming.ingest import rejects_flow
-from footfall.streaming.job import Flow, StreamJob, resumable
-from footfall.streaming.state import first_sightings, is_new, time_window, with_batch_time
+from footfall.storage import store
+from footfall.streaming.feed import within_horizon
+from footfall.streaming.ingest import log_feed
+from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
+from footfall.streaming.state import time_window
 
 LATEST_SCHEMA = "window_end bigint, cnt bigint"
 
@@ -32,7 +33,8 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
     counts = job.table("counts", METRIC_SCHEMA)
     latest = job.keyed_table("latest", LATEST_SCHEMA, "window_end")
 
-    def publish(gains: DataFrame, batch_id: int) -> None:
+    def publish(words: DataFrame, batch_id: int) -> None:
+        gains = _gains(job, words, batch_id)
         stored = latest.read(before=batch_id, matching=gains.select("window_end"))
         steps = gains.join(stored, "window_end", "left").selectExpr(
             "window_end", "coalesce(cnt, 0) AS before", "coalesce(cnt, 0) + gain AS after"
@@ -42,16 +44,16 @@ def running_visitors(job: StreamJob, size: int = HOUR, size_log2: int = SIZE_LOG
         if counts.commit(as_metric(each_count, "uv"), batch_id):
             job.echo(counts, batch_id, traffic_record(), "cnt")
 
-    events = job.watermarked(valid_events(job.log_lines()))
-    bit = F.when(is_behavior(VIEW), visitor_bit(size_log2)).alias("bit_offset")
-    new_bits = (
-        with_batch_time(events)
-        .groupBy(time_window(size), bit)
-        .agg(is_new())
-        .where("is_new")
-        .select(F.unix_millis("window.end").alias("window_end"), "bit_offset")
+    feed = log_feed(job, window_end(size))
+    words = (
+        feed.watermarked()
+        .withColumn("bit_offset", F.when(is_behavior(VIEW), visitor_bit(size_log2)))
+        .groupBy(time_window(size), word_number("bit_offset"))
+        .agg(word_of("bit_offset"))
+        .where("word IS NOT NULL")
+        .select(F.unix_millis("window.end").alias("window_end"), "word_no", "word")
     )
-    job.run(Flow("bits", new_bits, publish, "update", _gains), rejects_flow(job))
+    feed.run(Flow("words", words, publish, "update", whole_batch))
     return counts.read()
 
 
@@ -68,7 +70,8 @@ def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG
         copy = job.spark.read.parquet(initial).withColumn("outcome", F.lit("kept"))
         latest.upsert(copy, SEED_BATCH)
 
-    def publish(gains: DataFrame, batch_id: int) -> None:
+    def publish(words: DataFrame, batch_id: int) -> None:
+        gains = _gains(job, words, batch_id)
         stored = latest.read(before=batch_id, matching=gains.select("window_end"))
         was = F.col("outcome")
         counted_so_far = F.when(was != "kept", F.col("cnt")).otherwise(0)
@@ -78,11 +81,19 @@ def latest_visitors(job: StreamJob, initial: str = "", size_log2: int = SIZE_LOG
         )
         latest.upsert(revised, batch_id)
 
-    viewed = views(job.events(), "user_id")
-    new_bits = first_sightings(job, viewed, window_end(), visitor_bit(size_log2))
-    job.run(Flow("bits", new_bits, publish, "update", _gains))
+    source = within_horizon(job)
+    bits = views(source.events(), "user_id").select("ts", visitor_bit(size_log2))
+    words = job.remember_by(bits, window_end(), word_number("bit_offset"))
+    source.run(Flow("words", words.agg(word_of("bit_offset")), publish, "update", whole_batch))
     return latest.read()
 
 
-def _gains(new_bits: DataFrame) -> DataFrame:
-    return new_bits.groupBy("window_end").agg(F.count("bit_offset").alias("gain")).where("gain > 0")
+def _gains(job: StreamJob, words: DataFrame, batch_id: int) -> DataFrame:
+    """From the words that a micro-batch touched, the windows with a ``gain`` in set bits."""
+    word = ["window_end", "word_no"]
+    table = job.keyed_table("word_counts", "window_end bigint, word_no bigint, bits int", *word)
+    counts = words.select(*word, F.bit_count("word").alias("bits"))
+    former = table.read(before=batch_id, matching=counts.select(word))
+    table.upsert(counts, batch_id)
+    changes = counts.union(former.withColumn("bits", -F.col("bits")))
+    return store(changes.groupBy("window_end").agg(F.sum("bits").alias("gain")).where("gain > 0"))

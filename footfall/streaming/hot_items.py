@@ -1,31 +1,35 @@
 """Streaming rankings of the most viewed items."""
 
 from collections.abc import Callable
+from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import change_record
-from footfall.functions.time import LAST_HOUR, MILLIS, SlidingWindow, period
+from footfall.functions.time import DAY, LAST_HOUR, MILLIS, SlidingWindow, period
 from footfall.operators import sliding
-from footfall.operators.events import views
+from footfall.operators.events import VIEW, is_behavior, views
 from footfall.operators.hot_items import rank_counts, rank_totals, ranking_reports
-from footfall.operators.lines import valid_events
+from footfall.operators.lateness import open_spans
 from footfall.operators.ranking import TOP_N, top_n
 from footfall.session import shuffle_partitions
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
 from footfall.sources.topics import DEFAULT_TOPIC
-from footfall.storage import store
-from footfall.streaming.ingest import MESSAGE_ID, dead_letters_flow, rejects_flow
+from footfall.streaming.feed import Feed, within_horizon
+from footfall.streaming.ingest import CONSUMED_SCHEMA, log_feed, message_events
 from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
-from footfall.streaming.panes import completed_windows
-from footfall.streaming.state import time_window, view_counts
+from footfall.streaming.panes import OpenWindows
 
 COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
 
 # The live board keeps an item's counts for this many consecutive windows in one state row.
 BLOCK_WINDOWS = 12
 
+# The single statement sorts a window's items in lists of about this many at most.
+SHARD_ITEMS = 10_000
+
 RANK_COUNTS_STATEMENT = """
 SELECT * FROM (
     SELECT item_id, window_end, cnt,
@@ -62,15 +66,10 @@ TotalsHandler = Callable[[DataFrame, int], None]
 
 
 @resumable
-def report(
-    job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N, by_pane: bool = False
-) -> DataFrame:
+def report(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N) -> DataFrame:
     """From log files, write a text report of the hot items as each window closes.
 
-    By default a late view still counts in those of its windows that are open, which takes state
-    for every window and item. ``by_pane`` keeps it per pane and item, about a tenth as much for the
-    usual window. In return it drops a view that misses the end of its own pane, and holds back a
-    window that ends in total silence until the next pane with events has closed.
+    A late view still counts in those of its windows that are open.
     """
     reports = job.table("reports", "window_end bigint, report string")
 
@@ -78,7 +77,7 @@ def report(
         if reports.commit(ranking_reports(rank_totals(totals, window, n)), batch_id):
             job.echo(reports, batch_id, F.col("report"))
 
-    job.run(_log_totals_flow(job, window, by_pane, publish), rejects_flow(job))
+    _count_views(job, log_feed(job, window.first_end()), window, publish)
     return reports.read()
 
 
@@ -87,14 +86,12 @@ def counts_and_ranking(
     job: StreamJob,
     window: SlidingWindow = LAST_HOUR,
     n: int = TOP_N,
-    by_pane: bool = False,
     view: str = "closed_item_counts",
 ) -> DataFrame:
     """From log files, keep a table of sliding item counts and rank it with SQL into a changelog.
 
     Any SQL engine can query the folder ``item_counts`` while the job runs, and afterwards it is
     registered as ``view``. A closed window's counts are final, so its ranking is never retracted.
-    ``by_pane`` is as for :func:`report`.
     """
     counts = job.table("item_counts", COUNTS_SCHEMA)
     board = RankingBoard(job.spark, job.output)
@@ -102,9 +99,10 @@ def counts_and_ranking(
     def publish(totals: DataFrame, batch_id: int) -> None:
         counts.commit(sliding.each_window(totals, window), batch_id)
         ranking = job.spark.sql(RANK_COUNTS_STATEMENT, counts=counts.read([batch_id]), n=n)
-        _revise(job, board, store(ranking), batch_id)
+        if board.add(ranking, batch_id):
+            job.echo(board.changelog, batch_id, change_record("table_sql"), "row_num")
 
-    job.run(_log_totals_flow(job, window, by_pane, publish), rejects_flow(job))
+    _count_views(job, log_feed(job, window.first_end()), window, publish)
     counts.read().createOrReplaceTempView(view)
     return board.read()
 
@@ -119,22 +117,25 @@ def sql_ranking(
 ) -> DataFrame:
     """Expose log files as a streaming view, and rank it with one SQL statement into a changelog.
 
-    ``view`` has ``item_id, behavior, event_time`` and stays available for other statements. A
-    window's items are ranked in ``shards`` parts, by default one per shuffle partition.
+    ``view`` has the ``item_id, behavior, event_time`` of every event, and stays available for other
+    statements. A window's items are ranked in ``shards`` parts, by default enough for the items of
+    the waiting input, and at least one per shuffle partition.
     """
-    events = job.watermarked(valid_events(job.log_lines()))
-    events.select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
-    shards = shards or shuffle_partitions(job.spark)
+    feed = log_feed(job, window.first_end())
+    feed.watermarked().select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
+    if not shards:
+        (items,) = feed.backlog().agg(F.approx_count_distinct("item_id")).first()
+        shards = max(ceil(items / SHARD_ITEMS), shuffle_partitions(job.spark))
     statement = RANK_STREAM_STATEMENT.format(
         view=view, size=window.size, slide=window.slide, n=n, shards=shards
     )
     board = RankingBoard(job.spark, job.output)
 
     def publish(ranking: DataFrame, batch_id: int) -> None:
-        _revise(job, board, ranking, batch_id)
+        if board.add(ranking, batch_id):
+            job.echo(board.changelog, batch_id, change_record("sql"), "row_num")
 
-    ranking = job.spark.sql(statement)
-    job.run(Flow("ranking", ranking, publish, summarize=whole_batch), rejects_flow(job))
+    feed.run(Flow("ranking", job.spark.sql(statement), publish, summarize=whole_batch))
     return board.read()
 
 
@@ -144,20 +145,53 @@ def topic_ranking(
 ) -> DataFrame:
     """From a topic, append each closed window's ranking to the table ``ranking``.
 
-    A message waits in the state until its pane closes, and its redeliveries merge with it there.
+    A redelivered message counts once. Time advances from micro-batch to micro-batch, and a late
+    view still counts in those of its windows that are open.
     """
     ranking = job.table("ranking", RANKING_SCHEMA)
 
-    def count_once(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("window_end", "item_id").agg(F.count("msg_offset").alias("cnt"))
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        ranking.commit(rank_totals(totals, window, n), batch_id)
 
-    def publish(panes: DataFrame, batch_id: int) -> None:
-        totals = completed_windows(job, panes, window, batch_id)
+    parse = partial(message_events, job)
+    feed = Feed(job, job.messages(topic), CONSUMED_SCHEMA, parse, window.first_end())
+    _count_views(job, feed, window, publish)
+    return ranking.read()
+
+
+@resumable
+def arrival_ranking(
+    job: StreamJob, topic: str = DEFAULT_TOPIC, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
+) -> DataFrame:
+    """Rank a topic as if its messages were taken one by one, in the order that the broker got them.
+
+    A view counts in those of its windows that no event appended strictly earlier had closed. So a
+    replay of the topic gives the very rankings of the live job, however it is cut into batches.
+    For the same reason every clock is trusted here, even one far in the future.
+    """
+    ranking = job.table("ranking", RANKING_SCHEMA)
+    ts, arrival = F.col("ts"), F.unix_micros("received_at")
+
+    def publish(events: DataFrame, batch_id: int) -> None:
+        windows = OpenWindows(job, window, batch_id)
+        # One extra row stands for the last instant of the previous batch, which may go on.
+        clock = events.sparkSession.range(0, 1, 1, 1).select(
+            F.lit(windows.note.get("newest")).cast("bigint").alias("ts"),
+            F.timestamp_micros(F.lit(windows.note.get("instant") or 0)).alias("received_at"),
+        )
+        events = events.unionByName(clock.dropna(), allowMissingColumns=True)
+        instant, newest = events.agg(F.max(arrival), F.max(ts)).first()
+        is_past = F.isnull(arrival) | (arrival < instant)
+        (settled,) = events.agg(F.max(F.when(is_past, ts).otherwise(-1))).first()
+        spans = open_spans(events, window, job.delay)
+        totals = windows.advance(spans, settled - job.delay, instant=instant, newest=newest)
         ranking.commit(rank_totals(totals, window, n), batch_id)
 
-    events = job.watermarked(valid_events(job.messages(topic), "msg_value"))
-    messages = view_counts(events, time_window(window.pane), *MESSAGE_ID, "item_id")
-    job.run(Flow("panes", messages, publish, summarize=count_once), dead_letters_flow(job, topic))
+    schema = "item_id bigint, behavior string, ts bigint, appended_at timestamp_ltz"
+    day = period(DAY, F.unix_seconds("appended_at"))
+    feed = Feed(job, job.messages(topic), schema, partial(message_events, job), day=day)
+    stream = feed.events_and_end().withColumnRenamed("appended_at", "received_at")
+    feed.run(Flow("spans", stream, publish, summarize=whole_batch))
     return ranking.read()
 
 
@@ -185,18 +219,21 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
             .groupBy("window_end", "item_id")
             .agg(F.max("cnt").alias("cnt"))
         )
-        _revise(job, board, rank_counts(contenders, n), batch_id)
+        if board.revise(rank_counts(contenders, n), batch_id):
+            job.echo(board.changelog, batch_id, change_record("table_sql"), "is_add", "row_num")
 
-    job.run(Flow("counts", _block_counts(job, window), publish, "update", find_leaders))
+    source = within_horizon(job)
+    counts = _block_counts(job, source.events(), window)
+    source.run(Flow("counts", counts, publish, "update", find_leaders))
     return board.read()
 
 
-def _block_counts(job: StreamJob, window: SlidingWindow) -> DataFrame:
+def _block_counts(job: StreamJob, events: DataFrame, window: SlidingWindow) -> DataFrame:
     """For update mode: an item's ``counts`` so far in each window of a ``block``."""
     block_seconds = BLOCK_WINDOWS * window.slide
     first_block, last_block = (period(block_seconds * MILLIS, end) for end in sliding.SPAN)
     viewed = (
-        views(job.events(), "item_id")
+        views(events, "item_id")
         .select("item_id", window.first_end(), window.last_end())
         .withColumn("block", F.explode(F.sequence(first_block, last_block)))
         .withColumn("ts", _end_in_block(window, BLOCK_WINDOWS) / MILLIS)
@@ -215,26 +252,18 @@ def _end_in_block(window: SlidingWindow, index: Column | int) -> Column:
     return (F.col("block") * BLOCK_WINDOWS + index) * window.step + first_end
 
 
-def _revise(job: StreamJob, board: RankingBoard, ranking: DataFrame, batch_id: int) -> None:
-    if board.revise(ranking, batch_id):
-        job.echo(board.changelog, batch_id, change_record(), "is_add", "row_num")
-
+def _count_views(job: StreamJob, feed: Feed, window: SlidingWindow, handle: TotalsHandler) -> None:
+    """Run a feed into sliding item counts. Events of every behavior advance the watermark."""
 
-def _log_totals_flow(
-    job: StreamJob, window: SlidingWindow, by_pane: bool, handle: TotalsHandler
-) -> Flow:
-    """The flow that counts the views in the job's log files and hands on closed windows."""
-
-    def publish_panes(panes: DataFrame, batch_id: int) -> None:
-        handle(completed_windows(job, panes, window, batch_id), batch_id)
+    def count_spans(events: DataFrame) -> DataFrame:
+        item = F.when(is_behavior(VIEW), F.col("item_id"))
+        return events.groupBy(item.alias("item_id"), window.first_end(), window.last_end()).agg(
+            F.count(item).alias("cnt"), F.max("ts").alias("newest")
+        )
 
-    def as_spans(counts: DataFrame) -> DataFrame:
-        ends = [F.col("window_end").alias(name) for name in sliding.SPAN]
-        return counts.where("cnt > 0").select("item_id", *ends, "cnt")
+    def publish(spans: DataFrame, batch_id: int) -> None:
+        watermark = spans.agg(F.max("newest")).first()[0] - job.delay
+        windows = OpenWindows(job, window, batch_id)
+        handle(windows.advance(spans.where("cnt > 0"), watermark), batch_id)
 
-    events = job.watermarked(valid_events(job.log_lines()))
-    if by_pane:
-        panes = view_counts(events, time_window(window.pane), "item_id")
-        return Flow("panes", panes, publish_panes, summarize=whole_batch)
-    counts = view_counts(events, time_window(window.size, window.slide), "item_id")
-    return Flow("windows", counts, handle, summarize=as_spans)
+    feed.run(Flow("spans", feed.events_and_end(), publish, summarize=count_spans))

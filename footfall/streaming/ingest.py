@@ -3,18 +3,29 @@
 The checkpoint remembers which files and offsets were read, so a rerun takes only new input.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.bitmap import word_number, word_of
 from footfall.functions.text import event_record
 from footfall.functions.time import event_time
 from footfall.operators.events import timed
-from footfall.operators.lines import file_verdicts, invalid_lines, rejects, valid_events
+from footfall.operators.lines import (
+    events_or_fail,
+    file_verdicts,
+    parse_compactly,
+    rejects,
+    valid_events,
+)
 from footfall.sinks.console import print_records
 from footfall.sinks.topics import MESSAGE_SCHEMA, as_messages, send_to_kafka
+from footfall.sources.logs import with_line_numbers, with_read_order
 from footfall.sources.tables import EVENT_FIELDS, EVENT_SCHEMA, SCHEMAS
 from footfall.sources.topics import DEFAULT_TOPIC
 from footfall.storage import broadcast_if_small, store
+from footfall.streaming.feed import Feed, within_horizon
 from footfall.streaming.job import Flow, StreamJob, resumable
 from footfall.streaming.state import first_sightings
 
@@ -30,22 +41,51 @@ DEAD_LETTER_SCHEMA = "partition_no bigint, msg_offset bigint, msg_value string,
 MESSAGE_ID = ("partition_no", "msg_offset")
 
 
-def rejects_flow(job: StreamJob) -> Flow:
-    """Set the job's invalid log lines aside in its table ``rejects``, with place and reason."""
-    table = job.table("rejects", REJECT_SCHEMA)
+class MalformedLog(Exception):
+    """Log files were loaded only up to a malformed line."""
 
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        table.commit(rejects(lines), batch_id)
 
-    return Flow("rejects", job.log_lines(), publish)
+def log_feed(job: StreamJob, deadline: Column) -> Feed:
+    """The feed of a job that reads log files."""
+    return Feed(job, job.log_lines(), EVENT_SCHEMA, partial(log_events, job), deadline)
+
 
+def log_events(job: StreamJob, lines: DataFrame, batch_id: int) -> DataFrame:
+    """The events of a batch of log lines. The same pass puts invalid ones into ``rejects``."""
+    if job.strict:
+        return events_or_fail(lines)
+    parsed = store(parse_compactly(with_read_order(lines)))
+    invalid = with_line_numbers(parsed).where("reason IS NOT NULL")
+    job.table("rejects", REJECT_SCHEMA).commit(invalid, batch_id)
+    return parsed.where("reason IS NULL")
 
-def dead_letters_flow(job: StreamJob, topic: str) -> Flow:
-    """Set each of the job's invalid messages aside once, in its table ``dead_letters``."""
-    invalid = _timed_by_broker(invalid_lines(job.messages(topic), "msg_value"))
-    letters = first_sightings(job, invalid, *MESSAGE_ID, "msg_value", "reason")
-    table = job.table("dead_letters", DEAD_LETTER_SCHEMA)
-    return Flow("dead_letters", letters, table.commit, "update")
+
+def message_events(job: StreamJob, messages: DataFrame, batch_id: int) -> DataFrame:
+    """The events of the messages that a batch is first to bring; the invalid go to dead letters.
+
+    The table ``offsets`` remembers each message by one bit. A part of it covers 2^26 offsets of a
+    topic partition, so a batch reads only the ends of the partitions.
+    """
+    word = ["partition_no", "word_no"]
+    offsets = job.keyed_table(
+        "offsets",
+        "partition_no bigint, word_no bigint, word bigint",
+        *word,
+        part=F.xxhash64("partition_no", F.shiftright("word_no", 20)),
+    )
+    parsed = (events_or_fail if job.strict else parse_compactly)(messages, "msg_value")
+    parsed = store(parsed.drop("topic", "msg_key").dropDuplicates(MESSAGE_ID))
+    parsed = parsed.select("*", word_number("msg_offset"))
+    words = parsed.groupBy(word).agg(word_of("msg_offset"))
+    known = offsets.read(before=batch_id, matching=words.select(word))
+    offsets.upsert(words.union(known).groupBy(word).agg(F.bit_or("word").alias("word")), batch_id)
+
+    unseen = parsed.join(known, word, "left").where("NOT getbit(word, int(msg_offset & 63)) <=> 1")
+    if job.strict:
+        return unseen
+    dead_letters = job.table("dead_letters", DEAD_LETTER_SCHEMA)
+    dead_letters.commit(unseen.where("reason IS NOT NULL"), batch_id)
+    return unseen.where("reason IS NULL")
 
 
 @resumable
@@ -53,33 +93,82 @@ def load_log(job: StreamJob) -> DataFrame:
     """Parse log files into the table ``events``, setting invalid lines aside."""
     events = job.table("events", LOADED_SCHEMA)
 
-    def publish(parsed: DataFrame, batch_id: int) -> None:
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        parsed = log_events(job, lines, batch_id).select(*EVENT_FIELDS, event_time())
         if events.commit(parsed, batch_id) and job.console:
             print_records(events.read([batch_id]), event_record(), "ts")
 
-    parsed = valid_events(job.log_lines()).select(*EVENT_FIELDS, event_time())
-    job.run(Flow("events", parsed, publish), rejects_flow(job))
+    job.run(Flow("events", job.log_lines(), publish))
     return events.read()
 
 
 @resumable
 def quarantine(job: StreamJob) -> DataFrame:
     """Collect only the invalid lines of log files, in the table ``rejects``."""
-    job.run(rejects_flow(job))
-    return job.table("rejects", REJECT_SCHEMA).read()
+    table = job.table("rejects", REJECT_SCHEMA)
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        table.commit(rejects(lines), batch_id)
+
+    job.run(Flow("rejects", job.log_lines(), publish))
+    return table.read()
+
+
+@resumable
+def load_until_invalid(job: StreamJob) -> DataFrame:
+    """Load each log file into ``events`` up to its first invalid line, which goes to ``stops``.
+
+    Returns both, with a ``reason`` on the stops. Lines that a later run finds for a file must
+    follow those that it had; they are loaded unless the file has stopped.
+    """
+    events = job.table("events", f"file_name string, line_no bigint, {EVENT_SCHEMA}")
+    stops = job.table("stops", REJECT_SCHEMA)
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        stopped = stops.read(stops.batch_ids(before=batch_id)).select("file_name")
+        parsed = with_line_numbers(store(parse_compactly(with_read_order(lines))))
+        parsed = parsed.join(broadcast_if_small(stopped, stopped.count()), "file_name", "anti")
+        faults = (
+            parsed.where("reason IS NOT NULL")
+            .groupBy("file_name")
+            .agg(F.min(F.struct("line_no", "line_text", "reason")).alias("first"))
+        )
+        stops.commit(faults.select("file_name", "first.*"), batch_id)
+        limits = stops.read([batch_id]).selectExpr("file_name", "line_no AS stop")
+        limited = parsed.join(broadcast_if_small(limits, limits.count()), "file_name", "left")
+        events.commit(limited.where("stop IS NULL OR line_no < stop"), batch_id)
+
+    job.run(Flow("files", job.whole_logs(), publish))
+    return events.read().unionByName(stops.read().drop("line_text"), allowMissingColumns=True)
+
+
+def load_or_fail(job: StreamJob) -> DataFrame:
+    """Load each log file up to its first invalid line, and fail if any file has stopped at one.
+
+    The table ``stops`` has all such lines, and the error names the first few.
+    """
+    loaded = load_until_invalid(job)
+    stops = job.table("stops", REJECT_SCHEMA).read()
+    if named := stops.orderBy("file_name").take(10):
+        places = "".join(f"\n{stop.file_name}:{stop.line_no}: {stop.reason}" for stop in named)
+        raise MalformedLog(f"{stops.count()} log files stopped; see {job.output}/stops{places}")
+    return loaded
 
 
 @resumable
 def load_clean_files(job: StreamJob) -> DataFrame:
     """Load only the log files that have no invalid line, and report on every file.
 
-    In a table of lines a log file may be spread over several parts, so set no batch limit there.
+    A file is judged once and as a whole, so the job fails if a later run finds more of it.
     """
     events = job.table("events", f"file_name string, {LOADED_SCHEMA}")
     files = job.table("files", VERDICT_SCHEMA)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
         verdicts = store(file_verdicts(lines))
+        judged = files.read(files.batch_ids(before=batch_id))
+        if again := verdicts.join(judged, "file_name", "semi").first():
+            raise ValueError(f"{again.file_name} has had its verdict, but has more lines now")
         clean = verdicts.where("bad_lines = 0").select("file_name")
         accepted = lines.join(broadcast_if_small(clean, clean.count()), "file_name", "semi")
         events.commit(valid_events(accepted).withColumn("event_time", event_time()), batch_id)
@@ -87,7 +176,7 @@ def load_clean_files(job: StreamJob) -> DataFrame:
         loaded = events.read([batch_id]).groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
         files.commit(verdicts.join(loaded, "file_name", "left").fillna(0, "loaded_rows"), batch_id)
 
-    job.run(Flow("files", job.log_lines(), publish))
+    job.run(Flow("files", job.whole_logs(), publish))
     return files.read()
 
 
@@ -111,9 +200,11 @@ def publish_log(job: StreamJob, topic: str = DEFAULT_TOPIC, servers: str = "") -
 def consume_topic(job: StreamJob, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Parse a topic into the table ``events``, taking each message once despite redelivery."""
     events = job.table("events", CONSUMED_SCHEMA)
-    unseen = first_sightings(job, _timed_by_broker(job.messages(topic)), *MESSAGE_ID, "msg_value")
-    parsed = valid_events(unseen, "msg_value")
-    job.run(Flow("events", parsed, events.commit, "update"), dead_letters_flow(job, topic))
+
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        events.commit(message_events(job, messages, batch_id), batch_id)
+
+    job.run(Flow("events", job.messages(topic), publish))
     return events.read()
 
 
@@ -126,14 +217,10 @@ def dedupe_events(job: StreamJob) -> DataFrame:
     """
     events = job.table("events", EVENT_SCHEMA)
     untimed = job.table("untimed", SCHEMAS["behavior_log"])
-    unseen = first_sightings(job, timed(job.events()), *EVENT_FIELDS)
-    job.run(
+    source = within_horizon(job)
+    unseen = first_sightings(job, timed(source.events()), *EVENT_FIELDS)
+    source.run(
         Flow("events", unseen, events.commit, "update"),
         Flow("untimed", job.events().where(event_time().isNull()), untimed.commit),
     )
     return events.read()
-
-
-def _timed_by_broker(messages: DataFrame) -> DataFrame:
-    """Let the horizon run on the broker's clock, which every message has and redelivery keeps."""
-    return messages.withColumn("ts", F.unix_seconds("appended_at"))

@@ -1,12 +1,9 @@
 """What all streaming jobs share: their input, their output folder and how long they run."""
 
 import inspect
-import logging
-import uuid
-from collections.abc import Callable
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import wraps
 from typing import Literal, get_args
 
@@ -14,8 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.time import HOUR, MAX_TS, window_end
-from footfall.operators.events import timed
+from footfall.functions.time import HOUR, window_end
 from footfall.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from footfall.sinks.console import print_records
 from footfall.sinks.tables import BatchTable, KeyedTable
@@ -24,8 +20,6 @@ from footfall.sources.tables import SCHEMAS, stream_files
 from footfall.sources.topics import stream_topic
 from footfall.storage import Location, store, temporary_stages
 
-logger = logging.getLogger(__name__)
-
 Until = Literal["end", "caught-up", "stopped"]
 
 # Used where the session says nothing else. State lives on disk and is checkpointed as a
@@ -45,9 +39,6 @@ STREAM_DEFAULTS = {
 # Windows are published by the batch after the one that closes them, which may have no input.
 STREAM_REQUIREMENTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
-# Event times that announce the end of the input. The second closes the windows of the first.
-END_OF_INPUT = (10 * MAX_TS, 20 * MAX_TS)
-
 
 @dataclass(frozen=True)
 class Flow:
@@ -96,11 +87,12 @@ class StreamJob:
             processes what has arrived and leaves open windows to the next run. "stopped" keeps
             watching for input.
         delay: Seconds of event time for which a window waits for out-of-order events.
-        max_lead: Jobs that close windows ignore events dated more than this many seconds from
-            now into the future, as one of them would close all earlier windows. 0 trusts them.
         horizon: Seconds of event time after which a job that never closes windows forgets an
-            hour and drops its stragglers. With 0 nothing is late, and the state keeps growing.
-        batch_limit: The most files, or Kafka messages, per micro-batch; 0 takes all.
+            hour and sets its stragglers aside. With 0 nothing is late, and the state keeps growing.
+        batch_limit: The most files, or Kafka messages, to read at a time; 0 takes all. It has no
+            effect on the results of the input that is there when a run starts.
+        slice_bytes: A backlog reaches the windows in slices of whole days, of about this size.
+        strict: Fail at a malformed line or message instead of setting it aside.
         trigger_seconds: Time between micro-batches while watching for input.
         console: Also print the results, for the jobs that have a text form.
     """
@@ -111,20 +103,28 @@ class StreamJob:
     log_format: str = "text"
     until: Until = "end"
     delay: int = 0
-    max_lead: int = 0
     horizon: int = 0
     batch_limit: int = 0
+    slice_bytes: int = 256 << 20
+    strict: bool = False
     trigger_seconds: int = 60
     console: bool = False
 
     def __post_init__(self) -> None:
         if self.until not in get_args(Until):
             raise ValueError(f"until must be one of {get_args(Until)}, not {self.until!r}")
+        if self.slice_bytes < 1:
+            raise ValueError(f"slice_bytes must be positive, not {self.slice_bytes}")
 
     def log_lines(self) -> DataFrame:
         """The input as a stream of raw log lines."""
         return stream_log(self.spark, self.input, self.log_format, self.batch_limit)
 
+    def whole_logs(self) -> DataFrame:
+        """Like :meth:`log_lines`, but all lines that a log file has so far come in one batch."""
+        batch_limit = self.batch_limit if self.log_format == "text" else 0
+        return stream_log(self.spark, self.input, self.log_format, batch_limit)
+
     def events(self) -> DataFrame:
         """The input as a stream of typed events with the columns of ``behavior_log``."""
         schema = SCHEMAS["behavior_log"]
@@ -134,25 +134,6 @@ class StreamJob:
         """The input as a stream of one topic's deliveries."""
         return stream_topic(self.spark, self.input, topic, self.batch_limit)
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
-        """The events with a usable time, under a watermark on ``event_time``.
-
-        At the end of the input the stream gains rows from the far future, null but for their time,
-        which close every window. Spark would move a filter below the watermark, where it stops
-        such rows and non-views from advancing time. So aggregate on a condition instead.
-        """
-        if self.max_lead:
-            now = F.unix_seconds(F.current_timestamp())
-            events = events.where(F.col("ts") <= now + self.max_lead)
-        self._end_folder.make_folder()
-        end = self.spark.readStream.schema("ts bigint").csv(self._end_folder.path)
-        return (
-            timed(events)
-            .unionByName(end, allowMissingColumns=True)
-            .withColumn("event_time", F.timestamp_seconds("ts"))
-            .withWatermark("event_time", f"{self.delay} seconds")
-        )
-
     def remember_by(self, stream: DataFrame, *keys: Column | str, lead: int = 0) -> GroupedData:
         """Group a stream for update mode, keeping each key's state for at least the horizon.
 
@@ -170,8 +151,10 @@ class StreamJob:
     def table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema)
 
-    def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
+    def keyed_table(
+        self, name: str, schema: str, *keys: str, part: Column | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys, part)
 
     def echo(self, table: BatchTable, batch_id: int, text: Column, *order: str) -> None:
         """Print a committed batch in window order, if the job writes to the console."""
@@ -191,70 +174,52 @@ class StreamJob:
 
     def run(self, *flows: Flow) -> None:
         """Run the flows side by side for as long as ``until`` says."""
-        if self.until == "end" and self._end_folder.exists():
-            self._announce_end()
+        if self.until == "stopped":
+            self._await(flows, processingTime=f"{self.trigger_seconds} seconds")
+        else:
+            self.catch_up(*flows)
+
+    def catch_up(self, *flows: Flow) -> None:
+        """Run the flows over the input that they have now."""
+        self._await(flows, availableNow=True)
+
+    def drain(self, *flows: Flow) -> bool:
+        """Run the flows until they find no more input. Returns False if one was stopped first."""
+        with self._started(flows, processingTime="0 seconds") as queries:
+            for query in queries:
+                query.processAllAvailable()
+            return all(query.isActive for query in queries)
+
+    def _await(self, flows: Sequence[Flow], **trigger: str | bool) -> None:
+        with self._started(flows, **trigger) as running:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+
+    @contextmanager
+    def _started(
+        self, flows: Sequence[Flow], **trigger: str | bool
+    ) -> Iterator[list[StreamingQuery]]:
         conf = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
         conf[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
         queries = []
         with ExitStack() as cleanup:
             with settings(self.spark, conf | STREAM_REQUIREMENTS):
                 for flow in flows:
-                    queries.append(self._start(flow))
+                    queries.append(
+                        flow.stream.writeStream.outputMode(flow.mode)
+                        .option("checkpointLocation", f"{self.output}/_checkpoints/{flow.name}")
+                        .foreachBatch(flow.process)
+                        .trigger(**trigger)
+                        .start()
+                    )
                     cleanup.callback(queries[-1].stop)
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        for flow, query in zip(flows, queries):
-            self._take_stock(flow, query)
-
-    @property
-    def end_is_announced(self) -> bool:
-        return any(self._end_folder.names_descending("marker-*"))
-
-    def _announce_end(self) -> None:
-        """Add a marker in every run until one gets there: a restart needs input to do anything."""
-        if not any(self._end_folder.names_descending("_reached_by_*")):
-            marker = self._end_folder / f"marker-{uuid.uuid4().hex}.csv"
-            marker.write_text("".join(f"{ts}\n" for ts in END_OF_INPUT))
-
-    @property
-    def _end_folder(self) -> Location:
-        return Location(self.spark, f"{self.output}/_checkpoints/end_of_input")
-
-    def _ended_flag(self, flow: Flow) -> Location:
-        return self._end_folder / f"_reached_by_{flow.name}"
-
-    def _start(self, flow: Flow) -> StreamingQuery:
-        writer = (
-            flow.stream.writeStream.outputMode("update" if flow.mode == "update" else "append")
-            .option("checkpointLocation", f"{self.output}/_checkpoints/{flow.name}")
-            .foreachBatch(self._refuse if self._ended_flag(flow).exists() else flow.process)
-        )
-        if self.until == "stopped":
-            return writer.trigger(processingTime=f"{self.trigger_seconds} seconds").start()
-        return writer.trigger(availableNow=True).start()
-
-    def _take_stock(self, flow: Flow, query: StreamingQuery) -> None:
-        """Warn of dropped events, and note if the flow has closed its last windows."""
-        batches = query.recentProgress
-        if any(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
-            logger.warning("the job in %s dropped late events", self.output)
-        watermark = batches[-1].eventTime.get("watermark") if batches else None
-        if watermark and datetime.fromisoformat(watermark).timestamp() > END_OF_INPUT[0]:
-            self._ended_flag(flow).make_folder()
-
-    def _refuse(self, batch: DataFrame, batch_id: int) -> None:
-        raise RuntimeError(
-            f"the job in {self.output} has closed all its windows and would drop the new input;"
-            " use until='caught-up' for input that still grows"
-        )
+            yield queries
 
 
 def resumable(run: Callable) -> Callable:
     """Decorate every job function with this, to make it safe to stop and run again.
 
-    The job then refuses an output folder that another job or other parameters began. And a limited
-    run to the end catches up first, so that the end of the input cannot overtake waiting files.
+    The job then refuses an output folder that another job or other parameters began.
     """
 
     @wraps(run)
@@ -263,10 +228,6 @@ def resumable(run: Callable) -> Callable:
         call.apply_defaults()
         parameters = (f"{key}={value!r}" for key, value in call.arguments.items() if key != "job")
         job.claim_output(f"{run.__name__}({', '.join(parameters)})")
-        if job.until == "end" and job.batch_limit:
-            if not job.end_is_announced:
-                run(replace(job, until="caught-up"), *args, **kwargs)
-            job = replace(job, batch_limit=0)
         return run(job, *args, **kwargs)
 
     return guarded

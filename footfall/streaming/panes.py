@@ -1,39 +1,51 @@
 """Sliding item counts on a stream, with state per pane instead of per window.
 
-Spark's own sliding window keeps a count for each of an event's windows. Here the watermark closes
-short tumbling panes, and every micro-batch adds up the windows that its panes complete.
+Spark's own sliding window keeps a count for each of an event's windows. Here the views of an item
+in one pane make a single span of windows, from which the watermark cuts the closed ones.
 """
 
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MILLIS, SlidingWindow, period
+from footfall.functions.time import SlidingWindow
 from footfall.operators import sliding
 from footfall.streaming.job import StreamJob
 
 SPAN_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
 
 
-def completed_windows(
-    job: StreamJob, panes: DataFrame, window: SlidingWindow, batch_id: int
-) -> DataFrame:
-    """From newly closed panes (``window_end, item_id, cnt``), the item totals as disjoint spans.
+class OpenWindows:
+    """The spans and the ``note`` that a micro-batch takes over from the one before it.
 
-    What the panes contribute to later windows is carried over in the table ``open_spans``, of
-    which only the latest batch is ever read.
+    They are kept in the table ``open_spans``, of which only the latest batch is ever read.
     """
-    open_spans = job.table("open_spans", SPAN_SCHEMA)
-    carried = open_spans.read(islice(open_spans.batch_ids(before=batch_id), 1))
-    pane_end = period(MILLIS, "window_end")
-    first_open = panes.select(F.max(window.first_end(pane_end))).first()[0]
-    spans = (
-        panes.where("cnt > 0")
-        .select("item_id", window.first_end(pane_end - 1), window.last_end(pane_end - 1), "cnt")
-        .unionByName(carried)
-    )
-    still_open = spans.withColumn("first_end", F.greatest("first_end", F.lit(first_open)))
-    open_spans.commit(still_open.where("first_end <= last_end"), batch_id)
-    closed = spans.withColumn("last_end", F.least("last_end", F.lit(first_open - window.step)))
-    return sliding.add_up(closed.where("first_end <= last_end"), window, ["item_id"])
+
+    def __init__(self, job: StreamJob, window: SlidingWindow, batch_id: int):
+        self._table = job.table("open_spans", SPAN_SCHEMA)
+        self._window, self._batch_id = window, batch_id
+        self._previous = list(islice(self._table.batch_ids(before=batch_id), 1))
+        self.note = self._table.note(*self._previous) if self._previous else {"watermark": -1}
+
+    def advance(self, spans: DataFrame, watermark: int, **note: int | None) -> DataFrame:
+        """Add new spans, and return the item totals of the windows that end by ``watermark``.
+
+        A late span counts in those of its windows that were still open.
+        """
+
+        def first_open(time: int) -> Column:
+            return self._window.first_end(F.lit(time))
+
+        def still_open(rows: DataFrame, time: int) -> DataFrame:
+            rest = rows.withColumn("first_end", F.greatest("first_end", first_open(time)))
+            return rest.where("first_end <= last_end")
+
+        watermark = max(watermark, self.note["watermark"])
+        added = still_open(spans.to(self._table.schema), self.note["watermark"])
+        spans = added.union(self._table.read(self._previous))
+        note["watermark"] = watermark
+        self._table.commit(still_open(spans, watermark), self._batch_id, note)
+        last_closed = first_open(watermark) - self._window.step
+        closed = spans.withColumn("last_end", F.least("last_end", last_closed))
+        return sliding.add_up(closed.where("first_end <= last_end"), self._window, ["item_id"])

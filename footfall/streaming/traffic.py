@@ -7,11 +7,11 @@ from footfall.functions.rows import fan_out
 from footfall.functions.text import traffic_record
 from footfall.functions.time import HOUR, MILLIS, MINUTE, period, window_end
 from footfall.operators.events import views
-from footfall.operators.lines import valid_events
 from footfall.operators.ordered import accumulate_over_time
 from footfall.operators.traffic import METRIC_SCHEMA, as_metric
 from footfall.storage import store
-from footfall.streaming.ingest import rejects_flow
+from footfall.streaming.feed import within_horizon
+from footfall.streaming.ingest import log_feed
 from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
 from footfall.streaming.state import (
     first_sightings,
@@ -49,9 +49,9 @@ def _closed_totals(job: StreamJob, size: int, metric: str, total: Column, *keys:
         if totals.commit(windows, batch_id):
             job.echo(totals, batch_id, traffic_record())
 
-    events = job.watermarked(valid_events(job.log_lines()))
-    counts = view_counts(events, time_window(size), *keys).where("cnt > 0")
-    job.run(Flow("counts", counts, publish, summarize=add_up), rejects_flow(job))
+    feed = log_feed(job, window_end(size))
+    counts = view_counts(feed.watermarked(), time_window(size), *keys).where("cnt > 0")
+    feed.run(Flow("counts", counts, publish, summarize=add_up))
     return totals.read()
 
 
@@ -94,11 +94,12 @@ def running_traffic(job: StreamJob) -> DataFrame:
         )
         slots.upsert(revised, batch_id)
 
-    job.run(Flow("slots", _slot_changes(job), publish, "update", per_slot))
+    source = within_horizon(job)
+    source.run(Flow("slots", _slot_changes(job, source.events()), publish, "update", per_slot))
     return slots.read().drop("views", "arrivals")
 
 
-def _slot_changes(job: StreamJob) -> DataFrame:
+def _slot_changes(job: StreamJob, events: DataFrame) -> DataFrame:
     """For update mode, two kinds of rows per hour from one aggregation.
 
     A row with a ``counted_slot`` has that slot's views so far. A row with a ``user`` has their
@@ -106,7 +107,7 @@ def _slot_changes(job: StreamJob) -> DataFrame:
     """
     slot, is_user = F.col("slot"), F.col("user").isNotNull()
     subjects = (
-        with_batch_time(views(job.events()))
+        with_batch_time(views(events))
         .withColumn("slot", period(SLOT) % (HOUR // SLOT))
         .select(
             "*",
@@ -166,7 +167,8 @@ def dashboard(job: StreamJob) -> DataFrame:
         )
         hours.upsert(revised.withColumn("views_per_visitor", F.try_divide("pv", "uv")), batch_id)
 
-    subjects = views(job.events()).select(
+    source = within_horizon(job)
+    subjects = views(source.events()).select(
         "ts",
         fan_out(
             {"kind": "site", "id": 0},
@@ -175,19 +177,23 @@ def dashboard(job: StreamJob) -> DataFrame:
         ),
     )
     counts = running_counts(job, subjects.where("id IS NOT NULL"), window_end(), "kind", "id")
-    job.run(Flow("counts", counts, publish, "update", condense))
+    source.run(Flow("counts", counts, publish, "update", condense))
     return hours.read()
 
 
 @resumable
-def new_visitors(job: StreamJob) -> DataFrame:
+def new_visitors(job: StreamJob, buckets: int = 32) -> DataFrame:
     """From typed events, split each hour's viewers into new and returning ones.
 
     Late events still count: a view from before a user's known first hour makes them new in that
     earlier hour, and returning in the other. ``total_visitors`` is summed up on reading, so such a
-    move rewrites two hours instead of all between them.
+    move rewrites two hours instead of all between them. The users' first hours are stored in
+    ``buckets`` parts, of which a micro-batch reads those that have its users.
     """
-    first_visits = job.keyed_table("first_visits", "user_id bigint, window_end bigint", "user_id")
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+    first_visits = job.keyed_table(
+        "first_visits", "user_id bigint, window_end bigint", "user_id", part=bucket
+    )
     hours = job.keyed_table(
         "hours", "window_end bigint, visitors bigint, new_visitors bigint", "window_end"
     )
@@ -212,8 +218,9 @@ def new_visitors(job: StreamJob) -> DataFrame:
         stored = hours.read(before=batch_id, matching=changes.select("window_end").distinct())
         hours.upsert(changes.unionByName(stored).groupBy("window_end").agg(*sums), batch_id)
 
-    visits = first_sightings(job, views(job.events(), "user_id"), window_end(), "user_id")
-    job.run(Flow("visits", visits, publish, "update", whole_batch))
+    source = within_horizon(job)
+    visits = first_sightings(job, views(source.events(), "user_id"), window_end(), "user_id")
+    source.run(Flow("visits", visits, publish, "update", whole_batch))
     split = hours.read().selectExpr(
         "window_end",
         "new_visitors",

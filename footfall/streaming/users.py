@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE
+from footfall.functions.time import MILLIS, MINUTE, SlidingWindow, window_end
 from footfall.operators import shopping
 from footfall.operators.browsing import VISIT_GAP, visit_totals
 from footfall.operators.bursts import BURST_VIEWS
 from footfall.operators.events import BUY, CART, is_behavior
+from footfall.streaming.feed import event_feed
 from footfall.streaming.job import Flow, StreamJob, resumable
 from footfall.streaming.state import time_window, view_counts
 
@@ -25,8 +26,9 @@ def burst_alerts(job: StreamJob, burst_views: int = BURST_VIEWS) -> DataFrame:
             .where(F.col("cnt") >= burst_views)
         )
 
-    counts = view_counts(job.watermarked(job.events()), time_window(MINUTE), "user_id", "item_id")
-    job.run(Flow("counts", counts, alerts.commit, summarize=find_bursts))
+    feed = event_feed(job, window_end(MINUTE))
+    counts = view_counts(feed.watermarked(), time_window(MINUTE), "user_id", "item_id")
+    feed.run(Flow("counts", counts, alerts.commit, summarize=find_bursts))
     return alerts.read()
 
 
@@ -40,13 +42,9 @@ def sessions(job: StreamJob, gap: int = VISIT_GAP) -> DataFrame:
     )
     # Times are whole seconds. The extra half keeps a visit open for an event exactly a gap later.
     visit = F.session_window("event_time", f"{gap} seconds 500 milliseconds")
-    finished = (
-        job.watermarked(job.events().where("user_id IS NOT NULL"))
-        .groupBy(visit, "user_id")
-        .agg(*visit_totals())
-    )
-    # The rows that announce the end of the input have no user, and so make a visit of no events.
-    job.run(Flow("sessions", finished.where("event_count > 0"), table.commit))
+    feed = event_feed(job, (F.col("ts") + gap + 1) * MILLIS, F.isnotnull("user_id"))
+    finished = feed.watermarked().groupBy(visit, "user_id").agg(*visit_totals())
+    feed.run(Flow("sessions", finished, table.commit))
     return table.read()
 
 
@@ -68,12 +66,15 @@ def abandoned_carts(
     is_cart = is_behavior(CART).eqNullSafe(True)
     opens_window = F.col("ts") < F.unix_seconds("window.start") + check_every
     cart_id = F.when(is_cart, F.col("log_id")).alias("log_id")
+    window = SlidingWindow(check_every + patience, check_every)
+    deadline = F.when(is_cart, window.last_end()).otherwise(window.first_end())
+    feed = event_feed(job, deadline, F.col("behavior").isin(CART, BUY))
     held = (
-        job.watermarked(job.events().where(F.col("behavior").isin(CART, BUY)))
-        .withColumn("window", time_window(check_every + patience, check_every))
+        feed.watermarked()
+        .withColumn("window", time_window(window.size, window.slide))
         .where(~is_cart | opens_window)
         .groupBy("window", cart_id, "user_id", "item_id", "behavior", "ts")
         .count()
     )
-    job.run(Flow("held", held, publish, summarize=lambda rows: rows.drop("window", "count")))
+    feed.run(Flow("held", held, publish, summarize=lambda rows: rows.drop("window", "count")))
     return table.read()

@@ -104,7 +104,8 @@ def _events(rng, count):
         for n in range(size)
     ]
     variants = [(8, 100 + n // 4 + n % 2, 2, "pv", T0 + 100 * n) for n in range(20)]
-    return events + bursts + variants + rng.sample(events, count // 10)
+    flash_sale = [(200 + n, 77, 1, "pv", T0 + 4000) for n in range(8)]
+    return events + bursts + variants + flash_sale + rng.sample(events, count // 10)
 
 
 def _arrival(rng, ts):
@@ -113,12 +114,19 @@ def _arrival(rng, ts):
     return (sent + transit) * 10**6 + rng.choice([0, 0, 999_999])
 
 
+def _appended_at(value):
+    """Soon after the time that a message ends in, if it does, and on the last day at the latest."""
+    ending = (value or "").rpartition(",")[2]
+    ts = min(int(ending), T0 + 34 * 86400) if ending.isdecimal() else None
+    return _arrival(random.Random(value or ""), ts)
+
+
 def _messages(rng, values):
     next_offsets = {("hotitems", 0): 0, ("hotitems", 1): 2**46 - 70, ("HotItems", 0): -3}
     messages = []
     for value in values:
         partition = rng.choice(list(next_offsets))
-        message = (*partition, next_offsets[partition], None, value, T0 * 10**6)
+        message = (*partition, next_offsets[partition], None, value, _appended_at(value))
         messages += [message] * rng.choice([1, 1, 1, 1, 3])
         next_offsets[partition] += rng.choice([1, 1, 1, 1, 1, 2, 7])
     messages.append(("hotitems", 1, 2**50, "key", values[1], T0 * 10**6))

@@ -4,6 +4,7 @@ import pytest
 
 from footfall.cli import BATCH_JOBS, STREAM_JOBS, main
 from footfall.plans.catalog import QUERIES
+from footfall.sinks import console
 from tests import golden
 from tests.support import Inbox
 
@@ -26,9 +27,24 @@ def test_hot_items_prints_each_report_once(run_on_golden_log):
     assert run_on_golden_log("hot-items") == ""
 
 
-def test_window_and_ranking_options(run_on_golden_log):
-    printed = run_on_golden_log("hot-items-sql", "--size", "3600", "--slide", "3600", "--n", "1")
-    assert printed.splitlines() == ["(true,20,1704070800000,3,1)", "(true,10,1704074400000,2,1)"]
+@pytest.mark.parametrize(
+    "command, layout",
+    [
+        ("hot-items-sql", "(true,{0},{1},2024-01-01 0{2}:00:00.0,1)"),
+        ("hot-items-table", "(true,{0},2024-01-01 0{2}:00:00.0,{1},1)"),
+    ],
+)
+def test_each_sql_job_prints_its_own_layout(run_on_golden_log, command, layout):
+    printed = run_on_golden_log(command, "--size", "3600", "--slide", "3600", "--n", "1")
+    assert printed.splitlines() == [layout.format(20, 3, 1), layout.format(10, 2, 2)]
+
+
+def test_the_console_says_what_it_leaves_to_the_table(spark, monkeypatch, capsys):
+    monkeypatch.setattr(console, "MAX_RECORDS", 2)
+    numbers = spark.range(5)
+    console.print_records(numbers, numbers.id, "id")
+    printed = capsys.readouterr()
+    assert printed.out == "0\n1\n" and printed.err.startswith("3 more records")
 
 
 def test_page_views_print_as_records(run_on_golden_log):
@@ -55,6 +71,15 @@ def test_named_query(spark, tiny_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["metric", "window_end", "cnt"]
 
 
+def test_a_model_takes_its_cutoff(spark, tiny_tables, tmp_path):
+    options = ["--tables", tiny_tables, "--output", f"{tmp_path}/result", "--cutoff", "1710028800"]
+    main(["query", "category_view_forecast", *options])
+    ends = {row.window_end for row in spark.read.parquet(f"{tmp_path}/result").collect()}
+    assert min(ends) == 1_710_032_400_000
+    with pytest.raises(SystemExit, match="no cut-off"):
+        main(["query", "page_views", *options])
+
+
 def test_list_names_every_query(capsys):
     main(["list"])
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(QUERIES)

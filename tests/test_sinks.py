@@ -1,9 +1,11 @@
 """Tables, boards, topic messages and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from footfall.session import settings
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
@@ -37,17 +39,31 @@ def test_a_failed_batch_stays_invisible_to_any_reader(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path))) == bag([(0, 0), (1, 0)])
 
 
-def test_a_keyed_table_keeps_the_latest_row_across_generations(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
-    table.upsert(pairs(spark, (1, 10), (2, 20)), 0)
+def test_a_keyed_table_reads_and_rewrites_only_the_parts_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "GENERATION", 2)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], F.col("key") % 2)
+    table.upsert(pairs(spark, (1, 10), (2, 20), (4, 40)), 0)
     table.upsert(pairs(spark, (2, 21), (3, 30)), 5)
-    table.upsert(pairs(spark, (3, 31)), KeyedTable.GENERATION + 1)
-    table.upsert(pairs(spark, (4, 40)), KeyedTable.GENERATION + 2)
+    table.upsert(pairs(spark, (3, 31)), 6)
+    table.upsert(pairs(spark, (5, 50)), 7)
 
-    assert bag(table.read()) == bag([(1, 10), (2, 21), (3, 31), (4, 40)])
-    assert bag(table.read(before=5)) == bag([(1, 10), (2, 20)])
+    def folders_read(key):
+        files = table.read(matching=pairs(spark, (key, 0)).select("key")).inputFiles()
+        return {tuple(map(int, re.findall(r"=(\d+)", name))) for name in files}
+
+    assert bag(table.read()) == bag([(1, 10), (2, 21), (3, 31), (4, 40), (5, 50)])
+    assert bag(table.read(before=5)) == bag([(1, 10), (2, 20), (4, 40)])
     assert bag(table.read(matching=pairs(spark, (2, 0)).select("key"))) == bag([(2, 21)])
-    assert set(table.read().inputFiles()).isdisjoint(table.batches.read([0, 5]).inputFiles())
+    assert (folders_read(1), folders_read(2)) == ({(6, 1), (7, 1)}, {(0, 0), (5, 0)})
+
+
+def test_a_board_reads_only_the_days_of_the_windows_asked_for(spark, tmp_path):
+    board = RankingBoard(spark, str(tmp_path))
+    ranking = spark.createDataFrame([(1, 10, 5, 1), (86_400_001, 11, 4, 1)], RANKING_SCHEMA)
+    assert board.add(ranking, 0) and not board.add(ranking, 0)
+    second_day = board.read(windows=ranking.where("item_id = 11"))
+    assert bag(second_day) == bag([(86_400_001, 11, 4, 1)])
+    assert ["/part=1/" in name for name in second_day.inputFiles()] == [True]
 
 
 def test_a_board_logs_only_what_changes(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Streams that are cut into micro-batches, crash and resume must still give the exact result."""
 
-from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -13,20 +12,18 @@ from footfall.streaming.job import StreamJob
 from tests import odd_data
 from tests.support import Inbox, assert_same_table, duck
 
-# Jobs that close windows need their input in time order. The others get it shuffled.
-IN_TIME_ORDER = [
-    ("hot_items_report_stream", "log_lines", partial(hot_items.report, by_pane=True)),
+JOBS = [
+    ("hot_items_report_stream", "log_lines", hot_items.report),
     ("hot_items_table_sql", "log_lines", hot_items.counts_and_ranking),
     ("hot_items_sql", "log_lines", hot_items.sql_ranking),
     ("page_views_stream", "log_lines", traffic.page_views),
     ("unique_visitors_stream", "log_lines", traffic.unique_visitors),
     ("uv_bitmap_stream", "log_lines", bitmaps.running_visitors),
     ("hot_items_topic_stream", "topic_messages", hot_items.topic_ranking),
+    ("hot_items_topic_late_stream", "topic_messages", hot_items.arrival_ranking),
     ("view_burst_alerts_stream", "behavior_log", users.burst_alerts),
     ("user_sessions_stream", "behavior_log", users.sessions),
     ("abandoned_carts_stream", "behavior_log", users.abandoned_carts),
-]
-IN_ANY_ORDER = [
     ("ingest_log", "log_lines", ingest.load_log),
     ("publish_log_to_topic", "log_lines", ingest.publish_log),
     ("ingest_topic_stream", "topic_messages", ingest.consume_topic),
@@ -37,59 +34,50 @@ IN_ANY_ORDER = [
     ("new_visitors_stream", "behavior_log", traffic.new_visitors),
 ]
 
-SET_ASIDE = ("rejects", "dead_letters", "untimed")
-
-
-def time_of(table, row):
-    if table == "behavior_log":
-        return row[5] or 0
-    text = row[2] if table == "log_lines" else row[4]
-    try:
-        return int(text.split(",")[4])
-    except (AttributeError, IndexError, ValueError):
-        return 0
+# A crash after one of these commits would come before any result has been written.
+PRELIMINARY = ("rejects", "dead_letters", "untimed", "offsets", "backlog")
 
 
 @pytest.fixture
 def check_recovery(spark, odd_tables, tmp_path, monkeypatch):
-    """Feed a job in three files. It crashes just after a commit, and is then run to the end."""
+    """Feed a job shuffled rows in three files. It crashes just after a commit, and is run again."""
     monkeypatch.setattr(KeyedTable, "GENERATION", 2)
     commit = BatchTable.commit
 
-    def commit_and_crash(table, rows, batch_id):
-        committed = commit(table, rows, batch_id)
-        if batch_id >= 1 and not table.folder.path.endswith(SET_ASIDE):
-            raise OSError("simulated crash")
-        return committed
-
-    def check(name, table, run, rows):
-        inbox = Inbox(tmp_path / "in")
-        job = StreamJob(spark, inbox.path, str(tmp_path / "out"), "parquet", batch_limit=1)
-        third = len(rows) // 3
-        inbox.add_rows(table, rows[:third])
-        inbox.add_rows(table, rows[third:-third])
+    def check(name, table, run, crashes_after=lambda path: not path.endswith(PRELIMINARY)):
+        def commit_and_crash(target, rows, batch_id, note=None):
+            committed = commit(target, rows, batch_id, note)
+            if batch_id >= 1 and crashes_after(target.folder.path):
+                raise OSError("simulated crash")
+            return committed
+
+        inbox, rows = Inbox(tmp_path / "in"), odd_data.tables()[table]
+        for first in range(3):
+            inbox.add_rows(table, rows[first::3])
+        output = str(tmp_path / "out")
+        job = StreamJob(spark, inbox.path, output, "parquet", batch_limit=1, slice_bytes=50_000)
         with monkeypatch.context() as patch:
             patch.setattr(BatchTable, "commit", commit_and_crash)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
-                run(replace(job, until="caught-up"))
+                run(job)
 
-        inbox.add_rows(table, rows[-third:])
         expected = duck(odd_tables).sql(QUERIES[name].sql).to_arrow_table()
         assert_same_table(run(job).select(expected.column_names).toArrow(), expected)
 
     return check
 
 
-@pytest.mark.parametrize("name, table, run", IN_TIME_ORDER, ids=[case[0] for case in IN_TIME_ORDER])
-def test_window_closing_job_recovers(check_recovery, name, table, run):
-    check_recovery(name, table, run, sorted(odd_data.tables()[table], key=partial(time_of, table)))
+@pytest.mark.parametrize("name, table, run", JOBS, ids=[case[0] for case in JOBS])
+def test_job_recovers(check_recovery, name, table, run):
+    check_recovery(name, table, run)
 
 
-@pytest.mark.parametrize("name, table, run", IN_ANY_ORDER, ids=[case[0] for case in IN_ANY_ORDER])
-def test_job_without_lateness_recovers(check_recovery, name, table, run):
-    check_recovery(name, table, run, odd_data.tables()[table])
+@pytest.mark.parametrize("step", ["offsets", "backlog"])
+def test_the_intake_recovers(check_recovery, step):
+    case = "hot_items_topic_stream", "topic_messages", hot_items.topic_ranking
+    check_recovery(*case, crashes_after=lambda path: path.endswith(step))
 
 
 def test_upserts_into_a_stored_table_recover(check_recovery, odd_tables):
     run = partial(bitmaps.latest_visitors, initial=f"{odd_tables}/uv_store.parquet")
-    check_recovery("uv_latest", "behavior_log", run, odd_data.tables()["behavior_log"])
+    check_recovery("uv_latest", "behavior_log", run)

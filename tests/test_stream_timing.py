@@ -5,20 +5,21 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall import storage
 from footfall.functions.time import SlidingWindow
 from footfall.operators.hot_items import hot_items as batch_hot_items
 from footfall.operators.hot_items import item_counts
+from footfall.plans.traffic import PAGE_VIEWS_STREAM_SQL
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
 from footfall.streaming.job import STREAM_REQUIREMENTS, StreamJob
 from tests import golden
-from tests.support import T0, Inbox, bag, event, event_frame, line, millis
+from tests.support import T0, Inbox, bag, duck, event, event_frame, line, millis
 
 
 @pytest.fixture
@@ -65,7 +66,7 @@ def test_a_run_that_is_stopped_short_of_the_end_loses_nothing(spark, inbox, job,
     finite = replace(job, until="end", batch_limit=batch_limit)
     with ThreadPoolExecutor() as pool:
         first_run = pool.submit(traffic.page_views, finite)
-        while len(queries := spark.streams.active) < 2 and not first_run.done():
+        while len(queries := spark.streams.active) < 1 and not first_run.done():
             time.sleep(0.02)
         for query in queries:
             query.stop()
@@ -74,11 +75,7 @@ def test_a_run_that_is_stopped_short_of_the_end_loses_nothing(spark, inbox, job,
 
 @pytest.mark.parametrize(
     "run, row_count",
-    [
-        (traffic.page_views, 2),
-        (hot_items.sql_ranking, 95),
-        (partial(hot_items.report, by_pane=True), 24),
-    ],
+    [(traffic.page_views, 2), (hot_items.sql_ranking, 95)],
 )
 def test_a_stop_just_before_the_last_windows_are_published(inbox, job, monkeypatch, run, row_count):
     inbox.add_log(golden.EVENTS)
@@ -130,13 +127,14 @@ def test_a_single_file_is_read_without_its_neighbours(inbox, job):
         (hot_items.live_board, 12),
     ],
 )
-def test_a_horizon_drops_only_what_lies_beyond_it(inbox, job, caplog, run, rows_per_view):
+def test_a_horizon_sets_aside_only_what_lies_beyond_it(inbox, job, caplog, run, rows_per_view):
     forgetful = replace(job, horizon=86_400)
     inbox.add_events([event(1, 10, 0)])
     run(forgetful)
     inbox.add_events([event(2, 10, -86_400), event(3, 10, -2 * 86_400)])
     assert run(forgetful).count() == 2 * rows_per_view
-    assert "dropped late events" in caplog.text
+    assert bag(table(job, "late").select("batch_id", "user_id")) == bag([(1, 3)])
+    assert "1 late events" in caplog.text
 
 
 def test_a_job_leaves_no_stages_in_the_shared_folder(spark, inbox, job, tmp_path, monkeypatch):
@@ -147,12 +145,21 @@ def test_a_job_leaves_no_stages_in_the_shared_folder(spark, inbox, job, tmp_path
     assert list((tmp_path / "shared").iterdir()) == []
 
 
-def test_a_clock_far_in_the_future_can_be_kept_from_closing_windows(inbox, job):
-    wary = replace(job, max_lead=3600)
+def test_a_clock_far_in_the_future_counts_without_closing_windows(inbox, job):
     inbox.add_log([event(1, 10, 5), (2, 10, 1, "pv", 9_999_999_999)])
-    assert traffic.page_views(wary).collect() == []
+    assert traffic.page_views(job).collect() == []
     inbox.add_log([event(3, 10, 6)])
-    assert bag(traffic.page_views(to_the_end(wary))) == bag([("pv", millis(3600), 2)])
+    expected = [("pv", millis(3600), 2), ("pv", 10_000_000_800_000, 1)]
+    assert bag(traffic.page_views(to_the_end(job))) == bag(expected)
+
+
+def test_an_early_event_counts_once_its_time_has_come(inbox, job, monkeypatch):
+    inbox.add_log([event(1, 10, 5), event(2, 10, 3700)])
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(T0 + 10)))
+        assert traffic.page_views(job).collect() == []
+    inbox.add_log([event(3, 10, 20), event(3, 10, 7200)])
+    assert bag(traffic.page_views(job)) == bag([("pv", millis(3600), 2), ("pv", millis(7200), 1)])
 
 
 def test_the_delay_keeps_an_hour_open(inbox, job):
@@ -163,14 +170,69 @@ def test_the_delay_keeps_an_hour_open(inbox, job):
     assert bag(traffic.unique_visitors(patient)) == bag([("uv", millis(3600), 2)])
 
 
-@pytest.mark.parametrize("by_pane, windows_of_late_view", [(False, 11), (True, 0)])
-def test_late_views(inbox, job, by_pane, windows_of_late_view):
-    inbox.add_log([event(1, 10, 100), event(2, 10, 3700)])
-    hot_items.counts_and_ranking(job, by_pane=by_pane)
-    inbox.add_log([event(4, 30, 200), event(5, 40, 3500), event(6, 50, 3650)])
-    ranking = hot_items.counts_and_ranking(to_the_end(job), by_pane=by_pane).collect()
-    windows = Counter(row.item_id for row in ranking)
-    assert windows == Counter({10: 24, 30: 0, 40: windows_of_late_view, 50: 12})
+def messages(events, first_offset=0, appended_at=0):
+    numbered = enumerate(events, first_offset)
+    return [("hotitems", 0, offset, None, line(fields), appended_at) for offset, fields in numbered]
+
+
+def test_windows_close_during_a_silence(inbox, job):
+    inbox.add_log([event(1, 10, 0), event(2, 10, 7200)])
+    ends = [(millis(300 * n),) for n in range(1, 13)]
+    assert bag(hot_items.report(job).select("window_end")) == bag(ends)
+
+
+@pytest.mark.parametrize(
+    "run", [hot_items.counts_and_ranking, hot_items.sql_ranking, hot_items.topic_ranking]
+)
+def test_a_late_view_counts_in_its_open_windows(inbox, job, run):
+    def deliver(events, first_offset):
+        if run is hot_items.topic_ranking:
+            inbox.add_rows("topic_messages", messages(events, first_offset) * 2)
+        else:
+            inbox.add_log(events)
+
+    deliver([event(1, 10, 0), event(1, 10, 301, "buy")], 0)
+    assert run(job).count() == 1
+    deliver([event(2, 20, 299), event(3, 30, -3300), event(4, 40, 300)], 2)
+    windows = Counter(row.item_id for row in run(to_the_end(job)).collect())
+    assert windows == {10: 12, 20: 11, 40: 12}
+    assert bag(table(job, "late").select("item_id")) == bag([(20,), (30,)])
+
+
+def test_messages_of_one_instant_do_not_make_each_other_late(inbox, job):
+    inbox.add_rows("topic_messages", messages([event(1, 10, 700, "buy")], 0, appended_at=5))
+    assert hot_items.arrival_ranking(job).isEmpty()
+    inbox.add_rows("topic_messages", messages([event(2, 30, 0)], 2, appended_at=6))
+    inbox.add_rows("topic_messages", messages([event(2, 20, 0)], 1, appended_at=5))
+    assert Counter(row.item_id for row in hot_items.arrival_ranking(job).collect()) == {20: 2}
+    ranking = hot_items.arrival_ranking(to_the_end(job)).collect()
+    assert Counter(row.item_id for row in ranking) == {20: 12, 30: 10}
+
+
+@pytest.mark.parametrize("batch_limit", [0, 1, 5])
+def test_a_backlog_of_overlapping_files_loses_nothing(inbox, job, small_tables, batch_limit):
+    logs = duck(small_tables)
+    by_file = "SELECT list(line_text ORDER BY line_no) FROM log_lines GROUP BY file_name"
+    for (lines,) in logs.sql(by_file).fetchall():
+        inbox.add_lines(lines)
+    totals = traffic.page_views(replace(job, until="end", batch_limit=batch_limit))
+    assert bag(totals) == bag(logs.sql(PAGE_VIEWS_STREAM_SQL).fetchall())
+
+
+def test_windows_leave_the_state_slice_by_slice(inbox, job):
+    inbox.add_log([event(1, 10, day * 86_400) for day in (3, 1, 2, 0)])
+    assert traffic.unique_visitors(replace(job, until="end", slice_bytes=1)).count() == 4
+    batch_ids = [row.batch_id for row in table(job, "totals").sort("window_end").collect()]
+    assert batch_ids[0] < batch_ids[1] < batch_ids[2] == batch_ids[3]
+
+
+def test_the_event_view_has_real_events_only(spark, inbox, job):
+    inbox.add_log([event(1, 10, 0), event(2, 10, 60, "buy")])
+    hot_items.sql_ranking(to_the_end(job))
+    own = spark.sql("SELECT count(*), unix_seconds(max(event_time)) FROM item_events")
+    writer = own.writeStream.format("memory").queryName("own_statement").outputMode("complete")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert bag(spark.table("own_statement")) == bag([(2, T0 + 60)])
 
 
 def test_item_counts_are_open_to_sql_users(spark, inbox, job):
@@ -183,7 +245,7 @@ def test_item_counts_are_open_to_sql_users(spark, inbox, job):
 def test_streams_agree_with_batch_on_unusual_windows(spark, inbox, job, tmp_path, window):
     expected = bag(batch_hot_items(event_frame(spark, golden.EVENTS), window, 2))
     inbox.add_log(golden.EVENTS)
-    assert bag(hot_items.counts_and_ranking(to_the_end(job), window, 2, by_pane=True)) == expected
+    assert bag(hot_items.counts_and_ranking(to_the_end(job), window, 2)) == expected
 
     # The live board reads the table that the ingest job writes.
     ingest.load_log(replace(job, output=f"{tmp_path}/loaded"))
@@ -200,6 +262,12 @@ def test_bitmap_counts_appear_before_the_hour_closes(inbox, job):
     assert bag(latest.read()) == bag([(millis(3600), 3)])
 
 
+def test_a_dense_hour_keeps_one_state_row_per_word(spark, inbox, job):
+    inbox.add_log([event(user, 10, 1) for user in range(5000)])
+    assert bitmaps.running_visitors(job, size_log2=8).count() == 256
+    assert spark.read.format("statestore").load(f"{job.output}/_checkpoints/words").count() == 4
+
+
 def test_the_live_board_retracts_what_it_revises(inbox, job):
     inbox.add_events([event(1, 10, 100)])
     assert hot_items.live_board(job, n=1).count() == 12
@@ -249,10 +317,11 @@ def test_dead_letters_are_kept_once(inbox, job):
     messages = [("hotitems", 0, n, None, value, 0) for n, value in enumerate(values)]
     for _ in range(2):
         inbox.add_rows("topic_messages", messages)
-        consumed = ingest.consume_topic(replace(job, horizon=60))
+        consumed = ingest.consume_topic(job)
         assert bag(consumed) == bag([(0, 0, *event(1, 10, 0))])
     letters = table(job, "dead_letters").select("msg_offset", "reason")
     assert bag(letters) == bag([(1, "bad_ts"), (2, "no_text")])
+    assert set(table(job, "offsets").select("word_no", "word").collect()) == {(0, 0b111)}
 
 
 def test_events_without_a_usable_time_are_set_aside(inbox, job):
@@ -271,14 +340,48 @@ def test_a_strict_load_takes_nothing_from_a_flawed_file(inbox, job):
         assert [row.user_id for row in table(job, "events").collect()] == [2, 2]
 
 
+def test_a_file_in_several_parts_gets_one_verdict(inbox, job):
+    # The malformed line is made up for the test.
+    archived = replace(job, log_format="parquet", batch_limit=1)
+    inbox.add_rows("log_lines", [("a", 1, line(event(1, 10, 0)))])
+    inbox.add_rows("log_lines", [("a", 2, "broken")])
+    assert bag(ingest.load_clean_files(archived)) == bag([("a", 2, 1, 2, "failed", 0)])
+    inbox.add_rows("log_lines", [("a", 3, line(event(1, 10, 0)))])
+    with pytest.raises(StreamingQueryException, match="has had its verdict"):
+        ingest.load_clean_files(archived)
+    assert table(job, "events").isEmpty()
+
+
+def test_a_fail_fast_load_keeps_what_came_before_and_keeps_failing(inbox, job):
+    # The malformed lines are made up for the test.
+    flawed = inbox.add_lines([line(event(1, 10, 0)), "1,2,x,pv,4", line(event(9, 10, 0)), ""])
+    for users_loaded in ([(1, 1), (2, 1), (2, 2)], [(1, 1), (2, 1), (2, 2), (2, 1), (2, 2)]):
+        inbox.add_log([event(2, 10, 1)] * 2)
+        with pytest.raises(ingest.MalformedLog, match=f"{flawed.name}:2: bad_category_id"):
+            ingest.load_or_fail(job)
+        assert bag(table(job, "events").select("user_id", "line_no")) == bag(users_loaded)
+
+
+def test_a_strict_job_stops_at_a_malformed_line(inbox, job):
+    strict = replace(job, strict=True)
+    inbox.add_log([event(1, 10, 0), event(1, 10, 3600)])
+    assert traffic.page_views(strict).count() == 1
+    # The malformed line is made up for the test.
+    inbox.add_lines(["1,2,x,pv,4"])
+    with pytest.raises(StreamingQueryException, match="bad_category_id"):
+        traffic.page_views(strict)
+
+
 def test_a_watching_job_takes_new_files_until_it_is_stopped(spark, inbox, job, tmp_path):
     totals = job.table("totals", "metric string, window_end bigint, cnt bigint")
     draft = Inbox(tmp_path / "drafts").add_log([event(1, 10, 0), event(1, 10, 3600)])
     with ThreadPoolExecutor() as pool:
         watching = pool.submit(traffic.page_views, replace(job, until="stopped", trigger_seconds=1))
         try:
-            draft.rename(f"{inbox.path}/{draft.name}")
             deadline = time.monotonic() + 120
+            while len(spark.streams.active) < 2 and time.monotonic() < deadline:
+                time.sleep(0.2)
+            draft.rename(f"{inbox.path}/{draft.name}")
             while not (totals.next_batch_id() or watching.done()) and time.monotonic() < deadline:
                 time.sleep(0.2)
         finally:
