@@ -18,6 +18,7 @@ from footfall.storage import MAX_BROADCAST_ROWS, broadcast_if_small, store
 
 # Documents are fingerprinted in overlapping stretches, in which this many words may start a window.
 STRETCH = 512
+SHORT_WORD_BYTES = 3
 
 # Index entries are four numbers wide. A larger index is broadcast in parts, with a scan for each.
 MAX_INDEX_ENTRIES = 2 * MAX_BROADCAST_ROWS
@@ -32,6 +33,10 @@ class LeakSearch:
     radius: int = 7
     blocks: int = 4
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 2:
+            raise ValueError("a shingle needs at least two words")
+
 
 def find_leaks(
     documents: DataFrame,
@@ -110,9 +115,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
 def _candidates(documents: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The item-sized ``passage`` and its margins, wherever a window is close to an item's."""
     shortest, longest = items.agg(F.min("length"), F.max("length")).first()
-    shortest, longest = shortest or 1, longest or 1
+    shortest, longest = shortest or 0, longest or 0
     # Windows start and end on multiples of this many words, which saves most of the running sums.
-    unit = max(1, min(4, (shortest + 1) // 3))
+    unit = max(1, min(4, shortest // 3))
     entries = store(_item_windows(items, unit))
     shapes = entries.groupBy("size", "stride").count().collect()
     windows = _document_windows(
@@ -160,8 +165,8 @@ def _candidates(documents: DataFrame, items: DataFrame, search: LeakSearch) -> D
 def window_shapes(unit: int) -> list[tuple[int, int]]:
     """The sizes that windows come in, each with its stride of about a quarter of the size.
 
-    An item takes the largest with ``size + stride - 1`` words or fewer. However the item lies in a
-    document, one such window then falls wholly inside it.
+    An item takes the largest whose size and stride together it has words for. However the item lies
+    in a document, one such window and the word after it then fall wholly inside it.
     """
     shapes, size = [], unit
     while size <= simhash.MAX_WINDOW:
@@ -179,18 +184,18 @@ def _item_windows(items: DataFrame, unit: int) -> DataFrame:
     """The fingerprint of an item's window at every ``offset`` that a document's may have in it."""
     size, offset, votes = F.col("size"), F.col("offset"), F.col("votes")
     fitting = F.filter(
-        _shape_array(window_shapes(unit)), lambda s: s["size"] + s["stride"] - 1 <= F.col("length")
+        _shape_array(window_shapes(unit)), lambda s: s["size"] + s["stride"] <= F.col("length")
     )
     return (
         items.withColumn("shape", F.element_at(fitting, -1))
         .select("item", "length", "words", "shape.*")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - size)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - size - 1)))
         # An item of several times the largest size is indexed as that many windows in a row.
         .where(offset % size < 2 * F.col("stride"))
-        .withColumn("hashes", _hashes(F.slice("words", offset + 1, size)))
-        .withColumn("votes", simhash.running_votes(F.col("hashes"), unit))
+        .withColumn("voters", F.slice("words", offset + 1, size + 1))
+        .withColumn("votes", _votes(F.col("voters"), unit))
         .withColumn("code", simhash.fingerprint(votes[0], F.element_at(votes, -1), size))
-        .drop("words", "hashes", "votes")
+        .drop("words", "voters", "votes")
     )
 
 
@@ -214,8 +219,8 @@ def _document_windows(
             (start - skipped).alias("lead"),
             F.slice("words", skipped + 1, STRETCH + unit + 2 * context).alias("words"),
         )
-        .withColumn("hashes", _hashes(F.slice("words", lead + 1, STRETCH + unit + overlap)))
-        .withColumn("votes", simhash.running_votes(F.col("hashes"), unit))
+        .withColumn("voters", F.slice("words", lead + 1, STRETCH + overlap))
+        .withColumn("votes", _votes(F.col("voters"), unit))
     )
     last_step = F.least(F.size(votes) - 1 - F.col("size"), F.lit((STRETCH - 1) // unit))
     steps = F.when(last_step >= 0, F.sequence(F.lit(0), last_step, "stride"))
@@ -253,8 +258,19 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _hashes(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.xxhash64(token))
+def _votes(tokens: Column, unit: int) -> Column:
+    """The running votes of all words but the last.
+
+    Short words are so frequent that they would draw all fingerprints together, so each of them is
+    hashed along with the word after it.
+    """
+
+    def hash_at(place: Column) -> Column:
+        word = F.get(tokens, place)
+        successor = F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get(tokens, place + 1))
+        return F.xxhash64(word, successor)
+
+    return simhash.running_votes(hash_at, F.size(tokens) - 1, unit)
 
 
 def _shingles(tokens: Column, size: int) -> Column:

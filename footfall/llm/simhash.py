@@ -6,6 +6,7 @@ text. The fingerprint of any window is then the difference of two sums, whatever
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
@@ -20,28 +21,34 @@ _EACH_NIBBLE = 0x1111111111111111
 _LANES = [f"lane{bit}" for bit in range(8)]
 
 
-def running_votes(hashes: Column, unit: int) -> Column:
-    """The vote counters before the first word and after every ``unit`` words, up to seven.
+def running_votes(hash_at: Callable[[Column], Column], count: Column, unit: int) -> Column:
+    """The vote counters before ``count`` words and after every ``unit`` of them, up to seven.
 
-    Byte ``i`` of lane ``j`` counts bit ``8 * i + j``. The words of a unit are first added in
-    nibbles, which takes half as many steps.
+    Byte ``i`` of lane ``j`` counts bit ``8 * i + j``. Spark interprets array functions step by
+    step, so each hash is fetched once, and a unit is added up in nibbles before it is spread out.
     """
 
-    def tally(start: Column) -> Column:
-        members = [F.get(hashes, start + i if i else start) for i in range(unit)]
-        nibbles = [[_shifted(h, bit).bitwiseAND(_EACH_NIBBLE) for h in members] for bit in range(4)]
-        return F.struct(*(reduce(operator.add, n).alias(lane) for n, lane in zip(nibbles, _LANES)))
+    def members(start: Column) -> Column:
+        return F.struct(*(hash_at(start + i if i else start).alias(f"h{i}") for i in range(unit)))
+
+    def tally(hashes: Column) -> Column:
+        def nibbles(bit: int) -> Column:
+            votes = (_shifted(hashes[f"h{i}"], bit).bitwiseAND(_EACH_NIBBLE) for i in range(unit))
+            return reduce(operator.add, votes).alias(_LANES[bit])
+
+        return F.struct(*map(nibbles, range(4)))
 
     def extend(sums: Column, votes: Column) -> Column:
         def lane(bit: int) -> Column:
             added = _shifted(votes[_LANES[bit % 4]], bit - bit % 4).bitwiseAND(15 * _EACH_BYTE)
-            return (F.element_at(sums, -1)[_LANES[bit]] + added).bitwiseAND(63 * _EACH_BYTE)
+            return (sums[0][_LANES[bit]] + added).bitwiseAND(63 * _EACH_BYTE).alias(_LANES[bit])
 
-        return F.array_append(sums, F.struct(*(lane(b).alias(n) for b, n in enumerate(_LANES))))
+        return F.concat(F.array(F.struct(*map(lane, range(8)))), sums)
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - unit, F.lit(0)), F.lit(unit))
+    starts = F.sequence(F.lit(0), F.greatest(count - unit, F.lit(0)), F.lit(unit))
+    tallies = F.transform(F.transform(starts, members), tally)
     nothing = F.struct(*(F.lit(0).cast("long").alias(lane) for lane in _LANES))
-    return F.aggregate(F.transform(starts, tally), F.array(nothing), extend)
+    return F.reverse(F.aggregate(tallies, F.array(nothing), extend))
 
 
 def fingerprint(before: Column, after: Column, size: Column) -> Column:

@@ -21,7 +21,7 @@ def test_fingerprints_are_the_majority_bits_of_their_window(spark, unit):
     spans = [(start, size) for start in range(0, 140, 12) for size in (4, 12, 60)]
     schema = "h array<long>, start int, size int"
     rows = spark.createDataFrame([(hashes, *span) for span in spans], schema)
-    votes = simhash.running_votes(F.col("h"), unit)
+    votes = simhash.running_votes(lambda place: F.get("h", place), F.size("h"), unit)
     edges = (F.get(votes, F.expr(f"int(({at}) / {unit})")) for at in ("start", "start + size"))
     codes = rows.select(simhash.fingerprint(*edges, F.col("size"))).collect()
     for (start, size), (code,) in zip(spans, codes):
@@ -40,7 +40,7 @@ def test_blocks_meet_every_fingerprint_within_the_radius(spark, radius, blocks):
     assert spark.createDataFrame(pairs, "code long, flip long").where(~met).isEmpty()
 
 
-@pytest.mark.parametrize("lengths", [(5, 6, 9, 40), (11, 14, 15, 38, 39, 70, 71, 700)])
+@pytest.mark.parametrize("lengths", [(5, 6, 9, 40), (11, 14, 15), (12, 39, 40, 71, 72, 700)])
 def test_an_item_is_found_wherever_it_stands(documents, benchmark, lengths):
     items = {length: prose(length, length) for length in lengths}
     starts = [*range(13), *range(495, 520), 1023]
