@@ -61,7 +61,8 @@ def fingerprint(before: Column, after: Column, size: Column) -> Column:
         votes = (after[lane].bitwiseOR(64 * _EACH_BYTE) - before[lane]).bitwiseAND(63 * _EACH_BYTE)
         return F.shiftleft(F.shiftright(votes + lift, 6).bitwiseAND(_EACH_BYTE), bit)
 
-    return reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(8)))
+    # If this could be null, a join on it would compute it a second time just to rule that out.
+    return F.zeroifnull(reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(8))))
 
 
 def distance(a: Column, b: Column) -> Column:
