@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import number_rows, or_empty, spread, words
-from footfall.storage import store
+from footfall.storage import broadcast_if_small, store
 
 # The ChatML layout of a message, given its role and its text.
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -155,7 +155,8 @@ def _reply_order(tree: DataFrame) -> DataFrame:
 
     The tour enters a message, visits its replies and leaves it. Every step knows the one
     ``before`` it, and doubling these pointers counts the entries and exits so far in
-    logarithmically many joins. No step is before two others, so the joins have no hot keys.
+    logarithmically many joins, each of the steps that have not got back to their tour's start yet.
+    No step is before two others, so the joins have no hot keys.
     """
     nodes = store(
         number_rows(tree, ["thread", "parent"], ["message"], "rank").withColumn(
@@ -180,19 +181,20 @@ def _reply_order(tree: DataFrame) -> DataFrame:
     )
     arrivals = steps.selectExpr("thread", "end AS start", "step AS before")
     tour = store(steps.join(arrivals, ["thread", "start"], "left").drop("thread", "start", "end"))
-    while not tour.where("before IS NOT NULL").isEmpty():
-        # A step with nothing before it looks for a number of its own that does not exist.
-        sought = F.coalesce("near.before", -1 - F.col("near.step"))
+    finished = tour.where("before IS NULL")
+    while count := (pending := tour.where("before IS NOT NULL")).count():
         tour = store(
-            tour.alias("near")
-            .join(tour.alias("far"), sought == F.col("far.step"), "left")
+            broadcast_if_small(pending, count)
+            .alias("near")
+            .join(finished.union(pending).alias("far"), F.expr("near.before = far.step"))
             .selectExpr(
                 "near.step",
-                "near.entries + coalesce(far.entries, 0) AS entries",
-                "near.exits + coalesce(far.exits, 0) AS exits",
+                "near.entries + far.entries AS entries",
+                "near.exits + far.exits AS exits",
                 "far.before",
             )
         )
-    return nodes.join(tour, 2 * F.col("node") == F.col("step")).selectExpr(
+        finished = finished.union(tour.where("before IS NULL"))
+    return nodes.join(finished, 2 * F.col("node") == F.col("step")).selectExpr(
         *_MESSAGE, "parent", "entries - 1 AS position", "entries - exits - 1 AS depth"
     )
