@@ -5,7 +5,6 @@ Josephson, Wang, Charikar and Li (2007). One more coordinate puts all vectors on
 where the largest inner product is the smallest distance (Neyshabur and Srebro, 2015).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 from heapq import heappop, heappush
@@ -14,8 +13,8 @@ from typing import Self
 import numpy as np
 
 # The perturbations of a table that are considered, and the numbers of hashes per table to try.
-PERTURBATIONS = 128
-HASH_COUNTS = (20, 16, 14, 12, 10, 8, 6, 4, 2, 1)
+PERTURBATIONS = 256
+HASH_COUNTS = (32, 24, 20, 16, 14, 12, 10, 8, 6, 4, 2, 1)
 
 # A slot is this many times as wide as a far neighbour is distant.
 WIDTH_FACTOR = 3.0
@@ -87,20 +86,25 @@ class HashFamily:
         return (slots.astype(np.int64) * multipliers[:, 1:]).sum(axis=2) + multipliers[:, 0]
 
 
-def probe(family: HashFamily, vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """Index the vectors; then, for each query, the rows that any of its probes meets."""
-    keys = family.bucket_keys(vectors).ravel()
-    order = np.argsort(keys)
-    buckets, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
-    members = order // family.tables
-    for first in range(0, len(queries), 64):
-        for wanted in np.sort(family.probe_keys(queries[first : first + 64])):
-            places = np.searchsorted(buckets, wanted) % len(buckets)
-            hit = places[buckets[places] == wanted]
-            entries = np.repeat(starts[hit] + sizes[hit] - np.cumsum(sizes[hit]), sizes[hit])
-            met = np.zeros(len(vectors), bool)
-            met[members[entries + np.arange(len(entries))]] = True
-            yield np.flatnonzero(met)
+class Buckets:
+    """The rows of some buckets, from each row's ``counts`` of consecutive ``keys``."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._sizes = np.unique(keys[order], return_counts=True)
+        self._ends = np.cumsum(self._sizes)
+        self._rows = np.repeat(np.arange(len(counts)), counts)[order]
+        self._row_count = len(counts)
+
+    def visit(self, probes: np.ndarray) -> np.ndarray:
+        """The rows that any of the probes meets, each once and in order."""
+        places = np.searchsorted(self._keys, probes) % len(self._keys)
+        hit = places[self._keys[places] == probes]
+        sizes = self._sizes[hit]
+        entries = np.repeat(self._ends[hit] - np.cumsum(sizes), sizes)
+        met = np.zeros(self._row_count, bool)
+        met[self._rows[entries + np.arange(len(entries))]] = True
+        return np.flatnonzero(met)
 
 
 @cache

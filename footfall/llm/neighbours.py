@@ -1,28 +1,31 @@
 """Nearest neighbours by inner product.
 
-The vectors are dealt into blocks by their ids, so that no bucket or group of copies can overload a
-task. Each block is indexed in hash tables of its own and probed by the queries, block by block.
-The candidates from all tables are merged and scored exactly, and the best of all blocks remain.
+The buckets of all hash tables are dealt into cells, as many as the data need. A vector goes to the
+cells of its buckets and a query to those that it probes, so the shuffle grows with the vectors and
+the queries, not with their product. A cell merges a query's candidates and scores them exactly, and
+the best of all cells remain. One that a hot bucket overfills is cut into blocks.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import flat, supply_package
-from footfall.llm.multiprobe import HashFamily, probe
+from footfall.llm.batches import Batches, bounded, flat, map_batches, nested, supply_package
+from footfall.llm.frames import spread
+from footfall.llm.multiprobe import Buckets, HashFamily
 from footfall.session import shuffle_partitions
-from footfall.storage import store
+from footfall.storage import broadcast_if_small, store
 
-# A block of vectors has about this many components, in this many rows at most.
-BLOCK_VALUES = 1 << 20
-BLOCK_ROWS = 1 << 14
-QUERY_BLOCK_ROWS = 1 << 10
+# About how many numbers the vectors, or the queries with their probes, of one block have at most.
+BLOCK_VALUES = 1 << 23
+
+# Vectors that are hashed or scored at a time, so that they stay in the processor's cache.
+CHUNK_VALUES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Tuning:
     """The index is tuned to find ``recall`` of the true neighbours of ``sample`` queries."""
 
     recall: float = 0.97
-    tables: int = 24
+    tables: int = 8
     sample: int = 128
 
 
@@ -53,7 +56,7 @@ def nearest_neighbours(
     counts. Shorter vectors are padded with zeros. An empty table gives no rows, and other columns
     are ignored.
     """
-    search = _BlockSearch(_usable(vectors, id_col, vector_col), k)
+    search = _Search(_usable(vectors, id_col, vector_col), k)
     queries = _usable(queries, id_col, vector_col)
     family = search.tune(queries, tuning) if tuning else None
     found = search.best(queries, family)
@@ -84,14 +87,13 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-class _BlockSearch:
+class _Search:
     def __init__(self, vectors: DataFrame, k: int):
         if k < 1:
             raise ValueError("k must be at least 1")
         self._vectors, self._k = vectors, k
         sizes = vectors.agg(F.count("*"), F.max("dimensions"), F.max("norm")).first()
-        count, self._dimensions, self._max_norm = sizes[0], sizes[1] or 1, sizes[2]
-        self._blocks = math.ceil(count * max(self._dimensions / BLOCK_VALUES, 1 / BLOCK_ROWS)) or 1
+        self._count, self._dimensions, self._max_norm = sizes[0], sizes[1] or 1, sizes[2]
 
     def tune(self, queries: DataFrame, tuning: Tuning) -> HashFamily | None:
         """Fit the family to a sample of the queries and their true neighbours among all rows."""
@@ -107,45 +109,77 @@ class _BlockSearch:
 
     def best(self, queries: DataFrame, family: HashFamily | None) -> DataFrame:
         """The best of the rows that the family's probes meet, or of all rows without a family."""
-        spark = queries.sparkSession
-        supply_package(spark)
-        query_blocks = math.ceil(queries.count() / QUERY_BLOCK_ROWS) or 1
+        supply_package(queries.sparkSession)
+        stored = self._routed(self._vectors, family, probing=False)
+        asking = self._routed(queries, family, probing=True)
+        values = F.sum(F.size("keys") + self._dimensions)
+        blocks, query_blocks = (
+            rows.groupBy("cell").agg(F.ceil(values / BLOCK_VALUES).alias(name))
+            for rows, name in ((stored, "blocks"), (asking, "query_blocks"))
+        )
+        cells = broadcast_if_small(blocks.join(query_blocks, "cell"))
 
-        def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+        def paired(rows: DataFrame, own: str, other: str) -> GroupedData:
             return (
-                rows.select("id", "vector", F.pmod(F.hash("id"), F.lit(own_count)).alias(own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-                .repartition(shuffle_partitions(spark), "block", "query_block")
-                .groupBy("block", "query_block")
+                rows.join(cells, "cell")
+                .withColumn(own, F.pmod(F.hash("id"), F.col(f"{own}s")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                .selectExpr("array(cell, block, query_block) AS pair", "id", "vector", "keys")
+                .repartition(shuffle_partitions(rows.sparkSession), "pair")
+                .groupBy("pair")
             )
 
+        left, right = paired(stored, "block", "query_block"), paired(asking, "query_block", "block")
+        search = _block_search(self._dimensions, self._k)
         scored = (
-            cells(self._vectors, "block", self._blocks, "query_block", query_blocks)
-            .cogroup(cells(queries, "query_block", query_blocks, "block", self._blocks))
-            .applyInArrow(
-                _cell_search(family, self._dimensions, self._k),
-                "query_id long, id long, score double",
-            )
+            left.cogroup(right)
+            .applyInArrow(search, "query_id long, id long, score double")
+            .dropDuplicates(["query_id", "id"])
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return scored.select("query_id", rank, "id", "score").where(F.col("rank") <= self._k)
 
-
-def _cell_search(family: HashFamily | None, dimensions: int, k: int):
+    def _routed(self, rows: DataFrame, family: HashFamily | None, probing: bool) -> DataFrame:
+        """``id, vector, cell, keys``: a row for each cell with some of its buckets or probes."""
+        if family is None:
+            return rows.selectExpr("id", "vector", "0L AS cell", "array(0L) AS keys")
+        dimensions = self._dimensions
+        cell_count = math.ceil(1.25 * self._count * family.tables * (dimensions + 1) / BLOCK_VALUES)
+
+        def route(batches: Batches) -> Batches:
+            for batch in bounded(batches, "vector", min(CHUNK_VALUES, 256 * dimensions)):
+                table = pa.table(batch)
+                if probing:
+                    keys = family.probe_keys(_directions(table, dimensions))
+                else:
+                    keys = family.bucket_keys(_matrix(table, dimensions))
+                places = (np.arange(len(batch))[:, None] * cell_count + keys % cell_count).ravel()
+                distinct, counts = np.unique(places, return_counts=True)
+                yield (
+                    batch.take(distinct // cell_count)
+                    .append_column("cell", pa.array(distinct % cell_count))
+                    .append_column("keys", nested(keys.ravel()[np.argsort(places)], counts))
+                )
+
+        rows = spread(rows).select("id", "vector")
+        schema = f"id long, vector {rows.dtypes[1][1]}, cell long, keys array<long>"
+        return map_batches(rows, route, schema)
+
+
+def _block_search(dimensions: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(block: pa.Table, queries: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
+        block, queries = block.sort_by("id"), queries if len(block) else queries.slice(0, 0)
         ids, vectors = block["id"].to_numpy(), _matrix(block, dimensions)
-        if family and len(block):
-            candidates = probe(family, vectors, _directions(queries, dimensions))
-        else:
-            candidates = repeat(np.arange(len(block)))
+        buckets = Buckets(*flat(block["keys"].combine_chunks()))
         found = [(ids[:0], ids[:0], np.empty(0))]
-        asked = zip(queries["id"].to_numpy(), _matrix(queries, dimensions), candidates)
-        for query_id, query, rows in asked:
+        asked = zip(queries["id"].to_numpy(), _matrix(queries, dimensions), queries["keys"])
+        for query_id, query, probes in asked:
+            rows = buckets.visit(probes.values.to_numpy())
             rows = rows[ids[rows] != query_id]
+            chunks = np.array_split(rows, 1 + len(rows) * dimensions // CHUNK_VALUES)
             # Unlike a matrix product, this sums every row in the same order, so that copies tie.
-            scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+            scores = np.concatenate([np.einsum("ij,j", vectors.take(c, 0), query) for c in chunks])
             if len(rows) > k:
                 contending = scores >= np.partition(scores, -k)[-k]
                 rows, scores = rows[contending], scores[contending]

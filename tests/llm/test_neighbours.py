@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from footfall.llm import neighbours, queries
-from footfall.llm.multiprobe import HashFamily, probe
+from footfall.llm.multiprobe import Buckets, HashFamily
 from footfall.llm.neighbours import measure_recall, nearest_neighbours
 from tests.llm.corpus import table_rows
 from tests.support import bag
@@ -24,16 +24,16 @@ def test_probing_starts_at_home_and_reads_a_small_part_of_clustered_data():
     truth = np.argsort(-(vectors[:200] @ vectors.T))[:, :10]
     family = HashFamily(24, 1.0, 8).tuned(vectors[:100], list(vectors[truth[:100]]), 0.97)
     unseen = vectors[100:200]
-    candidates = list(probe(family, vectors, unseen))
+    buckets = Buckets(family.bucket_keys(vectors).ravel(), np.full(len(vectors), 8))
+    candidates = list(map(buckets.visit, family.probe_keys(unseen)))
     assert np.mean([np.isin(best, rows) for best, rows in zip(truth[100:], candidates)]) > 0.9
     assert np.mean([len(rows) for rows in candidates]) < 0.05 * len(vectors)
     assert family.probes > 8
     assert (np.sort(family.probe_keys(unseen)[:, :8]) == np.sort(family.bucket_keys(unseen))).all()
 
 
-def test_recall_over_several_blocks_of_uneven_norms(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 700)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 200)
+def test_recall_over_many_cells_of_uneven_norms(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 40_000)
     matrix = clustered(2000) * np.random.default_rng(1).uniform(0.2, 3, (2000, 1))
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
     asked = vectors.where("vec_id < 500")
@@ -56,7 +56,8 @@ def test_odd_rows(spark):
     assert nearest_neighbours(vectors, vectors.limit(0), 3).isEmpty()
 
 
-def test_copies_tie_towards_the_smaller_id(spark):
+def test_copies_in_a_hot_bucket_tie_towards_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 2000)
     vectors = spark.createDataFrame([(n, clustered(40)[0].tolist()) for n in range(300)], VECTORS)
     found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 200)"), 2).drop("score")
     assert bag(found) == bag([(1, 1, 0), (1, 2, 2), (200, 1, 0), (200, 2, 1)])
