@@ -4,6 +4,10 @@ Documents with equal n-gram sets first collapse into one node. The nodes' MinHas
 shuffled into buckets, and only texts that share a bucket are read again and compared on their full
 sets. A large bucket is cut into blocks, and each two blocks form a tile of their own. Links never
 become rows: a tile reports how many each node has there, and one node of its connected group.
+
+A great many near copies would fill a large bucket in nearly every band. They are gathered into a
+crowd, which is verified once instead. Those of its members that lie close to its consensus are
+proven to link to each other by the triangle inequality, so only the others need tiles.
 """
 
 from collections.abc import Iterator
@@ -33,6 +37,8 @@ BLOCK_NGRAMS = 1 << 19
 # Words hashed at a time; this many stay in the processor's cache for all permutations.
 BATCH_WORDS = 1 << 16
 
+_BUCKET = ["band", "bucket"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -117,10 +123,12 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _tiles(nodes, documents.select(*columns))
+    texts = documents.select(*columns)
+    members, proven = _settle_crowds(_bucket_members(nodes), texts, similarity)
     verify = partial(_verify, similarity=similarity)
     reports = store(
-        map_batches(tiles, verify, "source long, target long, links long")
+        map_batches(_tiles(members, texts), verify, "source long, target long, links long")
+        .union(proven)
         .groupBy("source", "target")
         .agg(F.sum("links").alias("links"))
     )
@@ -161,40 +169,148 @@ def _sketch(batches: Batches, n: int, banding: Banding) -> Batches:
         )
 
 
-def _tiles(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The nodes of every tile, next to each other, with their words and ``earlier`` bands."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """A row for each node in each bucket that it shares, with its ``earlier`` bands."""
     banded = nodes.select("*", F.posexplode("bands").alias("band", "bucket"))
-    size = F.col("size")
-    blocks = F.greatest(F.ceil(size / BLOCK_NODES), F.ceil(F.col("ngrams") / BLOCK_NGRAMS))
     buckets = (
-        banded.groupBy("band", "bucket")
+        banded.groupBy(_BUCKET)
         .agg(
             F.count("*").alias("size"),
-            F.sum("ngrams").alias("ngrams"),
+            _block_count().alias("blocks"),
             F.min("node").alias("first_member"),
             F.bit_xor(F.xxhash64("node")).alias("members"),
         )
-        .where(size > 1)
+        .where("size > 1")
         # Close copies meet in many bands. Buckets of the very same nodes add nothing to the first.
-        .groupBy("size", "ngrams", "first_member", "members")
+        .groupBy("size", "blocks", "first_member", "members")
         .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
-        .select("band", "bucket", F.least(blocks, size).alias("blocks"))
+        .drop("members")
     )
-    members = store(
-        banded.join(broadcast_if_small(buckets), ["band", "bucket"])
-        .withColumn("earlier", F.slice("bands", 1, F.col("band")))
-        .drop("digest", "ngrams", "bands")
+    return store(
+        banded.join(broadcast_if_small(buckets), _BUCKET)
+        .withColumns({"earlier": F.slice("bands", 1, F.col("band")), "block": _block("blocks")})
+        .drop("digest", "bands")
     )
-    wanted = broadcast_if_small(members.select("key", "node").distinct())
-    texts = documents.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+
+
+def _block_count() -> Column:
+    """Aggregate: into how many blocks the nodes of a group are cut."""
+    wanted = F.greatest(F.count("*") / BLOCK_NODES, F.sum("ngrams") / BLOCK_NGRAMS)
+    return F.least(F.ceil(wanted), F.count("*"))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _settle_crowds(
+    members: DataFrame, documents: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members that still need tiles, and reports of the links within the crowds' cores.
+
+    A crowd acts as a bucket of a band before all others, so any choice of crowds is correct.
+    """
+    crowds = _crowds(members.where(F.col("size") > BLOCK_NODES))
+    if crowds is None:
+        return members, members.limit(0).select("node", "node", "copies")
+    crowds = store(crowds.join(_cores(crowds, documents, similarity), "node", "left").fillna(False))
+    core = F.col("in_core")
+    sizes = (
+        crowds.groupBy("crowd", core)
+        .agg(_block_count(), F.sum("copies"), F.min("node"))
+        .toDF("crowd", "in_core", "blocks", "rows", "node")
+        .groupBy("crowd")
+        .agg(
+            F.sum(F.when(core, 0).otherwise(F.col("blocks"))).alias("fringe_blocks"),
+            F.sum(F.when(core, F.col("blocks")).otherwise(0)).alias("core_blocks"),
+            F.sum(F.when(core, F.col("rows"))).alias("core_rows"),
+            F.min(F.when(core, F.col("node"))).alias("core_node"),
+        )
+    )
+    sized = crowds.join(broadcast_if_small(sizes), "crowd")
+    proven = sized.where(core).selectExpr("node", "core_node", "core_rows - copies AS links")
+    # The core's blocks come after the others, and meet only those.
+    fringe = F.col("fringe_blocks")
+    block = F.when(core, fringe + _block("core_blocks")).otherwise(_block("fringe_blocks"))
+    in_crowds = sized.where(fringe > 0).select(
+        "key",
+        "node",
+        "copies",
+        F.lit(-1).alias("band"),
+        F.col("crowd").alias("bucket"),
+        F.array().cast("array<long>").alias("earlier"),
+        block.alias("block"),
+        (fringe + F.when(core, 0).otherwise(F.col("core_blocks"))).alias("blocks"),
+    )
+
+    label = F.coalesce("crowd", -1 - F.col("node"))
+    labelled = members.join(broadcast_if_small(crowds.select("node", "crowd")), "node", "left")
+    settled = labelled.groupBy(_BUCKET).agg((F.min(label) == F.max(label)).alias("in_one_crowd"))
+    in_buckets = (
+        labelled.join(broadcast_if_small(settled.where("in_one_crowd")), _BUCKET, "anti")
+        .withColumn("earlier", F.array_prepend("earlier", label))
+        .select(in_crowds.columns)
+    )
+    return store(in_buckets.union(in_crowds)), proven.where("links > 0")
+
+
+def _crowds(hot: DataFrame) -> DataFrame | None:
+    """The nodes of large buckets that overlap so much that all their pairs cost less at once."""
+    if hot.isEmpty():
+        return None
+    labels = hot.groupBy("node").agg(F.min("first_member").alias("crowd"))
+    bucket_labels = hot.join(labels, "node").groupBy(_BUCKET).agg(F.min("crowd").alias("crowd"))
+    nodes = store(
+        hot.join(broadcast_if_small(bucket_labels), _BUCKET)
+        .groupBy("node", "key", "copies", "ngrams")
+        .agg(F.min("crowd").alias("crowd"), F.sum("size").alias("partners"))
+    )
+    costs = nodes.groupBy("crowd").agg((F.count("*") <= F.avg("partners")).alias("cheaper"))
+    return nodes.join(broadcast_if_small(costs.where("cheaper")), "crowd", "semi")
+
+
+def _cores(crowds: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, in_core``: whether a node is within half a link's distance of its crowd's consensus.
+
+    The consensus is the set of the n-grams that most of the crowd's nodes have.
+    """
+    n, tokens = similarity.ngram_words, F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(1)))
+    ngrams = F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at, n))))
+    held = store(
+        crowds.join(_texts(crowds, documents), "node")
+        .withColumn("words", _word_hashes())
+        .select("crowd", "node", "ngrams", F.explode(ngrams).alias("ngram"))
+    )
+    half = crowds.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
+    counts = held.groupBy("crowd", "ngram").count()
+    consensus = store(counts.join(broadcast_if_small(half), "crowd").where("count > half"))
+    consensus_sizes = consensus.groupBy("crowd").agg(F.count("*").alias("consensus"))
+    distance = 1 - F.expr("count / (ngrams + consensus - count)")
+    return (
+        held.join(broadcast_if_small(consensus, consensus.count()), ["crowd", "ngram"], "semi")
+        .groupBy("crowd", "node", "ngrams")
+        .count()
+        .join(broadcast_if_small(consensus_sizes), "crowd")
+        .select("node", (2 * distance < 1 - similarity.threshold - 1e-9).alias("in_core"))
+    )
+
+
+def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, text`` once for each of the nodes."""
+    wanted = broadcast_if_small(nodes.select("key", "node").distinct())
+    return documents.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+
+
+def _tiles(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The nodes of every tile, next to each other. A member's block meets the first ``blocks``."""
     block, other = F.col("block"), F.col("other")
-    tile = F.array("band", "bucket", F.least(block, other), F.greatest(block, other))
+    tile = F.array(*_BUCKET, F.least(block, other), F.greatest(block, other))
     return (
-        members.join(texts, "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        members.join(_texts(members, documents), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(tile.alias("tile"), "block", "node", "copies", "earlier", "text")
-        .repartition(shuffle_partitions(nodes.sparkSession), "tile")
+        .repartition(shuffle_partitions(members.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")
         .withColumn("words", _word_hashes())
         .drop("text")

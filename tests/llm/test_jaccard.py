@@ -47,11 +47,11 @@ def test_overlaps_add_up_over_several_matrices(monkeypatch):
     assert jaccard_matrix([np.array(sorted(s), np.uint64) for s in sets]).tolist() == expected
 
 
-@pytest.mark.parametrize("block_nodes", [512, 16])
+@pytest.mark.parametrize("block_nodes", [512, 16, 1])
 def test_links_and_classes_equal_brute_force(documents, monkeypatch, block_nodes):
     monkeypatch.setattr(jaccard, "BLOCK_NODES", block_nodes)
     base, chain, draw = prose("base", 150), prose("chain", 400), random.Random(0)
-    texts = [joined(edited(base, *draw.sample(range(150), draw.randrange(4)))) for _ in range(200)]
+    texts = [joined(edited(base, *draw.sample(range(150), draw.randrange(4)))) for _ in range(120)]
     texts += [joined(chain[start : start + 94]) for start in range(0, 300, 10)]
     texts += [joined(prose("edge", length)) for length in (104, 84, 67)]
     texts += [joined(base[:20], prose(n, 30)) for n in range(50)]
@@ -59,6 +59,21 @@ def test_links_and_classes_equal_brute_force(documents, monkeypatch, block_nodes
     assert bag(jaccard_join(documents(texts.items()))) == bag(brute_force(texts))
 
 
+def test_a_tight_crowd_is_linked_without_tiles(documents, monkeypatch):
+    tile_rows, tiles = [], jaccard._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    base = prose("base", 150)
+    texts = [joined(base[: n % 150], [f"x{n}"], base[n % 150 + 1 :]) for n in range(3000)]
+    result = jaccard_join(documents(enumerate(texts + texts[:5])))
+    assert bag(result) == bag([(doc, 0, 3004) for doc in range(3005)])
+    assert tile_rows == [0]
+
+
 def test_odd_rows(documents):
     long, text, other = prose("long", 200_000), joined(prose(1, 40)), joined(prose(2, 40))
     rows_and_results = [
