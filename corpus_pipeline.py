@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept. ``run`` writes them as Parquet in
 between, in the folder that ``spark.checkpoint.dir`` names, so that no stage is computed twice.
+All stages pass extra columns on, whatever their names, and leave an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.llm import pieces
 from footfall.llm.batches import tokenizer_file
 from footfall.llm.decontamination import drop_contaminated
-from footfall.llm.frames import or_empty
+from footfall.llm.frames import or_empty, private_name
 from footfall.llm.jaccard import keep_one_per_class
 from footfall.llm.languages import fit_languages, keep_identified
 from footfall.llm.queries import PIECE_MODEL
@@ -19,26 +20,44 @@ from footfall.storage import store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages that their labels teach."""
+    """Keep the documents that are mostly in one of the languages that their labels teach.
+
+    Null and empty texts and those without a letter go, and so does everything if no row has a
+    ``lang``. A text of any length is judged whole and by itself, so nulls in other columns and
+    repeated rows make no difference to it. A tie between two languages stays.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies, compared on their whole texts.
+
+    The smallest id stays, a null id last, and of repeated rows one. Null and empty texts are
+    copies of each other.
+    """
     return keep_one_per_class(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item anywhere in their text.
+
+    Null and empty texts stay. Rows with a null or shared id, repeated ones too, are each judged by
+    their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids, and say whether they decode to it exactly."""
-    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL), decoded_col="decoded")
-    lossless = F.col("decoded") == or_empty("text")
+    """Replace each whole text by its piece ``ids``, and add ``n_tokens`` and ``lossless``.
+
+    The latter says whether the ids decode to the very text. Null counts as empty and has no ids.
+    Every row stays, and columns named like these three are replaced.
+    """
+    decoded = private_name("decoded")
+    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL), decoded_col=decoded)
+    lossless = F.col(decoded) == or_empty("text")
     summary = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}
-    return encoded.withColumns(summary).drop("text", "decoded")
+    return encoded.withColumns(summary).drop("text", decoded)
 
 
 STAGES = [
