@@ -5,7 +5,8 @@ from footfall.llm.batches import tokenizer_file
 from footfall.llm.queries import PIECE_MODEL
 from footfall.sources.tables import read_table
 from footfall.storage import store
-from tests.llm.corpus import table_rows
+from tests.llm.corpus import joined, prose, table_rows
+from tests.support import bag
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tiny_tables):
@@ -35,6 +36,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_tables):
     assert docs.count() > 0.8 * len(rows)
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tiny_tables):
+    twice, unnamed, long = joined(prose(1, 50)), joined(prose(2, 50)), joined(prose(3, 120_000))
+    rows = [(1, twice, "xx"), (1, twice, "xx"), (None, unnamed, "xx"), (1, long, "xx")]
+    rows += [(2, "", "xx"), (None, None, None)]
+    clashing = ["score", "lang_pred", "key", "node", "count", "document", "words", "decoded"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in [*clashing, "ids"]))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, tiny_tables))
+    expected = [(doc, True, *["mine"] * len(clashing)) for doc in (1, 1, None)]
+    assert bag(docs.select("doc_id", "lossless", *clashing)) == bag(expected)
+
+
 def test_an_empty_corpus_stays_empty(spark, tiny_tables, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, tiny_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
