@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Counters run modulo 64, which leaves two spare bits in each byte and limits a window's words.
 MAX_WINDOW = 63
 
+# Appending to an array copies it, so the sums are collected in short runs of this many.
+_RUN = 12
+
 _EACH_BYTE = 0x0101010101010101
 _EACH_NIBBLE = 0x1111111111111111
 _LANES = [f"lane{bit}" for bit in range(8)]
@@ -41,14 +44,19 @@ def running_votes(hash_at: Callable[[Column], Column], count: Column, unit: int)
     def extend(sums: Column, votes: Column) -> Column:
         def lane(bit: int) -> Column:
             added = _shifted(votes[_LANES[bit % 4]], bit - bit % 4).bitwiseAND(15 * _EACH_BYTE)
-            return (sums[0][_LANES[bit]] + added).bitwiseAND(63 * _EACH_BYTE).alias(_LANES[bit])
+            total = F.element_at(sums, -1)[_LANES[bit]] + added
+            return total.bitwiseAND(63 * _EACH_BYTE).alias(_LANES[bit])
+
+        return F.array_append(sums, F.struct(*map(lane, range(8))))
 
-        return F.concat(F.array(F.struct(*map(lane, range(8)))), sums)
+    def extend_by_run(sums: Column, first: Column) -> Column:
+        starts = F.sequence(first, F.least(first + (_RUN - 1) * unit, last), F.lit(unit))
+        tallies = F.transform(F.transform(starts, members), tally)
+        return F.concat(sums, F.slice(F.aggregate(tallies, F.slice(sums, -1, 1), extend), 2, _RUN))
 
-    starts = F.sequence(F.lit(0), F.greatest(count - unit, F.lit(0)), F.lit(unit))
-    tallies = F.transform(F.transform(starts, members), tally)
-    nothing = F.struct(*(F.lit(0).cast("long").alias(lane) for lane in _LANES))
-    return F.reverse(F.aggregate(tallies, F.array(nothing), extend))
+    last = F.greatest(count - unit, F.lit(0))
+    nothing = F.array(F.struct(*(F.lit(0).cast("long").alias(lane) for lane in _LANES)))
+    return F.aggregate(F.sequence(F.lit(0), last, F.lit(_RUN * unit)), nothing, extend_by_run)
 
 
 def fingerprint(before: Column, after: Column, size: Column) -> Column:
