@@ -115,7 +115,10 @@ def _passages(parsed: DataFrame) -> DataFrame:
         return F.slice(lines, start + 1, end - start)
 
     bodies = F.col("paragraph.body")
-    units = F.array_union(F.split(F.array_join(bodies, " "), _SENTENCE_END), bodies)
+    sentences = F.split(F.array_join(bodies, " "), _SENTENCE_END)
+    # Lines that consist of whole sentences need no hashes of their own.
+    unwrapped = F.forall(bodies, lambda body: F.right(body, F.lit(1)).isin("", *".!?"))
+    units = F.array_union(sentences, F.when(unwrapped, F.array()).otherwise(bodies))
     return (
         parsed.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(lines)), ends_paragraph))
         .select(*_MESSAGE, F.explode(F.transform(ends, paragraph)).alias("paragraph"))
