@@ -60,17 +60,18 @@ def fit_languages(
 
     Each task sums its own counts, so the shuffle and the model are bounded by the buckets.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    names = sorted(row.lang for row in rows.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    labels = rows.select("lang").dropna().distinct()
+    names = sorted(row.lang for row in labels.take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
 
     def count(batches: Batches) -> Batches:
         totals: dict[str, np.ndarray] = {}
         for batch in bounded(batches, "text", BATCH_BYTES):
-            labels, texts = batch["lang"].tolist(), texts_of(batch["text"])
-            for lang in set(labels):
-                own = [_letters(text) for text, label in zip(texts, labels) if label == lang]
+            langs, texts = batch["lang"].tolist(), texts_of(batch["text"])
+            for lang in set(langs):
+                own = [_letters(text) for text, label in zip(texts, langs) if label == lang]
                 for buckets in _ngram_buckets(np.concatenate(own), 1 << 14):
                     seen = np.bincount(buckets.ravel(), minlength=_PADDING + 1)[:_PADDING]
                     totals[lang] = totals.get(lang, 0) + seen
@@ -78,7 +79,8 @@ def fit_languages(
             used = np.flatnonzero(total)
             yield pa.record_batch({"cell": used * len(names) + names.index(lang), "n": total[used]})
 
-    sums = map_batches(spread(rows), count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    partial_sums = map_batches(spread(rows.dropna()), count, "cell long, n long")
+    sums = partial_sums.groupBy("cell").sum("n").toArrow()
     counts = np.zeros((_PADDING + 1, len(names)), np.float32)
     counts.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     learned = counts.any(axis=0)
