@@ -31,7 +31,7 @@ from footfall.session import shuffle_partitions
 from footfall.storage import broadcast_if_small, store
 
 # What a block of a bucket holds on average, at most. A tile is two blocks.
-BLOCK_NODES = 512
+BLOCK_NODES = 256
 BLOCK_NGRAMS = 1 << 19
 
 # Words hashed at a time; this many stay in the processor's cache for all permutations.
@@ -305,12 +305,16 @@ def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, documents: DataFrame) -> DataFrame:
     """The nodes of every tile, next to each other. A member's block meets the first ``blocks``."""
     block, other = F.col("block"), F.col("other")
-    tile = F.array(*_BUCKET, F.least(block, other), F.greatest(block, other))
+    low, high = F.least(block, other), F.greatest(block, other)
+    tile = F.array(*_BUCKET, low, high)
+    # The tiles of one bucket go to consecutive tasks, where a hash would put some together.
+    tasks = shuffle_partitions(members.sparkSession)
+    task = F.pmod(F.hash(*_BUCKET) + F.shiftright(high * (high + 1), 1) + low, F.lit(tasks))
     return (
         members.join(_texts(members, documents), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(tile.alias("tile"), "block", "node", "copies", "earlier", "text")
-        .repartition(shuffle_partitions(members.sparkSession), "tile")
+        .repartitionById(tasks, task.cast("int"))
         .sortWithinPartitions("tile", "node")
         .withColumn("words", _word_hashes())
         .drop("text")
