@@ -10,7 +10,7 @@ crowd, which is verified once instead. Those of its members that lie close to it
 proven to link to each other by the triangle inequality, so only the others need tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -38,6 +38,7 @@ BLOCK_NGRAMS = 1 << 19
 BATCH_WORDS = 1 << 16
 
 _BUCKET = ["band", "bucket"]
+_Lookup = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -133,9 +134,9 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
         .agg(F.sum("links").alias("links"))
     )
     links = reports.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    components = connected_components(reports.where("source != target"))
+    components = connected_components(reports.where("source != target")).join(links, "node")
     linked = store(
-        nodes.join(broadcast_if_small(components.join(links, "node")), "node", "left")
+        nodes.join(broadcast_if_small(components, reports.count()), "node", "left")
         .selectExpr(
             "digest",
             "key",
@@ -145,8 +146,9 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
         .where("n_links > 0")
     )
     heads = linked.groupBy("component").agg(F.min("key").alias("head"))
-    classes = linked.join(broadcast_if_small(heads), "component").drop("key", "component")
-    return sketches.join(broadcast_if_small(classes), "digest", "left").selectExpr(
+    count = linked.count()
+    classes = linked.join(broadcast_if_small(heads, count), "component").drop("key", "component")
+    return sketches.join(broadcast_if_small(classes, count), "digest", "left").selectExpr(
         "key", "coalesce(head, key) AS head", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -210,10 +212,14 @@ def _settle_crowds(
 
     A crowd acts as a bucket of a band before all others, so any choice of crowds is correct.
     """
-    crowds = _crowds(members.where(F.col("size") > BLOCK_NODES))
-    if crowds is None:
+    hot = members.where(F.col("size") > BLOCK_NODES)
+    if not (hot_count := hot.count()):
         return members, members.limit(0).select("node", "node", "copies")
-    crowds = store(crowds.join(_cores(crowds, documents, similarity), "node", "left").fillna(False))
+    # No table with a row for each large bucket, or each crowd, can be longer than this.
+    lookup = partial(broadcast_if_small, row_count=hot_count // BLOCK_NODES)
+    crowds = _crowds(hot, lookup)
+    cores = _cores(crowds, documents, similarity, lookup)
+    crowds = store(crowds.join(cores, "node", "left").fillna(False))
     core = F.col("in_core")
     sizes = (
         crowds.groupBy("crowd", core)
@@ -227,7 +233,7 @@ def _settle_crowds(
             F.min(F.when(core, F.col("node"))).alias("core_node"),
         )
     )
-    sized = crowds.join(broadcast_if_small(sizes), "crowd")
+    sized = crowds.join(lookup(sizes), "crowd")
     proven = sized.where(core).selectExpr("node", "core_node", "core_rows - copies AS links")
     # The core's blocks come after the others, and meet only those.
     fringe = F.col("fringe_blocks")
@@ -244,7 +250,8 @@ def _settle_crowds(
     )
 
     label = F.coalesce("crowd", -1 - F.col("node"))
-    labelled = members.join(broadcast_if_small(crowds.select("node", "crowd")), "node", "left")
+    labels = broadcast_if_small(crowds.select("node", "crowd"), crowds.count())
+    labelled = members.join(labels, "node", "left")
     settled = labelled.groupBy(_BUCKET).agg((F.min(label) == F.max(label)).alias("in_one_crowd"))
     in_buckets = (
         labelled.join(broadcast_if_small(settled.where("in_one_crowd")), _BUCKET, "anti")
@@ -254,22 +261,22 @@ def _settle_crowds(
     return store(in_buckets.union(in_crowds)), proven.where("links > 0")
 
 
-def _crowds(hot: DataFrame) -> DataFrame | None:
+def _crowds(hot: DataFrame, lookup: _Lookup) -> DataFrame:
     """The nodes of large buckets that overlap so much that all their pairs cost less at once."""
-    if hot.isEmpty():
-        return None
     labels = hot.groupBy("node").agg(F.min("first_member").alias("crowd"))
     bucket_labels = hot.join(labels, "node").groupBy(_BUCKET).agg(F.min("crowd").alias("crowd"))
     nodes = store(
-        hot.join(broadcast_if_small(bucket_labels), _BUCKET)
+        hot.join(lookup(bucket_labels), _BUCKET)
         .groupBy("node", "key", "copies", "ngrams")
         .agg(F.min("crowd").alias("crowd"), F.sum("size").alias("partners"))
     )
     costs = nodes.groupBy("crowd").agg((F.count("*") <= F.avg("partners")).alias("cheaper"))
-    return nodes.join(broadcast_if_small(costs.where("cheaper")), "crowd", "semi")
+    return nodes.join(lookup(costs.where("cheaper")), "crowd", "semi")
 
 
-def _cores(crowds: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _cores(
+    crowds: DataFrame, documents: DataFrame, similarity: Similarity, lookup: _Lookup
+) -> DataFrame:
     """``node, in_core``: whether a node is within half a link's distance of its crowd's consensus.
 
     The consensus is the set of the n-grams that most of the crowd's nodes have.
@@ -284,21 +291,21 @@ def _cores(crowds: DataFrame, documents: DataFrame, similarity: Similarity) -> D
     )
     half = crowds.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
     counts = held.groupBy("crowd", "ngram").count()
-    consensus = store(counts.join(broadcast_if_small(half), "crowd").where("count > half"))
+    consensus = store(counts.join(lookup(half), "crowd").where("count > half"))
     consensus_sizes = consensus.groupBy("crowd").agg(F.count("*").alias("consensus"))
     distance = 1 - F.expr("count / (ngrams + consensus - count)")
     return (
         held.join(broadcast_if_small(consensus, consensus.count()), ["crowd", "ngram"], "semi")
         .groupBy("crowd", "node", "ngrams")
         .count()
-        .join(broadcast_if_small(consensus_sizes), "crowd")
+        .join(lookup(consensus_sizes), "crowd")
         .select("node", (2 * distance < 1 - similarity.threshold - 1e-9).alias("in_core"))
     )
 
 
 def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """``node, text`` once for each of the nodes."""
-    wanted = broadcast_if_small(nodes.select("key", "node").distinct())
+    wanted = broadcast_if_small(nodes.select("key", "node").distinct(), nodes.count())
     return documents.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
 
 
