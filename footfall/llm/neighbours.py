@@ -143,7 +143,8 @@ class _Search:
     def _routed(self, rows: DataFrame, family: HashFamily | None, probing: bool) -> DataFrame:
         """``id, vector, cell, keys``: a row for each cell with some of its buckets or probes."""
         if family is None:
-            return rows.selectExpr("id", "vector", "0L AS cell", "array(0L) AS keys")
+            # A plain constant would turn the joins on the cell into nested loops.
+            return rows.selectExpr("id", "vector", "explode(array(0L)) AS cell", "array(0L) keys")
         dimensions = self._dimensions
         cell_count = math.ceil(1.25 * self._count * family.tables * (dimensions + 1) / BLOCK_VALUES)
 
