@@ -24,8 +24,8 @@ from footfall.llm.frames import private_name, spread
 BATCH_BYTES = 1 << 20
 
 # Segments whose ids a worker remembers, and the characters that they may have in all.
-MAX_SEGMENTS = 600_000
-MAX_SEGMENT_CHARS = 8_000_000
+MAX_SEGMENTS = 300_000
+MAX_SEGMENT_CHARS = 4_000_000
 
 # Besides every segment that is merged, every so-manyth text of a batch is checked as a whole.
 CHECK_EVERY = 32
@@ -199,12 +199,15 @@ class _Segments(dict):
         return packed
 
     def take_news(self) -> tuple[list[str], list[list[int]]]:
-        """The segments merged since the last call, with their ids. Empties a full memory."""
+        """The segments merged since the last call, with their ids.
+
+        A full memory forgets its latest quarter, as frequent segments tend to be met early.
+        """
         news, self._news = self._news, {}
         self._chars += sum(map(len, news))
         if len(self) > MAX_SEGMENTS or self._chars > MAX_SEGMENT_CHARS:
-            self.clear()
-            self._chars = 0
+            while len(self) > 0.75 * MAX_SEGMENTS or self._chars > 0.75 * MAX_SEGMENT_CHARS:
+                self._chars -= len(self.popitem()[0])
         return list(news), list(news.values())
 
 
