@@ -17,14 +17,20 @@ from footfall.storage import Location, new_shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this package, which executors need not have installed."""
-    supply_package(rows.sparkSession)
+    """``mapInArrow`` for functions of this package, which executors need not have installed.
+
+    A session that does not limit the bytes of an Arrow batch gets a limit that suits long texts.
+    """
+    spark = rows.sparkSession
+    supply_package(spark)
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, "2m"))
     return rows.mapInArrow(function, schema)
 
 

@@ -47,7 +47,7 @@ def test_overlaps_add_up_over_several_matrices(monkeypatch):
     assert jaccard_matrix([np.array(sorted(s), np.uint64) for s in sets]).tolist() == expected
 
 
-@pytest.mark.parametrize("block_nodes", [512, 16, 1])
+@pytest.mark.parametrize("block_nodes", [256, 16, 1])
 def test_links_and_classes_equal_brute_force(documents, monkeypatch, block_nodes):
     monkeypatch.setattr(jaccard, "BLOCK_NODES", block_nodes)
     base, chain, draw = prose("base", 150), prose("chain", 400), random.Random(0)
