@@ -7,7 +7,6 @@ here, and every batch is held against the library before it is passed on.
 import re
 from array import array
 from collections.abc import Callable, Collection
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -23,7 +22,7 @@ from footfall.llm.frames import private_name, spread
 
 BATCH_BYTES = 1 << 20
 
-# Segments whose ids a worker remembers, and the characters that they may have in all.
+# Segments whose ids a task remembers, and the characters that they may have in all.
 MAX_SEGMENTS = 300_000
 MAX_SEGMENT_CHARS = 4_000_000
 
@@ -56,7 +55,7 @@ def encode(
     ids, decoded = private_name("ids"), private_name("decoded")
 
     def convert(batches: Batches) -> Batches:
-        codec = _codec_for(model.value)
+        codec = PieceCodec(model.value)
         for batch in bounded(batches, text_col, BATCH_BYTES):
             encoded = codec.encode(texts_of(batch[text_col]))
             batch = batch.append_column(ids, nested(np.concatenate(encoded), map(len, encoded)))
@@ -84,7 +83,7 @@ def decode(
     ids, decoded = private_name("ids"), private_name("decoded")
 
     def convert(batches: Batches) -> Batches:
-        codec = _codec_for(model.value)
+        codec = PieceCodec(model.value)
         for batch in bounded(batches, ids, BATCH_BYTES):
             values, lengths = flat(batch[ids])
             texts = map(codec.decode, np.split(values, np.cumsum(lengths[:-1])))
@@ -236,9 +235,3 @@ def _text_of(raw: bytes) -> str:
         return raw.decode()
     except UnicodeDecodeError:
         return re.sub("[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
-
-
-@lru_cache(maxsize=1)
-def _codec_for(model: bytes) -> PieceCodec:
-    """A worker keeps its merged segments from task to task."""
-    return PieceCodec(model)
