@@ -109,9 +109,10 @@ class Feed:
         """Run flows over the events for as long as the job's ``until`` says."""
         if not self._caught_up:
             return
-        while self._hand_on_slice():
-            if not self._job.drain(*flows):
-                return
+        self._hand_on_slice()
+        # A single slice is left to the run below, to share a batch with the end of the input.
+        if self._waiting_days() and not self._job.drain(*flows, refill=self._hand_on_slice):
+            return
         if self._job.until == "stopped":
             self._job.run(Flow("intake", self._source, self._pass_through), *flows)
             return
@@ -169,7 +170,7 @@ class Feed:
         return days
 
     def _hand_on_slice(self) -> bool:
-        """Move the earliest waiting days into a slice, all at once. Returns whether more wait."""
+        """Move the earliest waiting days into a slice, all at once. False if none waited."""
         days, draft = self._waiting_days(), self._folder / "draft"
         # A stop may have left days in the draft. Nothing of these days or earlier ones may follow.
         begun = max((int(name.split("_")[0]) for name in draft.names_descending("*")), default=-1)
@@ -181,14 +182,15 @@ class Feed:
             for place in days.pop(day):
                 size += place.size()
                 place.rename(draft / f"{day}_{uuid.uuid4().hex}")
-        if any(draft.names_descending("*")):
-            last = self._last_slice()
-            rows = self._job.spark.read.schema("ts bigint").parquet(f"{draft.path}/*")
-            clock = max(last.clock, rows.agg(F.max("ts")).first()[0])
-            through = last.through if days else next(self._backlog.batch_ids())
-            self._slices.make_folder()
-            draft.rename(self._slices / f"{last.number + 1:09d}_{through}_{clock}")
-        return bool(days)
+        if not any(draft.names_descending("*")):
+            return False
+        last = self._last_slice()
+        rows = self._job.spark.read.schema("ts bigint").parquet(f"{draft.path}/*")
+        clock = max(last.clock, rows.agg(F.max("ts")).first()[0])
+        through = last.through if days else next(self._backlog.batch_ids())
+        self._slices.make_folder()
+        draft.rename(self._slices / f"{last.number + 1:09d}_{through}_{clock}")
+        return True
 
     def _last_slice(self) -> _Slice:
         name = next(self._slices.names_descending("*"), None)

@@ -183,12 +183,19 @@ class StreamJob:
         """Run the flows over the input that they have now."""
         self._await(flows, availableNow=True)
 
-    def drain(self, *flows: Flow) -> bool:
-        """Run the flows until they find no more input. Returns False if one was stopped first."""
+    def drain(self, *flows: Flow, refill: Callable[[], bool] = lambda: False) -> bool:
+        """Run the flows until they find no more input, and ``refill`` says that it added none.
+
+        Returns False if one of them was stopped first.
+        """
         with self._started(flows, processingTime="0 seconds") as queries:
-            for query in queries:
-                query.processAllAvailable()
-            return all(query.isActive for query in queries)
+            while True:
+                for query in queries:
+                    query.processAllAvailable()
+                if not all(query.isActive for query in queries):
+                    return False
+                if not refill():
+                    return True
 
     def _await(self, flows: Sequence[Flow], **trigger: str | bool) -> None:
         with self._started(flows, **trigger) as running:

@@ -16,6 +16,7 @@ from footfall.functions.time import SlidingWindow
 from footfall.operators.hot_items import hot_items as batch_hot_items
 from footfall.operators.hot_items import item_counts
 from footfall.plans.traffic import PAGE_VIEWS_STREAM_SQL
+from footfall.storage import Location
 from footfall.streaming import bitmaps, hot_items, ingest, traffic, users
 from footfall.streaming.job import STREAM_REQUIREMENTS, StreamJob
 from tests import golden
@@ -223,7 +224,24 @@ def test_windows_leave_the_state_slice_by_slice(inbox, job):
     inbox.add_log([event(1, 10, day * 86_400) for day in (3, 1, 2, 0)])
     assert traffic.unique_visitors(replace(job, until="end", slice_bytes=1)).count() == 4
     batch_ids = [row.batch_id for row in table(job, "totals").sort("window_end").collect()]
-    assert batch_ids[0] < batch_ids[1] < batch_ids[2] == batch_ids[3]
+    assert batch_ids[0] < batch_ids[1] < batch_ids[2] < batch_ids[3]
+
+
+def test_a_stop_while_a_slice_is_put_together_loses_nothing(inbox, job, monkeypatch):
+    sliced, rename = replace(job, until="end", batch_limit=1, slice_bytes=1), Location.rename
+
+    def rename_and_crash(source, target):
+        rename(source, target)
+        if "/draft/" in target.path:
+            raise OSError("simulated crash")
+
+    for user in (1, 2):
+        inbox.add_log([event(user, 10, 2 * 86_400), event(user, 10, 2 * 86_400 + 7200)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Location, "rename", rename_and_crash)
+        traffic.page_views(sliced)
+    inbox.add_log([event(3, 10, 0), event(3, 10, 86_400)])
+    assert [row.cnt for row in sorted(traffic.page_views(sliced).collect())] == [1, 1, 2, 2]
 
 
 def test_the_event_view_has_real_events_only(spark, inbox, job):
