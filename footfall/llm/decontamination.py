@@ -26,12 +26,16 @@ MAX_INDEX_ENTRIES = 2 * MAX_BROADCAST_ROWS
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a leak, and how far from an item's fingerprint candidates are sought."""
+    """What counts as a leak, and how far from an item's fingerprint candidates are sought.
+
+    One changed word in a window of 24 flips six bits on average, so the radius is about twice that.
+    ``blocks`` does not change the result: more of them make a smaller, less selective index.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
-    blocks: int = 4
+    radius: int = 11
+    blocks: int = 6
 
     def __post_init__(self) -> None:
         if self.shingle_words < 2:

@@ -29,7 +29,7 @@ def test_fingerprints_are_the_majority_bits_of_their_window(spark, unit):
         assert code % 2**64 == sum((2 * count > size) << bit for bit, count in enumerate(ones))
 
 
-@pytest.mark.parametrize("radius, blocks", [(3, 4), (7, 4), (5, 3)])
+@pytest.mark.parametrize("radius, blocks", [(3, 4), (7, 4), (5, 3), (11, 6)])
 def test_blocks_meet_every_fingerprint_within_the_radius(spark, radius, blocks):
     draw = random.Random(1)
     flips = [sum(1 << bit for bit in draw.sample(range(64), radius)) for _ in range(2000)]
@@ -66,6 +66,20 @@ def test_similarity_decides_and_shared_wording_weighs_little(documents, benchmar
     assert bag(found) == bag([(1, 1, 30, 0.9), (2, 1, 0, 1.0), (6, 12, 0, 1.0)])
 
 
+def test_items_with_a_word_replaced_added_or_left_out_are_found(documents, benchmark):
+    items = {length: prose(length, length) for length in range(30, 62, 2)}
+    cases = [
+        (item, joined(prose("before", 20 + at), copy, prose("after", 20)))
+        for item, own in items.items()
+        for at in range(0, len(own), 2)
+        for copy in (edited(own, at), [*own[:at], "added", *own[at:]], own[:at] + own[at + 1 :])
+    ]
+    table = documents((doc, text) for doc, (_, text) in enumerate(cases))
+    found = find_leaks(table, benchmark((n, joined(items[n])) for n in items)).collect()
+    assert all(row.item_id == cases[row.doc_id][0] for row in found)
+    assert len(found) >= 0.995 * len(cases)
+
+
 def test_odd_rows(documents, benchmark):
     item, unnamed = joined(prose("item", 20)), joined(prose("unnamed", 20))
     items = benchmark([(7, item), (3, item), (3, item), (None, unnamed), (8, None), (9, "a b")])
