@@ -1,15 +1,20 @@
 """Graph algorithms over edge tables with ``source`` and ``target`` columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
 from footfall.session import SHARE_COMPILED_CODE, settings
-from footfall.storage import broadcast_if_small, store
+from footfall.storage import broadcast_if_small, fits_broadcast, store
 
 # Iterations between two stored results, which is also the most work a lost executor can cost.
 STORE_EVERY = 5
 
+# The edges of a source that has more than this many are dealt into several buckets.
+BLOCK_EDGES = 100_000
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score`` after a fixed number of iterations over edges with a ``weight``.
@@ -38,21 +43,52 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = nodes.select("node").union(pool).withColumn("score", even_share)
     from_pool = scores.select(F.lit(None).alias("source"), "node", F.col("score").alias("share"))
     transfers = _transfers(edges, nodes, node_count).unionByName(from_pool)
-    # With a receiver's transfers next to each other, they are summed up before each shuffle.
-    transfers = store(transfers.sort("node", "source"))
+    send = _by_broadcast(transfers) if fits_broadcast(node_count + 1) else _by_buckets(transfers)
 
-    sent_by = F.col("source").eqNullSafe(F.col("sender"))
     received = F.sum(F.col("score") * F.col("share"))
     new_score = ((1 - damping) * even_share + damping * received).alias("score")
     with settings(edges.sparkSession, SHARE_COMPILED_CODE):
         for iteration in range(1, iterations + 1):
-            senders = broadcast_if_small(scores.toDF("sender", "score"), node_count + 1)
-            scores = transfers.join(senders, sent_by).groupBy("node").agg(new_score)
+            scores = send(scores).groupBy("node").agg(new_score)
             if iteration % STORE_EVERY == 0:
                 scores = store(scores)
     return scores.where("node IS NOT NULL")
 
 
+def _by_broadcast(transfers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds its source's ``score`` to each transfer, for few enough nodes."""
+    # With a receiver's transfers next to each other, they are summed up before each shuffle.
+    transfers = store(transfers.sort("node", "source"))
+    sent_by = F.col("source").eqNullSafe(F.col("sender"))
+    return lambda scores: transfers.join(F.broadcast(scores.toDF("sender", "score")), sent_by)
+
+
+def _by_buckets(transfers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The same for any number of nodes: the transfers stay in their buckets, and scores move."""
+    transfers = store(transfers)
+    sizes = transfers.groupBy("source").agg(F.ceil(F.count("*") / BLOCK_EDGES))
+    hubs = broadcast_if_small(sizes.toDF("hub", "blocks").where("blocks > 1"))
+    is_hub, blocks = F.col("source").eqNullSafe(F.col("hub")), F.coalesce("blocks", F.lit(1))
+    sender = F.struct("source", "block").alias("sender")
+    bucketed = store(
+        transfers.join(hubs, is_hub, "left")
+        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        .select(sender, "node", "share"),
+        bucket_by="sender",
+    )
+
+    def send(scores: DataFrame) -> DataFrame:
+        senders = (
+            scores.toDF("source", "score")
+            .join(hubs, is_hub, "left")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select(sender, "score")
+        )
+        return bucketed.join(senders, "sender")
+
+    return send
+
+
 def _transfers(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
     """The ``share`` of a source's score that a node receives; dead ends also credit the pool."""
     nodes = broadcast_if_small(nodes, node_count)

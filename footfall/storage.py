@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import is_local
+from footfall.session import is_local, shuffle_partitions
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -93,10 +93,13 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, cutting their lineage."""
+def store(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, cutting their lineage.
+
+    Later joins on the column ``bucket_by`` do not shuffle them again.
+    """
     path = new_shared_folder(rows.sparkSession, "stage")
-    stored = write_and_read(rows, path)
+    stored = _write_buckets(rows, path, bucket_by) if bucket_by else write_and_read(rows, path)
     if (stages := _temporary_stages.get(None)) is not None:
         stages.append(Location(rows.sparkSession, path))
     return stored
@@ -121,6 +124,21 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Only the catalog can describe buckets, so the files are listed in it for a moment."""
+    spark, name = rows.sparkSession, f"footfall_{uuid.uuid4().hex}"
+    count = shuffle_partitions(spark)
+    writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=path)
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark the lookup side of a join for broadcast, provided that it is small enough.
 
@@ -130,4 +148,4 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     if row_count is None:
         rows = store(rows)
         row_count = rows.count()
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows

@@ -1,6 +1,7 @@
 """PageRank and connected components against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ import pytest
 from footfall import storage
 from footfall.operators import graphs
 from footfall.plans.journeys import item_importance
+from footfall.session import settings
 from tests.support import bag, duck
 
 
@@ -58,6 +60,23 @@ def test_dead_ends_share_out_their_scores(spark, monkeypatch, max_broadcast_rows
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_a_large_graph_keeps_its_edges_in_place_and_splits_hubs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(graphs, "BLOCK_EDGES", 8)
+    weights = {(0, leaf): leaf for leaf in range(1, 40)} | {(n, n // 3): 2 for n in range(1, 30)}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = spark.createDataFrame(rows, "source long, target long, weight long")
+    tables = spark.catalog.listTables()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = graphs.page_rank(edges, 6, 0.85)
+        scores.explain()
+        assert dict(scores.collect()) == pytest.approx(plain_page_rank(weights, 6), rel=1e-10)
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\S*?(\w+)#", plan) == ["node", "sender"]
+    assert "Bucketed: true" in plan
+    assert spark.catalog.listTables() == tables
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     rows = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1020)), (-1, -(2**63))]
