@@ -9,9 +9,9 @@ from footfall.functions.time import DAY, HOUR, period
 from footfall.operators.browsing import VISIT_GAP
 from footfall.operators.events import VIEW, is_behavior, timed
 from footfall.operators.ordered import with_previous
-from footfall.storage import store
+from footfall.storage import broadcast_if_small, store
 
-# A user's habits count in proportion to their events, and in full from this many on.
+# A user's habits count the more, the more events they have, and in full from this many on.
 FULL_EVIDENCE = 40
 
 # The distance from normal, in standard deviations, at which a user scores one half. The keenest
@@ -31,15 +31,12 @@ def crawler_scores(events: DataFrame) -> DataFrame:
     What is normal is learned from the median and spread of each signal over all users, weighted by
     the evidence on each, so a crawler counts as one user at most however much it views. The score
     grows with a user's distance from normal in the direction of a machine. Only one of the signals
-    is speed, so a slow crawler is given away by its even beat, its stamina or its sleeplessness.
+    is speed. A slow crawler is given away by its even beat, its stamina or its sleeplessness, and
+    by what it looks at: items that nobody else wants, each just once, or the same few all the time.
     """
-    signals = _signals()
-    trail = timed(events, "user_id").select("user_id", "ts", "log_id", "behavior")
-    users = store(
-        with_previous(trail, "user_id", ["ts", "log_id"], ["ts"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("event_count"), *(c.alias(name) for name, c in signals.items()))
-    )
+    trail = timed(events, "user_id")
+    users = store(_habits(trail).join(_tastes(trail), "user_id", "left"))
+    signals = [name for name in users.columns if name not in ("user_id", "event_count")]
     evidence = F.least(F.col("event_count") / FULL_EVIDENCE, F.lit(1.0))
     weight = F.round((evidence * FULL_EVIDENCE) ** 2).cast("bigint")
     # Two decimals leave a few thousand different values for the quartiles to be found among.
@@ -56,7 +53,7 @@ def crawler_scores(events: DataFrame) -> DataFrame:
         else:
             excesses[name] = F.lit(0.0)
 
-    distance = evidence * F.sqrt(sum(excess**2 for excess in excesses.values()))
+    distance = F.sqrt(evidence * sum(excess**2 for excess in excesses.values()))
     strongest = F.greatest(
         *(F.struct(e.alias("excess"), F.lit(name).alias("name")) for name, e in excesses.items())
     )
@@ -69,12 +66,12 @@ def crawler_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def _signals() -> dict[str, Column]:
-    """Aggregates over a user's events, on logarithmic scales, that are high for machines."""
+def _habits(events: DataFrame) -> DataFrame:
+    """Each user's ``event_count``, and logarithmic signals of how they move, high for machines."""
+    trail = events.select("user_id", "ts", "log_id", "behavior", "category_id")
     gap = F.col("ts") - F.col("previous_ts")
-    # Gaps within and between visits are measured apart, or one long visit would look mechanical.
-    clicks, pauses = F.when(gap <= VISIT_GAP, F.log1p(gap)), F.when(gap > VISIT_GAP, F.log1p(gap))
-    scatter = sum(F.count(gaps) * F.zeroifnull(F.var_pop(gaps)) for gaps in (clicks, pauses))
+    # Quartiles, unlike a variance, see a timer through the pauses between its runs.
+    quartiles = F.percentile_approx(F.log1p(gap), [0.25, 0.75])
 
     def opens(size: int) -> Column:
         return ~period(size).eqNullSafe(period(size, "previous_ts"))
@@ -83,10 +80,37 @@ def _signals() -> dict[str, Column]:
     clock_angle = F.when(opens(HOUR), F.col("ts") % DAY * (tau / DAY))
     daily_routine = F.hypot(F.avg(F.cos(clock_angle)), F.avg(F.sin(clock_angle)))
     other_actions = F.count("*") - F.count_if(is_behavior(VIEW))
-    return {
-        "speed": -F.avg(clicks),
-        "even_beat": -F.log(F.sqrt(F.try_divide(scatter, F.count(gap))) + 0.1),
-        "stamina": F.log(hours / F.count_if(opens(DAY))),
-        "sleeplessness": -F.log(daily_routine + 1 / F.sqrt(hours)),
-        "only_views": F.log(F.count("*") / (1 + other_actions)),
-    }
+    strays = F.col("category_id") != F.col("previous_category_id")
+    return (
+        with_previous(trail, "user_id", ["ts", "log_id"], ["ts", "category_id"])
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            (-F.avg(F.when(gap <= VISIT_GAP, F.log1p(gap)))).alias("speed"),
+            (-F.log(quartiles[1] - quartiles[0] + 0.05)).alias("even_beat"),
+            F.log(hours / F.count_if(opens(DAY))).alias("stamina"),
+            (-F.log(daily_routine + 1 / F.sqrt(hours))).alias("sleeplessness"),
+            F.log(F.count("*") / (1 + other_actions)).alias("only_views"),
+            _log_odds(F.count_if(strays), F.count_if(~strays)).alias("aimlessness"),
+        )
+    )
+
+
+def _tastes(events: DataFrame) -> DataFrame:
+    """Logarithmic signals of which items each user looks at, high for machines."""
+    pairs = store(events.where("item_id IS NOT NULL").groupBy("user_id", "item_id").count())
+    audiences = pairs.groupBy("item_id").agg(F.count("*").alias("audience"))
+    novelty = _log_odds(F.count("*"), F.sum("count") - F.count("*"))
+    return (
+        pairs.join(broadcast_if_small(audiences), "item_id")
+        .groupBy("user_id")
+        .agg(
+            (-F.log(F.avg(F.log1p("audience")))).alias("obscurity"),
+            novelty.alias("never_returning"),
+            (-novelty).alias("fixation"),
+        )
+    )
+
+
+def _log_odds(hits: Column, misses: Column) -> Column:
+    return F.log((hits + 1) / (misses + 1))

@@ -189,6 +189,17 @@ def test_fast_and_slow_crawlers_stand_out(spark, events):
     assert all(0 <= row.score <= 1 and row.is_crawler == (row.score >= 0.5) for row in rows)
 
 
+def test_crawlers_at_a_human_pace_are_told_by_what_they_view(spark, events):
+    # Three made-up crawlers: one watches an item, one walks a category in runs, and one roams.
+    rng = random.Random(7)
+    watcher = [(-101, 10**6, 1, "pv", CUTOFF + 120 * n + rng.randrange(3)) for n in range(25)]
+    walker = [(-102, 2 * 10**6 + n, 2, "pv", CUTOFF + 40 * n + DAY * (n // 15)) for n in range(45)]
+    roamer = [(-103, 3 * 10**6 + n, n, "pv", CUTOFF + rng.randrange(3 * DAY)) for n in range(45)]
+    crawlers = frame(spark, "behavior_log", logged(watcher + walker + roamer, first_id=10**9))
+    flagged = crawler_scores(events.union(crawlers)).where("is_crawler AND user_id < -100")
+    assert {row.user_id for row in flagged.collect()} == {-101, -102, -103}
+
+
 def test_a_small_crawler_stands_out_among_small_users(spark):
     # Made-up users with 12 events each. User 0 views on a timer.
     rng = random.Random(2)
