@@ -6,6 +6,7 @@ similarity of weighted word shingles decides on these candidates. The corpus is
 shuffle: only candidate passages leave the task that read them.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -120,13 +121,13 @@ def _candidates(documents: DataFrame, items: DataFrame, search: LeakSearch) -> D
     """The item-sized ``passage`` and its margins, wherever a window is close to an item's."""
     shortest, longest = items.agg(F.min("length"), F.max("length")).first()
     shortest, longest = shortest or 0, longest or 0
-    # Windows start and end on multiples of this many words, which saves most of the running sums.
+    # Windows start and end on multiples of this many words, so that many of them start together.
     unit = max(1, min(4, shortest // 3))
-    entries = store(_item_windows(items, unit))
-    shapes = entries.groupBy("size", "stride").count().collect()
-    windows = _document_windows(
-        documents, [shape[:2] for shape in shapes] or [(unit, unit)], unit, longest + longest // 8
-    )
+    places = _item_windows(items, unit)
+    shapes = places.groupBy("shape").count().collect()
+    strides = dict(sorted(row.shape for row in shapes)) or {unit: unit}
+    entries = store(_item_fingerprints(places, strides))
+    windows = _document_windows(documents, strides, unit, longest + longest // 8)
 
     blocks = simhash.HammingBlocks(search.radius, search.blocks)
     code, size = F.col("code"), F.col("size")
@@ -180,41 +181,43 @@ def window_shapes(unit: int) -> list[tuple[int, int]]:
     return shapes
 
 
-def _shape_array(shapes: list[tuple[int, int]]) -> Column:
-    return F.array(*(F.struct(F.lit(a).alias("size"), F.lit(b).alias("stride")) for a, b in shapes))
-
-
 def _item_windows(items: DataFrame, unit: int) -> DataFrame:
-    """The fingerprint of an item's window at every ``offset`` that a document's may have in it."""
-    size, offset, votes = F.col("size"), F.col("offset"), F.col("votes")
-    fitting = F.filter(
-        _shape_array(window_shapes(unit)), lambda s: s["size"] + s["stride"] <= F.col("length")
+    """The ``shape`` of an item's window, at every ``offset`` that a document's may have in it."""
+    shapes = (
+        F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride"))
+        for size, stride in window_shapes(unit)
     )
+    fitting = F.filter(F.array(*shapes), lambda s: s["size"] + s["stride"] <= F.col("length"))
     return (
         items.withColumn("shape", F.element_at(fitting, -1))
-        .select("item", "length", "words", "shape.*")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - size - 1)))
+        .withColumn("offset", F.expr("explode(sequence(0, length - shape.size - 1))"))
         # An item of several times the largest size is indexed as that many windows in a row.
-        .where(offset % size < 2 * F.col("stride"))
-        .withColumn("voters", F.slice("words", offset + 1, size + 1))
-        .withColumn("votes", _votes(F.col("voters"), unit))
-        .withColumn("code", simhash.fingerprint(votes[0], F.element_at(votes, -1), size))
-        .drop("words", "voters", "votes")
+        .where("offset % shape.size < 2 * shape.stride")
+    )
+
+
+def _item_fingerprints(places: DataFrame, sizes: Collection[int]) -> DataFrame:
+    hashes = _word_hashes(F.col("offset"), F.col("shape.size"))
+    starts = places.withColumn("hashes", hashes).withColumn("first", F.lit(0))
+    return (
+        simhash.fingerprints(starts, sizes)
+        .where("size = shape.size")
+        .select("item", "length", "offset", "size", "code")
     )
 
 
 def _document_windows(
-    documents: DataFrame, shapes: list[tuple[int, int]], unit: int, context: int
+    documents: DataFrame, strides: dict[int, int], unit: int, context: int
 ) -> DataFrame:
     """A row for each window: its ``size`` and ``code``, and where it is ``at`` in ``words``.
 
     ``words`` is the window's stretch with ``context`` more on both sides, after the document's
     first ``skipped`` words. Generated code passes it on by reference, so windows do not copy it.
     """
-    start, lead, step, votes = map(F.col, ("start", "lead", "step", "votes"))
+    start, lead, first, size = map(F.col, ("start", "lead", "first", "size"))
     skipped = F.greatest(start - context, F.lit(0))
-    overlap = max(size for size, _ in shapes)
-    stretches = (
+    last = F.least(F.size("hashes"), F.lit(STRETCH - 1))
+    starts = (
         documents.select("document", words("text").alias("words"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(STRETCH))))
         .select(
@@ -223,25 +226,14 @@ def _document_windows(
             (start - skipped).alias("lead"),
             F.slice("words", skipped + 1, STRETCH + unit + 2 * context).alias("words"),
         )
-        .withColumn("voters", F.slice("words", lead + 1, STRETCH + overlap))
-        .withColumn("votes", _votes(F.col("voters"), unit))
+        .withColumn("hashes", _word_hashes(lead, STRETCH + max(strides)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(unit))))
     )
-    last_step = F.least(F.size(votes) - 1 - F.col("size"), F.lit((STRETCH - 1) // unit))
-    steps = F.when(last_step >= 0, F.sequence(F.lit(0), last_step, "stride"))
-    in_units = _shape_array([(size // unit, stride // unit) for size, stride in shapes])
+    stride = F.get(F.lit([strides.get(n, 1) for n in range(max(strides) + 1)]), size)
     return (
-        stretches.select("document", "skipped", "lead", "words", votes, F.inline(in_units))
-        .withColumn("step", F.explode(steps))
-        .select(
-            "document",
-            "skipped",
-            "words",
-            (lead + step * unit).alias("at"),
-            (F.col("size") * unit).alias("size"),
-            F.get(votes, step).alias("before"),
-            F.get(votes, step + F.col("size")).alias("after"),
-        )
-        .withColumn("code", simhash.fingerprint(F.col("before"), F.col("after"), F.col("size")))
+        simhash.fingerprints(starts, strides)
+        .where((first % stride == 0) & (first + size < F.size("hashes")))
+        .select("document", "skipped", "words", (lead + first).alias("at"), "size", "code")
     )
 
 
@@ -262,19 +254,18 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _votes(tokens: Column, unit: int) -> Column:
-    """The running votes of all words but the last.
+def _word_hashes(start: Column, count: Column | int) -> Column:
+    """The hashes with which ``count`` of the ``words`` vote, from ``start`` on.
 
     Short words are so frequent that they would draw all fingerprints together, so each of them is
     hashed along with the word after it.
     """
 
-    def hash_at(place: Column) -> Column:
-        word = F.get(tokens, place)
-        successor = F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get(tokens, place + 1))
-        return F.xxhash64(word, successor)
+    def vote(word: Column, place: Column) -> Column:
+        short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(short, F.get("words", start + place + 1)))
 
-    return simhash.running_votes(hash_at, F.size(tokens) - 1, unit)
+    return F.transform(F.slice("words", start + 1, count), vote)
 
 
 def _shingles(tokens: Column, size: int) -> Column:

@@ -1,76 +1,63 @@
-"""64-bit SimHash fingerprints of word windows, and their multi-index keys, as column expressions.
+"""64-bit SimHash fingerprints of word windows, and their multi-index keys, in built-in functions.
 
 Every word votes on each bit with its own hash, and a window's fingerprint holds the majorities.
-The 64 vote counters are packed into eight longs, a byte each, and kept as running sums over the
-text. The fingerprint of any window is then the difference of two sums, whatever its size.
+The 64 vote counters are bit-sliced: one long holds the lowest binary digit of them all, another
+the next digit, and so on. A few bitwise operations then count a word's 64 votes at once, in
+generated code, and windows that start at the same word share their counting.
 """
 
-import operator
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Collection
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Counters run modulo 64, which leaves two spare bits in each byte and limits a window's words.
+# Counting more words than this would generate a method too long for the JVM to compile.
 MAX_WINDOW = 63
 
-# Appending to an array copies it, so the sums are collected in short runs of this many.
-_RUN = 12
+# Words counted in one projection. Its expressions repeat their carries, so it has to stay small.
+_WORDS_AT_ONCE = 4
 
-_EACH_BYTE = 0x0101010101010101
-_EACH_NIBBLE = 0x1111111111111111
-_LANES = [f"lane{bit}" for bit in range(8)]
 
+def fingerprints(starts: DataFrame, sizes: Collection[int]) -> DataFrame:
+    """Each row once for every ``size``, with the ``code`` of so many ``hashes`` from ``first`` on.
 
-def running_votes(hash_at: Callable[[Column], Column], count: Column, unit: int) -> Column:
-    """The vote counters before ``count`` words and after every ``unit`` of them, up to seven.
-
-    Byte ``i`` of lane ``j`` counts bit ``8 * i + j``. Spark interprets array functions step by
-    step, so each hash is fetched once, and a unit is added up in nibbles before it is spread out.
+    A bit is set if more than half of the hashes have it. Those beyond the array's end count as 0.
     """
-
-    def members(start: Column) -> Column:
-        return F.struct(*(hash_at(start + i if i else start).alias(f"h{i}") for i in range(unit)))
-
-    def tally(hashes: Column) -> Column:
-        def nibbles(bit: int) -> Column:
-            votes = (_shifted(hashes[f"h{i}"], bit).bitwiseAND(_EACH_NIBBLE) for i in range(unit))
-            return reduce(operator.add, votes).alias(_LANES[bit])
-
-        return F.struct(*map(nibbles, range(4)))
-
-    def extend(sums: Column, votes: Column) -> Column:
-        def lane(bit: int) -> Column:
-            added = _shifted(votes[_LANES[bit % 4]], bit - bit % 4).bitwiseAND(15 * _EACH_BYTE)
-            total = F.element_at(sums, -1)[_LANES[bit]] + added
-            return total.bitwiseAND(63 * _EACH_BYTE).alias(_LANES[bit])
-
-        return F.array_append(sums, F.struct(*map(lane, range(8))))
-
-    def extend_by_run(sums: Column, first: Column) -> Column:
-        starts = F.sequence(first, F.least(first + (_RUN - 1) * unit, last), F.lit(unit))
-        tallies = F.transform(F.transform(starts, members), tally)
-        return F.concat(sums, F.slice(F.aggregate(tallies, F.slice(sums, -1, 1), extend), 2, _RUN))
-
-    last = F.greatest(count - unit, F.lit(0))
-    nothing = F.array(F.struct(*(F.lit(0).cast("long").alias(lane) for lane in _LANES)))
-    return F.aggregate(F.sequence(F.lit(0), last, F.lit(_RUN * unit)), nothing, extend_by_run)
-
-
-def fingerprint(before: Column, after: Column, size: Column) -> Column:
-    """The fingerprint of the ``size`` words between two elements of :func:`running_votes`."""
-    # Lifts a counter to 64 exactly if it holds more than half of the votes.
-    lift = (63 - F.shiftright(size, 1)).cast("long") * _EACH_BYTE
-
-    def majorities(bit: int) -> Column:
-        lane = _LANES[bit]
-        votes = (after[lane].bitwiseOR(64 * _EACH_BYTE) - before[lane]).bitwiseAND(63 * _EACH_BYTE)
-        return F.shiftleft(F.shiftright(votes + lift, 6).bitwiseAND(_EACH_BYTE), bit)
-
-    # If this could be null, a join on it would compute it a second time just to rule that out.
-    return F.zeroifnull(reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(8))))
+    rows, kept, digits, counted = starts, list(starts.columns), [], 0
+    for count in sorted({*sizes, *range(_WORDS_AT_ONCE, max(sizes), _WORDS_AT_ONCE)}):
+        votes = [f"coalesce(get(hashes, first + {place}), 0L)" for place in range(counted, count)]
+        sums = _add(digits, votes)
+        digits, counted = [f"digit{place}" for place in range(count.bit_length())], count
+        rows = rows.selectExpr(*kept, *(f"{total} AS {name}" for total, name in zip(sums, digits)))
+        if count in sizes:
+            rows = rows.selectExpr("*", f"{_exceeds(digits, count // 2)} AS code{count}")
+            kept.append(f"code{count}")
+    codes = ", ".join(f"struct({size} AS size, code{size} AS code)" for size in sizes)
+    return rows.selectExpr(*starts.columns, f"inline(array({codes}))")
+
+
+def _add(digits: list[str], votes: list[str]) -> list[str]:
+    """SQL for the counters' digits, lowest first, with each bit of ``votes`` added to its own."""
+    if not votes:
+        return digits
+    total, *terms = digits[:1] + votes
+    carries = []
+    for a, b in zip(terms[::2], terms[1::2]):
+        carries.append(f"(({a} & {b}) | (({a} ^ {b}) & {total}))")
+        total = f"(({a} ^ {b}) ^ {total})"
+    if len(terms) % 2:
+        carries.append(f"({terms[-1]} & {total})")
+        total = f"({terms[-1]} ^ {total})"
+    return [total, *_add(digits[1:], carries)]
+
+
+def _exceeds(digits: list[str], limit: int) -> str:
+    """SQL for a long with a bit for each counter, set if that holds more than ``limit``."""
+    above = "0L"
+    for place, digit in enumerate(digits):
+        above = f"({digit} & {above})" if limit >> place & 1 else f"({digit} | {above})"
+    return above
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -102,7 +89,7 @@ class HammingBlocks:
         return F.array(
             *(
                 F.shiftleft(size.cast("long") * 64 + start, 32)
-                + _shifted(code, start).bitwiseAND((1 << width) - 1)
+                + F.shiftrightunsigned(code, start).bitwiseAND((1 << width) - 1)
                 for start, width in self._spans
             )
         )
@@ -112,7 +99,3 @@ class HammingBlocks:
             return F.transform(F.lit(self._flips), lambda flip: key.bitwiseXOR(flip))
 
         return F.flatten(F.transform(self.probe_keys(code, size), variants))
-
-
-def _shifted(value: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(value, bits) if bits else value

@@ -15,18 +15,19 @@ def benchmark(spark):
     return lambda rows: spark.createDataFrame(list(rows), "item_id long, text string")
 
 
-@pytest.mark.parametrize("unit", [1, 4])
-def test_fingerprints_are_the_majority_bits_of_their_window(spark, unit):
+@pytest.mark.parametrize("sizes", [(4, 12, 60), (1, 2, 3, 7, 15, 22, 32, 63)])
+def test_fingerprints_are_the_majority_bits_of_their_window(spark, sizes):
     hashes = [random.Random(n).getrandbits(64) - 2**63 for n in range(100)] + [-1] * 100
-    spans = [(start, size) for start in range(0, 140, 12) for size in (4, 12, 60)]
-    schema = "h array<long>, start int, size int"
-    rows = spark.createDataFrame([(hashes, *span) for span in spans], schema)
-    votes = simhash.running_votes(lambda place: F.get("h", place), F.size("h"), unit)
-    edges = (F.get(votes, F.expr(f"int(({at}) / {unit})")) for at in ("start", "start + size"))
-    codes = rows.select(simhash.fingerprint(*edges, F.col("size"))).collect()
-    for (start, size), (code,) in zip(spans, codes):
-        ones = [sum(h >> bit & 1 for h in hashes[start : start + size]) for bit in range(64)]
-        assert code % 2**64 == sum((2 * count > size) << bit for bit, count in enumerate(ones))
+    firsts = range(0, 200, 3)
+    starts = spark.createDataFrame([(hashes, at) for at in firsts], "hashes array<long>, first int")
+
+    def majorities(first, size):
+        ones = [sum(h >> bit & 1 for h in hashes[first : first + size]) for bit in range(64)]
+        return sum((2 * count > size) << bit for bit, count in enumerate(ones))
+
+    codes = simhash.fingerprints(starts, sizes).select("first", "size", "code").collect()
+    expected = [(first, size, majorities(first, size)) for first in firsts for size in sizes]
+    assert sorted((first, size, code % 2**64) for first, size, code in codes) == expected
 
 
 @pytest.mark.parametrize("radius, blocks", [(3, 4), (7, 4), (5, 3), (11, 6)])
