@@ -21,7 +21,7 @@ from footfall.storage import MAX_BROADCAST_ROWS, broadcast_if_small, store
 STRETCH = 512
 SHORT_WORD_BYTES = 3
 
-# Index entries are four numbers wide. A larger index is broadcast in parts, with a scan for each.
+# Fingerprints in all buckets together. A larger index is broadcast in parts, with a scan for each.
 MAX_INDEX_ENTRIES = 2 * MAX_BROADCAST_ROWS
 
 
@@ -130,8 +130,10 @@ def _candidates(documents: DataFrame, items: DataFrame, search: LeakSearch) -> D
     windows = _document_windows(documents, strides, unit, longest + longest // 8)
 
     blocks = simhash.HammingBlocks(search.radius, search.blocks)
-    code, size = F.col("code"), F.col("size")
-    probes = windows.withColumn("key", F.explode(blocks.probe_keys(code, size)))
+    code, units = F.col("code"), F.expr(f"size div {unit}")
+    probes = windows.withColumn("units", units).withColumn(
+        "key", F.explode(blocks.probe_keys(code, F.col("units")))
+    )
     aligned = F.col("at") - F.col("offset")
     end, margin = aligned + F.col("length"), F.shiftright("length", 3)
 
@@ -140,11 +142,14 @@ def _candidates(documents: DataFrame, items: DataFrame, search: LeakSearch) -> D
         return F.slice("words", start + 1, stop - start)
 
     def probe(part: DataFrame) -> DataFrame:
-        keys = F.explode(blocks.index_keys(code, size))
-        index = part.select("item", "length", "offset", code.alias("target"), keys.alias("key"))
+        keyed = part.select(code, F.explode(blocks.index_keys(code, units)).alias("key"))
+        # A bucket is one row of bare fingerprints, so a probe reads one small piece of memory.
+        buckets = keyed.groupBy("key").agg(F.collect_set(code).alias("targets"))
         return (
-            probes.join(F.broadcast(index), "key")
+            probes.join(F.broadcast(buckets), "key")
+            .withColumn("target", F.explode("targets"))
             .where(simhash.distance(code, F.col("target")) <= blocks.radius)
+            .join(F.broadcast(part.withColumnRenamed("code", "target")), ["size", "target"])
             .select(
                 "document",
                 "item",

@@ -77,25 +77,29 @@ class HammingBlocks:
         self.radius = radius
         edges = [64 * block // blocks for block in range(blocks + 1)]
         self._spans = [(start, end - start) for start, end in zip(edges, edges[1:])]
+        self._width = -(-64 // blocks)
         self._flips = [
             sum(1 << bit for bit in bits)
             for count in range(radius // blocks + 1)
-            for bits in combinations(range(-(-64 // blocks)), count)
+            for bits in combinations(range(self._width), count)
         ]
         self.keys_per_entry = blocks * len(self._flips)
 
-    def probe_keys(self, code: Column, size: Column) -> Column:
-        """A key for each block. Windows of different sizes never share one."""
+    def probe_keys(self, code: Column, group: Column) -> Column:
+        """A key for each block. Fingerprints of different groups never share one.
+
+        Consecutive groups have consecutive keys, which a broadcast join looks up without hashing.
+        """
         return F.array(
             *(
-                F.shiftleft(size.cast("long") * 64 + start, 32)
+                F.shiftleft(group.cast("long") * len(self._spans) + block, self._width)
                 + F.shiftrightunsigned(code, start).bitwiseAND((1 << width) - 1)
-                for start, width in self._spans
+                for block, (start, width) in enumerate(self._spans)
             )
         )
 
-    def index_keys(self, code: Column, size: Column) -> Column:
+    def index_keys(self, code: Column, group: Column) -> Column:
         def variants(key: Column) -> Column:
             return F.transform(F.lit(self._flips), lambda flip: key.bitwiseXOR(flip))
 
-        return F.flatten(F.transform(self.probe_keys(code, size), variants))
+        return F.flatten(F.transform(self.probe_keys(code, group), variants))
