@@ -41,6 +41,10 @@ class _Slice(NamedTuple):
     through: int = -1
     clock: int = -1
 
+    @classmethod
+    def named(cls, name: str) -> "_Slice":
+        return cls(*map(int, name.split("_")))
+
 
 class Feed:
     """The events of a job, in slices of event time.
@@ -105,6 +109,26 @@ class Feed:
         days = self._waiting_days() if self._caught_up else {}
         return self._backlog.read_numbered(place for places in days.values() for place in places)
 
+    def closed_events(self, windows: DataFrame) -> DataFrame:
+        """The events from the first start to the last end of some ``window``s that have closed.
+
+        They are read back from the slices, so a stream need not hold them in its state. Slices
+        after the one that closed the windows are left out, and a replay gets the same events.
+        """
+        start, end = windows.agg(
+            F.unix_seconds(F.min("window.start")), F.unix_seconds(F.max("window.end"))
+        ).first()
+        paths = []
+        for name in self._slices.names_descending("*"):
+            clock = _Slice.named(name).clock
+            if clock < start:
+                break
+            if clock - self._job.delay >= end:
+                paths.clear()
+            paths.append(f"{self._slices.path}/{name}/*")
+        events = windows.sparkSession.read.schema(self._schema).parquet(*paths)
+        return events.where(F.col("ts").between(start, end - 1))
+
     def run(self, *flows: Flow) -> None:
         """Run flows over the events for as long as the job's ``until`` says."""
         if not self._caught_up:
@@ -194,7 +218,7 @@ class Feed:
 
     def _last_slice(self) -> _Slice:
         name = next(self._slices.names_descending("*"), None)
-        return _Slice(*map(int, name.split("_"))) if name else _Slice()
+        return _Slice.named(name) if name else _Slice()
 
 
 def event_feed(job: StreamJob, deadline: Column, wanted: Column | None = None) -> Feed:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import change_record
-from footfall.functions.time import DAY, LAST_HOUR, MILLIS, SlidingWindow, period
+from footfall.functions.time import DAY, LAST_HOUR, MILLIS, SlidingWindow, event_time, period
 from footfall.operators import sliding
 from footfall.operators.events import VIEW, is_behavior, views
 from footfall.operators.hot_items import rank_counts, rank_totals, ranking_reports
@@ -21,13 +21,14 @@ from footfall.streaming.feed import Feed, within_horizon
 from footfall.streaming.ingest import CONSUMED_SCHEMA, log_feed, message_events
 from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
 from footfall.streaming.panes import OpenWindows
+from footfall.streaming.state import closing_windows
 
 COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
 
 # The live board keeps an item's counts for this many consecutive windows in one state row.
 BLOCK_WINDOWS = 12
 
-# The single statement sorts a window's items in lists of about this many at most.
+# The single statement gives a task the counts of about this many items at most.
 SHARD_ITEMS = 10_000
 
 RANK_COUNTS_STATEMENT = """
@@ -39,26 +40,36 @@ SELECT * FROM (
 WHERE row_num <= {n}
 """
 
-# A stream cannot use row_number(), so this statement sorts arrays. It takes the leaders of each
-# shard of the items first, which keeps a window's whole catalogue out of any single row.
+# Windows are numbered from the epoch. An item's count changes only where one of its panes enters
+# or leaves them, so a running sum gives it for whole spans of windows. An item that n others beat
+# over the very same span leads nowhere, and only the rest is expanded to single windows.
 RANK_STREAM_STATEMENT = """
-WITH counts AS (
-    SELECT window, if(behavior = 'pv', item_id, NULL) AS item, count_if(behavior = 'pv') AS cnt
+WITH panes AS (
+    SELECT /*+ REPARTITION({shards}, item_id) */ item_id, count(*) AS views,
+           floor((unix_seconds(event_time) - {size}) / {slide}) + 1 AS enters,
+           floor(unix_seconds(event_time) / {slide}) + 1 AS leaves
     FROM {view}
-    GROUP BY window(event_time, '{size} seconds', '{slide} seconds'), item
-), shards AS (
-    SELECT window, slice(sort_array(collect_list(struct(-cnt AS lack, item))), 1, {n}) AS leaders
-    FROM counts
-    WHERE cnt > 0
-    GROUP BY window, pmod(xxhash64(item), {shards})
-), windows AS (
-    SELECT window, slice(sort_array(flatten(collect_list(leaders))), 1, {n}) AS leaders
-    FROM shards
-    GROUP BY window
+    WHERE behavior = 'pv' AND item_id IS NOT NULL
+    GROUP BY ALL
+), spans AS (
+    SELECT item_id, edge, lead(edge) OVER (PARTITION BY item_id ORDER BY edge) AS next_edge,
+           sum(gain) OVER (PARTITION BY item_id ORDER BY edge ROWS UNBOUNDED PRECEDING) AS cnt
+    FROM panes
+    LATERAL VIEW inline(array(struct(enters AS edge, views AS gain),
+                              struct(leaves AS edge, -views AS gain))) AS edge, gain
+), contenders AS (
+    SELECT *, row_number() OVER (PARTITION BY edge, next_edge ORDER BY cnt DESC, item_id) AS place
+    FROM spans
+    WHERE edge < next_edge AND cnt > 0
+), ranked AS (
+    SELECT item_id, cnt, number,
+           row_number() OVER (PARTITION BY number ORDER BY cnt DESC, item_id) AS row_num
+    FROM contenders LATERAL VIEW explode(sequence(edge, next_edge - 1)) AS number
+    WHERE place <= {n}
 )
-SELECT leader.item AS item_id, -leader.lack AS cnt, unix_millis(window.end) AS window_end,
-       position + 1L AS row_num
-FROM windows LATERAL VIEW posexplode(leaders) AS position, leader
+SELECT item_id, cnt, (number * {slide} + {size}) * 1000 AS window_end, bigint(row_num) AS row_num
+FROM ranked
+WHERE row_num <= {n}
 """
 
 # Receives the item totals of the windows that a micro-batch closed, as disjoint spans.
@@ -120,9 +131,16 @@ def sql_ranking(
     ``view`` has the ``item_id, behavior, event_time`` of every event, and stays available for other
     statements. A window's items are ranked in ``shards`` parts, by default enough for the items of
     the waiting input, and at least one per shuffle partition.
+
+    The statement runs whenever the view's watermark closes windows, on the view's rows in those
+    windows. So the stream's state is one row per open window, however many items there are.
     """
+
+    def expose(events: DataFrame) -> None:
+        events.select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
+
     feed = log_feed(job, window.first_end())
-    feed.watermarked().select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
+    expose(feed.watermarked())
     if not shards:
         (items,) = feed.backlog().agg(F.approx_count_distinct("item_id")).first()
         shards = max(ceil(items / SHARD_ITEMS), shuffle_partitions(job.spark))
@@ -131,11 +149,16 @@ def sql_ranking(
     )
     board = RankingBoard(job.spark, job.output)
 
-    def publish(ranking: DataFrame, batch_id: int) -> None:
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        # Micro-batches have a session of their own, so the caller's view stays a stream.
+        expose(feed.closed_events(closed).withColumn("event_time", event_time()))
+        ends = closed.select(F.unix_millis("window.end").alias("window_end"))
+        ranking = closed.sparkSession.sql(statement).join(ends, "window_end", "semi")
         if board.add(ranking, batch_id):
             job.echo(board.changelog, batch_id, change_record("sql"), "row_num")
 
-    feed.run(Flow("ranking", job.spark.sql(statement), publish, summarize=whole_batch))
+    windows = closing_windows(job.spark.table(view), window.size, window.slide)
+    feed.run(Flow("ranking", windows, publish, summarize=whole_batch))
     return board.read()
 
 

@@ -16,6 +16,11 @@ def time_window(size: int, slide: int | None = None) -> Column:
     return F.window("event_time", f"{size} seconds", f"{slide or size} seconds")
 
 
+def closing_windows(watermarked: DataFrame, size: int, slide: int | None = None) -> DataFrame:
+    """Each ``window`` that has events, emitted once, when it closes."""
+    return watermarked.groupBy(time_window(size, slide)).count().select("window")
+
+
 def view_counts(watermarked: DataFrame, window: Column, *keys: str) -> DataFrame:
     """Views per window and keys, emitted when the window closes: ``window_end, *keys, cnt``.
 
