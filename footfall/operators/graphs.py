@@ -1,27 +1,32 @@
 """Graph algorithms over edge tables with ``source`` and ``target`` columns."""
 
-from collections.abc import Callable
+from math import ceil, isqrt, sqrt
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
-from footfall.session import SHARE_COMPILED_CODE, settings
+from footfall.session import SHARE_COMPILED_CODE, settings, shuffle_partitions
 from footfall.storage import broadcast_if_small, fits_broadcast, store
 
 # Iterations between two stored results, which is also the most work a lost executor can cost.
 STORE_EVERY = 5
 
-# The edges of a source that has more than this many are dealt into several buckets.
+# The edges of a source that has more than this many are dealt into several rows of tiles.
 BLOCK_EDGES = 100_000
 
+# A large graph is cut into tiles of about this many edges at most.
+TILE_EDGES = 2_000_000
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score`` after a fixed number of iterations over edges with a ``weight``.
 
     A dead end hands its score to all nodes alike. The sum of those scores travels along as one
     more row, the pool, whose node is null: it receives whatever the dead ends receive, and hands
-    it on in their place. That keeps an iteration to one join and one sum.
+    it on in their place. That keeps an iteration to one weighted sum.
     """
     edges = store(edges)
     nodes = store(
@@ -41,69 +46,163 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = F.when(F.col("node").isNull(), dead_ends / node_count).otherwise(1 / node_count)
     pool = edges.sparkSession.range(1).select(F.lit(None).alias("node"))
     scores = nodes.select("node").union(pool).withColumn("score", even_share)
-    from_pool = scores.select(F.lit(None).alias("source"), "node", F.col("score").alias("share"))
-    transfers = _transfers(edges, nodes, node_count).unionByName(from_pool)
-    send = _by_broadcast(transfers) if fits_broadcast(node_count + 1) else _by_buckets(transfers)
+    pool_weight = F.when(F.col("node").isNull(), dead_ends).otherwise(1).alias("weight")
+    from_pool = scores.select(F.lit(None).alias("source"), "node", pool_weight)
+    transfers = _transfers(edges, nodes, dead_ends)
+    if iterations > 0 and fits_broadcast(node_count + 1):
+        outflows = transfers.join(F.broadcast(nodes.toDF("source", "outflow")), "source")
+        outflows = outflows.unionByName(from_pool.withColumn("outflow", F.lit(node_count)))
+        shares = outflows.selectExpr("source", "node", "weight / outflow AS share")
+        scores = _by_broadcast(shares, scores, even_share, iterations, damping)
+    elif iterations > 0:
+        tiles, ports = _tiles(transfers.unionByName(from_pool), edges.count() + node_count)
+        scores = _by_tiles(tiles, ports, even_share, iterations, damping)
+    return scores.where("node IS NOT NULL")
 
+
+def _transfers(edges: DataFrame, nodes: DataFrame, dead_ends: int) -> DataFrame:
+    """The ``weight`` by which a node receives a source's score; dead ends also credit the pool."""
+    ends = nodes.where("outflow = 0").toDF("target", "onward")
+    receivers = F.when(F.col("onward") == 0, F.array("target", F.lit(None))).otherwise(
+        F.array("target")
+    )
+    return edges.join(broadcast_if_small(ends, dead_ends), "target", "left").select(
+        "source", F.explode(receivers).alias("node"), "weight"
+    )
+
+
+def _by_broadcast(
+    shares: DataFrame, scores: DataFrame, even_share: Column, iterations: int, damping: float
+) -> DataFrame:
+    """Iterate over few enough nodes that every task can have all scores."""
+    # With a receiver's transfers next to each other, they are summed up before each shuffle.
+    shares = store(shares.sort("node", "source"))
+    sent_by = F.col("source").eqNullSafe(F.col("sender"))
     received = F.sum(F.col("score") * F.col("share"))
     new_score = ((1 - damping) * even_share + damping * received).alias("score")
-    with settings(edges.sparkSession, SHARE_COMPILED_CODE):
+    with settings(shares.sparkSession, SHARE_COMPILED_CODE):
         for iteration in range(1, iterations + 1):
-            scores = send(scores).groupBy("node").agg(new_score)
+            sent = shares.join(F.broadcast(scores.toDF("sender", "score")), sent_by)
+            scores = sent.groupBy("node").agg(new_score)
             if iteration % STORE_EVERY == 0:
                 scores = store(scores)
-    return scores.where("node IS NOT NULL")
+    return scores
 
 
-def _by_broadcast(transfers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds its source's ``score`` to each transfer, for few enough nodes."""
-    # With a receiver's transfers next to each other, they are summed up before each shuffle.
-    transfers = store(transfers.sort("node", "source"))
-    sent_by = F.col("source").eqNullSafe(F.col("sender"))
-    return lambda scores: transfers.join(F.broadcast(scores.toDF("sender", "score")), sent_by)
+def _tiles(transfers: DataFrame, transfer_count: int) -> tuple[DataFrame, DataFrame]:
+    """Store the transfers as a square grid of tiles, and the ports that link nodes to them.
+
+    A transfer's ``sender`` is the tile in its source's row and its node's column, so a node deals
+    with few tiles however many edges it has. It has one port for each, kept in its ``home``. Values
+    pass between homes and tiles in a fixed order, in which a ``slot`` is a place.
+    """
+    spark = transfers.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    side = max(ceil(sqrt(transfer_count / TILE_EDGES)), isqrt(cores))
+    labels = F.lit(_even_labels(spark, side * side)).cast("array<long>")
+
+    def cell(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), side * side)
 
+    def slot(name: str) -> Column:
+        return F.dense_rank().over(Window.partitionBy("sender").orderBy(cell(name), name)) - 1
 
-def _by_buckets(transfers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The same for any number of nodes: the transfers stay in their buckets, and scores move."""
-    transfers = store(transfers)
     sizes = transfers.groupBy("source").agg(F.ceil(F.count("*") / BLOCK_EDGES))
     hubs = broadcast_if_small(sizes.toDF("hub", "blocks").where("blocks > 1"))
-    is_hub, blocks = F.col("source").eqNullSafe(F.col("hub")), F.coalesce("blocks", F.lit(1))
-    sender = F.struct("source", "block").alias("sender")
-    bucketed = store(
-        transfers.join(hubs, is_hub, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .select(sender, "node", "share"),
+    block = F.pmod(F.hash("node"), F.coalesce("blocks", F.lit(1)))
+    sender = labels[(cell("source") + block) % side * side + cell("node") % side]
+    home = labels[cell("node")]
+    tiles = store(
+        transfers.join(hubs, F.col("source").eqNullSafe(F.col("hub")), "left")
+        .select(sender.alias("sender"), F.col("weight").cast("double"), "source", "node")
+        .repartition(shuffle_partitions(spark), "sender")
+        .withColumns({"source_slot": slot("source"), "slot": slot("node")}),
         bucket_by="sender",
     )
-
-    def send(scores: DataFrame) -> DataFrame:
-        senders = (
-            scores.toDF("source", "score")
-            .join(hubs, is_hub, "left")
-            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select(sender, "score")
-        )
-        return bucketed.join(senders, "sender")
-
-    return send
-
-
-def _transfers(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
-    """The ``share`` of a source's score that a node receives; dead ends also credit the pool."""
-    nodes = broadcast_if_small(nodes, node_count)
-    receivers = F.when(F.col("onward") == 0, F.array("target", F.lit(None))).otherwise(
-        F.array("target")
-    )
-    return (
-        edges.join(nodes.toDF("source", "outflow"), "source")
-        .join(nodes.toDF("target", "onward"), "target")
-        .select(
-            "source",
-            F.explode(receivers).alias("node"),
-            (F.col("weight") / F.col("outflow")).alias("share"),
-        )
+    ends = fan_out({"sends": True, "end": F.col("source")}, {"sends": False, "end": F.col("node")})
+    number = F.dense_rank().over(Window.partitionBy("home").orderBy("node")) - 1
+    place = F.row_number().over(Window.partitionBy("home", "sends").orderBy("sender", "node")) - 1
+    # What the pool receives only mirrors the dead ends, and is no part of a source's outflow.
+    outflow = F.when(F.col("node").isNull(), 0.0).otherwise(F.col("weight")).alias("weight")
+    ports = store(
+        tiles.select("sender", outflow, ends)
+        .groupBy("sender", "sends", F.col("end").alias("node"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("home", home)
+        .repartition(shuffle_partitions(spark), "home")
+        .withColumns({"number": number, "slot": place}),
+        bucket_by="home",
     )
+    return tiles.withColumn("home", home).drop("source"), ports
+
+
+def _even_labels(spark: SparkSession, count: int) -> list[int]:
+    """Ascending keys for a few large groups, chosen so that a shuffle spreads them evenly."""
+    partition = F.pmod(F.hash("id"), shuffle_partitions(spark))
+    turn = F.row_number().over(Window.partitionBy(partition).orderBy("id"))
+    keys = spark.range(8 * count).withColumn("turn", turn).sort("turn", "id").take(count)
+    return sorted(row.id for row in keys)
+
+
+def _by_tiles(
+    tiles: DataFrame, ports: DataFrame, even_share: Column, iterations: int, damping: float
+) -> DataFrame:
+    """Iterate over any number of nodes: tiles and ports stay, and only arrays of values move."""
+
+    # These functions are local so that they travel to executors that lack the package.
+    def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+        return [table[name].to_numpy() for name in names]
+
+    def pack(rows: pa.Table, values: np.ndarray, destination: str) -> pa.Table:
+        """Add up the values by their rows' slots, into one packet for each destination."""
+        slots, destinations = columns(rows, "slot", destination)
+        sums = np.bincount(slots, values).astype(float)
+        row_of = np.empty(len(sums), np.int64)
+        row_of[slots] = np.arange(len(slots))
+        starts = np.flatnonzero(np.diff(destinations[row_of], prepend=-1))
+        packets = pa.ListArray.from_arrays(np.append(starts, len(sums)).astype(np.int32), sums)
+        return rows.select(["home", "sender"]).take(row_of[starts]).append_column("values", packets)
+
+    def unpack(packets: pa.Table, origin: str) -> np.ndarray:
+        return packets.sort_by(origin)["values"].combine_chunks().flatten().to_numpy()
+
+    def hand_out(home: pa.Table, scores: np.ndarray) -> pa.Table:
+        sends, number, weight = columns(home, "sends", "number", "weight")
+        outflow = np.bincount(number[sends], weight[sends])[number[sends]]
+        return pack(home.filter(sends), scores[sends] / outflow, "sender")
+
+    def start(home: pa.Table) -> pa.Table:
+        return hand_out(home, home["even_share"].to_numpy())
+
+    def rescore(home: pa.Table, packets: pa.Table) -> pa.Table:
+        sends, number, slot, even = columns(home, "sends", "number", "slot", "even_share")
+        received = np.bincount(number[~sends], unpack(packets, "sender")[slot[~sends]])
+        return hand_out(home, (1 - damping) * even + damping * received[number])
+
+    def amounts(tile: pa.Table, packets: pa.Table) -> np.ndarray:
+        source_slot, weight = columns(tile, "source_slot", "weight")
+        return unpack(packets, "home")[source_slot] * weight
+
+    def send_home(tile: pa.Table, packets: pa.Table) -> pa.Table:
+        return pack(tile, amounts(tile, packets), "home")
+
+    def send_rows(tile: pa.Table, packets: pa.Table) -> pa.Table:
+        return pa.table({"node": tile["node"], "amount": amounts(tile, packets)})
+
+    schema = "home long, sender long, values array<double>"
+    homes = ports.withColumn("even_share", even_share).drop("node").groupBy("home")
+    senders = tiles.drop("node").groupBy("sender")
+    sent = homes.applyInArrow(start, schema)
+    for iteration in range(1, iterations):
+        returned = senders.cogroup(sent.groupBy("sender")).applyInArrow(send_home, schema)
+        sent = homes.cogroup(returned.groupBy("home")).applyInArrow(rescore, schema)
+        if iteration % STORE_EVERY == 0:
+            sent = store(sent)
+
+    row_schema = tiles.select("node", F.col("weight").alias("amount")).schema
+    last = tiles.groupBy("sender").cogroup(sent.groupBy("sender"))
+    score = (1 - damping) * even_share + damping * F.sum("amount")
+    return last.applyInArrow(send_rows, row_schema).groupBy("node").agg(score.alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import os
-from collections import Counter
+from collections import Counter, namedtuple
 from pathlib import Path
 
 import duckdb
@@ -89,6 +89,25 @@ def bag(rows):
     return Counter(map(tuple, rows if isinstance(rows, list) else rows.collect()))
 
 
+Shuffle = namedtuple("Shuffle", "partitions rows")
+
+
+def shuffles(collected):
+    """The shuffles that collecting a DataFrame has run, the last one first."""
+    found, steps = [], [collected._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(step.numPartitions(), written))
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return found
+
+
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order of rows."""
     actual, expected = _comparable(actual), _comparable(expected)

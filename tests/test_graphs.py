@@ -11,7 +11,7 @@ from footfall import storage
 from footfall.operators import graphs
 from footfall.plans.journeys import item_importance
 from footfall.session import settings
-from tests.support import bag, duck
+from tests.support import bag, duck, shuffles
 
 
 def steps_in(data_dir):
@@ -77,6 +77,18 @@ def test_a_large_graph_keeps_its_edges_in_place_and_splits_hubs(spark, monkeypat
     assert spark.catalog.listTables() == tables
 
 
+def test_an_iteration_over_a_large_graph_shuffles_arrays_not_edges(spark, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 10)
+    rng = random.Random(3)
+    weights = {(rng.randrange(900), rng.randrange(50, 999)): rng.randint(1, 4) for _ in range(9000)}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = spark.createDataFrame(rows, "source long, target long, weight long")
+    scores = graphs.page_rank(edges, 3, 0.85)
+    assert dict(scores.collect()) == pytest.approx(plain_page_rank(weights, 3), rel=1e-10)
+    _, *iterations = shuffles(scores)
+    assert 0 < max(shuffle.rows for shuffle in iterations) < 999
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     rows = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1020)), (-1, -(2**63))]
