@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import DAY, MINUTE, period
+from footfall.functions.time import DAY, MINUTE, period, window_end
 from footfall.operators.events import views
 from footfall.storage import broadcast_if_small
 
@@ -11,6 +11,21 @@ from footfall.storage import broadcast_if_small
 BURST_VIEWS = 20
 
 
+def find_bursts(events: DataFrame, burst_views: int = BURST_VIEWS) -> DataFrame:
+    """Each user's minutes with that many views or more: ``window_end, user_id, cnt, item_count``.
+
+    Items are told apart only within those minutes, which are few.
+    """
+    keys = ["window_end", "user_id"]
+    viewed = views(events, "user_id").select(window_end(MINUTE), "user_id", "item_id")
+    busy = viewed.groupBy(*keys).agg(F.count("*").alias("cnt")).where(F.col("cnt") >= burst_views)
+    return (
+        viewed.join(broadcast_if_small(busy), keys)
+        .groupBy(*keys, "cnt")
+        .agg(F.count_distinct("item_id").alias("item_count"))
+    )
+
+
 def views_without_crawlers(events: DataFrame, burst_views: int = BURST_VIEWS) -> DataFrame:
     """The views, less all that a user made on a UTC day on which they had a burst."""
     dated = views(events).withColumn("day", period(DAY))

@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 from footfall.functions.time import MILLIS, MINUTE, SlidingWindow, window_end
 from footfall.operators import shopping
 from footfall.operators.browsing import VISIT_GAP, visit_totals
-from footfall.operators.bursts import BURST_VIEWS
+from footfall.operators.bursts import BURST_VIEWS, find_bursts
 from footfall.operators.events import BUY, CART, is_behavior
 from footfall.streaming.feed import event_feed
-from footfall.streaming.job import Flow, StreamJob, resumable
-from footfall.streaming.state import time_window, view_counts
+from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
+from footfall.streaming.state import closing_windows, time_window
 
 
 @resumable
 def burst_alerts(job: StreamJob, burst_views: int = BURST_VIEWS) -> DataFrame:
-    """From typed events, alert once on each user and minute with ``burst_views`` or more views."""
+    """From typed events, alert once on each user and minute with ``burst_views`` or more views.
+
+    A minute is judged when the watermark closes it, so the state is one row per open minute.
+    """
     alerts = job.table("alerts", "window_end bigint, user_id bigint, cnt bigint, item_count bigint")
+    feed = event_feed(job, window_end(MINUTE))
 
-    def find_bursts(counts: DataFrame) -> DataFrame:
-        return (
-            counts.where("user_id IS NOT NULL")
-            .groupBy("window_end", "user_id")
-            .agg(F.sum("cnt").alias("cnt"), F.count("item_id").alias("item_count"))
-            .where(F.col("cnt") >= burst_views)
-        )
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        alerts.commit(find_bursts(feed.closed_events(closed), burst_views), batch_id)
 
-    feed = event_feed(job, window_end(MINUTE))
-    counts = view_counts(feed.watermarked(), time_window(MINUTE), "user_id", "item_id")
-    feed.run(Flow("counts", counts, alerts.commit, summarize=find_bursts))
+    minutes = closing_windows(feed.watermarked(), MINUTE)
+    feed.run(Flow("counts", minutes, publish, summarize=whole_batch))
     return alerts.read()
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.hot_items import hot_items
 from footfall.streaming.hot_items import sql_ranking
 from footfall.streaming.job import StreamJob
-from tests.support import Inbox, bag, event, event_frame
+from footfall.streaming.users import burst_alerts
+from tests.support import Inbox, bag, event, event_frame, millis
 
 
 @pytest.fixture
@@ -36,3 +37,18 @@ def test_the_sql_ranking_keeps_one_state_row_per_window(spark, tmp_path, state_u
     expected = hot_items(event_frame(spark, first + second))
     assert bag(sql_ranking(replace(job, until="end")).select(expected.columns)) == bag(expected)
     assert max(state_updates) == 13
+
+
+def test_burst_alerts_keep_one_state_row_per_minute(spark, tmp_path, state_updates):
+    inbox = Inbox(tmp_path / "in")
+    job = StreamJob(spark, inbox.path, str(tmp_path / "out"), until="caught-up")
+    inbox.add_events([event(user, item, item) for user in range(10) for item in range(19)])
+    assert burst_alerts(job).isEmpty()
+    inbox.add_events([event(1, None, 59), event(2, 1, 60)])
+    expected = bag([(millis(60), 1, 20, 19)])
+    assert bag(burst_alerts(job)) == expected
+    too_late = [event(3, 1, 30)] * 20
+    inbox.add_events(too_late + [event(2, 1, 61)] * 19)
+    expected += bag([(millis(120), 2, 20, 1)])
+    assert bag(burst_alerts(replace(job, until="end"))) == expected
+    assert max(state_updates) == 2
