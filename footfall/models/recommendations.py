@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.events import views
 from footfall.operators.ordered import explode_range, with_position
 from footfall.operators.ranking import top_n
+from footfall.session import partitions_for
 from footfall.storage import broadcast_if_small, store
 
 # Shelves are category ids. These two lie outside that range: one shelf holds all items, the other
@@ -13,6 +14,9 @@ from footfall.storage import broadcast_if_small, store
 WHOLE_SHOP = 2**32
 UNCATEGORISED = 2**32 + 1
 
+# The candidates of a user who saw more than this many items are dealt into several lanes.
+LANE_ITEMS = 50_000
+
 
 def recommend_items(
     events: DataFrame, cutoff: int, n: int = 10, prior_items: float = 5.0
@@ -34,22 +38,36 @@ def recommend_items(
     )
     items = store(_items(seen))
     item_count, all_viewers = items.agg(F.count("*"), F.sum("viewers")).first()
-    places = store(_shelf_places(items))
 
-    tastes = (
+    tastes = store(
         seen.join(broadcast_if_small(items, item_count), "item_id")
         .select("user_id", F.explode(F.array("category", F.lit(WHOLE_SHOP))).alias("shelf"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("items_seen"))
     )
+    depths = tastes.groupBy("shelf").agg((F.max("items_seen") + n).alias("depth"))
+    places = _shelf_places(items).join(broadcast_if_small(depths), "shelf")
+    within_reach = broadcast_if_small(places.where("place <= depth").drop("depth"))
+    # A seen item has a row of its own, and makes room for a candidate on each of its two shelves.
+    row_count = 3 * (all_viewers or 0) + n * tastes.count()
+    heavy_users = broadcast_if_small(
+        tastes.where((F.col("shelf") == WHOLE_SHOP) & (F.col("items_seen") > LANE_ITEMS)).select(
+            "user_id", F.ceil(F.col("items_seen") / LANE_ITEMS).alias("lanes")
+        )
+    )
+
     own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("items_seen") * F.col("shelf_share"))
     common_taste = F.col("viewers") * (prior_items / (all_viewers or 1))
     candidates = (
         explode_range(tastes, F.lit(1), F.col("items_seen") + n, "place")
-        .join(broadcast_if_small(places, 2 * item_count), ["shelf", "place"])
+        .join(within_reach, ["shelf", "place"])
         .select("user_id", "item_id", (own_taste.otherwise(0.0) + common_taste).alias("score"))
         .union(seen.select("user_id", "item_id", F.lit(None)))
-        .groupBy("user_id", "item_id")
+        .join(heavy_users, "user_id", "left")
+        .withColumn("lane", F.pmod(F.xxhash64("item_id"), F.coalesce("lanes", F.lit(1))))
+        # A lane stays in one task, which passes on no more than its n best.
+        .repartition(partitions_for(events.sparkSession, row_count), "user_id", "lane")
+        .groupBy("user_id", "lane", "item_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("was_seen"))
         .where("NOT was_seen")
     )

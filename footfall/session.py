@@ -2,11 +2,15 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A task groups or sorts this many narrow rows in tens of megabytes.
+TASK_ROWS = 500_000
+
 # Lets equal stages share one compiled class wherever they occur in a plan.
 SHARE_COMPILED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
@@ -38,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """A shuffle width at which more rows make more tasks, not larger ones."""
+    return max(shuffle_partitions(spark), ceil(row_count / TASK_ROWS))
+
+
 @contextmanager
 def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a ``with`` block and restore the caller's own afterwards."""

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import session
 from footfall.models.crawlers import crawler_scores
 from footfall.models.forecast import category_forecast
 from footfall.models.propensity import purchase_propensity
@@ -17,7 +18,7 @@ from footfall.operators import ordered
 from footfall.operators.events import timed, views
 from footfall.plans.predictions import CUTOFF
 from footfall.sources.tables import read_table
-from tests.support import T0, bag, event, event_frame, frame, logged
+from tests.support import T0, bag, event, event_frame, frame, logged, shuffles
 
 DAY = 86400
 ODD_CUTOFF = T0 + 7 * DAY
@@ -110,6 +111,21 @@ def test_recommendations_equal_scoring_all_pairs(spark, monkeypatch, hot_group_r
         assert [score(user, item) for item in lists[user]] == pytest.approx(best[:4])
 
 
+def test_candidates_are_cut_to_the_best_in_tasks_of_bounded_size(spark, monkeypatch):
+    log = [event(u, (u * 7 + k) % 90, -1, category=u % 3) for u in range(30) for k in range(20)]
+    whole = recommend_items(event_frame(spark, log), T0, n=4)
+    expected = bag(whole)
+    assert shuffles(whole)[0].rows == 30 * 4
+
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr("footfall.models.recommendations.LANE_ITEMS", 6)
+    in_lanes = recommend_items(event_frame(spark, log), T0, n=4)
+    assert bag(in_lanes) == expected
+    best, candidates, *_ = shuffles(in_lanes)
+    assert best.rows > 30 * 4
+    assert candidates.rows / candidates.partitions <= 100
+
+
 def test_forecast_beats_zero_and_yesterday(events):
     viewed = views(events).collect()
     hourly = Counter((row.category_id, (row.ts // 3600 + 1) * 3_600_000) for row in viewed)
