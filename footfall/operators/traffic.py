@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
@@ -12,6 +12,7 @@ from footfall.functions.text import traffic_record
 from footfall.functions.time import DAY, HOUR, LAST_HOUR, MILLIS, SlidingWindow, period, window_end
 from footfall.operators import sliding
 from footfall.operators.events import VIEW, views
+from footfall.session import partitions_for
 from footfall.sources.tables import EVENT_FIELDS
 
 METRIC_SCHEMA = "metric string, window_end bigint, cnt bigint"
@@ -88,25 +89,41 @@ def sliding_traffic(events: DataFrame, window: SlidingWindow = LAST_HOUR) -> Dat
 
 
 def traffic_rollup(events: DataFrame) -> DataFrame:
-    """Exact views and visitors by hour, by day and overall, per category and for the site."""
+    """Exact views and visitors by hour, by day and overall, per category and for the site.
 
-    def start_of(size: int) -> Column:
-        return period(size, F.col("hour") * HOUR) * (size * MILLIS)
+    A user counts in the first hour in which a period sees them. That makes the visitors of every
+    grain a plain sum over hours, so no task has to hold a set of users.
+    """
+    hour, day = F.col("hour"), period(DAY // HOUR, "hour")
+
+    def first_visits(*keys: str) -> Column:
+        before = F.lag("hour").over(Window.partitionBy("user_id", *keys).orderBy("hour"))
+        is_first = F.isnull(before)
+        return F.struct(
+            (is_first | (before < hour)).alias("hour"),
+            (is_first | (before < day * (DAY // HOUR))).alias("day"),
+            is_first.alias("all"),
+        )
 
-    grains = fan_out(
-        {"grain": "hour", "period_start": start_of(HOUR)},
-        {"grain": "day", "period_start": start_of(DAY)},
-        {"grain": "all", "period_start": 0},
-    )
+    starts = {"hour": hour * (HOUR * MILLIS), "day": day * (DAY * MILLIS), "all": 0}
     category = F.coalesce(F.col("category_id").cast("string"), F.lit("unknown"))
+    visitors, totals = [], []
+    for scope, label in {"category": category, "site": "site"}.items():
+        for grain, start in starts.items():
+            name = f"{scope}_{grain}"
+            visitors.append(F.count(F.when(F.col(scope)[grain], F.col("user_id"))).alias(name))
+            totals.append(dict(grain=grain, period_start=start, category=label, uv=F.col(name)))
+    viewed = views(events)
     return (
-        views(events)
-        .groupBy(period(HOUR).alias("hour"), "category_id", "user_id")
+        viewed.groupBy(period(HOUR).alias("hour"), "category_id", "user_id")
         .count()
-        .select("category_id", "user_id", "count", grains)
-        .withColumn("category", F.explode(F.array(category, F.lit("site"))))
+        .repartition(partitions_for(events.sparkSession, viewed.count()), "user_id")
+        .withColumns({"category": first_visits("category_id"), "site": first_visits()})
+        .groupBy("hour", "category_id")
+        .agg(F.sum("count").alias("pv"), *visitors)
+        .select("pv", fan_out(*totals))
         .groupBy("grain", "period_start", "category")
-        .agg(F.sum("count").alias("pv"), F.count_distinct("user_id").alias("uv"))
+        .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
     )
 
 

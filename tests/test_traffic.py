@@ -1,16 +1,18 @@
 """Page views, exact visitors and the visitor bitmap."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate
 
 import pytest
 
+from footfall import session
 from footfall.functions.bitmap import visitor_bit
 from footfall.jobs.exports import export_traffic
 from footfall.operators import bitmaps, traffic
 from footfall.sources.tables import read_table
 from tests import golden
-from tests.support import bag, event, event_frame
+from tests.support import bag, event, event_frame, shuffles
 
 KNOWN_BITS = {
     0: 48,
@@ -74,3 +76,27 @@ def test_traffic_records_are_written_one_per_line(spark, tmp_path):
         "PageViewCount{url='uv', windowEnd=1704070800000, count=5}",
         "PageViewCount{url='uv', windowEnd=1704074400000, count=3}",
     ]
+
+
+def test_the_rollup_copies_no_visitor_and_bounds_its_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    users, categories = [None, *range(300)], [None, 1, 2]
+    hours = [0, 1, 23, 24, 25, 72]
+    log = [
+        event(rng.choice(users), 1, rng.choice(hours) * 3600, category=rng.choice(categories))
+        for _ in range(2000)
+    ]
+    viewers = defaultdict(list)
+    for user, _, category, _, ts in log:
+        for grain, start in {"hour": ts, "day": ts - ts % 86_400, "all": 0}.items():
+            for name in (str(category or "unknown"), "site"):
+                viewers[grain, start * 1000, name].append(user)
+    expected = bag([(*key, len(ids), len(set(ids) - {None})) for key, ids in viewers.items()])
+    rollup = traffic.traffic_rollup(event_frame(spark, log))
+    assert bag(rollup) == expected
+    assert max(shuffle.rows for shuffle in shuffles(rollup)) <= len(log)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    rollup = traffic.traffic_rollup(event_frame(spark, log))
+    assert bag(rollup) == expected
+    assert max(shuffle.partitions for shuffle in shuffles(rollup)) == 20
