@@ -5,13 +5,17 @@ here, and every batch is held against the library before it is passed on.
 """
 
 import re
+import sys
 from array import array
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -26,11 +30,17 @@ BATCH_BYTES = 1 << 20
 MAX_SEGMENTS = 300_000
 MAX_SEGMENT_CHARS = 4_000_000
 
+# Segments of up to this many characters are merged side by side, longer ones one at a time.
+SHORT_SEGMENT = 48
+
 # Besides every segment that is merged, every so-manyth text of a batch is checked as a whole.
 CHECK_EVERY = 32
 
 _SPACE = "▁"
 
+# The family of a character that belongs to whatever follows it.
+_LEADS = -1
+
 # A normalizer_spec field without character map, dummy prefix or trimming of white space. Appended
 # to a serialised model it overrides the model's own, so that segments are encoded as they are.
 _NO_NORMALISATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
@@ -120,16 +130,34 @@ class PieceCodec:
         self._surfaces = np.array(surfaces, object)
         self._is_control = self._surfaces == b""
         self._has_dummy_prefix = library.normalize("a").startswith(_SPACE)
-        self._segments = _segment_pattern(self._ids).findall
-        self._known = _Segments(self._merge)
+        self._families = _families(self._ids)
+        self._known = _Segments()
+
+        self._char_ids = np.full(sys.maxunicode + 1, -1, np.int32)
+        for piece in (piece for piece in self._ids if len(piece) == 1):
+            self._char_ids[ord(piece)] = self._ids[piece]
+        pairs = {
+            self._ids[piece[:cut]] << 32 | self._ids[piece[cut:]]: piece
+            for piece in self._ids
+            for cut in range(1, len(piece))
+            if piece[:cut] in self._ids and piece[cut:] in self._ids
+        }
+        self._pairs = pd.Index(list(pairs), np.int64)
+        self._pair_ids = np.array([self._ids[piece] for piece in pairs.values()], np.int64)
+        # A pair that forms no piece is found at -1.
+        self._pair_costs = np.array([*map(self._costs.get, pairs.values()), np.inf])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        ids_of = self._known.__getitem__
-        encoded = [
-            np.frombuffer(b"".join(map(ids_of, self._segments(text))), np.int32)
-            for text in self._library.normalize(texts)
-        ]
-        segments, merged = self._known.take_news()
+        parts, bounds = self._segments(self._library.normalize(texts))
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        news = dict(self._merge_all([*filterfalse(self._known.__contains__, distinct)]))
+        self._known.learn(news)
+        packed = pa.array([*map(self._known.get, distinct)], "large_binary").take(parts.indices)
+        by_text = pa.LargeListArray.from_arrays(bounds, packed)
+        joined = pc.binary_join(by_text, pa.scalar(b"", packed.type))
+        encoded = [np.frombuffer(ids, np.int32) for ids in joined.tolist()]
+        self._known.make_room()
+        segments, merged = list(news), list(news.values())
         sample = [ids.tolist() for ids in encoded[::CHECK_EVERY]]
         if (
             (segments and self._verbatim.encode(segments, num_threads=1) != merged)
@@ -150,6 +178,48 @@ class PieceCodec:
         breaks = [0, *np.flatnonzero(is_control), len(ids)]
         return "".join(_text_of(b"".join(surfaces[a:b])) for a, b in zip(breaks, breaks[1:]))
 
+    def _segments(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The runs of one family of characters in all texts, and the offsets of the texts."""
+        whole, text_ends = "".join(texts), np.cumsum([0, *map(len, texts)])
+        families = self._families[_code_points(whole)]
+        is_cut = np.zeros(len(whole) + 1, bool)
+        is_cut[1:-1] = (families[1:] != families[:-1]) & (families[:-1] != _LEADS)
+        is_cut[text_ends] = True
+        cuts, raw = np.flatnonzero(is_cut), whole.encode()
+        char_starts = np.flatnonzero(np.frombuffer(raw + b" ", np.uint8) & 0xC0 != 0x80)
+        buffers = pa.py_buffer(char_starts[cuts]), pa.py_buffer(raw)
+        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        return segments.dictionary_encode(), np.searchsorted(cuts, text_ends)
+
+    def _merge_all(self, segments: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each segment with its ids, in any order.
+
+        Short segments of known characters are the rows of a matrix. In one step every row merges
+        its best pair or is finished, and the segments that are one character shorter join the rest.
+        """
+        lengths = np.fromiter(map(len, segments), np.int64, len(segments))
+        starts = np.cumsum(lengths) - lengths
+        chars = self._char_ids[_code_points("".join(segments))]
+        is_plain = (lengths <= SHORT_SEGMENT) & (np.minimum.reduceat(chars, starts) >= 0)
+        texts = np.array(segments, object)
+        yield from ((segment, self._merge(segment)) for segment in texts[~is_plain])
+
+        widest = lengths[is_plain].max(initial=1)
+        owners, rows = np.empty(0, np.int64), np.empty((0, widest), np.int64)
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(is_plain & (lengths == width))
+            owners = np.concatenate([owners, joining])
+            rows = np.concatenate([rows, chars[starts[joining, None] + np.arange(width)]])
+            keys = rows[:, :-1] << 32 | rows[:, 1:]
+            pairs = self._pairs.get_indexer(keys.ravel()).reshape(keys.shape)
+            goes_on = (pairs >= 0).any(axis=1)
+            yield from zip(texts[owners[~goes_on]], rows[~goes_on].tolist())
+            if width > 1:
+                owners, rows, pairs = owners[goes_on], rows[goes_on], pairs[goes_on]
+                each, best = np.arange(len(rows)), self._pair_costs[pairs].argmin(axis=1)
+                rows[each, best] = self._pair_ids[pairs[each, best]]
+                rows = rows[np.arange(width) != best[:, None] + 1].reshape(-1, width - 1)
+
     def _merge(self, segment: str) -> list[int]:
         """Work off an agenda of adjacent symbols that form a piece, the best score first."""
         cost_of, length = self._costs.get, len(segment)
@@ -185,36 +255,30 @@ class PieceCodec:
 
 
 class _Segments(dict):
-    """The packed ids of segments, merged on first use."""
+    """The packed ids of the segments merged so far."""
 
-    def __init__(self, merge: Callable[[str], list[int]]):
-        self._merge = merge
-        self._news: dict[str, list[int]] = {}
-        self._chars = 0
+    _chars = 0
 
-    def __missing__(self, segment: str) -> bytes:
-        ids = self._news[segment] = self._merge(segment)
-        packed = self[segment] = array("i", ids).tobytes()
-        return packed
+    def learn(self, merged: dict[str, list[int]]) -> None:
+        self.update({segment: array("i", ids).tobytes() for segment, ids in merged.items()})
+        self._chars += sum(map(len, merged))
 
-    def take_news(self) -> tuple[list[str], list[list[int]]]:
-        """The segments merged since the last call, with their ids.
-
-        A full memory forgets its latest quarter, as frequent segments tend to be met early.
-        """
-        news, self._news = self._news, {}
-        self._chars += sum(map(len, news))
+    def make_room(self) -> None:
+        """A full memory forgets its latest quarter, as frequent segments tend to be met early."""
         if len(self) > MAX_SEGMENTS or self._chars > MAX_SEGMENT_CHARS:
             while len(self) > 0.75 * MAX_SEGMENTS or self._chars > 0.75 * MAX_SEGMENT_CHARS:
                 self._chars -= len(self.popitem()[0])
-        return list(news), list(news.values())
 
 
-def _segment_pattern(pieces: Collection[str]) -> re.Pattern:
-    """Matches runs of characters that pieces connect, such as the letters of one script.
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _families(pieces: Collection[str]) -> np.ndarray:
+    """By code point, a number shared by characters that pieces connect, as in one script.
 
     Where spaces occur only at the start of pieces, they connect nothing and just lead a segment.
-    Characters that no piece has form runs of their own.
+    Characters that no piece has form a family of their own.
     """
     lead = "" if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces) else _SPACE
     family_of: dict[str, set[str]] = {}
@@ -223,11 +287,12 @@ def _segment_pattern(pieces: Collection[str]) -> re.Pattern:
         if body and not family_of.get(body[0], set()).issuperset(body):
             family = set(body).union(*(family_of.get(char, ()) for char in body))
             family_of.update(dict.fromkeys(family, family))
-    families = sorted({"".join(sorted(family)) for family in family_of.values() if len(family) > 1})
-    runs = [f"[{re.escape(family)}]+" for family in families]
-    strangers = f"[^{re.escape(''.join(family_of))}{lead}]+"
-    body = "|".join([*runs, strangers, "."])
-    return re.compile(f"{lead}*(?:{body})" if lead else body, re.DOTALL)
+    families = np.zeros(sys.maxunicode + 1, np.int32)
+    for number, (char, family) in enumerate(family_of.items(), 1):
+        if not families[ord(char)]:
+            families[_code_points("".join(family))] = number
+    families[_code_points(lead)] = _LEADS
+    return families
 
 
 def _text_of(raw: bytes) -> str:

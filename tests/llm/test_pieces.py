@@ -63,6 +63,16 @@ def test_ties_unknown_characters_and_pieces_across_spaces(monkeypatch):
         assert codec.encode(["", text])[1].tolist() == library.encode(text)
 
 
+def test_only_long_or_foreign_segments_are_merged_one_at_a_time(library, monkeypatch):
+    alone, merge = [], PieceCodec._merge
+    monkeypatch.setattr(PieceCodec, "_merge", lambda self, s: alone.append(s) or merge(self, s))
+    # Made-up texts: plain words, one very long word, and a character that no piece has.
+    texts = ["unremarkable words, side by side", "", "ab" * 100, "a\U00013000"]
+    encoded = PieceCodec(library.serialized_model_proto()).encode(texts)
+    assert [ids.tolist() for ids in encoded] == library.encode(texts)
+    assert alone == ["▁" + "ab" * 100, "\U00013000"]
+
+
 def test_a_model_that_does_not_merge_fails_the_check():
     model = hand_made_model(UNIGRAM, {"abc": -1, "a": -4, "b": -4, "c": -4, "▁": -4})
     with pytest.raises(ValueError, match="differ from the library"):
