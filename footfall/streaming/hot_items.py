@@ -13,7 +13,7 @@ from footfall.operators import sliding
 from footfall.operators.events import VIEW, is_behavior, views
 from footfall.operators.hot_items import rank_counts, rank_totals, ranking_reports
 from footfall.operators.lateness import open_spans
-from footfall.operators.ranking import TOP_N, top_n
+from footfall.operators.ranking import TOP_N
 from footfall.session import shuffle_partitions
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
 from footfall.sources.topics import DEFAULT_TOPIC
@@ -228,13 +228,7 @@ def live_board(job: StreamJob, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
     board = RankingBoard(job.spark, job.output)
 
     def find_leaders(blocks: DataFrame) -> DataFrame:
-        # Of the many items with the very same counts, only the first n can lead anywhere.
-        counts = (
-            top_n(blocks, ["block", "counts"], ["item_id"], n)
-            .select("block", "item_id", F.posexplode("counts").alias("index", "cnt"))
-            .select(_end_in_block(window, F.col("index")).alias("window_end"), "item_id", "cnt")
-        )
-        return rank_counts(counts.where("cnt > 0"), n)
+        return rank_totals(_block_totals(blocks, window), window, n)
 
     def publish(leaders: DataFrame, batch_id: int) -> None:
         contenders = (
@@ -270,6 +264,26 @@ def _block_counts(job: StreamJob, events: DataFrame, window: SlidingWindow) -> D
     return blocks.agg(F.array(*counts).alias("counts"))
 
 
+def _block_totals(blocks: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The ``counts`` of blocks as disjoint spans, one for each run of windows with equal ``cnt``.
+
+    A block has few possible spans, so only few of its items survive a cut by span.
+    """
+    counts, index, cnt = F.col("counts"), F.col("index"), F.col("cnt")
+    changes = (F.when((index < i) & (counts[i] != cnt), i) for i in range(1, BLOCK_WINDOWS))
+    next_run = F.coalesce(*changes, F.lit(BLOCK_WINDOWS))
+    return (
+        blocks.select("*", F.posexplode(counts).alias("index", "cnt"))
+        .where((cnt > 0) & ~cnt.eqNullSafe(F.get(counts, index - 1)))
+        .select(
+            "item_id",
+            _end_in_block(window, index).alias("first_end"),
+            _end_in_block(window, next_run - 1).alias("last_end"),
+            "cnt",
+        )
+    )
+
+
 def _end_in_block(window: SlidingWindow, index: Column | int) -> Column:
     first_end = window.size % window.slide * MILLIS
     return (F.col("block") * BLOCK_WINDOWS + index) * window.step + first_end
