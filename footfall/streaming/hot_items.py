@@ -1,6 +1,6 @@
 """Streaming rankings of the most viewed items."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil
 
@@ -17,6 +17,7 @@ from footfall.operators.ranking import TOP_N
 from footfall.session import shuffle_partitions
 from footfall.sinks.boards import RANKING_SCHEMA, RankingBoard
 from footfall.sources.topics import DEFAULT_TOPIC
+from footfall.storage import Location
 from footfall.streaming.feed import Feed, within_horizon
 from footfall.streaming.ingest import CONSUMED_SCHEMA, log_feed, message_events
 from footfall.streaming.job import Flow, StreamJob, resumable, whole_batch
@@ -28,6 +29,10 @@ COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
 # The live board keeps an item's counts for this many consecutive windows in one state row.
 BLOCK_WINDOWS = 12
 
+# Events arrive roughly in time order, so neighbouring rows often differ only in their item. With
+# the item first, the block and its counts lie side by side, and a shuffle compresses them as one.
+BLOCK_KEYS = ("item_id", "block")
+
 # The single statement gives a task the counts of about this many items at most.
 SHARD_ITEMS = 10_000
 
@@ -260,10 +265,19 @@ def _block_counts(job: StreamJob, events: DataFrame, window: SlidingWindow) -> D
         for index in range(BLOCK_WINDOWS)
     ]
     lead = window.size + window.slide + block_seconds
-    blocks = job.remember_by(viewed, "block", "item_id", lead=lead)
+    blocks = job.remember_by(viewed, *_block_keys(job), lead=lead)
     return blocks.agg(F.array(*counts).alias("counts"))
 
 
+def _block_keys(job: StreamJob) -> Sequence[str]:
+    """Spark matches state by position, so a resumed job keeps the order of keys it began with."""
+    checkpoint = Location(job.spark, f"{job.output}/_checkpoints/counts")
+    if not any(checkpoint.names_descending("commits/[0-9]*")):
+        return BLOCK_KEYS
+    state = job.spark.read.format("statestore").load(checkpoint.path)
+    return [name for name in state.select("key.*").columns if name in BLOCK_KEYS]
+
+
 def _block_totals(blocks: DataFrame, window: SlidingWindow) -> DataFrame:
     """The ``counts`` of blocks as disjoint spans, one for each run of windows with equal ``cnt``.
 

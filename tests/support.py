@@ -89,7 +89,7 @@ def bag(rows):
     return Counter(map(tuple, rows if isinstance(rows, list) else rows.collect()))
 
 
-Shuffle = namedtuple("Shuffle", "partitions rows")
+Shuffle = namedtuple("Shuffle", "partitions rows bytes")
 
 
 def shuffles(collected):
@@ -103,7 +103,8 @@ def shuffles(collected):
             steps.append(step.plan())
         elif step.nodeName() == "Exchange":
             written = step.metrics().apply("shuffleRecordsWritten").value()
-            found.append(Shuffle(step.numPartitions(), written))
+            size = step.metrics().apply("shuffleBytesWritten").value()
+            found.append(Shuffle(step.numPartitions(), written, size))
         steps += [step.children().apply(n) for n in range(step.children().size())]
     return found
 

@@ -11,6 +11,10 @@ from footfall.streaming.job import StreamJob
 from tests.support import T0, Inbox, bag, event, event_frame, shuffles
 
 
+def put_the_block_first(monkeypatch):
+    monkeypatch.setattr("footfall.streaming.hot_items.BLOCK_KEYS", ("block", "item_id"))
+
+
 @pytest.fixture
 def leaders_of(spark, tmp_path, monkeypatch):
     """The board's way from events to leaders as a batch query, whose shuffles can be inspected."""
@@ -36,6 +40,33 @@ def test_items_with_varied_counts_are_cut_before_the_shuffle(spark, leaders_of):
     assert to_ranking.rows < to_state.rows / 5
 
 
+def test_rows_bound_for_the_state_compress_better_item_first(spark, leaders_of, monkeypatch):
+    rng = random.Random(1)
+    events = event_frame(spark, [event(1, rng.randrange(10**6), n // 3) for n in range(30_000)])
+
+    def bytes_to_state():
+        leaders = leaders_of(events)
+        leaders.collect()
+        return shuffles(leaders)[-1].bytes
+
+    item_first = bytes_to_state()
+    put_the_block_first(monkeypatch)
+    assert item_first < 0.85 * bytes_to_state()
+
+
+@pytest.mark.parametrize("horizon", [0, 86_400])
+def test_state_with_another_order_of_keys_is_resumed(spark, tmp_path, monkeypatch, horizon):
+    inbox = Inbox(tmp_path / "in")
+    job = StreamJob(spark, inbox.path, str(tmp_path / "out"), until="caught-up", horizon=horizon)
+    views = [event(1, 10, 0), event(1, 20, 600)]
+    inbox.add_events(views)
+    with monkeypatch.context() as patch:
+        put_the_block_first(patch)
+        live_board(job)
+    inbox.add_events(views)
+    assert bag(live_board(job)) == bag(hot_items(event_frame(spark, views * 2)))
+
+
 def test_nulls_repeats_and_gaps_give_the_batch_ranking(spark, tmp_path):
     inbox = Inbox(tmp_path / "in")
     job = StreamJob(spark, inbox.path, str(tmp_path / "out"), until="caught-up")
