hot_items_table_sql: filter the long tail before the ranking sorts it

Symptom: Ranking the item_counts table made the job's largest tasks, and on larger logs they spill to disk.
Evidence: The statement sorted all 13,817,139 counts in 6 tasks of up to 151 MB to keep five per window. The table compresses so well that one file split holds millions of rows.
Fix: A small aggregation finds a bar per window that five items reach, and rows below it are dropped in the scan. The bars are one row per window and are broadcast only if counted as small. The table is still written in full, and the statement and its result are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 676 -> 478 s, shuffle 0.49 -> 0.49 GB, spill 0.83 -> 0.00 GB, read 1.38 -> 1.59 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 3175 -> 1806 s, shuffle 2.70 -> 2.70 GB, spill 4.29 -> 0.00 GB, read 8.08 -> 9.08 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 713 -> 476 s, shuffle 0.49 -> 0.49 GB, spill 0.83 -> 0.00 GB, read 1.38 -> 1.59 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -11,6 +11,7 @@ from footfall.functions.time import DAY, HOUR, LAST_HOUR, SlidingWindow, window_
 from footfall.operators import sliding
 from footfall.operators.events import BEHAVIORS, timed, views
 from footfall.operators.ranking import TOP_N, top_n
+from footfall.storage import broadcast_if_small
 
 LAST_DAY = SlidingWindow(size=DAY, slide=HOUR)
 
@@ -42,6 +43,34 @@ def rank_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     return top_n(counts, ["window_end"], [F.desc("cnt"), "item_id"], n)
 
 
+def leading_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """A stored table of :func:`item_counts`, less rows that ``n`` others of their window beat.
+
+    Both rank alike, but a ranking sorts all the rows it is given, and this cut sorts none. A
+    window's items are dealt into ``n`` lanes, and a row goes if every lane has one that beats it.
+    """
+    lane = F.pmod(F.xxhash64("item_id"), F.lit(n)).alias("lane")
+    bars = (
+        counts.groupBy("window_end", lane)
+        .agg(F.max("cnt").alias("cnt"), F.min("item_id").alias("item_id"))
+        .groupBy("window_end")
+        .agg(
+            F.count("*").alias("lanes"),
+            F.min("cnt").alias("least_cnt"),
+            F.max("item_id").alias("last_item"),
+        )
+        .where(F.col("lanes") == n)
+        .drop("lanes")
+    )
+    # An item with a single view loses to every smaller id, which cuts a window full of ties.
+    is_beaten = F.expr("cnt < least_cnt OR (cnt = 1 AND item_id > last_item)")
+    return (
+        counts.join(broadcast_if_small(bars), "window_end", "left")
+        .where(~is_beaten.eqNullSafe(True))
+        .select(counts.columns)
+    )
+
+
 def ranking_reports(ranking: DataFrame) -> DataFrame:
     """One text ``report`` per window of a ranking."""
     entry = F.struct(F.col("row_num").alias("rank"), "item_id", "cnt")

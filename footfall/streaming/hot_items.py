@@ -11,7 +11,7 @@ from footfall.functions.text import change_record
 from footfall.functions.time import DAY, LAST_HOUR, MILLIS, SlidingWindow, event_time, period
 from footfall.operators import sliding
 from footfall.operators.events import VIEW, is_behavior, views
-from footfall.operators.hot_items import rank_counts, rank_totals, ranking_reports
+from footfall.operators.hot_items import leading_counts, rank_counts, rank_totals, ranking_reports
 from footfall.operators.lateness import open_spans
 from footfall.operators.ranking import TOP_N
 from footfall.session import shuffle_partitions
@@ -114,7 +114,8 @@ def counts_and_ranking(
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         counts.commit(sliding.each_window(totals, window), batch_id)
-        ranking = job.spark.sql(RANK_COUNTS_STATEMENT, counts=counts.read([batch_id]), n=n)
+        leaders = leading_counts(counts.read([batch_id]), n)
+        ranking = job.spark.sql(RANK_COUNTS_STATEMENT, counts=leaders, n=n)
         if board.add(ranking, batch_id):
             job.echo(board.changelog, batch_id, change_record("table_sql"), "row_num")
 
