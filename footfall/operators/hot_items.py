hot_items_by_visitors: shuffle the views of ordinary items once

Symptom: The ranking shuffled 292 MB for 0.07 GB of events.
Evidence: Four shuffles in a row each carried 3.4M to 3.8M rows, 268 MB together. Their groupings protect against a hot item, but shrink almost nothing for all the others.
Fix: Count views in hash buckets to find the hot items, which keep the old way. All others are shuffled once, by item, into as many tasks as their rows need, and are totalled there. The call now makes that counting pass at once. Rankings are unchanged and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 462 s, shuffle 3.45 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.18 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 206 MB; at 6 GB of input CPU 2278 -> 1791 s, shuffle 19.73 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 7.11 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 436 -> 371 MB; with hot keys, at 1 GB of input CPU 524 -> 498 s, shuffle 3.15 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.14 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -11,6 +11,8 @@ from footfall.functions.time import DAY, HOUR, LAST_HOUR, SlidingWindow, window_
 from footfall.operators import sliding
 from footfall.operators.events import BEHAVIORS, timed, views
 from footfall.operators.ranking import TOP_N, top_n
+from footfall.operators.skew import split_hot_keys
+from footfall.session import partitions_for
 from footfall.storage import broadcast_if_small
 
 LAST_DAY = SlidingWindow(size=DAY, slide=HOUR)
@@ -105,9 +107,20 @@ def hot_items_per_category(events: DataFrame, size: int = HOUR, n: int = TOP_N)
 def hot_items_by_visitors(
     events: DataFrame, window: SlidingWindow = LAST_HOUR, n: int = TOP_N
 ) -> DataFrame:
-    """The items with the most distinct viewers per window, which reloading cannot inflate."""
-    spans = sliding.visitor_spans(views(events, "user_id", "item_id"), window, ["item_id"])
-    totals = sliding.add_up(spans, window, ["item_id"], ["uv", "pv"])
+    """The items with the most distinct viewers per window, which reloading cannot inflate.
+
+    A first pass over the events finds the items too large for one task. Only those are spread by
+    user; the rest are totalled after a single shuffle by item.
+    """
+
+    def totals_of(viewed: DataFrame, partitions: int = 0) -> DataFrame:
+        spans = sliding.visitor_spans(viewed, window, ["item_id"], partitions)
+        return sliding.add_up(spans, window, ["item_id"], ["uv", "pv"], partitions)
+
+    hot, ordinary, ordinary_count = split_hot_keys(views(events, "user_id", "item_id"), "item_id")
+    # For each view, a task's sorts hold up to four rows at once: two edges and two totals.
+    partitions = partitions_for(events.sparkSession, 4 * ordinary_count)
+    totals = totals_of(hot).unionByName(totals_of(ordinary, partitions))
     return sliding.top_per_window(totals, window, [F.desc("uv"), "item_id"], n)
 
 

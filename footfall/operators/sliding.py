@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import fan_out
-from footfall.functions.time import SlidingWindow
+from footfall.functions.time import SlidingWindow, period
 from footfall.operators.ranking import top_n
 from footfall.session import shuffle_partitions
 
@@ -26,46 +26,65 @@ def count_spans(events: DataFrame, window: SlidingWindow, keys: Sequence[str]) -
     )
 
 
-def visitor_spans(events: DataFrame, window: SlidingWindow, keys: Sequence[str]) -> DataFrame:
+def visitor_spans(
+    events: DataFrame, window: SlidingWindow, keys: Sequence[str], partitions: int = 0
+) -> DataFrame:
     """Spans that add up, per key and window, to its events (``pv``) and distinct users (``uv``).
 
     A user's pane counts as a visit only in the windows that their previous pane did not reach,
     which makes the distinct count a plain sum.
+
+    Collapsing the events takes three shuffles, and suits keys of any size. If every key's events
+    fit into a task, give a number of ``partitions``: they are then shuffled just once, by key, and
+    :func:`add_up` with the same number finds them in place.
     """
     first_end, first_new, users = F.col("first_end"), F.col("first_new"), F.col("users")
     reached = F.lag("last_end").over(Window.partitionBy(*keys, "user_id").orderBy(*SPAN))
-    new_throughout = F.when(first_new.isNull(), users).otherwise(0)
-    return (
-        count_spans(events, window, [*keys, "user_id"])
-        .withColumn("first_new", F.when(reached >= first_end, reached + window.step))
-        .groupBy(*keys, *SPAN, "first_new")
-        .agg(F.sum("cnt").alias("views"), F.count("user_id").alias("users"))
-        .select(
-            *keys,
-            "last_end",
-            fan_out(
-                {"first_end": first_end, "pv": F.col("views"), "uv": new_throughout},
-                {"first_end": first_new, "pv": 0, "uv": users},
-            ),
+    after_reached = F.when(reached >= first_end, reached + window.step)
+    if partitions:
+        # The start of its pane puts an event into the same windows, and compresses better.
+        pane_start = (period(window.pane) * window.pane).alias("ts")
+        visits = (
+            events.select(*keys, "user_id", pane_start)
+            .repartition(partitions, *keys)
+            .select(*keys, "user_id", window.first_end(), window.last_end())
+            .withColumn("first_new", after_reached)
+            .withColumns({"views": F.lit(1), "users": F.isnotnull("user_id").cast("int")})
+        )
+    else:
+        visits = (
+            count_spans(events, window, [*keys, "user_id"])
+            .withColumn("first_new", after_reached)
+            .groupBy(*keys, *SPAN, "first_new")
+            .agg(F.sum("cnt").alias("views"), F.count("user_id").alias("users"))
         )
-        .where("first_end <= last_end")
+    new_throughout = F.when(first_new.isNull(), users).otherwise(0)
+    spans = fan_out(
+        {"first_end": first_end, "pv": F.col("views"), "uv": new_throughout},
+        {"first_end": first_new, "pv": 0, "uv": users},
     )
+    return visits.select(*keys, "last_end", spans).where("first_end <= last_end")
 
 
 def add_up(
-    spans: DataFrame, window: SlidingWindow, keys: Sequence[str], values: Sequence[str] = ("cnt",)
+    spans: DataFrame,
+    window: SlidingWindow,
+    keys: Sequence[str],
+    values: Sequence[str] = ("cnt",),
+    partitions: int = 0,
 ) -> DataFrame:
     """Turn a key's overlapping spans into disjoint ones that hold its window totals.
 
     A total changes only where a span begins or ends, so a running sum over those two edges
-    replaces one row per window. Stretches in which the first value is zero are left out.
+    replaces one row per window. Stretches in which the first value is zero are left out. The keys
+    are dealt over ``partitions`` tasks, by default the session's shuffle width.
     """
     begins = {"edge": F.col("first_end")} | {name: F.col(name) for name in values}
     ends = {"edge": F.col("last_end") + window.step} | {name: -F.col(name) for name in values}
     in_order = Window.partitionBy(*keys).orderBy("edge")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.repartition(shuffle_partitions(spans.sparkSession), *keys)
+        spans.repartition(partitions or shuffle_partitions(spans.sparkSession), *keys)
         .select(*keys, fan_out(begins, ends))
         .select(
             *keys,
